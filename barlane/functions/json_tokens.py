@@ -11,7 +11,7 @@ last member first, so that a search finds the value that counts when a key is re
 
 from __future__ import annotations
 
-from barlane.functions.sql import literal
+from barlane.functions.sql import listed, literal
 
 TEXT_TAG = "~"
 
@@ -38,27 +38,32 @@ def top_level_type(text: str) -> str:
 def parse_document(text: str, json_type: str) -> str:
     """Parse `text`, whose `top_level_type` is `json_type`, for `is_well_formed` and `members`.
 
-    The text is followed by an end marker whose value has no tag. No input can forge that, so
-    finding it in second place proves that the text was exactly one value.
+    The text is put into an array between two markers whose values have no tag. No input can
+    forge those, so finding both, one place apart, proves that the text was exactly one value.
+    A value that is not an object becomes the only member of one.
     """
     retagged = literal(f'$1"{TEXT_TAG}$2')
     tagged = f"regexp_replace({text}, {literal(_STRING_VALUE)}, {retagged})"
-    opening = f"""if({json_type} = 'object', '{{"items":[', '{{"items":[{{"":')"""
-    closing = f"""if({json_type} = 'object', ',', '}},')"""
-    wrapped = f"""concat({opening}, {tagged}, {closing}, '{{"":"end"}}]}}')"""
-    return f"from_json({wrapped}, '{_DOCUMENT_SCHEMA}', {_STRICT})"
+    pieces = [
+        literal('{"items":[{"":"start"},'),
+        f"""if({json_type} = 'object', '', '{{"":')""",
+        tagged,
+        f"if({json_type} = 'object', '', '}}')",
+        literal(',{"":"end"}]}'),
+    ]
+    return f"from_json(concat({listed(pieces)}), '{_DOCUMENT_SCHEMA}', {_STRICT})"
 
 
 def is_well_formed(document: str, json_type: str) -> str:
     """Whether the parsed text was exactly one strict JSON value."""
-    return f"""coalesce({document}.damage IS NULL AND array_size({document}.items) = 2
-        AND try_element_at(get({document}.items, 1), '') = 'end'
+    return f"""coalesce({document}.damage IS NULL AND array_size({document}.items) = 3
+        AND get({document}.items, 0)[''] = 'start' AND get({document}.items, 2)[''] = 'end'
         AND ({json_type} = 'object' OR cardinality({members(document)}) = 1), false)"""
 
 
 def members(document: str) -> str:
     """The map from key to token of a parsed object, repeated keys included."""
-    return f"get({document}.items, 0)"
+    return f"get({document}.items, 1)"
 
 
 def nested_members(token: str) -> str:

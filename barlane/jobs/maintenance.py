@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable
 from datetime import date
 
@@ -121,20 +122,25 @@ def expire_old_bars(
 ) -> None:
     """Move the rows dated more than `days_kept` days before `as_of` from `table` to `archive`.
 
-    The archive is written first, under a load id that names the files being moved. A run that
-    crashed between the two writes is therefore completed by the next, without a second copy.
+    The archive is written first. Both writes share a load id that names the cut-off and the
+    files being moved, so if a run crashes between them, the next one finds and completes it.
     """
     table.require(BY_BAR_MONTH)
     archive.require(BY_BAR_MONTH)
     table.finish_rewrite()
-    first_kept = lookback(as_of, days_kept).first
+    for unfinished in set(archive.rewrite_ids()[-1:]) - set(table.rewrite_ids()):
+        if move := re.fullmatch(r"before_([\d-]+)_\w+", unfinished):
+            _move_before(date.fromisoformat(move[1]), table, archive)
+    _move_before(lookback(as_of, days_kept).first, table, archive)
+
+
+def _move_before(first_kept: date, table: Table, archive: Table) -> None:
     is_old = f"date < {literal(first_kept)}"
     last_month = first_kept.isoformat()[:7]
     candidates = [month for month in table.partitions() if month != NO_DATE and month <= last_month]
-    months = table.partitions_of(table.read(candidates).where(is_old))
-    if not months:
-        return
-    rows = table.read(months)
-    move = hashlib.sha256(repr((first_kept, table.files(months))).encode()).hexdigest()
-    archive.rewrite(archive.read(months).unionByName(rows.where(is_old)), months, move)
-    table.rewrite(rows.where(f"NOT {is_old}"), months, move)
+    if months := table.partitions_of(table.read(candidates).where(is_old)):
+        rows = table.read(months)
+        files = hashlib.sha256(repr(table.files(months)).encode()).hexdigest()
+        load_id = f"before_{first_kept}_{files}"
+        archive.rewrite(archive.read(months).unionByName(rows.where(is_old)), months, load_id)
+        table.rewrite(rows.where(f"NOT {is_old}"), months, load_id)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
@@ -12,6 +14,8 @@ from barlane.operators.bars import with_returns
 from barlane.schemas import MIN_RETURNS
 from barlane.workspace import materialize
 
+_FEATURES = ("typical_move", "typical_range")
+
 
 def behaviour_classes(
     bars: DataFrame, classes: int = 4, min_returns: int = MIN_RETURNS, seed: int = 0
@@ -33,13 +37,18 @@ def behaviour_classes(
         .where(f"returns >= {min_returns}")
         .drop("returns")
     )
-    if profiles.isEmpty():
-        return derive(profiles, cluster="0")
-    points = profiles.select(feature_vector(["typical_move", "typical_range"]))
-    fitted = KMeans(k=classes, seed=seed, maxIter=100, tol=1e-5).fit(points)
-    centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum)
     distances = listed(
         f"struct(hypot(typical_move - {move!r}D, typical_range - {width!r}D), {number} AS cluster)"
-        for number, (move, width) in enumerate(centres)
+        for number, (move, width) in enumerate(sorted(_centres(profiles, classes, seed), key=sum))
     )
     return derive(profiles, cluster=f"array_min(array({distances})).cluster")
+
+
+def _centres(profiles: DataFrame, classes: int, seed: int) -> list[Sequence[float]]:
+    """The k-means centres; the points themselves if there are no more of them than classes."""
+    few_points = profiles.selectExpr(*_FEATURES).distinct().take(classes + 1)
+    if len(few_points) <= classes:
+        return few_points or [(0.0, 0.0)]
+    points = profiles.select(feature_vector(_FEATURES))
+    fitted = KMeans(k=classes, seed=seed, maxIter=100, tol=1e-5).fit(points)
+    return [centre.tolist() for centre in fitted.clusterCenters()]

@@ -4,10 +4,11 @@
 WITH texts AS (
     SELECT *,
            try(decode(msg_value)) AS text,
-           regexp_replace(text, '"([^"\\]|\\.)*"|NaN|-?Infinity|true|false|null', '0', 'g') AS bare,
+           regexp_replace(text, '"([^"\\]|\\.)*"|NaN|-?Infinity|true|false|null', '"', 'g') AS bare,
            CASE WHEN msg_value IS NULL THEN 'null_payload'
                 WHEN text IS NULL THEN 'bad_utf8'
-                WHEN NOT json_valid(text) OR regexp_matches(bare, ',\s*[\]}]|[nN]') THEN 'bad_json'
+                WHEN NOT json_valid(text) OR regexp_matches(bare, ',\s*[\]}]|[nN]|-"')
+                THEN 'bad_json'
            END AS error
     FROM topic_messages
 )

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
-_SHARED_FOLDER = SQL_FOLDER / "shared"
 
 
 def load_statements(*folders: Path) -> dict[str, str]:
-    """The statement in each .sql file of `folders`, by its name, over views of the stored tables.
-
-    A file can select from any of the relations in `sql/shared`; their definitions are put first.
-    """
-    shared = {file.stem: file.read_text("utf-8") for file in _SHARED_FOLDER.glob("*.sql")}
+    """The complete statement in each .sql file of `folders`, by its name."""
     files = sorted(file for folder in folders for file in folder.glob("*.sql"))
-    return {file.stem: _complete(file.read_text("utf-8"), shared) for file in files}
+    return {file.stem: complete(file.read_text("utf-8")) for file in files}
+
+
+def complete(statement: str) -> str:
+    """Define the relations of `sql/shared` that `statement` uses, so that it needs only tables."""
+    definitions = ", ".join(f"{name} AS (\n{_shared()[name]})" for name in _needs(statement))
+    return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 
-def _complete(statement: str, shared: dict[str, str]) -> str:
-    definitions = [f"{name} AS (\n{shared[name]})" for name in _needs(statement, shared)]
-    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})" if definitions else statement
+@cache
+def _shared() -> dict[str, str]:
+    return {file.stem: file.read_text("utf-8") for file in SQL_FOLDER.glob("shared/*.sql")}
 
 
-def _needs(statement: str, shared: dict[str, str]) -> list[str]:
+def _needs(statement: str) -> list[str]:
     """The shared relations that `statement` depends on, each after those it depends on itself."""
-    used = [name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", statement) if name in shared]
-    return list(dict.fromkeys(need for name in used for need in (*_needs(shared[name], shared), name)))
+    used = [name for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", statement) if name in _shared()]
+    return list(dict.fromkeys(need for name in used for need in (*_needs(_shared()[name]), name)))

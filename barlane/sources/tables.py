@@ -120,9 +120,7 @@ class Table:
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add `rows`. A table divided `BY_LOAD` stores each `load_id` once, however often sent."""
         if self.partitioning == BY_LOAD:
-            load_id = load_id or uuid.uuid4().hex
-            labelled = rows.selectExpr(*self._columns(), f"{literal(load_id)} AS {BY_LOAD.column}")
-            self._switch_to(self._write_once(labelled, (), load_id))
+            self._append_once(rows, load_id or uuid.uuid4().hex)
             return
         with self._folder.private_commit() as options:
             settings = listed(f"{literal(key)} = {literal(value)}" for key, value in options.items())
@@ -141,6 +139,10 @@ class Table:
         replaced = self.partitions() if partitions is None else partitions
         self._switch_to(self._write_once(self._laid_out(rows), replaced, load_id or uuid.uuid4().hex))
 
+    def rewrite_ids(self) -> list[str]:
+        """The load ids of the rewrites so far, oldest first."""
+        return [folder.split("/")[1] for folder in self._complete_rewrites()]
+
     def finish_rewrite(self) -> None:
         """Complete the latest rewrite, in case a crash interrupted its switch."""
         for latest in self._complete_rewrites()[-1:]:
@@ -187,6 +189,13 @@ class Table:
             "rebalance", column
         )
 
+    def _append_once(self, rows: DataFrame, load_id: str) -> None:
+        if self._complete_rewrites(_checked(load_id)):
+            # A stream commits its state only as a batch is computed, so compute it all the same.
+            rows.write.format("noop").mode("append").save()
+        labelled = rows.selectExpr(*self._columns(), f"{literal(load_id)} AS {BY_LOAD.column}")
+        self._switch_to(self._write_once(labelled, (), load_id))
+
     def _write_once(self, labelled: DataFrame, emptied: Iterable[str], load_id: str) -> str:
         """The folder that holds the load's rows, written now unless an earlier try completed."""
         for earlier in self._complete_rewrites(_checked(load_id)):

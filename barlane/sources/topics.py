@@ -90,7 +90,7 @@ class FolderLog:
         # The file source takes a folder or a glob, but not the plain path of one file.
         source = f"{parent}/{{{name}}}" if folder.is_file() else folder.path
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.stream_options)
-        messages = _subscribed(reader.parquet(source), topics)
+        messages = _subscribed(reader.parquet(source).selectExpr(*MESSAGE_SCHEMA.names), topics)
         if Start(start) is Start.LATEST:
             messages = within_ranges(messages, self._ranges_from_first_start(topics, checkpoint))
         return spread_messages(messages) if parallel and idles_cores(self._stored()) else messages
@@ -123,7 +123,8 @@ class FolderLog:
         return folder
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        files = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._opened().path)
+        return files.selectExpr(*MESSAGE_SCHEMA.names)
 
     def _ranges_from_first_start(self, topics: Topics, checkpoint: str | None) -> OffsetRanges:
         """The log's end at the job's first start, saved beside its progress for restarts."""

@@ -10,6 +10,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barlane.plans.statements import SQL_FOLDER, load_statements
+
+STATEMENTS = load_statements(SQL_FOLDER)
 TOLERANCE = 1e-9
 
 
