@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlane.functions.sql import derive, named
 from barlane.operators.bars import returns, with_returns
 from barlane.operators.history import peer_members
-from barlane.operators.statistics import exact_medians
+from barlane.operators.statistics import with_daily_median
 from barlane.schemas import MIN_RETURNS
 from barlane.workspace import materialize
 
@@ -47,11 +47,9 @@ def peer_group_index(bars: DataFrame, universe: DataFrame) -> DataFrame:
 
 def market_beta(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Per symbol, the least-squares line of its returns on each day's median return."""
-    moves = materialize(returns(bars))
-    market = exact_medians(moves, "date", "day_return")
     varies = "min(median) < max(median)"
     return (
-        moves.join(market, "date")
+        with_daily_median(materialize(returns(bars)), "day_return")
         .groupBy("symbol")
         .agg(
             *named(

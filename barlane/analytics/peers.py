@@ -20,6 +20,7 @@ from barlane.functions.sql import derive, named
 from barlane.operators.bars import returns
 from barlane.operators.graphs import connected_components
 from barlane.operators.history import listed_symbols, peer_members
+from barlane.operators.partitioning import as_lookup
 from barlane.operators.series import send_with_tasks
 from barlane.schemas import DOUBLE, INT, MIN_RETURNS, STRING, schema_of
 
@@ -58,7 +59,7 @@ def comovement_clusters(
     sizes = components.groupBy("cluster").agg(*named(cluster_size="count(*)"))
     return (
         listed_symbols(universe)
-        .join(components.join(sizes, "cluster"), "symbol", "left")
+        .join(components.join(as_lookup(sizes), "cluster"), "symbol", "left")
         .selectExpr("symbol", "nvl(cluster, symbol) AS cluster", "nvl(cluster_size, 1) AS cluster_size")
     )
 
@@ -78,7 +79,9 @@ def _map_tiles(
     )
     members = peer_members(universe)
     tilings = members.groupBy("peer_group").agg(*named(tiles=f"ceil(count(*) / {tile_size})"))
-    placed = derive(members.join(tilings, "peer_group"), tile="pmod(xxhash64(symbol), tiles)")
+    placed = derive(
+        members.join(as_lookup(tilings), "peer_group"), tile="pmod(xxhash64(symbol), tiles)"
+    )
     meetings = placed.join(histories, "symbol").selectExpr(
         "peer_group", "symbol", "history", "tile", "explode(sequence(0, tiles - 1)) AS other"
     )

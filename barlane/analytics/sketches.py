@@ -18,6 +18,8 @@ _BAR_HASH = f"xxhash64({listed(BAR_KEY)})"
 _HLL_PRECISION = 14
 DAY_SUMMARY_SCHEMA = schema_of(msg_day=DATE, messages=BIGINT, symbols=BINARY, bars=BINARY)
 
+_MERGE_BRANCHES = 256
+
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # A key sets one bit in each word of one block. At 12 bits per key about one absent key in two
@@ -73,13 +75,22 @@ def return_quantiles(bars: DataFrame, rank_error: float = 0.0002) -> DataFrame:
 def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Per topic, every key with at least `share` of the keyed messages and none with under half.
 
-    A frequent-items sketch tracks enough keys to miscount by less than a tenth of `share`.
+    A frequent-items sketch tracks enough keys to miscount by less than a fifth of `share`. The
+    tasks' sketches are merged in two steps, so that no task has to merge them all.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
+    reported, tracked = math.ceil(2 / share), math.ceil(15 / share)
+    keyed = messages.where("msg_key IS NOT NULL").selectExpr("topic", "hex(msg_key) AS key")
     topics = (
-        messages.where("msg_key IS NOT NULL")
+        derive(keyed, branch=f"spark_partition_id() % {_MERGE_BRANCHES}")
+        .groupBy("topic", "branch")
+        .agg(*named(sketch=f"approx_top_k_accumulate(key, {tracked})", total="count(*)"))
         .groupBy("topic")
-        .agg(*named(top=f"approx_top_k(hex(msg_key), {reported}, {tracked})", total="count(*)"))
+        .agg(
+            *named(
+                top=f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})",
+                total="sum(total)",
+            )
+        )
     )
     return (
         topics.selectExpr("topic", "inline(top) AS (item, estimate)", "total")

@@ -12,7 +12,7 @@ from barlane.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_
 from barlane.functions.sql import derive, first_true, named
 from barlane.operators.offsets import OffsetRanges, backlog_ranges
 from barlane.operators.ordering import previous, running_max, scan_in_chunks
-from barlane.operators.validation import Policy, classify_messages
+from barlane.operators.validation import Policy, with_reasons
 from barlane.schemas import MESSAGE_ORDER, PARTITION_KEY
 from barlane.sources.topics import MessageLog
 from barlane.workspace import materialize, stage
@@ -153,7 +153,7 @@ def first_blockers(log: MessageLog, commits: DataFrame, group: str) -> DataFrame
     message and count the bars that still get through.
     """
     blocks = f"{Policy.VALIDATED.action()} = 'fail'"
-    backlog = classify_messages(log.read(None, backlog_ranges(commits, group), parallel=True))
+    backlog = with_reasons(log.read(None, backlog_ranges(commits, group), parallel=True))
     totals = backlog.groupBy(*PARTITION_KEY).agg(
         *named(
             from_offset="min(msg_offset)",
@@ -163,7 +163,7 @@ def first_blockers(log: MessageLog, commits: DataFrame, group: str) -> DataFrame
         )
     )
     blocked = materialize(totals.where("blockers > 0"))
-    head = classify_messages(log.read(None, OffsetRanges(blocked, others=False)))
+    head = with_reasons(log.read(None, OffsetRanges(blocked, others=False)))
     found = head.groupBy(*PARTITION_KEY).agg(
         *named(
             blocker=f"min(if({blocks}, struct(msg_offset, reason, msg_value), NULL))",

@@ -2,7 +2,7 @@
 
 Nearly every message is *plain*: exactly the declared fields, in order, each spelled in the one
 obvious way for its type. A plain message passes every check, and a single pattern match takes
-it apart at a third of the cost of parsing. The patterns only ever err towards the parser.
+it apart several times faster than parsing. The patterns only ever err towards the parser.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import re
 
 from pyspark.sql.types import StructField, StructType
 
-from barlane.functions.json_tokens import TEXT_TAG
 from barlane.functions.sql import identifier, listed, literal
 from barlane.schemas import BIGINT, DATE, DOUBLE, INT, STRING
 
@@ -35,7 +34,7 @@ def is_plain(text: str, schema: StructType) -> str:
 
 
 def plain_values(text: str, schema: StructType) -> str:
-    """The values of a plain message, a line each; null for any other text."""
+    """A line with an opening brace and a line per value; only empty lines if it is not plain."""
     anything = _message_pattern(schema) + "|(?s).+"
     lines = "\n".join(f"${group}" for group in range(1, len(schema) + 2))
     return f"regexp_replace({text}, {literal(anything)}, {literal(lines)})"
@@ -47,12 +46,12 @@ def found(values: str) -> str:
 
 
 def split_values(values: str) -> str:
-    """`plain_values` as an array, for `plain_record` and `plain_tokens`."""
+    """`plain_values` as an array, in which the schema's fields have the places from 1."""
     return rf"split({values}, '\n')"
 
 
 def plain_record(parts: str, schema: StructType) -> str:
-    """The typed struct of a plain message."""
+    """The typed struct of a plain message, from its `split_values`."""
     values = (
         f"cast({parts}[{place}] AS {field.dataType.simpleString()}) AS {identifier(field.name)}"
         for place, field in enumerate(schema, start=1)
@@ -60,13 +59,9 @@ def plain_record(parts: str, schema: StructType) -> str:
     return f"struct({listed(values)})"
 
 
-def plain_tokens(parts: str, schema: StructType) -> str:
-    """The tokens of a plain message, last member first."""
-    tokens = [
-        f"{parts}[{place}]" if _is_bare(field) else f"concat('{TEXT_TAG}', {parts}[{place}])"
-        for place, field in enumerate(schema, start=1)
-    ]
-    return f"array({listed(reversed(tokens))})"
+def json_types(schema: StructType) -> dict[str, str]:
+    """The JSON type that each field has in a plain message."""
+    return {field.name: "number" if _is_bare(field) else "string" for field in schema}
 
 
 def _message_pattern(schema: StructType) -> str:

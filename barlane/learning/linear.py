@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlane.functions.sql import listed
+from barlane.workspace import cached
 
 # With fewer training rows than this per feature, a fit is worse than a sensible default.
 _ROWS_PER_FEATURE = 5
@@ -38,7 +43,7 @@ def fit_least_squares(
     if examples.count() < _ROWS_PER_FEATURE * len(features):
         return default
     fitted = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return _as_model(fitted, features)
 
 
 def fit_logistic(
@@ -49,9 +54,9 @@ def fit_logistic(
     total, positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if total < _ROWS_PER_FEATURE * len(features) or positive in (0, total):
         return default
-    fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-    weights = fitted.coefficients.toArray().tolist()
-    return LinearModel(fitted.intercept, dict(zip(features, weights)))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+    with cached(examples):
+        return _as_model(regression.fit(examples), features)
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -61,3 +66,11 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     return rows.select(feature_vector(features), F.expr(f"double({label}) AS label"))
+
+
+def _as_model(
+    fitted: LinearRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[str]
+) -> LinearModel:
+    """The last digits depend on the order in which tasks finish, so they are left out."""
+    weights = (round(weight, 6) for weight in fitted.coefficients.toArray().tolist())
+    return LinearModel(round(fitted.intercept, 6), dict(zip(features, weights)))

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from barlane.functions import json_tokens as tokens
-from barlane.functions import plain_messages as plain
 from barlane.functions.sql import derive, first_true, identifier, listed, literal, literals
-from barlane.schemas import BAR_SCHEMA
 
 # Spark's default formats would cut timestamps to milliseconds.
 _TIME_OPTIONS = {
@@ -19,7 +17,7 @@ _TIME_OPTIONS = {
     "timeZone": "UTC",
 }
 
-PLAIN_VALUES = "_plain_values"
+MESSAGE_TEXT = "string(msg_value)"
 
 
 def encode_messages(
@@ -49,57 +47,44 @@ def with_encoded_values(messages: DataFrame, schema: StructType) -> DataFrame:
     """
     values = f"from_json(payload, {literal(schema.toDDL())}, {_options()})"
     return (
-        derive(messages, payload="string(msg_value)")
+        derive(messages, payload=MESSAGE_TEXT)
         .selectExpr("*", f"inline(array({values}))")
         .selectExpr("* EXCEPT (msg_value, payload)", "payload")
     )
 
 
-def decode_messages(messages: DataFrame, schema: StructType = BAR_SCHEMA) -> DataFrame:
+def decode_messages(messages: DataFrame, unless: str = "false") -> DataFrame:
     """Read `msg_value` as strict UTF-8 JSON. Keeps every row and adds four columns.
 
     - `reason`: null_payload, bad_utf8, bad_json, or null for a readable message.
     - `json_type`: the type of the top-level value of a readable message.
     - `keys`, `tokens`: the members of an object, as `barlane.functions.json_tokens` describes.
 
-    `schema` only affects speed: it says which messages are plain enough to skip the parser.
+    A row that meets the condition `unless` is not parsed. It gets four nulls and passes every
+    later check, which is how callers take the shortcut for plain messages.
     """
-    is_plain = plain.found(PLAIN_VALUES)
-    decoded = derive(decode_unless_plain(messages, schema), _parts=plain.split_values(PLAIN_VALUES))
-    return derive(
-        decoded,
-        json_type=f"if({is_plain}, 'object', json_type)",
-        keys=f"if({is_plain}, array({literals(reversed(schema.names))}), keys)",
-        tokens=f"if({is_plain}, {plain.plain_tokens('_parts', schema)}, tokens)",
-    ).drop(PLAIN_VALUES, "_parts")
-
-
-def decode_unless_plain(messages: DataFrame, schema: StructType) -> DataFrame:
-    """As `decode_messages`, but a plain message gets four nulls and its `PLAIN_VALUES`."""
-    text, is_plain = "string(msg_value)", plain.found(PLAIN_VALUES)
     fault = first_true(
         {
-            "null_payload": f"{PLAIN_VALUES} IS NULL",
+            "null_payload": "_is_null",
             "bad_utf8": "_text IS NULL",
             "bad_json": f"NOT {tokens.is_well_formed('_document', '_type')}",
         }
     )
     members = f"if(reason IS NULL AND _type = 'object', {tokens.members('_document')}, NULL)"
-    return (
-        messages.selectExpr(
-            "*",
-            f"{plain.plain_values(text, schema)} AS {PLAIN_VALUES}",
-            f"if({is_plain}, NULL, try_validate_utf8({text})) AS _text",
-            f"if(_text IS NULL, NULL, {tokens.top_level_type('_text')}) AS _type",
-            f"if(_text IS NULL, NULL, {tokens.parse_document('_text', '_type')}) AS _document",
-            f"if({is_plain}, NULL, {fault}) AS reason",
-        )
-        .selectExpr(
-            "* EXCEPT (_text, _type, _document)",
-            "if(reason IS NULL, _type, NULL) AS json_type",
-            f"{tokens.keys_of(members)} AS keys",
-            f"{tokens.tokens_of(members)} AS tokens",
-        )
+    parsed = messages.selectExpr(
+        "*",
+        f"({unless}) <=> true AS _is_skipped",
+        "msg_value IS NULL AS _is_null",
+        f"if(_is_skipped, NULL, try_validate_utf8({MESSAGE_TEXT})) AS _text",
+        f"if(_text IS NULL, NULL, {tokens.top_level_type('_text')}) AS _type",
+        f"if(_text IS NULL, NULL, {tokens.parse_document('_text', '_type')}) AS _document",
+        f"if(_is_skipped, NULL, {fault}) AS reason",
+    )
+    return parsed.selectExpr(
+        "* EXCEPT (_is_skipped, _is_null, _text, _type, _document)",
+        "if(reason IS NULL, _type, NULL) AS json_type",
+        f"{tokens.keys_of(members)} AS keys",
+        f"{tokens.tokens_of(members)} AS tokens",
     )
 
 

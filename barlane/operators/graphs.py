@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barlane.functions.sql import named
+from barlane.operators.partitioning import as_lookup
 from barlane.workspace import materialize
 
 
@@ -48,15 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.unionByName(centres).selectExpr("node", "lower AS component")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, lower, lower, node) AS (node, neighbour)")
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return as_lookup(links.groupBy("node").agg(*named(lowest="min(lower)")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest among it and its neighbours."""
-    lowest = links.groupBy("node").agg(*named(lowest="min(lower)"))
     return (
-        links.join(lowest.selectExpr("node AS lower", "lowest"), "lower", "left")
+        links.join(_lowest_neighbours(links).selectExpr("node AS lower", "lowest"), "lower", "left")
         .selectExpr("node", "nvl(lowest, lower) AS lower")
         .distinct()
     )
@@ -64,9 +64,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("node").agg(*named(lowest="min(lower)"))
     return (
-        links.join(lowest, "node")
+        links.join(_lowest_neighbours(links), "node")
         .selectExpr("if(lower = lowest, node, lower) AS node", "lowest AS lower")
         .distinct()
     )
@@ -74,7 +73,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
-    degrees = _both_ways(links).groupBy("node").agg(
+    both_ways = links.selectExpr("stack(2, node, lower, lower, node) AS (node, neighbour)")
+    degrees = both_ways.groupBy("node").agg(
         *named(neighbours="count(*)", has_lower="bool_or(neighbour < node)")
     )
     return degrees.where("has_lower AND neighbours > 1").isEmpty()

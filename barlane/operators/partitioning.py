@@ -1,13 +1,13 @@
-"""Spreading a scan of few splits over all cores before expensive work on each row."""
+"""Spreading rows evenly over tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def idles_cores(scan: DataFrame) -> bool:
-    """Whether a file scan has fewer tasks than there are cores. A large input never does."""
-    return scan.rdd.getNumPartitions() < _cores(scan)
+def idles_cores(scan: DataFrame, tasks_per_core: int = 1) -> bool:
+    """Whether a file scan has too few tasks to keep all cores busy. A large input never does."""
+    return scan.rdd.getNumPartitions() < tasks_per_core * _cores(scan)
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
@@ -20,5 +20,14 @@ def spread_messages(messages: DataFrame) -> DataFrame:
     return spread(messages, "msg_partition", "msg_offset")
 
 
+def as_lookup(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join in which the other side may have a hot key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
+    aggregate on the join key is already in place and would be joined without one.
+    """
+    return aggregated.hint("rebalance")
+
+
 def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism

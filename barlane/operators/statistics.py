@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlane.functions.sql import named
 
@@ -18,19 +19,21 @@ def array_median(values: str) -> str:
     return f"({lower} / 2 + {upper} / 2)"
 
 
-def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per `key`, the exact `median` of column `value`. Reads `rows` twice.
+def with_daily_median(rows: DataFrame, value: str) -> DataFrame:
+    """Add `median`, the exact median of column `value` on the row's `date`. Reads `rows` thrice.
 
     Spark's `median` keeps a count for each distinct value of a group in one task. So a sketch
     first brackets the middle, and values outside are moved onto the bracket's ends. That leaves
-    the median where it was and about a thousandth of the distinct values.
+    the median where it was and about a thousandth of the distinct values. What is broadcast has
+    one row per calendar day, and `rows` themselves are never shuffled.
     """
     bracket = f"array({0.5 - _BRACKET}D, {0.5 + _BRACKET}D)"
-    ends = rows.groupBy(key).agg(
+    ends = rows.groupBy("date").agg(
         *named(_ends=f"percentile_approx({value}, {bracket}, {_SKETCH_ACCURACY})")
     )
-    return (
-        rows.join(ends, key)
-        .groupBy(key)
+    medians = (
+        rows.join(F.broadcast(ends), "date")
+        .groupBy("date")
         .agg(*named(median=f"median(least(greatest({value}, _ends[0]), _ends[1]))"))
     )
+    return rows.join(F.broadcast(medians), "date")

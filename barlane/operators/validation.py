@@ -27,7 +27,7 @@ from barlane.functions.sql import (
     literal,
     literals,
 )
-from barlane.operators.codec import PLAIN_VALUES, decode_unless_plain
+from barlane.operators.codec import MESSAGE_TEXT, decode_messages
 from barlane.schemas import BAR_FIELDS, BAR_SCHEMA, MESSAGE_ID
 
 # Every reason for which a message can be refused, in the order in which they are looked for.
@@ -132,11 +132,22 @@ def classify_messages(
     messages: DataFrame, policy: Policy = Policy.TOLERANT, record_type: RecordType = BARS
 ) -> DataFrame:
     """Every message with its `reason`, and its typed `record`, valid where `reason` is null."""
-    schema = record_type.schema
-    checked = check_decoded(decode_unless_plain(messages, schema), policy, record_type)
-    record = f"if({plain.found(PLAIN_VALUES)}, {plain.plain_record('_parts', schema)}, record)"
-    return checked.selectExpr("*", f"{plain.split_values(PLAIN_VALUES)} AS _parts").selectExpr(
-        *map(identifier, messages.columns), evaluated_once("reason", f"{record} AS record")
+    schema, is_plain = record_type.schema, plain.found("_plain")
+    matched = derive(messages, _plain=plain.plain_values(MESSAGE_TEXT, schema))
+    checked = check_decoded(decode_messages(matched, unless=is_plain), policy, record_type)
+    record = f"if({is_plain}, {plain.plain_record('_parts', schema)}, record) AS record"
+    return derive(checked, _parts=plain.split_values("_plain")).selectExpr(
+        *map(identifier, messages.columns), evaluated_once("reason", record)
+    )
+
+
+def with_reasons(
+    messages: DataFrame, policy: Policy = Policy.TOLERANT, record_type: RecordType = BARS
+) -> DataFrame:
+    """`classify_messages` without the record, which spares taking plain messages apart."""
+    decoded = decode_messages(messages, unless=plain.is_plain(MESSAGE_TEXT, record_type.schema))
+    return check_decoded(decoded, policy, record_type).selectExpr(
+        *map(identifier, messages.columns), evaluated_once("reason")
     )
 
 

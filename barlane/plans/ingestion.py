@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +23,20 @@ from barlane.plans.context import (
     messages_to_parse,
 )
 from barlane.schemas import BAR_KEY, COMMIT_SCHEMA, REJECT_SCHEMA
-from barlane.sources.datasets import read_table, stored_log, table_path
+from barlane.sources.datasets import read_table, stored_log
 from barlane.sources.tables import Table, WarehouseTable
-from barlane.sources.topics import FolderLog
-from barlane.streaming.ingest import ARCHIVE_SCHEMA, archive_topics, ingest_stream
+from barlane.streaming import ingest as streaming
 from barlane.streaming.metrics import PROGRESS_SCHEMA, record_progress
 
-_BOUNDED_BATCHES = {"maxBytesPerTrigger": str(64 << 30)}
+_OTHER_TOPICS = re.compile(rf"(?s)(?!{MAIN_TOPIC}(?!.)).*")
 
 
 def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the main topic's raw messages by day; return the archive."""
     outputs = Outputs(spark, "read_topic_stream")
-    archive = outputs.path("archive")
-    archive_topics(stored_log(spark, data_dir), [MAIN_TOPIC], archive, outputs.run()).awaitTermination()
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
+    log, archive = stored_log(spark, data_dir), outputs.path("archive")
+    streaming.archive_topics(log, [MAIN_TOPIC], archive, outputs.run()).awaitTermination()
+    return spark.read.schema(streaming.ARCHIVE_SCHEMA).parquet(archive)
 
 
 def read_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def ingest_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, "ingest_tolerant")
     bars, rejects = outputs.table("bars"), outputs.table("rejects", REJECT_SCHEMA)
     log = stored_log(spark, data_dir)
-    ingest_stream(log, None, Loader(bars, rejects), outputs.run()).awaitTermination()
+    streaming.ingest_tolerant(log, None, bars, outputs.run(), rejects).awaitTermination()
     return _bars_and_rejects(bars, rejects)
 
 
@@ -85,10 +86,9 @@ def ingest_shared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, "ingest_shared_table")
     table = outputs.table("bars", rows=read_table(spark, data_dir, "daily_bars"))
     log = stored_log(spark, data_dir)
-    others = [topic for topic in log.topics() if topic != MAIN_TOPIC]
     jobs = [
-        ingest_stream(log, [MAIN_TOPIC], Loader(table), outputs.run("main_progress")),
-        ingest_stream(log, others, Loader(table), outputs.run("others_progress")),
+        streaming.ingest_tolerant(log, [MAIN_TOPIC], table, outputs.run("main_progress")),
+        streaming.ingest_tolerant(log, _OTHER_TOPICS, table, outputs.run("others_progress")),
     ]
     try:
         for job in jobs:
@@ -106,10 +106,11 @@ def ingest_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     both sides. The stored log stands in for a `KafkaLog`, and ORC for a warehouse's connector.
     """
     outputs = Outputs(spark, "ingest_live_broker")
-    log = FolderLog(spark, table_path(data_dir, "topic_messages"), stream_options=_BOUNDED_BATCHES)
-    warehouse = WarehouseTable(spark, "orc", {"path": outputs.path("bars"), "compression": "snappy"})
-    loader = Loader(warehouse, outputs.table("rejects", REJECT_SCHEMA))
-    service = ingest_stream(log, None, loader, outputs.run(every="200 milliseconds"))
+    log = replace(stored_log(spark, data_dir), stream_options={"maxFileAge": "30d"})
+    warehouse = WarehouseTable(spark, "orc", {"path": outputs.path("bars"), "compression": "lz4"})
+    rejects = outputs.table("rejects", REJECT_SCHEMA)
+    run = outputs.run(every="100 milliseconds")
+    service = streaming.ingest_tolerant(log, None, warehouse, run, rejects)
     try:
         service.processAllAvailable()
     finally:
@@ -120,9 +121,9 @@ def ingest_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the tolerant ingest and return its metrics table: speed and backlog of each batch."""
     outputs = Outputs(spark, "stream_progress_metrics")
-    log = FolderLog(spark, table_path(data_dir, "topic_messages"), stream_options=_BOUNDED_BATCHES)
+    log = stored_log(spark, data_dir)
     metrics = outputs.table("metrics", PROGRESS_SCHEMA)
-    job = ingest_stream(log, None, Loader(outputs.table("bars")), outputs.run())
+    job = streaming.ingest_tolerant(log, None, outputs.table("bars"), outputs.run())
     record_progress(job, metrics, count_messages=lambda: log.read().count())
     return metrics.read()
 
@@ -136,7 +137,7 @@ def publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for as_of in (LAST_PUBLISH - timedelta(weeks=1), LAST_PUBLISH):
         publish_stored_history(history, universe, log, MAIN_TOPIC, as_of=as_of)
     bars, rejects = outputs.table("bars"), outputs.table("rejects", REJECT_SCHEMA)
-    ingest_stream(log, [MAIN_TOPIC], Loader(bars, rejects), outputs.run()).awaitTermination()
+    streaming.ingest_tolerant(log, [MAIN_TOPIC], bars, outputs.run(), rejects).awaitTermination()
     return bars.read()
 
 

@@ -11,7 +11,6 @@ from barlane.jobs import publish
 from barlane.jobs.fetch import FETCH_ERROR_SCHEMA, FETCHED_BAR_SCHEMA, store_replies
 from barlane.operators import codec, history
 from barlane.operators.partitioning import idles_cores, spread
-from barlane.operators.validation import Policy, classify_messages
 from barlane.plans.context import LAST_PUBLISH, MAIN_TOPIC, Outputs, messages_to_parse
 from barlane.schemas import BAR_SCHEMA, PRICE_SCHEMA, PRICES, STRING, schema_of
 from barlane.sources.datasets import read_table
@@ -77,7 +76,7 @@ def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
         as_of=LAST_PUBLISH,
     )
     readers = dict.fromkeys(BAR_SCHEMA.names, tokens.text_of) | dict.fromkeys(PRICES, tokens.number_of)
-    sent = codec.decode_messages(log.read([MAIN_TOPIC])).selectExpr(
+    sent = codec.decode_messages(log.read([MAIN_TOPIC], parallel=True)).selectExpr(
         *(f"{tokens.token_at(literal(name))} AS {name}" for name in readers)
     )
     values = derive(sent, **{name: read(name) for name, read in readers.items()})

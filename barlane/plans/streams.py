@@ -96,4 +96,4 @@ def stream_match_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     log = stored_log(spark, data_dir)
     originals, replayed = log.stream([MAIN_TOPIC]), log.stream([REPLAY_TOPIC])
     replays.match_replays(originals, replayed, sightings, matches, outputs.run()).awaitTermination()
-    return matches.read()
+    return matches.read().drop("digest")

@@ -11,6 +11,7 @@ from barlane.functions.dates import DateRange
 from barlane.functions.sql import literal
 from barlane.operators.history import listed_symbols
 from barlane.operators.ordering import keep_greatest
+from barlane.operators.partitioning import idles_cores, spread
 from barlane.schemas import BOOLEAN, EQUITY_SERIES, INT, STRING, schema_of
 
 REQUEST_COLUMNS = ("symbol", "series", "from_text", "to_text")
@@ -50,9 +51,11 @@ def recorded_feed(replies: DataFrame) -> Fetcher:
     )
 
     def fetch(requests: DataFrame) -> DataFrame:
-        return requests.join(latest, list(REQUEST_COLUMNS), "left").selectExpr(
+        answers = requests.join(latest, list(REQUEST_COLUMNS), "left").selectExpr(
             *REQUEST_COLUMNS, "reply_id IS NOT NULL AS answered", "http_status", "body"
         )
+        # Bodies compress so well that a shuffle of them looks like less work than it is.
+        return spread(answers, "symbol") if idles_cores(replies, tasks_per_core=2) else answers
 
     return fetch
 

@@ -194,7 +194,7 @@ class Table:
             # A stream commits its state only as a batch is computed, so compute it all the same.
             rows.write.format("noop").mode("append").save()
         labelled = rows.selectExpr(*self._columns(), f"{literal(load_id)} AS {BY_LOAD.column}")
-        self._switch_to(self._write_once(labelled, (), load_id))
+        self._switch_to(self._write_once(labelled, (), load_id), replacing=False)
 
     def _write_once(self, labelled: DataFrame, emptied: Iterable[str], load_id: str) -> str:
         """The folder that holds the load's rows, written now unless an earlier try completed."""
@@ -218,7 +218,7 @@ class Table:
         folders = [marker.removesuffix("_SUCCESS") for marker in markers]
         return sorted(folders, key=lambda folder: int(folder.split("/")[-2]))
 
-    def _switch_to(self, *sources: str) -> None:
+    def _switch_to(self, *sources: str, replacing: bool = True) -> None:
         """Point each partition at its folder in the last of `sources` that has one."""
         column = self._division().column
         folders = {
@@ -226,7 +226,7 @@ class Table:
             for source in sources
             for folder in self._folder.find(f"{source}{column}=*")
         }
-        known = set(self.partitions()) if folders else set()
+        known = set(self.partitions()) if folders and replacing else set()
         additions = []
         for partition, folder in folders.items():
             spec = f"PARTITION ({column} = {literal(_checked(partition))})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
@@ -16,8 +17,10 @@ from barlane.operators.partitioning import idles_cores, spread_messages
 from barlane.schemas import MESSAGE_SCHEMA, OFFSET_RANGE_SCHEMA
 from barlane.sources.files import Folder, escape_glob
 
-Topics = Sequence[str] | None
-"""Topic names to subscribe to; None means every topic of the log."""
+Topics = Sequence[str] | re.Pattern[str] | None
+"""What to subscribe to: topic names, a pattern for whole names, or None for every topic."""
+
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 class Start(StrEnum):
@@ -58,7 +61,8 @@ class FolderLog:
     """Messages as Parquet files under `path`: an archive, or a stand-in for a broker.
 
     Published offsets rise but have gaps, and each topic takes one publisher at a time.
-    `stream_options` go to Spark's file source, for instance `maxBytesPerTrigger`.
+    `stream_options` go to Spark's file source. Unless they limit a batch themselves, it takes
+    256 MB of files per core, so that a long backlog saves progress as it goes.
     """
 
     spark: SparkSession
@@ -89,8 +93,9 @@ class FolderLog:
         parent, name = escape_glob(folder.path).rsplit("/", 1)
         # The file source takes a folder or a glob, but not the plain path of one file.
         source = f"{parent}/{{{name}}}" if folder.is_file() else folder.path
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.stream_options)
-        messages = _subscribed(reader.parquet(source).selectExpr(*MESSAGE_SCHEMA.names), topics)
+        reader = self.spark.readStream.options(**self._bounded_stream_options())
+        files = reader.schema(MESSAGE_SCHEMA).parquet(source)
+        messages = _subscribed(files.selectExpr(*MESSAGE_SCHEMA.names), topics)
         if Start(start) is Start.LATEST:
             messages = within_ranges(messages, self._ranges_from_first_start(topics, checkpoint))
         return spread_messages(messages) if parallel and idles_cores(self._stored()) else messages
@@ -112,9 +117,11 @@ class FolderLog:
         with folder.private_commit() as options:
             placed.write.options(**options).mode("append").parquet(folder.path)
 
-    def topics(self) -> list[str]:
-        """The names of the topics that have messages."""
-        return sorted(name for (name,) in self._stored().selectExpr("topic").distinct().collect())
+    def _bounded_stream_options(self) -> dict[str, str]:
+        if {"maxFilesPerTrigger", "maxBytesPerTrigger"} & set(self.stream_options):
+            return dict(self.stream_options)
+        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {"maxBytesPerTrigger": str(batch_bytes), **self.stream_options}
 
     def _opened(self) -> Folder:
         folder = Folder(self.spark, self.path)
@@ -190,8 +197,8 @@ class KafkaLog:
 
     def _reader_options(self, topics: Topics, parallel: bool) -> dict[str, str]:
         options = self._client_options()
-        if topics is None:
-            options["subscribePattern"] = ".*"
+        if topics is None or isinstance(topics, re.Pattern):
+            options["subscribePattern"] = topics.pattern if topics else ".*"
         else:
             options["subscribe"] = ",".join(_names(topics))
         if parallel:
@@ -200,7 +207,8 @@ class KafkaLog:
 
     def _starting_offsets(self, topics: Topics, ranges: OffsetRanges | None) -> str:
         """The connector wants an offset for every partition or for none; -2 means earliest."""
-        if ranges is None or topics is None or not set(topics) <= set(self.partition_counts):
+        is_known = isinstance(topics, Sequence) and set(topics) <= set(self.partition_counts)
+        if ranges is None or not is_known:
             return Start.EARLIEST.value
         starts = {name: dict.fromkeys(range(self.partition_counts[name]), -2) for name in topics}
         partitions = sum(len(offsets) for offsets in starts.values())
@@ -217,6 +225,8 @@ def _names(topics: Sequence[str]) -> Sequence[str]:
 
 
 def _subscribed(rows: DataFrame, topics: Topics) -> DataFrame:
+    if isinstance(topics, re.Pattern):
+        return rows.where("topic RLIKE " + literal(rf"\A(?:{topics.pattern})\z"))
     return rows if topics is None else rows.where(one_of("topic", _names(topics)))
 
 

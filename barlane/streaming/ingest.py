@@ -9,6 +9,7 @@ from barlane.functions.dates import utc_date
 from barlane.functions.sql import derive, named
 from barlane.jobs.ingest import Loader
 from barlane.operators.bars import accepted_bars
+from barlane.operators.validation import Policy
 from barlane.schemas import DATE, MESSAGE_SCHEMA, STRING, TRACED_BAR_SCHEMA, schema_of
 from barlane.sources.tables import Sink
 from barlane.sources.topics import MessageLog, Start, Topics
@@ -32,6 +33,23 @@ def ingest_stream(
     return run.for_each_batch(loader.classify(messages), loader.store)
 
 
+def ingest_passthrough(log: MessageLog, topics: Topics, table: Sink, run: Run) -> StreamingQuery:
+    """Load bars as they come, absent keys as null; stop on anything the table cannot take."""
+    return ingest_stream(log, topics, Loader(table, policy=Policy.PASSTHROUGH), run)
+
+
+def ingest_validated(log: MessageLog, topics: Topics, table: Sink, run: Run) -> StreamingQuery:
+    """Load complete bars, drop incomplete messages silently and stop on malformed ones."""
+    return ingest_stream(log, topics, Loader(table, policy=Policy.VALIDATED), run)
+
+
+def ingest_tolerant(
+    log: MessageLog, topics: Topics, table: Sink, run: Run, rejects: Sink | None = None
+) -> StreamingQuery:
+    """Load complete bars and never stop; other messages go to `rejects` with their reasons."""
+    return ingest_stream(log, topics, Loader(table, rejects, Policy.TOLERANT), run)
+
+
 def archive_topics(log: MessageLog, topics: Topics, folder: str, run: Run) -> StreamingQuery:
     """Keep the raw messages in `folder`, divided by their UTC `msg_day`, each exactly once.
 

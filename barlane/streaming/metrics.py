@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barlane.functions.sql import literal
+from barlane.functions.sql import derive, literal, named
 from barlane.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
 from barlane.sources.tables import Table
+from barlane.workspace import materialize
 
 PROGRESS_SCHEMA = schema_of(
     query_id=STRING,
@@ -71,6 +74,20 @@ def offsets_behind(progress: dict[str, Any]) -> int | None:
     return sum(distances) if distances else None
 
 
+def count_outcomes(table: Table, rejects: Table) -> DataFrame:
+    """The `total_rows` that an ingest has stored so far per `outcome`: accepted, or a reason."""
+    outcomes = table.read().selectExpr("'accepted' AS outcome")
+    outcomes = outcomes.union(rejects.read().selectExpr("reason"))
+    return materialize(outcomes.groupBy("outcome").agg(*named(total_rows="count(*)")))
+
+
+def growth_per_run(counts: Sequence[DataFrame]) -> DataFrame:
+    """From `count_outcomes` taken after each run, the `added_rows` of each `run`, from 1."""
+    runs = (totals.selectExpr(f"{run} AS run", "*") for run, totals in enumerate(counts, start=1))
+    growth = "total_rows - lag(total_rows, 1, 0) OVER (PARTITION BY outcome ORDER BY run)"
+    return derive(reduce(DataFrame.union, runs), added_rows=growth)
+
+
 def _finished_batches(query: StreamingQuery, after: int) -> list[dict[str, Any]]:
     """Spark also reports idle triggers, under the number of the batch that is yet to come."""
     reports = (json.loads(progress.json) for progress in query.recentProgress)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barlane.functions.prices import HAS_BAR_KEY, is_finite
 from barlane.functions.sql import listed, named
 from barlane.operators.bars import keyed_bars
-from barlane.operators.validation import REASONS, classify_messages
+from barlane.operators.validation import REASONS, with_reasons
 from barlane.schemas import (
     BAR_KEY,
     BIGINT,
@@ -39,7 +39,7 @@ RESTATEMENT_SCHEMA = schema_of(
 def hourly_outcomes(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
     """Keep message and byte counts per topic, UTC hour and outcome of the tolerant ingest."""
     counts = (
-        classify_messages(messages)
+        with_reasons(messages)
         .groupBy("topic", F.window("msg_ts", "1 hour"), *named(outcome="nvl(reason, 'accepted')"))
         .agg(*named(messages="count(*)", value_bytes="sum(nvl(length(msg_value), 0))"))
         .selectExpr("topic", "window.start AS hour_start", "outcome", "messages", "value_bytes")
@@ -65,7 +65,7 @@ def reject_alerts(
         f"struct(-count_if(reason = '{reason}') AS rarity, '{reason}' AS reason)" for reason in REASONS
     )
     windows = (
-        classify_messages(messages)
+        with_reasons(messages)
         .groupBy("topic", window)
         .agg(*named(messages="count(*)", rejected="count(reason)", top=f"least({by_frequency})"))
         .selectExpr(

@@ -11,14 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from barlane.functions.dates import MICROS_PER_HOUR
 from barlane.functions.sql import derive, named
 from barlane.operators.ordering import running_max, running_sum, scan_in_chunks
-from barlane.schemas import BIGINT, BINARY, BOOLEAN, TIMESTAMP, schema_of
+from barlane.operators.partitioning import as_lookup
+from barlane.schemas import BIGINT, BINARY, TIMESTAMP, schema_of
 from barlane.sources.tables import Table, by_utc_day
 from barlane.streaming.runner import Run
 from barlane.workspace import cached
 
 _POSITION = schema_of(msg_partition=BIGINT, msg_offset=BIGINT, msg_ts=TIMESTAMP)
-SIGHTING_SCHEMA = schema_of(_POSITION, digest=BINARY, is_replay=BOOLEAN)
-MATCH_SCHEMA = schema_of(_POSITION, originals=BIGINT, last_original_ts=TIMESTAMP)
+SIGHTING_SCHEMA = schema_of(_POSITION, digest=BINARY)
+MATCH_SCHEMA = schema_of(SIGHTING_SCHEMA, originals=BIGINT, last_original_ts=TIMESTAMP)
 BY_MESSAGE_DAY = by_utc_day("msg_ts")
 
 
@@ -34,27 +35,27 @@ def match_replays(
     `within_hours` before it, and when the last did.
 
     A stream-stream join would emit every pair of equal payloads and hold back unmatched replays
-    until a watermark passed. Instead `sightings` keeps a SHA-256 digest of every message, and a
-    batch recounts the days on which it can change a match. Both tables are `BY_MESSAGE_DAY`.
+    until a watermark passed. Instead each original's SHA-256 digest is appended to `sightings`,
+    and a batch recounts the replays of the days it can affect. Both tables are `BY_MESSAGE_DAY`.
     """
     sightings.require(BY_MESSAGE_DAY)
     matches.require(BY_MESSAGE_DAY)
     reach = math.ceil(within_hours / 24)
+    columns = SIGHTING_SCHEMA.names
 
     def merge(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            if not (arrived := sightings.partitions_of(batch)):
-                return
-            sightings.rewrite(sightings.read(arrived).unionByName(batch), arrived, load_id)
-        affected = _shifted(arrived, range(reach + 1))
-        counted = count_originals(
-            sightings.read(_shifted(affected, range(-reach, 1))).where("NOT is_replay"),
-            sightings.read(affected).where("is_replay"),
-            within_hours * MICROS_PER_HOUR,
-        )
-        matches.rewrite(counted, (), load_id)
-
-    both = _sighted(originals, is_replay=False).unionByName(_sighted(replays, is_replay=True))
+            affected = _shifted(matches.partitions_of(batch), range(reach + 1))
+            sightings.append(batch.where("NOT is_replay"))
+            asked = batch.where("is_replay").selectExpr(*columns)
+            counted = count_originals(
+                sightings.read(_shifted(affected, range(-reach, 1))),
+                matches.read(affected).selectExpr(*columns).union(asked),
+                within_hours * MICROS_PER_HOUR,
+            )
+            matches.rewrite(counted, (), load_id)
+
+    both = _sighted(originals, is_replay=False).union(_sighted(replays, is_replay=True))
     return run.for_each_batch(both, merge)
 
 
@@ -62,11 +63,13 @@ def count_originals(originals: DataFrame, replays: DataFrame, within_micros: int
     """Each replay with its `originals` and `last_original_ts`, without forming any pair.
 
     An original adds one at its own instant and takes it away when it has grown too old, so a
-    running sum along each digest's timeline is the count at any instant.
+    running sum along each digest's timeline is the count at any instant. An original that a
+    retried batch stored twice counts once.
     """
     asked = derive(replays, instant="unix_micros(msg_ts)")
     questions = asked.where("digest IS NOT NULL").selectExpr("digest", "instant")
-    steps = originals.join(questions, "digest", "left_semi").selectExpr(
+    relevant = originals.join(as_lookup(questions.selectExpr("digest").distinct()), "digest")
+    steps = relevant.distinct().selectExpr(
         "digest",
         f"""stack(2, unix_micros(msg_ts), 1, msg_ts,
             unix_micros(msg_ts) + {within_micros + 1}L, -1, NULL) AS (instant, change, sent)""",
@@ -85,7 +88,7 @@ def count_originals(originals: DataFrame, replays: DataFrame, within_micros: int
         last_sent=running_max("sent"),
     )
     return asked.join(answers, ["digest", "instant"], "left").selectExpr(
-        *_POSITION.names,
+        *SIGHTING_SCHEMA.names,
         "if(originals > 0, last_sent, NULL) AS last_original_ts",
         "nvl(originals, 0) AS originals",
     )

@@ -98,9 +98,9 @@ def crash_once_after(table: Table, method: str) -> None:
     """Make the next call of one of the table's methods do its work and then raise."""
     work = getattr(table, method)
 
-    def crashing(*args: object) -> None:
+    def crashing(*args: object, **options: object) -> None:
         delattr(table, method)
-        work(*args)
+        work(*args, **options)
         raise Crash("forced by the test")
 
     setattr(table, method, crashing)

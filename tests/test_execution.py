@@ -10,6 +10,7 @@ from barlane import workspace
 from barlane.functions.sql import derive
 from barlane.operators.bars import keyed_bars
 from barlane.operators.history import in_universe
+from barlane.operators.partitioning import as_lookup
 from barlane.plans.index import PLANS
 from barlane.sources.datasets import read_table
 from tests.building import session_settings
@@ -73,7 +74,8 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, small_dir, exp
 def test_a_hot_symbol_is_split_when_the_universe_is_too_large_to_broadcast(spark, explain):
     rows = derive(spark.range(0, 60_000, 1, 8), symbol="string(if(id % 3 = 0, 0, id))")
     universe = derive(spark.range(1_000), symbol="string(id)")
-    lookup = workspace.stage(universe.groupBy("symbol").count())
+    counts = universe.groupBy("symbol").count()
+    lookups = (rows.join(prepare(counts), "symbol", "left") for prepare in (workspace.stage, as_lookup))
     low_limits = {
         "spark.sql.shuffle.partitions": "50",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -81,7 +83,7 @@ def test_a_hot_symbol_is_split_when_the_universe_is_too_large_to_broadcast(spark
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
     with session_settings(spark, low_limits):
-        for joined in (in_universe(rows, universe), rows.join(lookup, "symbol", "left")):
+        for joined in (in_universe(rows, universe), *lookups):
             joined.toArrow()
             assert "skew=true" in explain(joined)
 

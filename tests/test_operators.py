@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import statistics
+from datetime import timedelta
 from itertools import accumulate
 from random import Random
 
@@ -11,10 +12,10 @@ import pytest
 from barlane.analytics import peers, recurrences, topics, traffic
 from barlane.operators.graphs import connected_components, follow_chains
 from barlane.operators.ordering import previous, running_max, running_sum, scan_in_chunks
-from barlane.operators.statistics import exact_medians
+from barlane.operators.statistics import with_daily_median
 from barlane.plans.context import stored_clean_bars
 from barlane.sources.datasets import read_table
-from tests.building import frame, session_settings
+from tests.building import DAY, frame, session_settings
 from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows
 
 
@@ -69,11 +70,13 @@ def test_histories_that_span_several_arrow_batches(spark, hostile_dir, name):
 
 def test_medians_are_exact_for_groups_far_larger_than_the_sketch(spark):
     random = Random(5)
-    groups = {size: [random.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 4, 99_999, 200_000)}
-    groups[0] = [0.0] * 5_000 + [1.0] * 5_000
-    rows = [(key, value) for key, values in groups.items() for value in values]
-    medians = exact_medians(frame(spark, rows, "key int, value double").repartition(9), "key", "value")
-    assert dict(medians.collect()) == {key: statistics.median(values) for key, values in groups.items()}
+    samples = [[random.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 4, 99_999, 200_000)]
+    samples.append([0.0] * 5_000 + [1.0] * 5_000)
+    days = {DAY + timedelta(step): values for step, values in enumerate(samples)}
+    rows = [(day, value) for day, values in days.items() for value in values]
+    result = with_daily_median(frame(spark, rows, "date date, value double").repartition(9), "value")
+    medians = dict(result.select("date", "median").distinct().collect())
+    assert medians == {day: statistics.median(values) for day, values in days.items()}
 
 
 def test_chains_of_any_length_are_followed(spark):

@@ -117,8 +117,9 @@ def test_replay_matching(outputs, in_waves, hostile_dir):
         streams = log.stream(["bars"]), log.stream(["bars_replay"])
         return replays.match_replays(*streams, sightings, matches, run)
 
-    in_waves(start, sightings)
-    assert_matches_sql(matches.read(), hostile_dir, STATEMENTS["stream_match_replays"])
+    in_waves(start, matches)
+    result = matches.read().drop("digest")
+    assert_matches_sql(result, hostile_dir, STATEMENTS["stream_match_replays"])
 
 
 def test_a_late_message_joins_two_sessions_across_midnight(outputs):
