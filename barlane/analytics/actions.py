@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlane.functions.sql import all_of, derive, literal
+from barlane.operators.bars import SYMBOL_HISTORY
 from barlane.operators.graphs import follow_chains
 from barlane.operators.ordering import keep_greatest
+from barlane.operators.statistics import array_median
 from barlane.schemas import BAR_KEY, PRICES
 
 _NOTICE_KEY = ("symbol", "ex_date")
@@ -15,20 +17,50 @@ _NOTICE_KEY = ("symbol", "ex_date")
 
 def split_adjusted(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Clean bars with their prices times the `factor` of all the symbol's later splits."""
-    splits = _current_notices(actions, "split", shares_before="> 0", shares_after="> 0")
-    latest_first = Window.partitionBy("symbol").orderBy(F.desc("ex_date"))
-    periods = splits.select(
-        F.expr("symbol AS split_symbol"),
-        F.lead("ex_date").over(latest_first).alias("period_start"),
-        F.expr("ex_date AS period_end"),
-        F.product(F.expr("shares_before / shares_after")).over(latest_first).alias("factor"),
-    )
-    in_period = "symbol = split_symbol AND date < period_end AND nvl(date >= period_start, true)"
-    return derive(bars.join(periods, F.expr(in_period), "left"), factor="nvl(factor, 1D)").selectExpr(
+    from_the_latest = Window.partitionBy("symbol").orderBy(F.desc("ex_date"))
+    factor = F.product(F.expr("shares_before / shares_after")).over(from_the_latest)
+    factored = _with_next_notice(bars, _splits(actions).withColumn("factor", factor), "factor")
+    return derive(factored, factor="nvl(factor, 1D)").selectExpr(
         *BAR_KEY, *(f"{price} * factor AS {price}" for price in PRICES), "factor"
     )
 
 
+def suspected_splits(bars: DataFrame, actions: DataFrame, tolerance: float = 0.15) -> DataFrame:
+    """Clean bars on which the close moves for good by about a whole multiple, as in a split.
+
+    Both the step itself and the medians of three closes on either side must fit the multiple,
+    which a lone misprint does not. A step that `is_announced` has a split notice since the
+    previous bar; any other would distort every adjusted price before it.
+    """
+
+    def closes(first: str, last: str) -> str:
+        return f"collect_list(close) OVER ({SYMBOL_HISTORY} ROWS BETWEEN {first} AND {last})"
+
+    sides = bars.selectExpr(
+        *BAR_KEY,
+        f"lag(date) OVER ({SYMBOL_HISTORY}) AS prev_date",
+        f"{closes('3 PRECEDING', '1 PRECEDING')} AS before",
+        f"{closes('CURRENT ROW', '2 FOLLOWING')} AS after",
+    )
+    shifts = sides.where("array_size(before) = 3 AND array_size(after) = 3").selectExpr(
+        *BAR_KEY,
+        "prev_date",
+        "after[0] / before[2] AS step",
+        f"{array_median('after')} / {array_median('before')} AS shift",
+        "if(shift >= 1, round(shift), 1 / round(1 / shift)) AS factor",
+    )
+    misfit = "greatest(abs(step / factor - 1), abs(shift / factor - 1))"
+    suspects = shifts.where(f"factor <> 1 AND {misfit} <= {tolerance}D")
+    announced = _with_next_notice(suspects, _splits(actions), "ex_date", after="prev_date")
+    return announced.selectExpr(*BAR_KEY, "factor", "nvl(ex_date <= date, false) AS is_announced")
+
+
+def under_current_symbols(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Clean bars with the `current_symbol` of the company that had their symbol on their date."""
+    renamed = _with_next_notice(bars, resolve_renames(actions), "current_symbol")
+    return derive(renamed, current_symbol="nvl(current_symbol, symbol)")
+
+
 def resolve_renames(actions: DataFrame) -> DataFrame:
     """For each rename, the name at the end of its chain, since when, and the `hops` to it."""
     renames = _current_notices(actions, "rename", new_symbol="IS NOT NULL")
@@ -42,6 +74,24 @@ def resolve_renames(actions: DataFrame) -> DataFrame:
     )
 
 
+def _with_next_notice(
+    bars: DataFrame, notices: DataFrame, column: str, after: str = "date"
+) -> DataFrame:
+    """Add `column` of the symbol's first notice with an ex-date later than the bar's `after`."""
+    periods = notices.selectExpr(
+        "symbol AS _symbol",
+        "lag(ex_date) OVER (PARTITION BY symbol ORDER BY ex_date) AS _start",
+        "ex_date AS _end",
+        column,
+    )
+    in_period = f"symbol = _symbol AND {after} < _end AND nvl({after} >= _start, true)"
+    return bars.join(periods, F.expr(in_period), "left").drop("_symbol", "_start", "_end")
+
+
+def _splits(actions: DataFrame) -> DataFrame:
+    return _current_notices(actions, "split", shares_before="> 0", shares_after="> 0")
+
+
 def _current_notices(actions: DataFrame, action_type: str, **needs: str) -> DataFrame:
     """Per symbol and ex-date, the latest notice of a type whose columns meet `needs`."""
     conditions = {**dict.fromkeys(_NOTICE_KEY, "IS NOT NULL"), **needs}

@@ -16,6 +16,7 @@ from barlane.operators.statistics import array_median
 from barlane.schemas import BAR_FIELDS, BAR_KEY, LOOKBACK_DAYS, PRICES
 from barlane.sources.feed import request_date
 
+_PADDING = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 _HAS_RANGE = f"{is_finite('high')} AND {is_finite('low')}"
 RULES = {
     "null_key": f"NOT ({HAS_BAR_KEY})",
@@ -157,6 +158,26 @@ def backfill_requests(
     )
 
 
+def misspelt_symbols(stored: DataFrame) -> DataFrame:
+    """Stored symbols that differ from a more common one only in padding, case or Unicode form.
+
+    Every job compares symbols exactly, so their rows are missing from the `usual_symbol`.
+    """
+    unpadded = f"regexp_replace(symbol, {literal(_PADDING)}, '')"
+    spellings = derive(
+        stored.where("symbol IS NOT NULL").groupBy("symbol").agg(*named(stored_rows="count(*)")),
+        name=f"collate({unpadded}, 'UNICODE_CI')",
+    )
+    usual = spellings.groupBy("name").agg(
+        *named(usual_symbol="min_by(symbol, struct(-stored_rows, symbol))")
+    )
+    return (
+        spellings.join(usual, "name")
+        .where("symbol <> usual_symbol")
+        .selectExpr("symbol", "stored_rows", "usual_symbol")
+    )
+
+
 def frozen_runs(bars: DataFrame, min_bars: int = 3) -> DataFrame:
     """Stretches of at least `min_bars` clean bars in a row with the very same five prices."""
     changes = derive(

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barlane.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, whole_units
-from barlane.functions.sql import derive, first_true, named
+from barlane.functions.sql import derive, first_true, literal, named
 from barlane.operators.offsets import OffsetRanges, backlog_ranges
-from barlane.operators.ordering import previous, running_max, scan_in_chunks
-from barlane.operators.validation import Policy, with_reasons
+from barlane.operators.ordering import previous, running_max, running_min, scan_in_chunks
+from barlane.operators.validation import Policy, classify_messages, with_reasons
 from barlane.schemas import MESSAGE_ORDER, PARTITION_KEY
 from barlane.sources.topics import MessageLog
 from barlane.workspace import materialize, stage
@@ -146,6 +146,53 @@ def consumer_lag(
     )
 
 
+def consumer_waits(
+    messages: DataFrame, commits: DataFrame, group: str, chunk_width: int = CHUNK_WIDTH
+) -> DataFrame:
+    """Per partition, how long messages waited until `group` first committed a position past them.
+
+    Commits are placed between the offsets. Going down from the end of the partition, the
+    earliest commit met so far is the one that first passed a message.
+    """
+    marks = (
+        commits.where(f"group_name = {literal(group)}")
+        .groupBy(*PARTITION_KEY, *named(place="1 - 2 * next_offset"))
+        .agg(*named(committed_at="min(committed_at)"))
+    )
+    sent = messages.selectExpr(*PARTITION_KEY, "-2 * msg_offset AS place", "msg_ts")
+    scanned = scan_in_chunks(
+        sent.unionByName(marks, allowMissingColumns=True),
+        PARTITION_KEY,
+        order="place",
+        width=chunk_width,
+        passed_at=running_min("committed_at"),
+    )
+    return (
+        derive(scanned, wait="unix_micros(passed_at) - unix_micros(msg_ts)")
+        .where("wait IS NOT NULL")
+        .groupBy(*PARTITION_KEY)
+        .agg(*named(messages="count(*)", mean_wait_micros="avg(wait)", max_wait_micros="max(wait)"))
+    )
+
+
+def key_faults(messages: DataFrame) -> DataFrame:
+    """The keys that lie in several `partitions`, or carry `foreign_bars` of another symbol.
+
+    The first loses the order of a symbol's messages; the second lets a compacted topic replace
+    one symbol's bar by another's.
+    """
+    is_foreign = "reason IS NULL AND NOT binary(record.symbol) <=> msg_key"
+    per_partition = (
+        classify_messages(messages.where("msg_key IS NOT NULL"))
+        .groupBy(*PARTITION_KEY, "msg_key")
+        .agg(*named(messages="count(*)", foreign_bars=f"count_if({is_foreign})"))
+    )
+    keys = per_partition.groupBy("topic", "msg_key").agg(
+        *named(messages="sum(messages)", partitions="count(*)", foreign_bars="sum(foreign_bars)")
+    )
+    return keys.where("partitions > 1 OR foreign_bars > 0")
+
+
 def first_blockers(log: MessageLog, commits: DataFrame, group: str) -> DataFrame:
     """Per partition, the message on which `group`'s validating ingest will stop next.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barlane.functions.sql import identifier, literal
+from barlane.functions.sql import identifier, listed, literal
 from barlane.operators.bars import keyed_bars
 from barlane.operators.codec import decode_messages
 from barlane.operators.offsets import backlog_ranges, end_offsets, group_positions
@@ -20,7 +20,14 @@ from barlane.operators.validation import (
     check_decoded,
     classify_messages,
 )
-from barlane.schemas import BAR_FIELDS, BAR_KEY, MESSAGE_ID, MESSAGE_ORDER, PARTITION_KEY
+from barlane.schemas import (
+    BAR_FIELDS,
+    BAR_KEY,
+    MESSAGE_ID,
+    MESSAGE_ORDER,
+    PARTITION_KEY,
+    REJECT_SCHEMA,
+)
 from barlane.sources.tables import Sink, Table
 from barlane.sources.topics import MessageLog, Topics
 from barlane.workspace import cached, materialize
@@ -30,8 +37,8 @@ from barlane.workspace import cached, materialize
 class Loader:
     """Where an ingest job puts its messages, and under which rules.
 
-    Records go to `table`, with the message's position if the table has columns for it. Dropped
-    and skipped messages go to `rejects`, if given, with their reasons.
+    Records go to `table`, with any of the message's own columns that the table has, such as its
+    position. Dropped and skipped messages go to `rejects`, if given, with their reasons.
     """
 
     table: Sink
@@ -39,27 +46,30 @@ class Loader:
     policy: Policy = Policy.TOLERANT
     record_type: RecordType = BARS
 
-    def classify(self, messages: DataFrame) -> DataFrame:
-        """What `store` needs of each message. Only rejects keep their payload."""
-        return classify_messages(messages, self.policy, self.record_type).selectExpr(
-            *MESSAGE_ID, "reason", "record", "if(reason IS NULL, NULL, msg_value) AS msg_value"
+    def classify(self, messages: DataFrame, *also: str) -> DataFrame:
+        """Each message as a `row` for the table or a `reject`, beside its columns `also`."""
+        fields = self.record_type.schema.names
+        row = listed(
+            f"record.{identifier(name)} AS {identifier(name)}" if name in fields else identifier(name)
+            for name in self.table.schema.names
+        )
+        classified = classify_messages(messages, self.policy, self.record_type)
+        kept = apply_error_policy(classified, self.policy, keep_rejects=self.rejects is not None)
+        return kept.selectExpr(
+            f"struct({row}) AS row",
+            f"if(reason IS NULL, NULL, struct({listed(REJECT_SCHEMA.names)})) AS reject",
+            *also,
         )
 
     def store(self, classified: DataFrame, load_id: str | None = None) -> None:
-        """Append records and rejects. If a message stops the job, nothing of the load is kept."""
+        """Append rows and rejects. If a message stops the job, nothing of the load is kept."""
         if self.rejects is None:
-            self.table.append(self._records(classified), load_id)
+            self.table.append(classified.selectExpr("row.*"), load_id)
             return
         with cached(classified):
-            self.table.append(self._records(classified), load_id)
-            self.rejects.append(classified.where("reason IS NOT NULL"), load_id)
-
-    def _records(self, classified: DataFrame) -> DataFrame:
-        fields = self.record_type.schema.names
-        return apply_error_policy(classified, self.policy).selectExpr(
-            *(f"record.{identifier(name)}" for name in fields),
-            *(name for name in MESSAGE_ID if name not in fields),
-        )
+            self.table.append(classified.where("reject IS NULL").selectExpr("row.*"), load_id)
+            refused = classified.where("reject IS NOT NULL")
+            self.rejects.append(refused.selectExpr("reject.*"), load_id)
 
 
 def ingest_batch(log: MessageLog, topics: Topics, loader: Loader) -> None:
@@ -86,7 +96,7 @@ def ingest_backlog(
     (last_commit,) = commits.selectExpr("nvl(max(commit_id), 0)").first()
     messages = log.read(topics, backlog_ranges(commits, group), parallel=True)
     # A live topic grows during the run, so the positions come from the very rows that are loaded.
-    with cached(loader.classify(messages)) as backlog:
+    with cached(loader.classify(messages, *MESSAGE_ID)) as backlog:
         loader.store(backlog)
         before = group_positions(commits, group)
         positions.append(
@@ -102,11 +112,15 @@ def ingest_backlog(
 
 def ingest_new_bars(messages: DataFrame, table: Table) -> DataFrame:
     """Append the oldest message of each symbol and date that `table` lacks; return those bars."""
-    first_sent = keep_least(keyed_bars(messages), BAR_KEY, by=MESSAGE_ORDER)
+    return append_absent_bars(keep_least(keyed_bars(messages), BAR_KEY, by=MESSAGE_ORDER), table)
+
+
+def append_absent_bars(bars: DataFrame, table: Table) -> DataFrame:
+    """Of one bar per symbol and date, append and return those for which `table` has no row."""
     stored = table.read().selectExpr(*BAR_KEY).distinct()
-    new = materialize(first_sent.join(stored, list(BAR_KEY), "left_anti").selectExpr(*BAR_FIELDS))
-    table.append(new)
-    return new
+    absent = materialize(bars.join(stored, list(BAR_KEY), "left_anti").selectExpr(*BAR_FIELDS))
+    table.append(absent)
+    return absent
 
 
 def replay_rejects(rejects: Table, table: Sink, still_rejected: Sink) -> DataFrame:

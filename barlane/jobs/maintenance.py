@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barlane.functions.dates import NO_DATE, lookback
 from barlane.functions.prices import HAS_BAR_KEY, PRICE_STRUCT, all_positive, is_finite
 from barlane.functions.sql import all_of, any_of, derive, first_true, listed, literal, named
+from barlane.jobs.ingest import append_absent_bars
 from barlane.operators.bars import IS_USABLE, PRECEDENCE
 from barlane.operators.history import Universe, current_feed_bars, filter_lookback, in_universe
 from barlane.schemas import (
@@ -117,6 +118,15 @@ def reload_window(
     table.rewrite(kept.unionByName(fresh), window.months())
 
 
+def backfill_from_history(
+    table: Table, history: DataFrame, universe: Universe, loaded_up_to: date
+) -> DataFrame:
+    """Append the feed's usable bars for the days that failed loads left out; return those bars."""
+    is_due = f"date <= {literal(loaded_up_to)}"
+    fed = in_universe(current_feed_bars(history).where(f"{is_due} AND {all_positive()}"), universe)
+    return append_absent_bars(fed, table)
+
+
 def expire_old_bars(
     table: Table, archive: Table, *, as_of: date | None = None, days_kept: int = LOOKBACK_DAYS
 ) -> None:

@@ -36,7 +36,7 @@ def _keep(extreme: str, rows: DataFrame, keys: Sequence[str], by: Sequence[str])
 
 
 class Scan(NamedTuple):
-    """A column for `scan_in_chunks`; see `previous`, `running_max` and `running_sum`."""
+    """A column for `scan_in_chunks`; made by `previous` and the `running_` functions."""
 
     function: str
     value: str
@@ -52,6 +52,11 @@ def running_max(value: str) -> Scan:
     return Scan("max", value)
 
 
+def running_min(value: str) -> Scan:
+    """The least `value` up to and including the row."""
+    return Scan("min", value)
+
+
 def running_sum(value: str) -> Scan:
     """The sum of `value` up to and including the row."""
     return Scan("sum", value)

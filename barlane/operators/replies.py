@@ -14,16 +14,16 @@ _HTTP_OK = 200
 _CONSUMED = ("answered", "http_status", "body")
 
 
-def unpack_replies(replies: DataFrame) -> DataFrame:
-    """One row per bar of each reply, and one more at `place` 0 if the reply has an `error`.
+def parse_replies(replies: DataFrame) -> DataFrame:
+    """Replace each reply's status and body by its `bars`, as maps of tokens, and its `error`.
 
     The errors are no_reply, http_error, bad_body and bad_row. Bars before a bad one are kept
-    and later ones are not. `date` and the prices hold tokens, unchecked, for `bar_values` or
-    `bar_messages`. Each reply is handled within its own row, so nothing is shuffled.
+    and later ones are not.
     """
     carried = [identifier(name) for name in replies.columns if name not in _CONSUMED]
     complete = all_of(f"array_contains(map_keys(bar), '{key}')" for key in FEED_KEYS.values())
     body_members = f"if({tokens.is_well_formed('_body', '_type')}, {tokens.members('_body')}, NULL)"
+    data = tokens.token_at("'data'", tokens.keys_of("_members"), tokens.tokens_of("_members"))
     error = first_true(
         {
             "no_reply": "NOT answered" if "answered" in replies.columns else "false",
@@ -38,20 +38,33 @@ def unpack_replies(replies: DataFrame) -> DataFrame:
         f"{tokens.top_level_type('_text')} AS _type",
         f"{tokens.parse_document('_text', '_type')} AS _body",
         f"{body_members} AS _members",
-        f"{_last_token('_members', 'data')} AS _data",
+        f"{data} AS _data",
         f"transform({tokens.nested_elements('_data')}, e -> {tokens.nested_members('e')}) AS _bars",
         f"int(array_position(transform(_bars, bar -> {complete} <=> true), false)) AS _first_bad",
-        "nvl(if(_first_bad > 0, slice(_bars, 1, _first_bad - 1), _bars), array()) AS _kept",
-        f"{error} AS _error",
+        "nvl(if(_first_bad > 0, slice(_bars, 1, _first_bad - 1), _bars), array()) AS bars",
+        f"{error} AS error",
+    )
+    return parsed.selectExpr(*carried, "bars", "error")
+
+
+def unpack_replies(replies: DataFrame) -> DataFrame:
+    """One row per bar of each reply, and one more at `place` 0 if the reply has an `error`.
+
+    `date` and the prices hold tokens, unchecked, for `bar_values` or `bar_messages`. Each reply
+    is handled within its own row, so nothing is shuffled.
+    """
+    placed = parse_replies(replies).selectExpr(
+        "* EXCEPT (bars)", "posexplode(array_prepend(bars, NULL)) AS (place, bar)"
     )
-    placed = parsed.selectExpr(
-        *carried, "_error", "posexplode(array_prepend(_kept, NULL)) AS (place, _bar)"
+    members = derive(
+        placed.where("place > 0 OR error IS NOT NULL"),
+        keys=tokens.keys_of("bar"),
+        tokens=tokens.tokens_of("bar"),
     )
-    return placed.where("place > 0 OR _error IS NOT NULL").selectExpr(
-        *carried,
-        "place",
-        *(f"{_last_token('_bar', key)} AS {name}" for name, key in FEED_KEYS.items()),
-        "if(place = 0, _error, NULL) AS error",
+    return members.selectExpr(
+        "* EXCEPT (error, bar, keys, tokens)",
+        *(f"{tokens.token_at(literal(key))} AS {name}" for name, key in FEED_KEYS.items()),
+        "if(place = 0, error, NULL) AS error",
     )
 
 
@@ -72,7 +85,3 @@ def bar_messages(unpacked: DataFrame) -> DataFrame:
         "binary(NULL) AS msg_key",
         f"binary(concat('{{', concat_ws(',', {listed(members)}), '}}')) AS msg_value",
     )
-
-
-def _last_token(member_map: str, key: str) -> str:
-    return tokens.token_at(literal(key), tokens.keys_of(member_map), tokens.tokens_of(member_map))

@@ -151,16 +151,20 @@ def with_reasons(
     )
 
 
-def apply_error_policy(classified: DataFrame, policy: Policy = Policy.TOLERANT) -> DataFrame:
-    """Keep the messages that load. One that stops the job raises, naming reason and position."""
+def apply_error_policy(
+    classified: DataFrame, policy: Policy = Policy.TOLERANT, *, keep_rejects: bool = False
+) -> DataFrame:
+    """Keep the messages that load and, if `keep_rejects`, those that are dropped or skipped.
+
+    A message that stops the job raises an error that names its reason and position.
+    """
+    is_kept = "true" if keep_rejects else "reason IS NULL"
     if policy is Policy.TOLERANT:
-        return classified.where("reason IS NULL")
+        return classified.where(is_kept)
     position = listed(["'/'", *(name for name in MESSAGE_ID if name in classified.columns)])
     complaint = f"concat('cannot load message ', concat_ws({position}), ': ', reason)"
     # The error is part of the condition: in a column of its own it would be pruned away.
-    return classified.where(
-        f"if({policy.action()} = 'fail', raise_error({complaint}), reason IS NULL)"
-    )
+    return classified.where(f"if({policy.action()} = 'fail', raise_error({complaint}), {is_kept})")
 
 
 def _convert_fields(

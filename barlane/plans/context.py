@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barlane.operators.bars import clean_bars
+from barlane.operators.partitioning import idles_cores, spread
 from barlane.schemas import BAR_SCHEMA
 from barlane.sources.datasets import read_table, stored_log
 from barlane.sources.tables import Partitioning, Table
@@ -69,6 +70,12 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_log(spark, data_dir).stream(parallel=True)
 
 
+def replies_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recorded replies of the feed, spread over the cores."""
+    replies = read_table(spark, data_dir, "feed_replies")
+    return spread(replies, "reply_id") if idles_cores(replies) else replies
+
+
 def stored_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable bar per symbol and date of the stored bar table."""
     return clean_bars(read_table(spark, data_dir, "daily_bars"))

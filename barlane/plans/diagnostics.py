@@ -71,6 +71,17 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.consumer_lag(stored_log(spark, data_dir).read(), commits)
 
 
+def consumer_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the messages of each partition waited for the loader group."""
+    commits = read_table(spark, data_dir, "offset_commits")
+    return topics.consumer_waits(stored_log(spark, data_dir).read(), commits, LOADER_GROUP)
+
+
+def message_key_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that are split over partitions or carry another symbol's bars."""
+    return topics.key_faults(messages_to_parse(spark, data_dir))
+
+
 def first_blocking_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, the message that will stop the loader group's validating ingest next."""
     commits = read_table(spark, data_dir, "offset_commits")

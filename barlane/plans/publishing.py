@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlane.analytics import feed
 from barlane.functions import json_tokens as tokens
 from barlane.functions.dates import lookback
 from barlane.functions.sql import derive, literal
 from barlane.jobs import publish
 from barlane.jobs.fetch import FETCH_ERROR_SCHEMA, FETCHED_BAR_SCHEMA, store_replies
 from barlane.operators import codec, history
-from barlane.operators.partitioning import idles_cores, spread
-from barlane.plans.context import LAST_PUBLISH, MAIN_TOPIC, Outputs, messages_to_parse
+from barlane.plans.context import (
+    LAST_PUBLISH,
+    MAIN_TOPIC,
+    Outputs,
+    messages_to_parse,
+    replies_to_parse,
+)
 from barlane.schemas import BAR_SCHEMA, PRICE_SCHEMA, PRICES, STRING, schema_of
 from barlane.sources.datasets import read_table
 from barlane.sources.feed import recorded_feed
@@ -57,11 +63,15 @@ def fetch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, "fetch_history")
     bars = outputs.table("history", FETCHED_BAR_SCHEMA)
     errors = outputs.table("errors", FETCH_ERROR_SCHEMA)
-    replies = read_table(spark, data_dir, "feed_replies")
-    store_replies(spread(replies, "reply_id") if idles_cores(replies) else replies, bars, errors)
+    store_replies(replies_to_parse(spark, data_dir), bars, errors)
     return bars.read().unionByName(errors.read(), allowMissingColumns=True)
 
 
+def troubled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed requests that failed at least once, and whether their last attempt did."""
+    return feed.troubled_requests(replies_to_parse(spark, data_dir))
+
+
 def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the universe's last 65 days as the recorded feed answers.
 

@@ -59,11 +59,23 @@ def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.split_adjusted(stored_clean_bars(spark, data_dir), notices)
 
 
+def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting price steps that look like share splits, and whether a notice announces each."""
+    notices = read_table(spark, data_dir, "corporate_actions")
+    return actions.suspected_splits(stored_clean_bars(spark, data_dir), notices)
+
+
 def resolve_symbol_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current name that each rename leads to."""
     return actions.resolve_renames(read_table(spark, data_dir, "corporate_actions"))
 
 
+def bars_by_current_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bars, each with the name that its company has now."""
+    notices = read_table(spark, data_dir, "corporate_actions")
+    return actions.under_current_symbols(stored_clean_bars(spark, data_dir), notices)
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten largest gainers and losers."""
     return market.top_movers(stored_clean_bars(spark, data_dir))

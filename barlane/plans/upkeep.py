@@ -92,6 +92,22 @@ def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the holes in a copy of the bar table from stored feed history; return the added bars."""
+    stored = read_table(spark, data_dir, "daily_bars")
+    return maintenance.backfill_from_history(
+        Outputs(spark, "backfill_missing_bars").table("bars", rows=stored),
+        read_table(spark, data_dir, "feed_history"),
+        read_table(spark, data_dir, "symbol_universe"),
+        LAST_LOAD,
+    )
+
+
+def misspelt_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored symbols that are only another spelling of a more common one."""
+    return quality.misspelt_symbols(read_table(spark, data_dir, "daily_bars"))
+
+
 def universe_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed symbols are up to date in the bar table."""
     return quality.freshness(

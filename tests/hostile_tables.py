@@ -56,6 +56,8 @@ def _bars(random: Random) -> Iterator[tuple]:
         for day in days:
             if random.random() < (0.8 if symbol == "THIN" else 0.2):
                 continue
+            if symbol != "FLAT" and random.random() < 0.02:
+                close *= random.choice([2, 3] if close < 100 else [0.5, 0.2, 0.7])
             if prices is None or (symbol != "FLAT" and random.random() > 0.15):
                 close = round(close * (1 + trends[number % 3][day] + random.gauss(0, 0.01)), 1)
                 prices = (close + random.choice([-1, 0, 1]), close + 2, close - 2, close, close + 0.5)

@@ -45,6 +45,12 @@ def test_consumer_lag_with_many_chunks(spark, hostile_dir):
     assert_matches_sql(topics.consumer_lag(*inputs, 16), hostile_dir, STATEMENTS["consumer_lag"])
 
 
+def test_consumer_waits_with_many_chunks(spark, hostile_dir):
+    inputs = (read_table(spark, hostile_dir, name) for name in ("topic_messages", "offset_commits"))
+    waits = topics.consumer_waits(*inputs, "loader", 16)
+    assert_matches_sql(waits, hostile_dir, STATEMENTS["consumer_wait_times"])
+
+
 def test_revisions_of_a_hot_bar_are_rejoined_across_slices(spark, hostile_dir):
     many_slices = {
         "spark.sql.shuffle.partitions": "40",
