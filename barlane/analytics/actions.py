@@ -66,11 +66,14 @@ def resolve_renames(actions: DataFrame) -> DataFrame:
     renames = _current_notices(actions, "rename", new_symbol="IS NOT NULL")
     links = renames.join(_next_rename_dates(renames), ["new_symbol", "ex_date"]).selectExpr(
         "struct(symbol, ex_date) AS node",
-        "if(next_date IS NULL, NULL, struct(new_symbol AS symbol, next_date AS ex_date)) AS successor",
+        "nvl2(next_date, struct(new_symbol AS symbol, next_date AS ex_date), NULL) AS successor",
     )
     names = renames.selectExpr("struct(symbol, ex_date) AS last", "new_symbol")
     return follow_chains(links).join(names, "last").selectExpr(
-        "node.*", "new_symbol AS current_symbol", "last.ex_date AS current_since", "steps + 1 AS hops"
+        "node.*",
+        "new_symbol AS current_symbol",
+        "last.ex_date AS current_since",
+        "steps + 1 AS hops",
     )
 
 
@@ -98,7 +101,8 @@ def _current_notices(actions: DataFrame, action_type: str, **needs: str) -> Data
     notices = actions.where(f"action_type = {literal(action_type)}").where(
         all_of(f"{column} {condition}" for column, condition in conditions.items())
     )
-    return keep_greatest(notices.selectExpr(*conditions, "action_id"), _NOTICE_KEY, by=["action_id"])
+    needed = notices.selectExpr(*conditions, "action_id")
+    return keep_greatest(needed, _NOTICE_KEY, by=["action_id"])
 
 
 def _next_rename_dates(renames: DataFrame) -> DataFrame:

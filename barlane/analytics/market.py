@@ -19,10 +19,9 @@ def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
     ranking = "PARTITION BY date, side ORDER BY abs(day_return) DESC, symbol"
     return (
         derive(moves, side="if(day_return > 0, 'gainer', 'loser')")
-        .selectExpr(
-            "date", "side", f"row_number() OVER ({ranking}) AS place", "symbol", "close", "day_return"
-        )
+        .selectExpr("*", f"row_number() OVER ({ranking}) AS place")
         .where(f"place <= {places}")
+        .selectExpr("date", "side", "place", "symbol", "close", "day_return")
     )
 
 

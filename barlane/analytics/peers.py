@@ -56,11 +56,11 @@ def comovement_clusters(
     link = partial(_spanning_links, min_days=min_days, min_correlation=min_correlation)
     links = _map_tiles(bars, universe, tile_size, link, schema_of(a=STRING, b=STRING))
     components = connected_components(links).selectExpr("node AS symbol", "component AS cluster")
-    sizes = components.groupBy("cluster").agg(*named(cluster_size="count(*)"))
+    sizes = components.groupBy("cluster").agg(*named(size="count(*)"))
     return (
         listed_symbols(universe)
         .join(components.join(as_lookup(sizes), "cluster"), "symbol", "left")
-        .selectExpr("symbol", "nvl(cluster, symbol) AS cluster", "nvl(cluster_size, 1) AS cluster_size")
+        .selectExpr("symbol", "nvl(cluster, symbol) AS cluster", "nvl(size, 1) AS cluster_size")
     )
 
 

@@ -70,7 +70,8 @@ def rolling_indicators(bars: DataFrame) -> DataFrame:
 
     def over_last(count: int, aggregate: str, bars_needed: int) -> str:
         frame = f"{by_day} ROWS BETWEEN {count - 1} PRECEDING AND CURRENT ROW"
-        return f"if(row_number() OVER ({by_day}) >= {bars_needed}, {aggregate} OVER ({frame}), NULL)"
+        is_full = f"row_number() OVER ({by_day}) >= {bars_needed}"
+        return f"if({is_full}, {aggregate} OVER ({frame}), NULL)"
 
     days = derive(bars, day="unix_date(date)")
     return derive(days, day_return=f"close / lag(close) OVER ({by_day}) - 1").selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from barlane.functions.dates import lookback
 from barlane.functions.prices import HAS_BAR_KEY, PRICE_STRUCT, is_finite
 from barlane.functions.sql import any_of, derive, first_true, listed, literal, named
-from barlane.operators.bars import SYMBOL_HISTORY
+from barlane.operators.bars import SYMBOL_HISTORY, neighbouring_bars
 from barlane.operators.calendar import numbered_trading_days, trading_day_list, trading_days
 from barlane.operators.history import Universe, current_feed_bars, in_universe, listed_symbols
 from barlane.operators.statistics import array_median
@@ -136,11 +136,11 @@ def backfill_requests(
         .groupBy("symbol")
         .agg(*named(loaded="collect_list(date)"))
     )
-    extend_or_open = f"""(requests, day) -> if(
-        datediff(day, get(requests, 0).first) <= {span_days},
-        array_prepend(slice(requests, 2, array_size(requests)),
-            struct(get(requests, 0).first AS first, day AS last, get(requests, 0).days + 1 AS days)),
-        array_prepend(requests, struct(day AS first, day AS last, 1 AS days)))"""
+    latest, earlier = "get(requests, 0)", "slice(requests, 2, array_size(requests))"
+    extended = f"struct({latest}.first AS first, day AS last, {latest}.days + 1 AS days)"
+    opened = "struct(day AS first, day AS last, 1 AS days)"
+    extend_or_open = f"""(requests, day) -> if(datediff(day, {latest}.first) <= {span_days},
+        array_prepend({earlier}, {extended}), array_prepend(requests, {opened}))"""
     newest_first = f"""aggregate(array_except(trading_days, nvl(loaded, array())),
         cast(array() AS array<struct<first: date, last: date, days: int>>), {extend_or_open})"""
     return (
@@ -188,7 +188,10 @@ def frozen_runs(bars: DataFrame, min_bars: int = 3) -> DataFrame:
         .groupBy("symbol", "run")
         .agg(
             *named(
-                first_date="min(date)", last_date="max(date)", bars="int(count(*))", close="max(close)"
+                first_date="min(date)",
+                last_date="max(date)",
+                bars="int(count(*))",
+                close="max(close)",
             )
         )
         .where(f"bars >= {min_bars}")
@@ -198,7 +201,7 @@ def frozen_runs(bars: DataFrame, min_bars: int = 3) -> DataFrame:
 
 def price_spikes(bars: DataFrame, neighbours: int = 5, tolerance: float = 1.25) -> DataFrame:
     """Clean bars whose close is more than a factor `tolerance` off the median around it."""
-    around = f"{SYMBOL_HISTORY} ROWS BETWEEN {neighbours} PRECEDING AND {neighbours} FOLLOWING"
+    around = neighbouring_bars(neighbours)
     return (
         bars.selectExpr(*BAR_KEY, "close", f"collect_list(close) OVER ({around}) AS closes")
         .where(f"array_size(closes) > {neighbours}")

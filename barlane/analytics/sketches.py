@@ -50,7 +50,9 @@ def distinct_bars(summaries: DataFrame) -> DataFrame:
     The running union is one window over one row per day.
     """
     days = summaries.groupBy("msg_day").agg(
-        *named(messages="sum(messages)", symbols="hll_union_agg(symbols)", bars="hll_union_agg(bars)")
+        *named(
+            messages="sum(messages)", symbols="hll_union_agg(symbols)", bars="hll_union_agg(bars)"
+        )
     )
     return derive(
         derive(days, bars_so_far="hll_union_agg(bars) OVER (ORDER BY msg_day)"),
@@ -67,9 +69,8 @@ def return_quantiles(bars: DataFrame, rank_error: float = 0.0002) -> DataFrame:
         .groupBy("month_start")
         .agg(*named(n="count(*)", estimates=estimates))
     )
-    return months.selectExpr(
-        "month_start", "n", *(f"estimates[{place}] AS {name}" for place, name in enumerate(QUANTILES))
-    )
+    columns = (f"estimates[{place}] AS {name}" for place, name in enumerate(QUANTILES))
+    return months.selectExpr("month_start", "n", *columns)
 
 
 def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:

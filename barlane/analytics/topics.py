@@ -78,7 +78,7 @@ def lateness(messages: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
         }
     )
     return (
-        scanned.selectExpr(*PARTITION_KEY, "latest - unix_micros(msg_ts) AS late", f"{band} AS band")
+        scanned.selectExpr("*", "latest - unix_micros(msg_ts) AS late", f"{band} AS band")
         .groupBy(*PARTITION_KEY, "band")
         .agg(*named(messages="count(*)", max_late_micros="max(late)"))
     )

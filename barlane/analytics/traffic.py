@@ -105,11 +105,12 @@ def _runs_within_slices(sliced: DataFrame) -> DataFrame:
     """One row per run of equal prices, numbered from 1 within its bar and slice."""
     piece = f"PARTITION BY {listed(BAR_KEY)}, slice"
     in_order = f"{piece} ORDER BY {listed(MESSAGE_ORDER)}"
+    whole_piece = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     starts = derive(
         sliced,
         place=f"row_number() OVER ({in_order})",
         is_start=f"NOT prices <=> lag(prices) OVER ({in_order})",
-        places=f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        places=f"count(*) OVER ({in_order} {whole_piece})",
     ).where("is_start")
     return starts.selectExpr(
         *BAR_KEY,

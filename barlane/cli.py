@@ -50,7 +50,9 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
         fetcher = recorded_feed(_read(spark, args.replies, "feed_replies"))
     universe = _read(spark, args.universe, "symbol_universe")
     log = _log(spark, args)
-    failures = publish_history(universe, fetcher, log, args.topic, series=args.series, **_window(args))
+    failures = publish_history(
+        universe, fetcher, log, args.topic, series=args.series, **_window(args)
+    )
     for symbol, error in failures.toLocalIterator():
         print(f"could not fetch {symbol!r}: {error}", file=sys.stderr)
 
@@ -65,8 +67,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream topics into a table."""
-    run = Run(args.checkpoint, args.every)
-    query = ingest_stream(_log(spark, args), args.topics, _loader(spark, args), run, start=args.start)
+    log, run = _log(spark, args), Run(args.checkpoint, args.every)
+    query = ingest_stream(log, args.topics, _loader(spark, args), run, start=args.start)
     if args.metrics:
         record_progress(query, Table(spark, args.metrics, PROGRESS_SCHEMA))
     else:
@@ -146,7 +148,8 @@ def _loader(spark: SparkSession, args: Namespace) -> Loader:
         table = Table(spark, args.table, schema, division, name=args.name)
     rejects = None
     if args.rejects:
-        rejects = Table(spark, args.rejects, REJECT_SCHEMA, BY_LOAD if division is BY_LOAD else None)
+        by_load_too = BY_LOAD if division is BY_LOAD else None
+        rejects = Table(spark, args.rejects, REJECT_SCHEMA, by_load_too)
     required = schema.names if args.required is None else args.required
     return Loader(table, rejects, args.policy, RecordType(schema, required))
 

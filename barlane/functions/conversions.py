@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     FloatType,
-    IntegralType,
     NumericType,
     StringType,
     TimestampNTZType,

@@ -50,7 +50,7 @@ class Loader:
         """Each message as a `row` for the table or a `reject`, beside its columns `also`."""
         fields = self.record_type.schema.names
         row = listed(
-            f"record.{identifier(name)} AS {identifier(name)}" if name in fields else identifier(name)
+            f"record.{identifier(name)}" if name in fields else identifier(name)
             for name in self.table.schema.names
         )
         classified = classify_messages(messages, self.policy, self.record_type)

@@ -91,9 +91,9 @@ def merge_feed_corrections(table: Table, history: DataFrame, universe: Universe)
             "updated": "true",
         }
     )
-    merged = target.join(source, list(BAR_KEY), "full").selectExpr(
-        *BAR_KEY, *(f"nvl(fed, stored).{price} AS {price}" for price in PRICES), f"{action} AS action"
-    )
+    prices = (f"nvl(fed, stored).{price} AS {price}" for price in PRICES)
+    both = target.join(source, list(BAR_KEY), "full")
+    merged = both.selectExpr(*BAR_KEY, *prices, f"{action} AS action")
     table.rewrite(merged, months)
 
 

@@ -10,7 +10,7 @@ from barlane.functions.dates import exact_date, instant
 from barlane.functions.prices import HAS_BAR_KEY, is_positive
 from barlane.functions.sql import any_of, derive, first_true, listed, named
 from barlane.learning.linear import LinearModel, fit_logistic
-from barlane.operators.bars import SYMBOL_HISTORY
+from barlane.operators.bars import neighbouring_bars
 from barlane.operators.history import project_bars
 from barlane.operators.statistics import array_median
 from barlane.schemas import BAR_KEY, PRICES
@@ -44,9 +44,8 @@ def score_misprints(history: DataFrame, reviews: DataFrame, train_before: dateti
         .groupBy("seq")
         .agg(*named(label="max_by(is_bad, review_id)"))
     )
-    fold = first_true(
-        {"unlabelled": "label IS NULL", "train": f"updated_at < {instant(train_before)}", "test": "true"}
-    )
+    is_early = f"updated_at < {instant(train_before)}"
+    fold = first_true({"unlabelled": "label IS NULL", "train": is_early, "test": "true"})
     rows = materialize(
         _features(history)
         .join(labels, "seq", "left")
@@ -65,7 +64,7 @@ def _features(history: DataFrame) -> DataFrame:
         "coalesce(log_vwap, log_close, log_open, log_high, log_low) AS level",
         f"greatest({logs}) - least({logs}) AS spread",
     )
-    around = f"{SYMBOL_HISTORY} ROWS BETWEEN {_NEIGHBOUR_DAYS} PRECEDING AND {_NEIGHBOUR_DAYS} FOLLOWING"
+    around = neighbouring_bars(_NEIGHBOUR_DAYS)
     usual = (
         rows.where(HAS_BAR_KEY)
         .groupBy(*BAR_KEY)
@@ -82,6 +81,8 @@ def _features(history: DataFrame) -> DataFrame:
         )
     )
     compared = derive(
-        rows.join(usual, list(BAR_KEY), "left"), usual_spread=f"nvl(usual_spread, {_COMMON_SPREAD}D)"
+        rows.join(usual, list(BAR_KEY), "left"),
+        usual_spread=f"nvl(usual_spread, {_COMMON_SPREAD}D)",
     )
-    return derive(compared, **{name: f"nvl(double({value}), 0)" for name, value in _FEATURES.items()})
+    features = {name: f"nvl(double({value}), 0)" for name, value in _FEATURES.items()}
+    return derive(compared, **features)

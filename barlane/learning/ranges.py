@@ -13,7 +13,7 @@ from barlane.operators.bars import SYMBOL_HISTORY
 from barlane.schemas import BAR_KEY
 from barlane.workspace import materialize
 
-# A day, a week and a month of bars, after Corsi's heterogeneous autoregression of volatility (2009).
+# A day, a week and a month of bars, as in Corsi's autoregressive model of volatility (2009).
 _HORIZONS = {"last_day": 1, "last_week": 5, "last_month": 20}
 # Ranges are held within these bounds, so that flat bars and misprints do not steer the model.
 _NARROWEST, _WIDEST = 0.001, 0.3

@@ -20,6 +20,11 @@ IS_USABLE = f"{HAS_BAR_KEY} AND {all_positive()}"
 SYMBOL_HISTORY = "PARTITION BY symbol ORDER BY date"
 
 
+def neighbouring_bars(count: int) -> str:
+    """The window of a bar and up to `count` of its symbol's bars on either side."""
+    return f"{SYMBOL_HISTORY} ROWS BETWEEN {count} PRECEDING AND {count} FOLLOWING"
+
+
 def clean_bars(stored: DataFrame) -> DataFrame:
     """Per symbol and date, the best stored row whose prices are all finite and positive."""
     return keep_greatest(stored.where(IS_USABLE).selectExpr(*BAR_FIELDS), BAR_KEY, by=PRECEDENCE)

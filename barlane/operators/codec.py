@@ -41,7 +41,7 @@ def encode_messages(
 
 
 def with_encoded_values(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Undo `encode_messages`: replace `msg_value` by the columns of `schema` and its `payload` text.
+    """Undo `encode_messages`: replace `msg_value` by the columns of `schema` and its `payload`.
 
     Nothing is checked, so this is for messages of known origin; others need `decode_messages`.
     """

@@ -40,9 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). Neither adds edges, and a node's neighbours are only ever
     aggregated, so a hub is no burden.
     """
-    links = materialize(
-        edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower").distinct()
-    )
+    downwards = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
+    links = materialize(downwards.distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     centres = links.selectExpr("lower AS node", "lower").distinct()

@@ -193,8 +193,9 @@ def _convert_fields(
             _token -> {convert("_token", kind, lenient=lenient)}) AS _values_{place}"""
         for place, (kind, group) in enumerate(by_type.items())
     ]
+    lookups = (f"{token_at(literal(key))} AS {token}" for key, token in tokens.items())
     typed = (
-        decoded.selectExpr("*", *(f"{token_at(literal(key))} AS {to}" for key, to in tokens.items()))
+        decoded.selectExpr("*", *lookups)
         .selectExpr("*", *conversions)
         .selectExpr("*", f"struct({listed(values)}) AS record")
     )

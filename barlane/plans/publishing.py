@@ -11,6 +11,7 @@ from barlane.functions.sql import derive, literal
 from barlane.jobs import publish
 from barlane.jobs.fetch import FETCH_ERROR_SCHEMA, FETCHED_BAR_SCHEMA, store_replies
 from barlane.operators import codec, history
+from barlane.operators.replies import bar_values
 from barlane.plans.context import (
     LAST_PUBLISH,
     MAIN_TOPIC,
@@ -18,7 +19,7 @@ from barlane.plans.context import (
     messages_to_parse,
     replies_to_parse,
 )
-from barlane.schemas import BAR_SCHEMA, PRICE_SCHEMA, PRICES, STRING, schema_of
+from barlane.schemas import BAR_SCHEMA, PRICE_SCHEMA, STRING, schema_of
 from barlane.sources.datasets import read_table
 from barlane.sources.feed import recorded_feed
 
@@ -85,11 +86,10 @@ def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
         MAIN_TOPIC,
         as_of=LAST_PUBLISH,
     )
-    readers = dict.fromkeys(BAR_SCHEMA.names, tokens.text_of) | dict.fromkeys(PRICES, tokens.number_of)
     sent = codec.decode_messages(log.read([MAIN_TOPIC], parallel=True)).selectExpr(
-        *(f"{tokens.token_at(literal(name))} AS {name}" for name in readers)
+        *(f"{tokens.token_at(literal(name))} AS {name}" for name in BAR_SCHEMA.names)
     )
-    values = derive(sent, **{name: read(name) for name, read in readers.items()})
+    values = derive(bar_values(sent), symbol=tokens.text_of("symbol"))
     return values.unionByName(failures, allowMissingColumns=True)
 
 

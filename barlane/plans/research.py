@@ -44,7 +44,8 @@ def clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed symbol's performance and worst fall in the 65 days up to the last load."""
     universe = read_table(spark, data_dir, "symbol_universe")
-    return prices.lookback_summary(stored_clean_bars(spark, data_dir), universe, lookback(LAST_LOAD))
+    bars = stored_clean_bars(spark, data_dir)
+    return prices.lookback_summary(bars, universe, lookback(LAST_LOAD))
 
 
 def fill_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

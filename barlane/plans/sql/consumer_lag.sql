@@ -9,7 +9,8 @@ WITH steps AS (
     FROM steps
     GROUP BY ALL
 ), places AS (
-    SELECT unnest((SELECT list(DISTINCT group_name) FROM readers)) AS group_name, topic, msg_partition
+    SELECT unnest((SELECT list(DISTINCT group_name) FROM readers)) AS group_name,
+           topic, msg_partition
     FROM (SELECT DISTINCT topic, msg_partition FROM topic_messages)
     UNION
     SELECT group_name, topic, msg_partition FROM readers

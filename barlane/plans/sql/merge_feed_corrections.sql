@@ -11,5 +11,6 @@ SELECT symbol, date,
 FROM clean_bars AS held
 FULL JOIN (
     SELECT * FROM feed_bars
-    WHERE is_listed AND len([p FOR p IN [open, high, low, close, vwap] IF isfinite(p) AND p > 0]) = 5
+    WHERE is_listed
+      AND len([p FOR p IN [open, high, low, close, vwap] IF isfinite(p) AND p > 0]) = 5
 ) AS fed USING (symbol, date)

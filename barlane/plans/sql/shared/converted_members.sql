@@ -3,7 +3,8 @@ WITH variants AS (
     SELECT *, false AS repaired FROM sent_members
     UNION ALL
     SELECT * REPLACE (
-               translate(field, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS field,
+               translate(field, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                   AS field,
                CASE WHEN json_type <> 'string' OR lower(field) = 'symbol' THEN content
                     WHEN lower(field) = 'date'
                     THEN regexp_replace(content, '^(\d\d)-(\d\d)-(\d{4})$', '\3-\2-\1')

@@ -2,7 +2,8 @@ WITH steps AS (
     SELECT symbol, date, close,
            lag(close) OVER (PARTITION BY symbol ORDER BY date) AS close_before,
            close - close_before AS change,
-           greatest(abs(high - low), abs(high - close_before), abs(low - close_before)) AS true_range
+           greatest(abs(high - low), abs(high - close_before), abs(low - close_before))
+               AS true_range
     FROM clean_bars
 ), histories AS (
     SELECT symbol, date, list(close) OVER so_far AS closes, list(true_range) OVER so_far AS ranges,

@@ -1,7 +1,7 @@
 WITH marked AS (
     SELECT *,
-           epoch_us(msg_ts) - epoch_us(lag(msg_ts) OVER (PARTITION BY topic, msg_key ORDER BY msg_ts))
-               > 300000000 AS follows_pause
+           lag(msg_ts) OVER (PARTITION BY topic, msg_key ORDER BY msg_ts) AS previous_ts,
+           epoch_us(msg_ts) - epoch_us(previous_ts) > 300000000 AS follows_pause
     FROM topic_messages
     WHERE msg_key IS NOT NULL
 ), numbered AS (

@@ -1,5 +1,6 @@
 WITH shifts AS (
-    SELECT symbol, date, lag(date) OVER history AS prev_date, close / lag(close) OVER history AS step,
+    SELECT symbol, date, lag(date) OVER history AS prev_date,
+           close / lag(close) OVER history AS step,
            median(close) OVER later / median(close) OVER earlier AS shift,
            if(shift >= 1, round(shift), 1 / round(1 / shift)) AS factor
     FROM clean_bars

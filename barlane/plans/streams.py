@@ -61,8 +61,8 @@ def stream_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, "stream_restatement_alerts")
     table = outputs.table("alerts", monitoring.RESTATEMENT_SCHEMA, BY_LOAD)
     stored = read_table(spark, data_dir, "daily_bars")
-    job = monitoring.restatement_alerts(message_stream(spark, data_dir), stored, table, outputs.run())
-    job.awaitTermination()
+    messages = message_stream(spark, data_dir)
+    monitoring.restatement_alerts(messages, stored, table, outputs.run()).awaitTermination()
     return table.read()
 
 

@@ -62,7 +62,7 @@ def expire_old_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     live = outputs.table("live", BAR_SCHEMA, BY_BAR_MONTH, rows=stored)
     archive = outputs.table("archive", BAR_SCHEMA, BY_BAR_MONTH)
     maintenance.expire_old_bars(live, archive, as_of=LAST_LOAD)
-    return derive(live.read(), store="'live'").unionByName(derive(archive.read(), store="'archive'"))
+    return derive(live.read(), store="'live'").union(derive(archive.read(), store="'archive'"))
 
 
 def bar_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

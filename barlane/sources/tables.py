@@ -123,7 +123,7 @@ class Table:
             self._append_once(rows, load_id or uuid.uuid4().hex)
             return
         with self._folder.private_commit() as options:
-            settings = listed(f"{literal(key)} = {literal(value)}" for key, value in options.items())
+            settings = listed(" = ".join(map(literal, option)) for option in options.items())
             statement = f"INSERT INTO {self.name} WITH ({settings}) SELECT * FROM {{rows}}"
             rows.sparkSession.sql(statement, rows=self._laid_out(rows))
 
@@ -137,7 +137,8 @@ class Table:
         be applied twice is safe to repeat.
         """
         replaced = self.partitions() if partitions is None else partitions
-        self._switch_to(self._write_once(self._laid_out(rows), replaced, load_id or uuid.uuid4().hex))
+        folder = self._write_once(self._laid_out(rows), replaced, load_id or uuid.uuid4().hex)
+        self._switch_to(folder)
 
     def rewrite_ids(self) -> list[str]:
         """The load ids of the rewrites so far, oldest first."""

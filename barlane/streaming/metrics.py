@@ -91,9 +91,8 @@ def growth_per_run(counts: Sequence[DataFrame]) -> DataFrame:
 def _finished_batches(query: StreamingQuery, after: int) -> list[dict[str, Any]]:
     """Spark also reports idle triggers, under the number of the batch that is yet to come."""
     reports = (json.loads(progress.json) for progress in query.recentProgress)
-    return [
-        report for report in reports if report["batchId"] > after and "addBatch" in report["durationMs"]
-    ]
+    batches = (report for report in reports if "addBatch" in report["durationMs"])
+    return [batch for batch in batches if batch["batchId"] > after]
 
 
 def _as_row(batch: dict[str, Any], backlog: int | None) -> tuple:

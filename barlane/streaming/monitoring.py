@@ -62,14 +62,15 @@ def reject_alerts(
     """
     window = F.window("msg_ts", f"{window_hours} hours", "1 hour")
     by_frequency = listed(
-        f"struct(-count_if(reason = '{reason}') AS rarity, '{reason}' AS reason)" for reason in REASONS
+        f"struct(-count_if(reason = '{reason}') AS rarity, '{reason}' AS top_reason)"
+        for reason in REASONS
     )
     windows = (
         with_reasons(messages)
         .groupBy("topic", window)
         .agg(*named(messages="count(*)", rejected="count(reason)", top=f"least({by_frequency})"))
         .selectExpr(
-            "topic", "window.start AS window_start", "messages", "rejected", "top.reason AS top_reason"
+            "topic", "window.start AS window_start", "messages", "rejected", "top.top_reason"
         )
     )
     is_alarming = f"messages >= {min_messages} AND rejected * {tolerated_one_in} > messages"

@@ -17,9 +17,16 @@ from barlane.sources.datasets import TABLE_SCHEMAS
 from tests.building import arrow_table
 from tests.payloads import ALL_PAYLOADS
 
-SYMBOLS = ["HOT", "FLAT", "AAA", "aaa", " AAA", "", "É", "É", "￮", "😀", "A&B'\\", "THIN"]
+# Two Unicode forms of one letter, and two characters that UTF-8 and UTF-16 order differently.
+_NOT_ASCII = ["\u00c9", "E\u0301", "\uffee", "\U0001f600"]
+SYMBOLS = ["HOT", "FLAT", "AAA", "aaa", " AAA", "", *_NOT_ASCII, "A&B'\\", "THIN"]
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -3.0]
-PARTITIONS = {("bars", 0): 2**32 - 70, ("bars", 1): -40, ("bars_replay", 0): 0, ("Bars'", 7): 65_500}
+FIRST_OFFSETS = {
+    ("bars", 0): 2**32 - 70,
+    ("bars", 1): -40,
+    ("bars_replay", 0): 0,
+    ("Bars'", 7): 65_500,
+}
 YEAR = [date(2024, 1, 1) + timedelta(step) for step in range(366)]
 OCTOBER = datetime(2024, 10, 1, tzinfo=UTC)
 
@@ -60,7 +67,8 @@ def _bars(random: Random) -> Iterator[tuple]:
                 close *= random.choice([2, 3] if close < 100 else [0.5, 0.2, 0.7])
             if prices is None or (symbol != "FLAT" and random.random() > 0.15):
                 close = round(close * (1 + trends[number % 3][day] + random.gauss(0, 0.01)), 1)
-                prices = (close + random.choice([-1, 0, 1]), close + 2, close - 2, close, close + 0.5)
+                opening = close + random.choice([-1, 0, 1])
+                prices = (opening, close + 2, close - 2, close, close + 0.5)
             yield symbol, day, *prices
 
 
@@ -101,7 +109,7 @@ def _history(random: Random, bars: list[tuple]) -> Iterator[tuple]:
 def _messages(random: Random, bars: list[tuple]) -> Iterator[tuple]:
     recent = [bar for bar in bars if date(2024, 9, 26) <= bar[1] <= date(2024, 10, 8)]
     pauses = [0, 0, 0, 1e-6, 60, 300, 300.000001, 3600]
-    for (topic, partition), offset in PARTITIONS.items():
+    for (topic, partition), offset in FIRST_OFFSETS.items():
         for _ in range(400):
             bar = recent[0] if random.random() < 0.35 else random.choice(recent)
             bar = _spoiled(random, bar) if random.random() < 0.3 else bar
@@ -118,13 +126,14 @@ def _messages(random: Random, bars: list[tuple]) -> Iterator[tuple]:
 
 
 def _commits(random: Random) -> Iterator[tuple]:
-    places = [*PARTITIONS.items(), (("empty", 0), 0)]
+    places = [*FIRST_OFFSETS.items(), (("empty", 0), 0)]
     for commit_id in range(60):
         group = random.choice(["loader", "auditor", "Loader"])
         (topic, partition), first = random.choice(places[1:] if group == "auditor" else places)
         if (group, topic) != ("loader", "bars_replay"):
             step = random.randrange(-50, 700 if group == "loader" else 200)
-            commit = (commit_id * 9_000, group, topic, partition, first + step, OCTOBER)
+            committed_at = OCTOBER + timedelta(hours=random.randrange(500))
+            commit = (commit_id * 9_000, group, topic, partition, first + step, committed_at)
             yield from [commit] * random.choice([1, 2])
 
 
@@ -134,7 +143,8 @@ def _replies(random: Random, bars: list[tuple]) -> Iterator[tuple]:
         odd = [{**sound, "VWAP": "12.5"}, {**sound, "CH_TIMESTAMP": 5, "VWAP": [True, "]"]}]
         return random.choice([sound] * 20 + odd * 2 + [{"vwap": 1}, None, 5, [sound]])
 
-    bad_bodies = [None, "", "<html>", "[]", '{"data":null}', '{"data":{}}', '{"data":[]} x', '{"data":[']
+    bad_bodies = [None, "", "<html>", "[]"]
+    bad_bodies += ['{"data":null}', '{"data":{}}', '{"data":[]} x', '{"data":[']
     for reply_id in range(70):
         body = json.dumps({"data": [element() for _ in range(random.randrange(6))]}, default=str)
         yield (

@@ -43,7 +43,8 @@ UNREADABLE_PRICES = [
     *('"~1"', '"\\"NaN\\""', '"infinit"', '"\\u0661"'),
 ]
 UNREADABLE_DATES = [
-    *('"2024-02-30"', '"2023-02-29"', '"2024-04-31"', '"2024-13-01"', '"2024-00-10"', '"0000-01-01"'),
+    *('"2024-02-30"', '"2023-02-29"', '"2024-04-31"'),
+    *('"2024-13-01"', '"2024-00-10"', '"0000-01-01"'),
     *('"01-10-2024"', '"2024"', '""', '"2024-10-01 "', '"2024-10-01\\n"', '"2024-10-01T00:00:00"'),
     *('"+2024-10-01"', "20241001", "true", '["2024-10-01"]'),
 ]
@@ -74,8 +75,9 @@ ODD_BUT_READABLE = [
     payload(**{"": "1", "OPEN": "2", "damage": "3", "items": "[]"}),
 ]
 OTHER_PAYLOADS = [
-    *(None, b"\xff\xfe", payload().replace(b"AAA", b"A\xe9A"), payload().replace(b"AAA", b"\xed\xa0\x80")),
-    *(b"5", b"-Infinity", b"NaN", b"true", b"null", b"{}", b"[]", b'"ping"', b"[" + payload() + b"]"),
+    *(payload().replace(b"AAA", broken) for broken in (b"A\xe9A", b"\xed\xa0\x80")),
+    *(None, b"\xff\xfe", b"5", b"-Infinity", b"NaN", b"true", b"null", b"{}", b"[]", b'"ping"'),
+    b"[" + payload() + b"]",
     payload(vwap=None),
     payload(vwap=None, VWAP="104.75"),
     payload(vwap=None, open='"n/a"'),
@@ -87,8 +89,9 @@ OTHER_PAYLOADS = [
     payload()[:-1] + b', "open": null}',
     payload(symbol="null", date="null"),
     *(payload(date=text) for text in ('"2024-02-29"', '"1500-03-01"', '"9999-12-31"')),
-    *(payload(symbol=text) for text in ('""', '"~"', '"a\\"b\\\\"', '"É"', '"E\\u0301"', '"A\\nB"')),
-    *(payload(symbol=text) for text in ("700009", "true", '["~x", {"~k": "v"}]', '"\\ud83d\\ude00"')),
+    *(payload(symbol=text) for text in ('""', '"~"', '"a\\"b\\\\"', '"A\\nB"')),
+    *(payload(symbol=text) for text in ('"É"', '"E\\u0301"', '"\\ud83d\\ude00"')),
+    *(payload(symbol=text) for text in ("700009", "true", '["~x", {"~k": "v"}]')),
 ]
 ALL_PAYLOADS = [
     *(payload(open=text) for text in (*READABLE_PRICES, *UNREADABLE_PRICES)),
@@ -121,7 +124,8 @@ def _load(value: bytes | None, validated: bool) -> tuple:
     except ValueError:
         raise Refused("bad_json") from None
     if not isinstance(sent, dict):
-        raise Refused("missing_field" if validated and isinstance(sent, (list, str)) else "not_object")
+        has_members = validated and isinstance(sent, (list, str))
+        raise Refused("missing_field" if has_members else "not_object")
     if validated and set(BAR_FIELDS) - set(sent):
         raise Refused("missing_field")
     prices = [_price(sent.get(name), validated) for name in PRICES]

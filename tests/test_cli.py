@@ -27,7 +27,7 @@ def test_publish_ingest_compact_and_expire(spark, barlane, small_dir, tmp_path):
     log, table = f"--log {tmp_path}/log", f"--table {tmp_path}/bars"
     for as_of in ("2024-10-24", "2024-10-31"):
         barlane("publish", feed, log, f"--topic bars --as-of {as_of}")
-        barlane("ingest", log, table, f"--topics bars --divide-by month --checkpoint {tmp_path}/saved")
+        barlane("ingest", log, table, f"--topics bars --divide-by month --checkpoint {tmp_path}/at")
     live = Table(spark, f"{tmp_path}/bars", BAR_SCHEMA, BY_BAR_MONTH)
     assert_matches_sql(live.read(), small_dir, STATEMENTS["publish_and_ingest"])
 

@@ -69,7 +69,8 @@ def test_hot_keys_are_found_among_more_keys_than_the_sketch_tracks(spark):
 def test_hot_keys_of_the_stored_topics(spark, data_dir):
     shares = """SELECT topic, msg_key, count(*) / sum(count(*)) OVER (PARTITION BY topic)
         FROM topic_messages WHERE msg_key IS NOT NULL GROUP BY topic, msg_key"""
-    found = {row[:2]: row[2] / row[3] for row in rows_of(diagnostics.approx_hot_keys(spark, data_dir))}
+    reported = rows_of(diagnostics.approx_hot_keys(spark, data_dir))
+    found = {(topic, key): estimate / total for topic, key, estimate, total in reported}
     for topic, key, share in exact(data_dir, shares):
         if (topic, key) in found:
             assert share >= 0.005 and found[topic, key] == pytest.approx(share, abs=0.005)
@@ -78,9 +79,11 @@ def test_hot_keys_of_the_stored_topics(spark, data_dir):
 
 
 def test_no_stored_bar_is_called_new(spark, data_dir):
-    truth = """SELECT symbol, date, count(*), (symbol, date) IN (SELECT (symbol, date) FROM daily_bars)
+    truth = """SELECT symbol, date, count(*),
+        (symbol, date) IN (SELECT (symbol, date) FROM daily_bars)
         FROM keyed_bars GROUP BY symbol, date"""
-    screened = {row[:3]: row[3] for row in rows_of(diagnostics.approx_already_loaded(spark, data_dir))}
+    result = diagnostics.approx_already_loaded(spark, data_dir)
+    screened = {row[:3]: row[3] for row in rows_of(result)}
     is_stored = {row[:3]: bool(row[3]) for row in exact(data_dir, truth)}
     assert screened.keys() == is_stored.keys()
     wrong = [bar for bar in screened if screened[bar] != is_stored[bar]]
@@ -104,7 +107,8 @@ def test_the_key_filter_is_small_and_rarely_wrong(spark):
 
 def test_the_sample_of_rejects_is_full_fair_and_repeatable(spark, medium_dir):
     rejects = defaultdict(list)
-    in_order = """SELECT topic, msg_partition, msg_offset, msg_value, reason FROM classified_messages
+    in_order = """SELECT topic, msg_partition, msg_offset, msg_value, reason
+        FROM classified_messages
         WHERE reason IS NOT NULL ORDER BY msg_ts, topic, msg_partition, msg_offset"""
     for row in exact(medium_dir, in_order):
         rejects[row[-1]].append(row)

@@ -48,7 +48,7 @@ def test_a_message_is_parsed_once_without_a_shuffle_or_python(spark, small_dir,
         ("sample_rejects", "row_number(), 100, Partial"),
     ],
 )
-def test_rows_are_dropped_before_they_are_read_or_shuffled(spark, small_dir, explain, name, expected):
+def test_rows_are_dropped_before_a_read_or_shuffle(spark, small_dir, explain, name, expected):
     assert expected in explain(PLANS[name](spark, small_dir))
 
 
@@ -75,7 +75,8 @@ def test_a_hot_symbol_is_split_when_the_universe_is_too_large_to_broadcast(spark
     rows = derive(spark.range(0, 60_000, 1, 8), symbol="string(if(id % 3 = 0, 0, id))")
     universe = derive(spark.range(1_000), symbol="string(id)")
     counts = universe.groupBy("symbol").count()
-    lookups = (rows.join(prepare(counts), "symbol", "left") for prepare in (workspace.stage, as_lookup))
+    sides = workspace.stage(counts), as_lookup(counts)
+    lookups = (rows.join(side, "symbol", "left") for side in sides)
     low_limits = {
         "spark.sql.shuffle.partitions": "50",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

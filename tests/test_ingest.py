@@ -7,10 +7,22 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
-from barlane.jobs.ingest import Loader, ingest_backlog, ingest_batch, ingest_new_bars, replay_rejects
+from barlane.jobs.ingest import (
+    Loader,
+    ingest_backlog,
+    ingest_batch,
+    ingest_new_bars,
+    replay_rejects,
+)
 from barlane.operators.validation import Policy
 from barlane.plans.ingestion import stream_progress_metrics
-from barlane.schemas import BAR_SCHEMA, COMMIT_SCHEMA, MESSAGE_SCHEMA, REJECT_SCHEMA, TRACED_BAR_SCHEMA
+from barlane.schemas import (
+    BAR_SCHEMA,
+    COMMIT_SCHEMA,
+    MESSAGE_SCHEMA,
+    REJECT_SCHEMA,
+    TRACED_BAR_SCHEMA,
+)
 from barlane.sources.datasets import stored_log
 from barlane.sources.tables import BY_LOAD
 from barlane.sources.topics import FolderLog, Start
@@ -40,7 +52,8 @@ def rejects(outputs):
 def test_an_empty_topic_adds_nothing_and_is_no_error(outputs, log, table, rejects):
     ingest_batch(log, ["bars"], Loader(table, rejects))
     ingest_stream(log, ["bars"], Loader(table, rejects), outputs.run()).awaitTermination()
-    ingest_backlog(log, ["bars"], "loader", Loader(table), outputs.table("positions", COMMIT_SCHEMA))
+    positions = outputs.table("positions", COMMIT_SCHEMA)
+    ingest_backlog(log, ["bars"], "loader", Loader(table), positions)
     assert_same_rows(table.read(), [STORED])
     assert rejects.read().isEmpty()
 
@@ -63,7 +76,7 @@ def test_a_restart_adds_only_the_new_messages_repeats_included(outputs, log, tab
         (Policy.PASSTHROUGH, payload(volume="7"), "unknown_field"),
     ],
 )
-def test_a_strict_job_stops_at_a_bad_message_and_stays_there(outputs, log, table, policy, bad, reason):
+def test_a_strict_job_never_gets_past_a_bad_message(outputs, log, table, policy, bad, reason):
     loader = Loader(table, policy=policy)
     deliver(log, numbered([payload()]))
     ingest_stream(log, ["bars"], loader, outputs.run()).awaitTermination()
@@ -85,7 +98,8 @@ def test_starting_at_the_latest_offsets_happens_only_once(outputs, log):
     ]
     for wave in waves:
         deliver(log, wave)
-        ingest_stream(log, None, Loader(table), outputs.run(), start=Start.LATEST).awaitTermination()
+        job = ingest_stream(log, None, Loader(table), outputs.run(), start=Start.LATEST)
+        job.awaitTermination()
     assert_same_rows(table.read().select("msg_partition", "msg_offset"), [(0, 2), (1, 0), (0, 9)])
 
 
@@ -146,7 +160,8 @@ def test_replayed_rejects_are_loaded_or_kept_with_their_new_reason(outputs, log,
         replay_rejects(rejects, table, remaining), [("bars", 0, 0, "missing_field", *recovered)]
     )
     assert_same_rows(table.read(), [STORED, recovered])
-    assert_same_rows(remaining.read().select("msg_offset", "reason"), [(1, "bad_number"), (2, "bad_json")])
+    reasons = remaining.read().select("msg_offset", "reason")
+    assert_same_rows(reasons, [(1, "bad_number"), (2, "bad_json")])
 
 
 def test_progress_is_recorded_once_per_batch_with_the_backlog(spark, outputs, table):
@@ -166,9 +181,11 @@ def test_progress_is_recorded_once_per_batch_with_the_backlog(spark, outputs, ta
 def test_the_backlog_of_a_broker_comes_from_its_offsets():
     source = {"endOffset": {"bars": {"0": 5, "1": 9}}, "latestOffset": {"bars": {"0": 8, "1": 10}}}
     assert offsets_behind({"sources": [source]}) == 4
-    assert offsets_behind({"sources": [{"endOffset": {"logOffset": 1}, "latestOffset": None}]}) is None
+    files = {"endOffset": {"logOffset": 1}, "latestOffset": None}
+    assert offsets_behind({"sources": [files]}) is None
 
 
 def test_the_metrics_plan_accounts_for_every_message(spark, small_dir):
-    totals = stream_progress_metrics(spark, small_dir).selectExpr("sum(input_rows)", "min(backlog_rows)")
+    metrics = stream_progress_metrics(spark, small_dir)
+    totals = metrics.selectExpr("sum(input_rows)", "min(backlog_rows)")
     assert tuple(totals.first()) == (stored_log(spark, small_dir).read().count(), 0)

@@ -27,12 +27,14 @@ def test_misprints_are_ranked_above_sound_rows(spark, medium_dir):
 
 
 def test_held_out_labels_do_not_change_any_score(spark, hostile_dir):
-    history, reviews = (read_table(spark, hostile_dir, name) for name in ("feed_history", "print_reviews"))
+    history = read_table(spark, hostile_dir, "feed_history")
+    reviews = read_table(spark, hostile_dir, "print_reviews")
     scored = misprints.score_misprints(history, reviews, TRAIN_BEFORE)
     flipped = derive(reviews.join(scored, "seq"), is_bad="if(fold = 'test', NOT is_bad, is_bad)")
     rescored = misprints.score_misprints(history, flipped.select(*reviews.columns), TRAIN_BEFORE)
     assert_same_rows(rescored.select("seq", "score"), rows_of(scored.select("seq", "score")))
-    folds = f"""SELECT seq, label, if(label IS NULL, 'unlabelled', if({IS_EARLY}, 'train', 'test')) AS fold
+    folds = f"""SELECT seq, label,
+        if(label IS NULL, 'unlabelled', if({IS_EARLY}, 'train', 'test')) AS fold
         FROM feed_history LEFT JOIN (SELECT seq, arg_max(is_bad, review_id) AS label
         FROM print_reviews WHERE is_bad IS NOT NULL GROUP BY seq) USING (seq)"""
     assert_matches_sql(scored.where("score BETWEEN 0 AND 1").drop("score"), hostile_dir, folds)
@@ -40,7 +42,8 @@ def test_held_out_labels_do_not_change_any_score(spark, hostile_dir):
 
 def test_range_forecasts_beat_the_previous_range(spark, medium_dir):
     errors = "median(abs(predicted - actual)) / median(abs(baseline - actual))"
-    rows, ratio = research.forecast_next_range(spark, medium_dir).selectExpr("count(*)", errors).first()
+    forecasts = research.forecast_next_range(spark, medium_dir)
+    rows, ratio = forecasts.selectExpr("count(*)", errors).first()
     assert rows >= 500 and ratio <= 0.95
 
 
@@ -84,7 +87,8 @@ def test_symbol_classes_are_tight_and_ordered(spark, medium_dir):
     result = research.cluster_symbols(spark, medium_dir)
     profiles = """SELECT symbol, median(abs(day_return)) AS typical_move,
         median(abs(high - low) / close) AS typical_range
-        FROM clean_bars LEFT JOIN (SELECT symbol, date, day_return FROM bar_returns) USING (symbol, date)
+        FROM clean_bars
+        LEFT JOIN (SELECT symbol, date, day_return FROM bar_returns) USING (symbol, date)
         GROUP BY symbol HAVING count(day_return) >= 30"""
     assert_matches_sql(result.drop("cluster"), medium_dir, complete(profiles))
     symbols = result.toPandas()
@@ -99,7 +103,8 @@ def test_symbol_classes_are_tight_and_ordered(spark, medium_dir):
 
 
 def test_the_models_fall_back_to_defaults_without_training_rows(spark, hostile_dir):
-    history, reviews = (read_table(spark, hostile_dir, name) for name in ("feed_history", "print_reviews"))
+    history = read_table(spark, hostile_dir, "feed_history")
+    reviews = read_table(spark, hostile_dir, "print_reviews")
     bars = stored_clean_bars(spark, hostile_dir)
     results = {
         "score": misprints.score_misprints(history, reviews, BEFORE_ALL_DATA),

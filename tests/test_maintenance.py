@@ -66,7 +66,8 @@ def test_reloading_twice_gives_the_same_table_and_spares_other_months(table, fee
 
 
 @pytest.mark.parametrize(
-    ("failing", "step"), [("archive", "_write_once"), ("archive", "rewrite"), ("live", "_write_once")]
+    ("failing", "step"),
+    [("archive", "_write_once"), ("archive", "rewrite"), ("live", "_write_once")],
 )
 def test_expiry_after_a_crash_loses_and_repeats_nothing(outputs, table, hostile_dir, failing, step):
     stores = {"live": table, "archive": outputs.table("archive", BAR_SCHEMA, BY_BAR_MONTH)}

@@ -63,8 +63,9 @@ def test_revisions_of_a_hot_bar_are_rejoined_across_slices(spark, hostile_dir):
 
 @pytest.mark.parametrize("name", ["peer_correlations", "comovement_clusters"])
 def test_peer_groups_cut_into_many_tiles(spark, medium_dir, name):
-    bars, universe = stored_clean_bars(spark, medium_dir), read_table(spark, medium_dir, "symbol_universe")
-    assert_matches_sql(getattr(peers, name)(bars, universe, tile_size=3), medium_dir, STATEMENTS[name])
+    universe = read_table(spark, medium_dir, "symbol_universe")
+    result = getattr(peers, name)(stored_clean_bars(spark, medium_dir), universe, tile_size=3)
+    assert_matches_sql(result, medium_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", ["smoothed_indicators", "clipped_volatility"])
@@ -80,7 +81,8 @@ def test_medians_are_exact_for_groups_far_larger_than_the_sketch(spark):
     samples.append([0.0] * 5_000 + [1.0] * 5_000)
     days = {DAY + timedelta(step): values for step, values in enumerate(samples)}
     rows = [(day, value) for day, values in days.items() for value in values]
-    result = with_daily_median(frame(spark, rows, "date date, value double").repartition(9), "value")
+    spread_out = frame(spark, rows, "date date, value double").repartition(9)
+    result = with_daily_median(spread_out, "value")
     medians = dict(result.select("date", "median").distinct().collect())
     assert medians == {day: statistics.median(values) for day, values in days.items()}
 

@@ -29,7 +29,8 @@ def assert_payloads_hold_their_rows(result):
         assert tuple(sent) == BAR_FIELDS
         symbol, day, *prices = sent.values()
         assert (symbol, day) == (values[0], values[1] and str(values[1]))
-        assert repr([None if price is None else float(price) for price in prices]) == repr(values[2:])
+        numbers = [None if price is None else float(price) for price in prices]
+        assert repr(numbers) == repr(values[2:])
 
 
 def test_a_failing_symbol_is_reported_and_each_is_fetched_once(spark, outputs, tmp_path):
@@ -40,14 +41,17 @@ def test_a_failing_symbol_is_reported_and_each_is_fetched_once(spark, outputs, t
 
     def client(*request):
         (tmp_path / uuid.uuid4().hex).write_text(" ".join(request))
-        return (429, "") if request[0] == "BUSY" else (200, json.dumps({"data": bodies[request[0]]}))
+        if request[0] == "BUSY":
+            return 429, ""
+        return 200, json.dumps({"data": bodies[request[0]]})
 
     symbols = ["BUSY", "CUT", "GOOD", "RAISES"]
     universe = frame(spark, [(symbol,) for symbol in [*symbols, "GOOD", None]], "symbol string")
     log = outputs.log()
     failures = publish_history(universe, live_feed(client, 2), log, "bars", as_of=date(2024, 3, 1))
 
-    assert_same_rows(failures, [("BUSY", "http_error"), ("CUT", "bad_row"), ("RAISES", "http_error")])
+    errors = {"BUSY": "http_error", "CUT": "bad_row", "RAISES": "http_error"}
+    assert_same_rows(failures, errors.items())
     sent = [(key, *json.loads(value).items()) for *_, key, value in rows_of(log.read(["bars"]))]
     bars = [
         ("GOOD", "2024-03-01", *[1.5] * 5),

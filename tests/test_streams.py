@@ -86,7 +86,11 @@ def test_reject_alerts(outputs, in_waves, hostile_dir):
 def test_restatement_alerts(spark, outputs, in_waves, hostile_dir):
     stored = read_table(spark, hostile_dir, "daily_bars")
     table = outputs.table("alerts", monitoring.RESTATEMENT_SCHEMA, BY_LOAD)
-    in_waves(lambda log, run: monitoring.restatement_alerts(log.stream(), stored, table, run), table)
+
+    def start(log, run):
+        return monitoring.restatement_alerts(log.stream(), stored, table, run)
+
+    in_waves(start, table)
     assert_matches_sql(table.read(), hostile_dir, STATEMENTS["stream_restatement_alerts"])
 
 
@@ -94,9 +98,11 @@ def test_routing(spark, outputs, in_waves, hostile_dir):
     universe = read_table(spark, hostile_dir, "symbol_universe")
     listed = outputs.table("listed", ingest.LISTED_BAR_SCHEMA, BY_LOAD)
     unlisted = outputs.table("unlisted", TRACED_BAR_SCHEMA, BY_LOAD)
-    in_waves(
-        lambda log, run: ingest.route_by_universe(log.stream(), universe, listed, unlisted, run), listed
-    )
+
+    def start(log, run):
+        return ingest.route_by_universe(log.stream(), universe, listed, unlisted, run)
+
+    in_waves(start, listed)
     both = derive(unlisted.read(), route="'unlisted'").unionByName(
         derive(listed.read(), route="'listed'"), allowMissingColumns=True
     )
@@ -138,7 +144,7 @@ def test_a_late_original_matches_a_replay_of_the_next_day(outputs):
     sightings = outputs.table("sightings", replays.SIGHTING_SCHEMA, replays.BY_MESSAGE_DAY)
     matches = outputs.table("matches", replays.MATCH_SCHEMA, replays.BY_MESSAGE_DAY)
     times = [-0.000001, 0, 86_400, 86_400.000001]
-    replayed = [message(place, b"x", topic="again", seconds=time) for place, time in enumerate(times)]
+    replayed = [message(at, b"x", topic="again", seconds=time) for at, time in enumerate(times)]
     for wave in (replayed, [message(0, b"x")]):
         deliver(log, wave)
         streams = log.stream(["bars"]), log.stream(["again"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -52,6 +53,20 @@ def test_appends_at_the_same_time_lose_no_rows(spark, tmp_path, partitioning):
     assert not list(tmp_path.glob("_temporary/*"))
 
 
+def test_a_failing_append_does_not_disturb_another_that_is_under_way(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    rows = derive(spark.range(0, 2, 1, 2), **dict.fromkeys(BAR_SCHEMA.names, "NULL"))
+    slow = rows.where("reflect('java.lang.Thread', 'sleep', id * 4000) IS NOT NULL")
+    with ThreadPoolExecutor(1) as pool:
+        under_way = pool.submit(table.append, slow)
+        while not list(tmp_path.rglob("task_*/*.parquet")) and not under_way.done():
+            time.sleep(0.05)
+        with pytest.raises(SparkRuntimeException):
+            table.append(rows.where("raise_error(string(id)) IS NULL"))
+        under_way.result()
+    assert table.read().count() == 2
+
+
 def test_a_rewrite_replaces_only_its_partitions_and_deletes_no_file(spark, tmp_path, bars):
     table = Table(spark, str(tmp_path), BAR_SCHEMA, BY_BAR_MONTH)
     table.append(bars(MAY, JUNE, UNDATED))

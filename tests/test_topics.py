@@ -62,14 +62,16 @@ def broker(spark, tmp_path_factory):
         def writer(self, schema, overwrite):
             class Writer(DataSourceWriter):
                 def write(_, rows):
+                    options = json.dumps(dict(self.options))
                     for row in rows:
-                        (sent_folder / row.value.decode()).write_text(json.dumps(dict(self.options)))
+                        (sent_folder / row.value.decode()).write_text(options)
                     return WriterCommitMessage()
 
             return Writer()
 
     spark.dataSource.register(Echo)
-    log = KafkaLog(spark, SERVERS, CLIENT, {"maxOffsetsPerTrigger": "9"}, {"bars": 3}, format="Echo")
+    limits = {"maxOffsetsPerTrigger": "9"}
+    log = KafkaLog(spark, SERVERS, CLIENT, limits, partition_counts={"bars": 3}, format="Echo")
     return log, sent_folder
 
 
@@ -133,7 +135,8 @@ def test_offset_ranges(spark, most_spelled, others):
     kept = within_ranges(frame(spark, messages, MESSAGE_SCHEMA), ranges, most_spelled)
     whole = [(4, offset) for offset in range(4)] if others else []
     assert kept.columns == MESSAGE_SCHEMA.names
-    assert_same_rows(kept.select("msg_partition", "msg_offset"), [(0, 1), (0, 2), (1, 3), (2, 0), *whole])
+    expected = [(0, 1), (0, 2), (1, 3), (2, 0), *whole]
+    assert_same_rows(kept.select("msg_partition", "msg_offset"), expected)
 
 
 def test_the_archive_holds_each_message_once_and_can_be_replayed(spark, outputs):

@@ -26,7 +26,8 @@ from tests import payloads
 from tests.building import BAR, frame, numbered, payload
 from tests.comparing import assert_same_rows, rows_of
 
-OUTCOME = ["msg_offset", "reason", *(f"if(reason IS NULL, record.{name}, NULL)" for name in BAR_FIELDS)]
+LOADED_VALUES = [f"if(reason IS NULL, record.{name}, NULL)" for name in BAR_FIELDS]
+OUTCOME = ["msg_offset", "reason", *LOADED_VALUES]
 
 
 def classified(spark, values, *rules):
@@ -88,7 +89,8 @@ def test_passthrough_loads_gaps_as_null_and_refuses_what_the_table_would(spark):
 def test_randomly_damaged_messages_end_as_in_plain_python(spark, policy):
     random = Random(1)
     sources = [value for value in payloads.ALL_PAYLOADS if value and len(value) < 500]
-    pieces = [bytes([byte]) for byte in b'{}[]",:\\~ \n.-+_eE0139IN\xc3'] + [b"", b"", b"null", b'""']
+    pieces = [bytes([byte]) for byte in b'{}[]",:\\~ \n.-+_eE0139IN\xc3']
+    pieces += [b"", b"", b"null", b'""']
     values = list(payloads.ALL_PAYLOADS)
     for _ in range(20_000):
         value = random.choice([payload(), random.choice(sources)])
