@@ -47,29 +47,33 @@ class Loader:
     record_type: RecordType = BARS
 
     def classify(self, messages: DataFrame, *also: str) -> DataFrame:
-        """Each message as a `row` for the table or a `reject`, beside its columns `also`."""
+        """Each message as a `row` for the table or as a `reject`, beside its columns `also`.
+
+        If neither rejects nor other columns are wanted, only the rows are left.
+        """
         fields = self.record_type.schema.names
-        row = listed(
+        columns = listed(
             f"record.{identifier(name)}" if name in fields else identifier(name)
             for name in self.table.schema.names
         )
+        row = f"struct({columns}) AS row"
         classified = classify_messages(messages, self.policy, self.record_type)
-        kept = apply_error_policy(classified, self.policy, keep_rejects=self.rejects is not None)
-        return kept.selectExpr(
-            f"struct({row}) AS row",
-            f"if(reason IS NULL, NULL, struct({listed(REJECT_SCHEMA.names)})) AS reject",
-            *also,
-        )
+        if self.rejects is None and not also:
+            return apply_error_policy(classified, self.policy).selectExpr(row)
+        reject = f"if(reason IS NULL, NULL, struct({listed(REJECT_SCHEMA.names)})) AS reject"
+        kept = apply_error_policy(classified, self.policy, keep_rejects=True)
+        return kept.selectExpr(row, reject, *also)
 
     def store(self, classified: DataFrame, load_id: str | None = None) -> None:
         """Append rows and rejects. If a message stops the job, nothing of the load is kept."""
-        if self.rejects is None:
+        if "reject" not in classified.columns:
             self.table.append(classified.selectExpr("row.*"), load_id)
             return
         with cached(classified):
             self.table.append(classified.where("reject IS NULL").selectExpr("row.*"), load_id)
-            refused = classified.where("reject IS NOT NULL")
-            self.rejects.append(refused.selectExpr("reject.*"), load_id)
+            if self.rejects is not None:
+                refused = classified.where("reject IS NOT NULL")
+                self.rejects.append(refused.selectExpr("reject.*"), load_id)
 
 
 def ingest_batch(log: MessageLog, topics: Topics, loader: Loader) -> None:

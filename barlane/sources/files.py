@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-import secrets
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -34,21 +34,27 @@ class Folder:
         return ["/".join(hit.getPath().toString().split("/")[-depth:]) for hit in matches or ()]
 
     @contextmanager
-    def private_commit(self) -> Iterator[dict[str, str]]:
-        """Write options for an append that cannot disturb other writers of the folder.
+    def scratch(self) -> Iterator[str]:
+        """A new hidden folder inside this one, as a relative path; it is removed afterwards.
 
-        Every Spark job stages its files in `_temporary/0` and clears `_temporary` when it
-        commits, so of two jobs appending at once, one silently loses rows. With these options a
-        job stages under a number of its own, and only that scratch folder is removed afterwards.
+        Appends go through one. Spark stages the files of every job that writes to a folder in
+        the same `_temporary` and clears it when any of them ends, so of two jobs that append
+        directly, one can silently lose rows.
         """
-        attempt = 1 + secrets.randbelow(2**31 - 1)
+        own = f"_incoming/{uuid.uuid4().hex}/"
+        self.make(own)
         try:
-            yield {
-                "mapreduce.job.application.attempt.id": str(attempt),
-                "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
-            }
+            yield own
         finally:
-            self._system.delete(self._path_type(f"{self.path}/_temporary/{attempt}"), True)
+            self._system.delete(self._path_type(f"{self.path}/{own}"), True)
+
+    def move_files(self, inner: str, target: str) -> None:
+        """Move the Parquet files of a folder inside this one to the folder `target`."""
+        self._system.mkdirs(self._path_type(target))
+        for file in self.find(f"{inner.rstrip('/')}/*.parquet"):
+            destination = self._path_type(f"{target}/{file.rsplit('/', 1)[-1]}")
+            if not self._system.rename(self._path_type(f"{self.path}/{file}"), destination):
+                raise OSError(f"could not move {self.path}/{file} to {target}")
 
 
 def escape_glob(path: str) -> str:

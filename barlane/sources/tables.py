@@ -19,6 +19,7 @@ from barlane.schemas import BAR_SCHEMA
 from barlane.sources.files import Folder
 
 _REWRITES = "_rewrites"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Sink(Protocol):
@@ -80,7 +81,7 @@ class Table:
         self.path = self._folder.path
         self.name = name or _name_for(self.path)
         if spark.catalog.tableExists(self.name):
-            self._check_columns()
+            self._check_entry()
         else:
             self._create()
 
@@ -113,7 +114,7 @@ class Table:
 
     def files(self, partitions: Iterable[str]) -> list[str]:
         """The data files that the given partitions consist of now."""
-        folders = {f"{self._division().column}={partition}" for partition in partitions}
+        folders = set(map(self._folder_name, partitions))
         every_file = self.read_labelled().inputFiles()
         return sorted(file for file in every_file if file.split("/")[-2] in folders)
 
@@ -122,10 +123,11 @@ class Table:
         if self.partitioning == BY_LOAD:
             self._append_once(rows, load_id or uuid.uuid4().hex)
             return
-        with self._folder.private_commit() as options:
-            settings = listed(" = ".join(map(literal, option)) for option in options.items())
-            statement = f"INSERT INTO {self.name} WITH ({settings}) SELECT * FROM {{rows}}"
-            rows.sparkSession.sql(statement, rows=self._laid_out(rows))
+        with self._folder.scratch() as incoming:
+            self._write(self._laid_out(rows), incoming)
+            for written, home in self._homes(incoming).items():
+                self._folder.move_files(written, home)
+        self.spark.catalog.refreshTable(self.name)
 
     def rewrite(
         self, rows: DataFrame, partitions: Iterable[str] | None = None, load_id: str | None = None
@@ -149,8 +151,16 @@ class Table:
         for latest in self._complete_rewrites()[-1:]:
             self._switch_to(latest)
 
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that rewrites have replaced, for a retention job to remove."""
+        parents = ["", *self._complete_rewrites()]
+        live = set(self._partition_folders(*parents).values())
+        every = {path for parent in parents for path in self._partition_folders(parent).values()}
+        return sorted(f"{self.path}/{folder}" for folder in every - live)
+
     def _create(self) -> None:
         self._folder.make()
+        self._check_layout()
         columns = listed(f"{identifier(name)} {kind}" for name, kind in self._declared())
         division = f"PARTITIONED BY ({self.partitioning.column})" if self.partitioning else ""
         self.spark.sql(
@@ -159,12 +169,23 @@ class Table:
         )
         if self.partitioning:
             # The folder may be older than the catalog entry, as it is without a metastore.
-            self._switch_to("", *self._complete_rewrites())
-
-    def _check_columns(self) -> None:
+            self._add_partitions(self._partition_folders("", *self._complete_rewrites()))
+
+    def _check_layout(self) -> None:
+        """Files that lie where this table does not look would go missing without a word."""
+        folders = self._folder.find("*=*") + self._folder.find(f"{_REWRITES}/*/*/*=*")
+        found: set[str | None] = {folder.split("/")[-1].split("=")[0] for folder in folders}
+        if self._folder.find("*.parquet"):
+            found.add(None)
+        if found - {self.partitioning and self.partitioning.column}:
+            raise ValueError(f"{self.path} holds a table that is divided differently")
+
+    def _check_entry(self) -> None:
         stored = self.spark.table(self.name).dtypes
         if stored != self._declared():
             raise ValueError(f"table {self.name} has columns {stored}, not {self._declared()}")
+        if (location := self._location()) != self.path:
+            raise ValueError(f"table {self.name} lies in {location}, not {self.path}")
 
     def _declared(self) -> list[tuple[str, str]]:
         columns = [(column.name, column.dataType.simpleString()) for column in self.schema]
@@ -186,32 +207,31 @@ class Table:
         if self.partitioning is None:
             return rows.selectExpr(*self._columns())
         column, expression = self.partitioning.column, self.partitioning.expression
-        return rows.selectExpr(*self._columns(), f"{expression} AS {column}").hint(
-            "rebalance", column
-        )
+        labelled = rows.selectExpr(*self._columns(), f"{expression} AS {column}")
+        return labelled.hint("rebalance", column)
 
     def _append_once(self, rows: DataFrame, load_id: str) -> None:
         if self._complete_rewrites(_checked(load_id)):
             # A stream commits its state only as a batch is computed, so compute it all the same.
             rows.write.format("noop").mode("append").save()
         labelled = rows.selectExpr(*self._columns(), f"{literal(load_id)} AS {BY_LOAD.column}")
-        self._switch_to(self._write_once(labelled, (), load_id), replacing=False)
+        self._add_partitions(self._partition_folders(self._write_once(labelled, (), load_id)))
+
+    def _write(self, laid_out: DataFrame, folder: str) -> None:
+        writer = laid_out.write.mode("append")
+        if self.partitioning:
+            writer = writer.partitionBy(self.partitioning.column)
+        writer.option(_MARK_SUCCESS, "true").parquet(f"{self.path}/{folder}")
 
-    def _write_once(self, labelled: DataFrame, emptied: Iterable[str], load_id: str) -> str:
+    def _write_once(self, laid_out: DataFrame, emptied: Iterable[str], load_id: str) -> str:
         """The folder that holds the load's rows, written now unless an earlier try completed."""
-        for earlier in self._complete_rewrites(_checked(load_id)):
-            return earlier
-        column = self._division().column
-        target = f"{_REWRITES}/{load_id}/{time.time_ns()}/"
+        if earlier := self._complete_rewrites(_checked(load_id)):
+            return earlier[0]
+        folder = f"{_REWRITES}/{load_id}/{time.time_ns()}/"
         for partition in emptied:
-            self._folder.make(f"{target}{column}={_checked(partition)}")
-        (
-            labelled.write.mode("append")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(column)
-            .parquet(f"{self.path}/{target}")
-        )
-        return target
+            self._folder.make(folder + self._folder_name(partition))
+        self._write(laid_out, folder)
+        return folder
 
     def _complete_rewrites(self, load_id: str = "*") -> list[str]:
         """The folders of fully written rewrites, oldest first."""
@@ -219,25 +239,49 @@ class Table:
         folders = [marker.removesuffix("_SUCCESS") for marker in markers]
         return sorted(folders, key=lambda folder: int(folder.split("/")[-2]))
 
-    def _switch_to(self, *sources: str, replacing: bool = True) -> None:
-        """Point each partition at its folder in the last of `sources` that has one."""
-        column = self._division().column
-        folders = {
-            _partition_of(folder): folder
-            for source in sources
-            for folder in self._folder.find(f"{source}{column}=*")
+    def _switch_to(self, rewrite: str) -> None:
+        """Point the partitions of a rewrite at their new folders."""
+        folders = self._partition_folders(rewrite)
+        for partition in folders.keys() & self.partitions():
+            spec, place = self._spec(partition), literal(f"{self.path}/{folders.pop(partition)}")
+            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {place}")
+        self._add_partitions(folders)
+
+    def _add_partitions(self, folders: dict[str, str]) -> None:
+        if additions := " ".join(
+            f"{self._spec(partition)} LOCATION {literal(f'{self.path}/{folder}')}"
+            for partition, folder in folders.items()
+        ):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}")
+
+    def _homes(self, incoming: str) -> dict[str, str]:
+        """Where the files of each folder under `incoming` belong. New partitions are added."""
+        if self.partitioning is None:
+            return {incoming: self.path}
+        folders = self._partition_folders(incoming)
+        new = {label: self._folder_name(label) for label in folders.keys() - self.partitions()}
+        self._add_partitions(new)
+        return {
+            folder: f"{self.path}/{new[label]}" if label in new else self._location(label)
+            for label, folder in folders.items()
         }
-        known = set(self.partitions()) if folders and replacing else set()
-        additions = []
-        for partition, folder in folders.items():
-            spec = f"PARTITION ({column} = {literal(_checked(partition))})"
-            location = f"LOCATION {literal(f'{self.path}/{folder}')}"
-            if partition in known:
-                self.spark.sql(f"ALTER TABLE {self.name} {spec} SET {location}")
-            else:
-                additions.append(f"{spec} {location}")
-        if additions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(additions)}")
+
+    def _location(self, partition: str | None = None) -> str:
+        spec = "" if partition is None else self._spec(partition)
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {spec}").collect()
+        return next(value for key, value, _ in details if key == "Location")
+
+    def _partition_folders(self, *parents: str) -> dict[str, str]:
+        """Each partition's folder in the last of `parents` that has one."""
+        pattern = f"{self._division().column}=*"
+        found = (folder for parent in parents for folder in self._folder.find(parent + pattern))
+        return {_partition_of(folder): folder for folder in found}
+
+    def _folder_name(self, partition: str) -> str:
+        return f"{self._division().column}={_checked(partition)}"
+
+    def _spec(self, partition: str) -> str:
+        return f"PARTITION ({self._division().column} = {literal(_checked(partition))})"
 
 
 @dataclass(frozen=True)

@@ -114,8 +114,9 @@ class FolderLog:
             "msg_key",
             "msg_value",
         )
-        with folder.private_commit() as options:
-            placed.write.options(**options).mode("append").parquet(folder.path)
+        with folder.scratch() as incoming:
+            placed.write.mode("append").parquet(f"{folder.path}/{incoming}")
+            folder.move_files(incoming, folder.path)
 
     def _bounded_stream_options(self) -> dict[str, str]:
         if {"maxFilesPerTrigger", "maxBytesPerTrigger"} & set(self.stream_options):

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barlane.sources.files import Folder
 from barlane.sources.tables import Table
 from barlane.workspace import cached
 
@@ -22,6 +23,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk the default manager starts several processes for each file that it renames.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 BatchWriter = Callable[[DataFrame, str], None]
 """Takes a micro-batch and its load id, which is the same if the batch is replayed."""
 
@@ -41,7 +50,8 @@ class Run:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query that has its sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _defaults(spark, _STATE_ON_DISK):
+        is_local = Folder(spark, self.checkpoint).path.startswith("file:")
+        with _defaults(spark, _STATE_ON_DISK | (_LOCAL_CHECKPOINTS if is_local else {})):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:

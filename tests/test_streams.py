@@ -31,7 +31,7 @@ def in_waves(spark, outputs, hostile_dir):
         deliver(log, messages[:700])
         start(log, outputs.run()).awaitTermination()
         deliver(log, messages[700:1_200])
-        crash_once_after(crashing_table, "_switch_to")
+        crash_once_after(crashing_table, "_add_partitions")
         with pytest.raises(StreamingQueryException, match="forced"):
             start(log, outputs.run()).awaitTermination()
         deliver(log, messages[1_200:])

@@ -29,7 +29,7 @@ def bars(spark):
 
 @pytest.mark.parametrize("partitioning", [None, BY_BAR_MONTH, BY_LOAD])
 def test_a_table_is_created_empty_and_keeps_every_append(spark, tmp_path, bars, partitioning):
-    path = str(tmp_path / "daily bars")
+    path = str(tmp_path / "daily bars%20")
     table = Table(spark, path, BAR_SCHEMA, partitioning)
     assert (table.read().schema, table.read().count()) == (BAR_SCHEMA, 0)
     table.append(bars(MAY, UNDATED))
@@ -43,6 +43,22 @@ def test_a_table_with_other_columns_is_refused(outputs):
         outputs.table("bars", REJECT_SCHEMA)
 
 
+def test_a_name_that_belongs_to_another_folder_is_refused(spark, outputs):
+    name = outputs.table("bars").name
+    with pytest.raises(ValueError, match="lies in"):
+        Table(spark, outputs.path("other"), name=name)
+
+
+@pytest.mark.parametrize(
+    ("written", "opened"), [(None, BY_BAR_MONTH), (BY_BAR_MONTH, None), (BY_LOAD, BY_BAR_MONTH)]
+)
+def test_a_folder_that_is_divided_differently_is_refused(spark, outputs, bars, written, opened):
+    table = outputs.table("bars", BAR_SCHEMA, written, rows=bars(MAY))
+    spark.sql(f"DROP TABLE {table.name}")
+    with pytest.raises(ValueError, match="divided differently"):
+        outputs.table("bars", BAR_SCHEMA, opened)
+
+
 @pytest.mark.parametrize("partitioning", [None, BY_BAR_MONTH])
 def test_appends_at_the_same_time_lose_no_rows(spark, tmp_path, partitioning):
     table = Table(spark, str(tmp_path), BAR_SCHEMA, partitioning)
@@ -50,7 +66,7 @@ def test_appends_at_the_same_time_lose_no_rows(spark, tmp_path, partitioning):
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(table.append, [rows] * 6))
     assert table.read().count() == 12_000
-    assert not list(tmp_path.glob("_temporary/*"))
+    assert not list(tmp_path.glob("_incoming/*"))
 
 
 def test_a_failing_append_does_not_disturb_another_that_is_under_way(spark, tmp_path):
@@ -74,6 +90,8 @@ def test_a_rewrite_replaces_only_its_partitions_and_deletes_no_file(spark, tmp_p
     table.rewrite(bars(NEW_JUNE), ["none"])
     assert_same_rows(table.read(), [MAY, NEW_JUNE])
     assert all(map(Path.exists, files))
+    replaced = [f"{table.path}/bar_month={month}" for month in ("2024-06", "none")]
+    assert table.superseded_folders() == replaced
     table.append(bars(JUNE, UNDATED))
     assert_same_rows(table.read(["2024-06", "none"]), [JUNE, NEW_JUNE, UNDATED])
 
