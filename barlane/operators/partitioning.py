@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barlane.functions.sql import listed
 
 
 def idles_cores(scan: DataFrame, tasks_per_core: int = 1) -> bool:
@@ -10,9 +13,13 @@ def idles_cores(scan: DataFrame, tasks_per_core: int = 1) -> bool:
     return scan.rdd.getNumPartitions() < tasks_per_core * _cores(scan)
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal the rows out evenly, one share per core, the same way on every retry."""
-    return rows.repartition(_cores(rows), *unique_key)
+def spread(rows: DataFrame, *unique_key: str, shares: int | None = None) -> DataFrame:
+    """Deal the rows out evenly, by default one share per core, the same way on every retry.
+
+    The key is hashed first, or Spark would skip this after a shuffle on the same key, and then
+    merge that shuffle's small partitions.
+    """
+    return rows.repartition(shares or _cores(rows), F.expr(f"xxhash64({listed(unique_key)})"))
 
 
 def spread_messages(messages: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def live_feed(client: FeedClient, concurrency: int = 8) -> Fetcher:
                 yield pd.DataFrame([(*request, True, status, body)], columns=names)
 
     def fetch(requests: DataFrame) -> DataFrame:
-        shares = requests.selectExpr(*REQUEST_COLUMNS).repartition(concurrency, *REQUEST_COLUMNS)
+        shares = spread(requests.selectExpr(*REQUEST_COLUMNS), *REQUEST_COLUMNS, shares=concurrency)
         return shares.mapInPandas(call, schema)
 
     return fetch

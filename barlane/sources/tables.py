@@ -211,9 +211,6 @@ class Table:
         return labelled.hint("rebalance", column)
 
     def _append_once(self, rows: DataFrame, load_id: str) -> None:
-        if self._complete_rewrites(_checked(load_id)):
-            # A stream commits its state only as a batch is computed, so compute it all the same.
-            rows.write.format("noop").mode("append").save()
         labelled = rows.selectExpr(*self._columns(), f"{literal(load_id)} AS {BY_LOAD.column}")
         self._add_partitions(self._partition_folders(self._write_once(labelled, (), load_id)))
 

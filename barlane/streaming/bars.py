@@ -75,7 +75,14 @@ def deduplicate_bars(messages: DataFrame, table: Sink, run: Run) -> StreamingQue
         .groupBy(*BAR_FIELDS)
         .agg(*named(first_seen="min(batch_time)", last_seen="max(batch_time)"))
     )
-    return run.for_each_batch(seen.where("first_seen = last_seen"), table.append)
+
+    def append(new: DataFrame, load_id: str) -> None:
+        with cached(new):
+            # State is committed as the batch is computed, which a replayed load would skip.
+            new.count()
+            table.append(new, load_id)
+
+    return run.for_each_batch(seen.where("first_seen = last_seen").selectExpr(*BAR_FIELDS), append)
 
 
 def quote_board(messages: DataFrame, board: Table, run: Run) -> StreamingQuery:

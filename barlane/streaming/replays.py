@@ -8,14 +8,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barlane.functions.dates import MICROS_PER_HOUR
+from barlane.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, whole_units
 from barlane.functions.sql import derive, named
 from barlane.operators.ordering import running_max, running_sum, scan_in_chunks
 from barlane.operators.partitioning import as_lookup
 from barlane.schemas import BIGINT, BINARY, TIMESTAMP, schema_of
 from barlane.sources.tables import Table, by_utc_day
 from barlane.streaming.runner import Run
-from barlane.workspace import cached
+from barlane.workspace import cached, materialize
 
 _POSITION = schema_of(msg_partition=BIGINT, msg_offset=BIGINT, msg_ts=TIMESTAMP)
 SIGHTING_SCHEMA = schema_of(_POSITION, digest=BINARY)
@@ -68,13 +68,17 @@ def count_originals(originals: DataFrame, replays: DataFrame, within_micros: int
     """
     asked = derive(replays, instant="unix_micros(msg_ts)")
     questions = asked.where("digest IS NOT NULL").selectExpr("digest", "instant")
-    relevant = originals.join(as_lookup(questions.selectExpr("digest").distinct()), "digest")
-    steps = relevant.distinct().selectExpr(
+    reach = math.ceil(within_micros / MICROS_PER_DAY)
+    day = whole_units("instant", MICROS_PER_DAY)
+    wanted = questions.selectExpr("digest", f"explode(sequence({day} - {reach}, {day})) AS day")
+    sent = originals.selectExpr("*", "unix_micros(msg_ts) AS instant", f"{day} AS day")
+    relevant = sent.join(as_lookup(wanted.distinct()), ["digest", "day"]).distinct()
+    steps = relevant.selectExpr(
         "digest",
-        f"""stack(2, unix_micros(msg_ts), 1, msg_ts,
-            unix_micros(msg_ts) + {within_micros + 1}L, -1, NULL) AS (instant, change, sent)""",
+        f"""stack(2, instant, 1, msg_ts, instant + {within_micros + 1}L, -1, NULL)
+            AS (instant, change, sent)""",
     )
-    timeline = (
+    timeline = materialize(
         steps.unionByName(questions, allowMissingColumns=True)
         .groupBy("digest", "instant")
         .agg(*named(change="sum(change)", sent="max(sent)"))
