@@ -22,6 +22,7 @@ from barlane.schemas import BAR_SCHEMA, COMMIT_SCHEMA, EQUITY_SERIES, LOOKBACK_D
 from barlane.session import cluster_session, local_session
 from barlane.sources.datasets import TABLE_SCHEMAS
 from barlane.sources.feed import live_feed, recorded_feed
+from barlane.sources.files import Folder
 from barlane.sources.tables import BY_BAR_MONTH, BY_LOAD, Sink, Table, WarehouseTable
 from barlane.sources.topics import FolderLog, KafkaLog, MessageLog, Start
 from barlane.streaming.ingest import archive_topics, ingest_stream
@@ -93,7 +94,7 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Remove the exact copies from a bar table."""
-    table = _monthly_table(spark, args.table)
+    table = _existing_table(spark, args.table)
     maintenance.compact_bars(table.read(args.months), table, args.months)
 
 
@@ -101,12 +102,14 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace the universe's recent rows in a bar table by what the feed now holds."""
     history = _read(spark, args.history, "feed_history")
     universe = _read(spark, args.universe, "symbol_universe")
-    maintenance.reload_window(_monthly_table(spark, args.table), history, universe, **_window(args))
+    table = _existing_table(spark, args.table)
+    maintenance.reload_window(table, history, universe, **_window(args))
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Move the rows older than the lookback from a bar table to an archive."""
-    table, archive = _monthly_table(spark, args.table), _monthly_table(spark, args.archive)
+    table = _existing_table(spark, args.table)
+    archive = Table(spark, args.archive, BAR_SCHEMA, BY_BAR_MONTH)
     maintenance.expire_old_bars(table, archive, as_of=args.as_of, days_kept=args.lookback_days)
 
 
@@ -127,7 +130,9 @@ def _window(args: Namespace) -> dict:
     return {"as_of": args.as_of, "lookback_days": args.lookback_days}
 
 
-def _monthly_table(spark: SparkSession, path: str) -> Table:
+def _existing_table(spark: SparkSession, path: str) -> Table:
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there is no table in {path}")
     return Table(spark, path, BAR_SCHEMA, BY_BAR_MONTH)
 
 

@@ -15,13 +15,17 @@ from barlane.functions.sql import listed, literal
 
 TEXT_TAG = "~"
 
+# Each match starts where the last one ended and never backtracks, so the patterns stay in step
+# with the quotes and take linear time on any text.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _KEY = rf'"{_STRING_BODY}"(?=\s*+:)'
-# Spark's parser also takes +INF, -INF and +Infinity. The tagging pattern stops at those signs as
-# it does at a string, and the tag that it then leaves behind the sign is a syntax error.
+# Spark's parser also takes +INF, -INF and +Infinity. Tagging stops at those signs as it does at
+# a string, and the tag that it then leaves behind the sign is a syntax error.
 _LOOSE_SIGN = r"(?:\+(?=I)|-(?=INF))"
 _UP_TO_STRING_VALUE = rf'(?:[^"+-]++|{_KEY}|(?!{_LOOSE_SIGN})[+-])*+'
+# The text before the next string value's opening quote, and the rest of that string.
 _STRING_VALUE = rf'(?s)\G({_UP_TO_STRING_VALUE}{_LOOSE_SIGN}?+)["I]({_STRING_BODY}"?)'
+# The text before the next tag, and the rest of the tagged string.
 _TAGGED_VALUE = rf'(?s)\G((?:[^"]++|{_KEY}|"(?!{TEXT_TAG})[^"]*+")*+"){TEXT_TAG}({_STRING_BODY}")'
 
 _DOCUMENT_SCHEMA = "items array<map<string,string>>, damage string"
@@ -103,7 +107,7 @@ def is_text(token: str) -> str:
     return f"startswith({token}, '{TEXT_TAG}')"
 
 
-def is_finite_number(token: str) -> str:
+def is_numeral(token: str) -> str:
     """Whether the token is a number in digits, which is to say it starts with one or a minus."""
     return f"({token} >= '-' AND {token} < ':')"
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, NumericType, StructType
+from pyspark.sql.types import NumericType, StructType
 
 from barlane.functions import plain_messages as plain
 from barlane.functions.conversions import convert, misfit_reason
@@ -97,10 +97,8 @@ def coerce_fields(decoded: DataFrame, record_type: RecordType = BARS) -> DataFra
 
     A required number must have a value: null there is `bad_number`.
     """
-    typed, misfits = _convert_fields(
-        decoded, record_type.schema, lenient=True, never_null=record_type.required
-    )
-    return _tag(typed, **misfits)
+    typed = _with_record(decoded, record_type.schema, lenient=True)
+    return _tag(typed, **_misfits(record_type.schema, never_null=record_type.required))
 
 
 def conform_schema(decoded: DataFrame, schema: StructType = BAR_SCHEMA) -> DataFrame:
@@ -108,13 +106,12 @@ def conform_schema(decoded: DataFrame, schema: StructType = BAR_SCHEMA) -> DataF
 
     Absent keys and null values become null, and a key that the table lacks is refused.
     """
-    typed, misfits = _convert_fields(decoded, schema, lenient=False, never_null=())
-    declared = f"array({literals(reversed(schema.names))})"
+    misfits = _misfits(schema)
     return _tag(
-        typed,
+        _with_record(decoded, schema, lenient=False),
         not_object="json_type <> 'object'",
         bad_number=misfits.pop("bad_number"),
-        unknown_field=f"keys <> {declared} AND array_size(array_except(keys, {declared})) > 0",
+        unknown_field=f"array_size(array_except(keys, array({literals(schema.names)}))) > 0",
         **misfits,
     )
 
@@ -123,7 +120,7 @@ def check_decoded(
     decoded: DataFrame, policy: Policy = Policy.TOLERANT, record_type: RecordType = BARS
 ) -> DataFrame:
     """Run the checks of `policy` on decoded messages."""
-    if policy is Policy.PASSTHROUGH:
+    if policy == Policy.PASSTHROUGH:
         return conform_schema(decoded, record_type.schema)
     return coerce_fields(require_fields(decoded, record_type.required), record_type)
 
@@ -159,47 +156,52 @@ def apply_error_policy(
     A message that stops the job raises an error that names its reason and position.
     """
     is_kept = "true" if keep_rejects else "reason IS NULL"
-    if policy is Policy.TOLERANT:
+    if policy == Policy.TOLERANT:
         return classified.where(is_kept)
     position = listed(["'/'", *(name for name in MESSAGE_ID if name in classified.columns)])
     complaint = f"concat('cannot load message ', concat_ws({position}), ': ', reason)"
+    stops = f"{Policy(policy).action()} = 'fail'"
     # The error is part of the condition: in a column of its own it would be pruned away.
-    return classified.where(f"if({policy.action()} = 'fail', raise_error({complaint}), {is_kept})")
+    return classified.where(f"if({stops}, raise_error({complaint}), {is_kept})")
 
 
-def _convert_fields(
-    decoded: DataFrame, schema: StructType, *, lenient: bool, never_null: Sequence[str]
-) -> tuple[DataFrame, dict[str, str]]:
-    """Add `record`, and give the condition under which each kind of misfit occurs.
+def _with_record(decoded: DataFrame, schema: StructType, *, lenient: bool) -> DataFrame:
+    """Add each field's token, and `record` with the converted values.
 
     Fields of one type share one `transform`. Spelled out field by field, the conversions fuse
     into a generated method too long for the JVM to compile, which is four times slower.
     """
-    tokens = {name: f"_token_{place}" for place, name in enumerate(schema.names)}
-    by_type: dict[DataType, list[str]] = {}
-    values = []
-    misfits: dict[str, list[str]] = {"bad_number": [], "bad_date": [], "bad_value": []}
-    for column in schema:
-        kind, token = column.dataType, tokens[column.name]
-        group = by_type.setdefault(kind, [])
-        value = f"_values_{list(by_type).index(kind)}[{len(group)}]"
-        group.append(token)
-        values.append(f"{value} AS {identifier(column.name)}")
-        needed = column.name in never_null and isinstance(kind, NumericType)
-        given = "true" if needed else f"{token} IS NOT NULL"
-        misfits[misfit_reason(kind)].append(f"{value} IS NULL AND {given}")
-    conversions = [
-        f"""transform(if(keys IS NULL, NULL, array({listed(group)})),
-            _token -> {convert("_token", kind, lenient=lenient)}) AS _values_{place}"""
-        for place, (kind, group) in enumerate(by_type.items())
-    ]
-    lookups = (f"{token_at(literal(key))} AS {token}" for key, token in tokens.items())
-    typed = (
+    lookups, conversions, values = [], [], {}
+    for group, kind in enumerate(dict.fromkeys(column.dataType for column in schema)):
+        names = [column.name for column in schema if column.dataType == kind]
+        tokens = [_token_column(schema, name) for name in names]
+        lookups += [f"{token_at(literal(name))} AS {token}" for name, token in zip(names, tokens)]
+        conversions.append(
+            f"""transform(if(keys IS NULL, NULL, array({listed(tokens)})),
+                _token -> {convert("_token", kind, lenient=lenient)}) AS _values_{group}"""
+        )
+        values |= {name: f"_values_{group}[{place}]" for place, name in enumerate(names)}
+    record = listed(f"{values[name]} AS {identifier(name)}" for name in schema.names)
+    return (
         decoded.selectExpr("*", *lookups)
         .selectExpr("*", *conversions)
-        .selectExpr("*", f"struct({listed(values)}) AS record")
+        .selectExpr("*", f"struct({record}) AS record")
     )
-    return typed, {reason: any_of(tests) for reason, tests in misfits.items()}
+
+
+def _misfits(schema: StructType, never_null: Sequence[str] = ()) -> dict[str, str]:
+    """Per reason, the condition that some field's token did not convert in `_with_record`."""
+    tests: dict[str, list[str]] = {"bad_number": [], "bad_date": [], "bad_value": []}
+    for column in schema:
+        needs_value = column.name in never_null and isinstance(column.dataType, NumericType)
+        is_due = "true" if needs_value else f"{_token_column(schema, column.name)} IS NOT NULL"
+        is_null = f"record.{identifier(column.name)} IS NULL"
+        tests[misfit_reason(column.dataType)].append(f"{is_null} AND {is_due}")
+    return {reason: any_of(conditions) for reason, conditions in tests.items()}
+
+
+def _token_column(schema: StructType, name: str) -> str:
+    return f"_token_{schema.names.index(name)}"
 
 
 def _tag(frame: DataFrame, **faults: str) -> DataFrame:

@@ -53,7 +53,7 @@ class Outputs:
 
     def log(self) -> FolderLog:
         """A message log to publish to."""
-        return FolderLog(self.spark, self.path("log"))
+        return FolderLog(self.spark, self.path("log")).create()
 
     def run(self, name: str = "progress", every: str | None = None) -> Run:
         """The saved progress of one streaming job."""

@@ -19,6 +19,10 @@ class Folder:
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._system.makeQualified(root).toString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._system.exists(self._path_type(self.path))
+
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         return self._system.isFile(self._path_type(self.path))

@@ -70,6 +70,11 @@ class FolderLog:
     partitions: int = 3
     stream_options: Mapping[str, str] = field(default_factory=dict)
 
+    def create(self) -> FolderLog:
+        """Make the folder unless it exists, so that readers can start before any publisher."""
+        Folder(self.spark, self.path).make()
+        return self
+
     def read(
         self, topics: Topics = None, ranges: OffsetRanges | None = None, *, parallel: bool = False
     ) -> DataFrame:
@@ -89,7 +94,7 @@ class FolderLog:
         parallel: bool = False,
     ) -> DataFrame:
         """The stored messages and those of files that arrive later."""
-        folder = self._opened()
+        folder = Folder(self.spark, self.path)
         parent, name = escape_glob(folder.path).rsplit("/", 1)
         # The file source takes a folder or a glob, but not the plain path of one file.
         source = f"{parent}/{{{name}}}" if folder.is_file() else folder.path
@@ -102,7 +107,7 @@ class FolderLog:
 
     def publish(self, topic: str, messages: DataFrame) -> None:
         """Append messages without a shuffle. Equal keys go to the same partition."""
-        folder = self._opened()
+        folder = Folder(self.spark, self.path)
         last = None
         if folder.find("[!_.]*"):
             (last,) = self.read([topic]).selectExpr("max(msg_offset)").first()
@@ -124,14 +129,8 @@ class FolderLog:
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         return {"maxBytesPerTrigger": str(batch_bytes), **self.stream_options}
 
-    def _opened(self) -> Folder:
-        folder = Folder(self.spark, self.path)
-        if not folder.is_file():
-            folder.make()
-        return folder
-
     def _stored(self) -> DataFrame:
-        files = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._opened().path)
+        files = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
         return files.selectExpr(*MESSAGE_SCHEMA.names)
 
     def _ranges_from_first_start(self, topics: Topics, checkpoint: str | None) -> OffsetRanges:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shlex
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from barlane import cli
 from barlane.plans.index import PLANS
@@ -64,6 +65,14 @@ def test_load_another_record_type_through_a_connector(spark, barlane, tmp_path):
     assert_same_rows(spark.read.orc(f"{tmp_path}/notes"), [(1, None)])
 
 
+def test_a_mistyped_input_is_an_error_and_is_not_created(barlane, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        barlane(f"load --log {tmp_path}/typo --topics bars --table {tmp_path}/bars")
+    with pytest.raises(FileNotFoundError):
+        barlane(f"compact --table {tmp_path}/typo")
+    assert not (tmp_path / "typo").exists()
+
+
 def test_plans_are_listed_and_run_by_name(spark, barlane, small_dir, tmp_path, capsys):
     barlane("plans")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barlane.plans.index import PLANS
 from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "hostile_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, hostile_dir):
+    """The selected comparisons, run a few at a time: on small tables a plan mostly waits."""
+    folders = {"small": small_dir, "hostile": hostile_dir}
+
+    def compare(name, tables):
+        assert_matches_sql(PLANS[name](spark, folders[tables]), folders[tables], STATEMENTS[name])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small", "hostile"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_plan_matches_its_statement(request, comparisons, name, tables):
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize(
