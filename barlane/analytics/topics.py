@@ -117,6 +117,7 @@ def consumer_lag(
         .groupBy(*_GROUP_PARTITION)
         .agg(*named(pending="count(*)", oldest_pending_ts="min(msg_ts)"))
     )
+    # A reader group is an application, so there are few of them however many messages there are.
     group_names = positions.selectExpr("collect_set(group_name)").scalar()
     is_ahead = "own_chunk IS NULL OR chunk > own_chunk"
     whole_chunks = (

@@ -13,6 +13,8 @@ _ALWAYS = {
     # One symbol can hold a third of the rows, which is worth an extra shuffle to split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Jobs share much generated code, which stays compiled only while it is cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -105,18 +105,18 @@ def test_the_key_filter_is_small_and_rarely_wrong(spark):
     assert loaded.count() * 64 < 2 * 100_000
 
 
-def test_the_sample_of_rejects_is_full_fair_and_repeatable(spark, medium_dir):
+def test_the_sample_of_rejects_is_full_fair_and_repeatable(spark, data_dir):
     rejects = defaultdict(list)
     in_order = """SELECT topic, msg_partition, msg_offset, msg_value, reason
         FROM classified_messages
         WHERE reason IS NOT NULL ORDER BY msg_ts, topic, msg_partition, msg_offset"""
-    for row in exact(medium_dir, in_order):
+    for row in exact(data_dir, in_order):
         rejects[row[-1]].append(row)
-    sample = rows_of(diagnostics.sample_rejects(spark, medium_dir))
+    sample = rows_of(diagnostics.sample_rejects(spark, data_dir))
     for reason, group in rejects.items():
         drawn = {row[:-1] for row in sample if row[-2:] == (reason, len(group))}
         assert len(drawn) == min(100, len(group)) and drawn <= set(group)
         if len(group) >= 200:
             assert 25 <= len(drawn & set(group[: len(group) // 2])) <= 75
-    reshuffled = read_table(spark, medium_dir, "topic_messages").repartition(7)
+    reshuffled = read_table(spark, data_dir, "topic_messages").repartition(7)
     assert_same_rows(messages.sample_rejects(reshuffled), sample)

@@ -83,15 +83,18 @@ def test_every_sound_row_gets_a_vwap_within_its_range(spark, hostile_dir):
     assert_matches_sql(inside.select("seq", "fold", "vwap"), hostile_dir, complete(expected))
 
 
-def test_symbol_classes_are_tight_and_ordered(spark, medium_dir):
-    result = research.cluster_symbols(spark, medium_dir)
+def test_symbol_classes_rest_on_exact_medians(spark, hostile_dir):
+    result = research.cluster_symbols(spark, hostile_dir).where("cluster BETWEEN 0 AND 3")
     profiles = """SELECT symbol, median(abs(day_return)) AS typical_move,
         median(abs(high - low) / close) AS typical_range
         FROM clean_bars
         LEFT JOIN (SELECT symbol, date, day_return FROM bar_returns) USING (symbol, date)
         GROUP BY symbol HAVING count(day_return) >= 30"""
-    assert_matches_sql(result.drop("cluster"), medium_dir, complete(profiles))
-    symbols = result.toPandas()
+    assert_matches_sql(result.drop("cluster"), hostile_dir, complete(profiles))
+
+
+def test_symbol_classes_are_tight_and_ordered(spark, medium_dir):
+    symbols = research.cluster_symbols(spark, medium_dir).toPandas()
     points, own = symbols[["typical_move", "typical_range"]].to_numpy(), symbols.cluster.to_numpy()
     assert set(own) == {0, 1, 2, 3}
     means = np.array([points[own == number].mean(axis=0) for number in range(4)])
