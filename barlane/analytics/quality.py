@@ -131,10 +131,8 @@ def backfill_requests(
     """
     loaded = (
         stored.join(trading_days(calendar, as_of), "date", "left_semi")
-        .selectExpr(*BAR_KEY)
-        .distinct()
         .groupBy("symbol")
-        .agg(*named(loaded="collect_list(date)"))
+        .agg(*named(loaded="collect_set(date)"))
     )
     latest, earlier = "get(requests, 0)", "slice(requests, 2, array_size(requests))"
     extended = f"struct({latest}.first AS first, day AS last, {latest}.days + 1 AS days)"

@@ -70,14 +70,15 @@ def members(document: str) -> str:
     return f"get({document}.items, 1)"
 
 
-def nested_members(token: str) -> str:
-    """The map from key to token of an object token; null for any other token."""
-    return f"from_json(if(startswith({token}, '{{'), {token}, NULL), 'map<string,string>')"
+def nested_objects(token: str) -> str:
+    """An array token's elements as `members`, null where not an object; null for other tokens.
 
-
-def nested_elements(token: str) -> str:
-    """The tokens of an array token; null for any other token."""
-    return f"from_json(if(startswith({token}, '['), {token}, NULL), 'array<string>')"
+    One parse does for an array of objects. Only if that fails are the elements parsed singly.
+    """
+    array = f"if(startswith({token}, '['), {token}, NULL)"
+    element = "from_json(if(startswith(element, '{'), element, NULL), 'map<string,string>')"
+    return f"""coalesce(from_json({array}, 'array<map<string,string>>'),
+        transform(from_json({array}, 'array<string>'), element -> {element}))"""
 
 
 def keys_of(member_map: str) -> str:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barlane.functions.sql import listed
 
 
-def idles_cores(scan: DataFrame, tasks_per_core: int = 1) -> bool:
-    """Whether a file scan has too few tasks to keep all cores busy. A large input never does."""
+def idles_cores(scan: DataFrame, tasks_per_core: float = 0.75) -> bool:
+    """Whether a file scan has so few tasks that a shuffle pays. A large input never has."""
     return scan.rdd.getNumPartitions() < tasks_per_core * _cores(scan)
 
 

@@ -39,7 +39,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         f"{tokens.parse_document('_text', '_type')} AS _body",
         f"{body_members} AS _members",
         f"{data} AS _data",
-        f"transform({tokens.nested_elements('_data')}, e -> {tokens.nested_members('e')}) AS _bars",
+        f"{tokens.nested_objects('_data')} AS _bars",
         f"int(array_position(transform(_bars, bar -> {complete} <=> true), false)) AS _first_bad",
         "nvl(if(_first_bad > 0, slice(_bars, 1, _first_bad - 1), _bars), array()) AS bars",
         f"{error} AS error",

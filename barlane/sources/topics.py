@@ -40,7 +40,7 @@ class MessageLog(Protocol):
     def read(
         self, topics: Topics = None, ranges: OffsetRanges | None = None, *, parallel: bool = False
     ) -> DataFrame:
-        """The messages there are now, limited to `ranges` as `within_ranges` describes."""
+        """The messages there are now, all of them or those in `ranges`."""
 
     def stream(
         self,
@@ -101,8 +101,8 @@ class FolderLog:
         reader = self.spark.readStream.options(**self._bounded_stream_options())
         files = reader.schema(MESSAGE_SCHEMA).parquet(source)
         messages = _subscribed(files.selectExpr(*MESSAGE_SCHEMA.names), topics)
-        if Start(start) is Start.LATEST:
-            messages = within_ranges(messages, self._ranges_from_first_start(topics, checkpoint))
+        if (ranges := self._first_start(topics, Start(start), checkpoint)) is not None:
+            messages = within_ranges(messages, ranges)
         return spread_messages(messages) if parallel and idles_cores(self._stored()) else messages
 
     def publish(self, topic: str, messages: DataFrame) -> None:
@@ -133,12 +133,18 @@ class FolderLog:
         files = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
         return files.selectExpr(*MESSAGE_SCHEMA.names)
 
-    def _ranges_from_first_start(self, topics: Topics, checkpoint: str | None) -> OffsetRanges:
-        """The log's end at the job's first start, saved beside its progress for restarts."""
+    def _first_start(
+        self, topics: Topics, start: Start, checkpoint: str | None
+    ) -> OffsetRanges | None:
+        """Where the job began, unless at the earliest offsets. Only its first run chooses."""
         if checkpoint is None:
-            raise ValueError("starting at the latest offsets needs a checkpoint to save them in")
+            if start is Start.LATEST:
+                raise ValueError("starting at the latest offsets needs a checkpoint")
+            return None
         saved = Folder(self.spark, f"{checkpoint}/start_offsets")
         if not saved.find("*.parquet"):
+            if start is Start.EARLIEST or Folder(self.spark, f"{checkpoint}/metadata").exists():
+                return None
             ends = end_offsets(self.read(topics)).selectExpr(
                 "topic", "msg_partition", "end_offset AS from_offset", "bigint(NULL) AS to_offset"
             )

@@ -103,6 +103,13 @@ def test_starting_at_the_latest_offsets_happens_only_once(outputs, log):
     assert_same_rows(table.read().select("msg_partition", "msg_offset"), [(0, 2), (1, 0), (0, 9)])
 
 
+def test_a_restart_at_the_latest_offsets_skips_nothing_unread(outputs, log, table):
+    for offset, start in enumerate([Start.EARLIEST, Start.LATEST]):
+        deliver(log, numbered([payload()], offset))
+        ingest_stream(log, None, Loader(table), outputs.run(), start=start).awaitTermination()
+    assert_same_rows(table.read(), [STORED, BAR, BAR])
+
+
 @pytest.mark.parametrize(
     ("failing", "step"), [("bars", "_write_once"), ("bars", "append"), ("rejects", "append")]
 )

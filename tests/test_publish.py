@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from datetime import date
 
 from barlane.jobs.publish import publish_changes, publish_history, publish_stored_history
+from barlane.operators.replies import parse_replies
 from barlane.plans import publishing
 from barlane.plans.context import LAST_PUBLISH
 from barlane.plans.statements import complete
@@ -64,6 +66,21 @@ def test_a_failing_symbol_is_reported_and_each_is_fetched_once(spark, outputs, t
     assert calls == [f"{symbol} EQ 27-12-2023 01-03-2024" for symbol in symbols]
 
 
+def test_a_reply_keeps_the_bars_before_its_first_bad_element(spark):
+    sound = element("2024-03-01", math.nan)
+    elements = [None, 5, "", "text", True, [], [sound], {}]
+    bodies = [json.dumps({"data": [sound, sound, bad, sound]}) for bad in elements]
+    bodies += ['{"data": 1, "data": []}']
+    bodies += ['{"data": [], "data": 1}', '{"Data": []}', '{"data": "[]"}']
+    rows = [(number, 200, body) for number, body in enumerate(bodies)]
+    parsed = parse_replies(frame(spark, rows, "reply_id int, http_status int, body string"))
+    assert rows_of(parsed.sort("reply_id").selectExpr("size(bars)", "error")) == [
+        *[(2, "bad_row")] * len(elements),
+        (0, None),
+        *[(0, "bad_body")] * 3,
+    ]
+
+
 def test_both_ends_of_the_lookback_are_published_for_a_list_of_symbols(spark, outputs):
     days = ["2024-02-27", "2024-02-28", "2024-02-30", "2024-03-01", "2024-03-02"]
     rows = [(0, symbol, "BE", day) for day in days for symbol in ("A'${x}", "B")]
