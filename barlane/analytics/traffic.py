@@ -60,8 +60,9 @@ def revision_history(messages: DataFrame) -> DataFrame:
     sent = materialize(
         keyed_bars(messages).selectExpr(*BAR_KEY, *MESSAGE_ORDER, f"{PRICE_STRUCT} AS prices")
     )
-    sliced = derive(sent.repartitionByRange(*BAR_KEY, *MESSAGE_ORDER), slice="spark_partition_id()")
-    runs = materialize(_runs_within_slices(sliced))
+    # The number of slices is fixed, or Spark would merge those of copies, which compress well.
+    ordered = sent.repartitionByRange(max(sent.rdd.getNumPartitions(), 1), *BAR_KEY, *MESSAGE_ORDER)
+    runs = materialize(_runs_within_slices(derive(ordered, slice="spark_partition_id()")))
     numbered = runs.join(_slice_links(runs), [*BAR_KEY, "slice"])
     versions = (
         derive(numbered, version_no="int(versions_before + run)")

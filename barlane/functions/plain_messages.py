@@ -10,10 +10,10 @@ from __future__ import annotations
 import json
 import re
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from barlane.functions.sql import identifier, listed, literal
-from barlane.schemas import BIGINT, DATE, DOUBLE, INT, STRING
+from barlane.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP
 
 # JSON numbers without an exponent. The commonest form of a price comes first, as it is quickest.
 _BARE_SPELLINGS = {
@@ -21,10 +21,15 @@ _BARE_SPELLINGS = {
     BIGINT: r"-?(?!0\d)\d{1,18}",
     INT: r"-?(?!0\d)\d{1,9}",
 }
-# Printable ASCII without escapes, and the days that every year has.
+# Printable ASCII in which only quotes are escaped, and the days that every year has.
+_CHARACTERS = r"[ !#-\[\]-~]*"
+_DAY = r"[12]\d\d\d-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _QUOTED_SPELLINGS = {
-    STRING: r"[ !#-\[\]-~]*",
-    DATE: r"[12]\d\d\d-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])",
+    STRING: rf'{_CHARACTERS}(?:\\"{_CHARACTERS})*+',
+    DATE: _DAY,
+    TIMESTAMP: f"{_DAY}T{_TIME}Z",
+    TimestampNTZType(): f"{_DAY}T{_TIME}",
 }
 _NO_SPELLING = "(?!)"
 
@@ -48,7 +53,7 @@ def found(values: str) -> str:
 
 def split_values(values: str) -> str:
     """`plain_values` as an array, in which the schema's fields have the places from 1."""
-    return rf"split({values}, '\n')"
+    return rf"""split(replace({values}, '\\"', '"'), '\n')"""
 
 
 def plain_record(parts: str, schema: StructType) -> str:

@@ -90,6 +90,7 @@ OTHER_PAYLOADS = [
     payload(symbol="null", date="null"),
     *(payload(date=text) for text in ('"2024-02-29"', '"1500-03-01"', '"9999-12-31"')),
     *(payload(symbol=text) for text in ('""', '"~"', '"a\\"b\\\\"', '"A\\nB"')),
+    *(payload(symbol=text) for text in ('"\\"a\\"\\""', '"a\\\\\\"b"', '"a\\"')),
     *(payload(symbol=text) for text in ('"É"', '"E\\u0301"', '"\\ud83d\\ude00"')),
     *(payload(symbol=text) for text in ("700009", "true", '["~x", {"~k": "v"}]')),
 ]

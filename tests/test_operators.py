@@ -52,12 +52,8 @@ def test_consumer_waits_with_many_chunks(spark, hostile_dir):
 
 
 def test_revisions_of_a_hot_bar_are_rejoined_across_slices(spark, hostile_dir):
-    many_slices = {
-        "spark.sql.shuffle.partitions": "40",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, many_slices):
-        versions = traffic.revision_history(read_table(spark, hostile_dir, "topic_messages"))
+    in_many_slices = read_table(spark, hostile_dir, "topic_messages").repartition(40)
+    versions = traffic.revision_history(in_many_slices)
     assert_matches_sql(versions, hostile_dir, STATEMENTS["bar_revision_history"])
 
 

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
+from barlane.functions.plain_messages import is_plain
 from barlane.operators.codec import decode_messages, encode_messages
 from barlane.operators.validation import (
     Policy,
@@ -166,6 +167,25 @@ def test_another_record_type_survives_the_round_trip(spark):
     assert rows_of(apply_error_policy(checked, Policy.VALIDATED).select("record.*")) == rows
 
 
+def test_the_shortcut_for_plain_messages_agrees_with_the_parser_on_every_type(spark):
+    schema = StructType.fromDDL("a bigint, b int, c string, d timestamp, e timestamp_ntz, f double")
+    record_type, random = RecordType(schema, ["a"]), Random(4)
+    sound = (
+        b'{"a":-922337203685477580,"b":214748364,"c":"{\\"k\\": 1}",'
+        b'"d":"2024-02-28T23:59:59.123456Z","e":"1999-12-31T00:30:00","f":10.25}'
+    )
+    values = [sound]
+    for _ in range(5_000):
+        cut, piece = random.randrange(len(sound)), random.choice(b'0123456789-.:"\\')
+        values.append(sound[:cut] + bytes([piece]) + sound[cut + random.choice([0, 1]) :])
+    messages = frame(spark, numbered(values), MESSAGE_SCHEMA)
+    quick = classify_messages(messages, Policy.TOLERANT, record_type)
+    parsed = check_decoded(decode_messages(messages), Policy.TOLERANT, record_type)
+    outcome = "msg_offset", "reason", "if(reason IS NULL, record, NULL)"
+    assert rows_of(quick.selectExpr(*outcome)) == rows_of(parsed.selectExpr(*outcome))
+    assert messages.where(is_plain("string(msg_value)", schema)).count() > 500
+
+
 def test_another_record_type_refuses_misfits(spark):
     record_type = RecordType(StructType.fromDDL("id int, live boolean, at timestamp_ntz"), ["id"])
     expected = {
