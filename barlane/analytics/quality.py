@@ -7,22 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barlane.functions.dates import lookback
-from barlane.functions.prices import HAS_BAR_KEY, PRICE_STRUCT, is_finite
+from barlane.functions.prices import DEFECTS, PRICE_STRUCT, is_finite
 from barlane.functions.sql import any_of, derive, first_true, listed, literal, named
 from barlane.operators.bars import SYMBOL_HISTORY, neighbouring_bars
 from barlane.operators.calendar import numbered_trading_days, trading_day_list, trading_days
 from barlane.operators.history import Universe, current_feed_bars, in_universe, listed_symbols
 from barlane.operators.statistics import array_median
-from barlane.schemas import BAR_FIELDS, BAR_KEY, LOOKBACK_DAYS, PRICES
+from barlane.schemas import BAR_FIELDS, BAR_KEY, LOOKBACK_DAYS
 from barlane.sources.feed import request_date
 
 _PADDING = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 _HAS_RANGE = f"{is_finite('high')} AND {is_finite('low')}"
 RULES = {
-    "null_key": f"NOT ({HAS_BAR_KEY})",
-    "null_price": any_of(f"{price} IS NULL" for price in PRICES),
-    "not_finite": any_of(f"NOT {is_finite(price)}" for price in PRICES),
-    "not_positive": any_of(f"{is_finite(price)} AND {price} <= 0" for price in PRICES),
+    **DEFECTS,
     "high_below_low": f"{_HAS_RANGE} AND high < low",
     "outside_range": f"{_HAS_RANGE} AND low <= high AND "
     + any_of(

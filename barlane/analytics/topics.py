@@ -105,35 +105,13 @@ def consumer_lag(
     of offsets, and only the one chunk that a position falls into is counted row by row.
     """
     chunked = derive(messages, chunk=whole_units("msg_offset", chunk_width))
-    chunks = chunked.groupBy(*PARTITION_KEY, "chunk").agg(
-        *named(size="count(*)", oldest="min(msg_ts)", low="min(msg_offset)", high="max(msg_offset)")
-    )
     positions = stage(
         derive(_positions(commits, chunk_width), own_chunk=whole_units("next_offset", chunk_width))
     )
-    rest_of_own_chunk = (
-        chunked.join(derive(positions, chunk="own_chunk"), [*PARTITION_KEY, "chunk"])
-        .where("msg_offset >= next_offset")
-        .groupBy(*_GROUP_PARTITION)
-        .agg(*named(pending="count(*)", oldest_pending_ts="min(msg_ts)"))
-    )
-    # A reader group is an application, so there are few of them however many messages there are.
-    group_names = positions.selectExpr("collect_set(group_name)").scalar()
-    is_ahead = "own_chunk IS NULL OR chunk > own_chunk"
-    whole_chunks = (
-        chunks.withColumn("groups", group_names)
-        .selectExpr("* EXCEPT (groups)", "explode(groups) AS group_name")
-        .join(positions, list(_GROUP_PARTITION), "left")
-        .selectExpr(
-            *_GROUP_PARTITION,
-            "low",
-            "high",
-            f"if({is_ahead}, size, 0) AS pending",
-            f"if({is_ahead}, oldest, NULL) AS oldest_pending_ts",
-        )
-    )
-    parts = whole_chunks.unionByName(rest_of_own_chunk, allowMissingColumns=True).unionByName(
-        positions, allowMissingColumns=True
+    parts = (
+        _whole_chunks(chunked, positions)
+        .unionByName(_rest_of_own_chunk(chunked, positions), allowMissingColumns=True)
+        .unionByName(positions, allowMissingColumns=True)
     )
     return parts.groupBy(*_GROUP_PARTITION).agg(
         *named(
@@ -238,3 +216,35 @@ def _positions(commits: DataFrame, chunk_width: int) -> DataFrame:
             rewinds="count_if(next_offset < earlier_offset)",
         )
     )
+
+
+def _whole_chunks(chunked: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per group and chunk: its `low` and `high` offsets, and its messages if all are pending."""
+    chunks = chunked.groupBy(*PARTITION_KEY, "chunk").agg(
+        *named(size="count(*)", oldest="min(msg_ts)", low="min(msg_offset)", high="max(msg_offset)")
+    )
+    # A reader group is an application, so there are few of them however many messages there are.
+    group_names = positions.selectExpr("collect_set(group_name)").scalar()
+    is_ahead = "own_chunk IS NULL OR chunk > own_chunk"
+    return (
+        chunks.withColumn("groups", group_names)
+        .selectExpr("* EXCEPT (groups)", "explode(groups) AS group_name")
+        .join(positions, list(_GROUP_PARTITION), "left")
+        .selectExpr(
+            *_GROUP_PARTITION,
+            "low",
+            "high",
+            f"if({is_ahead}, size, 0) AS pending",
+            f"if({is_ahead}, oldest, NULL) AS oldest_pending_ts",
+        )
+    )
+
+
+def _rest_of_own_chunk(chunked: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per group and partition, the pending messages of the chunk that its position is in."""
+    return (
+        chunked.join(derive(positions, chunk="own_chunk"), [*PARTITION_KEY, "chunk"])
+        .where("msg_offset >= next_offset")
+        .groupBy(*_GROUP_PARTITION)
+        .agg(*named(pending="count(*)", oldest_pending_ts="min(msg_ts)"))
+    )

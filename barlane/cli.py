@@ -49,8 +49,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
         fetcher = live_feed(pkgutil.resolve_name(args.client), args.concurrency)
     else:
         fetcher = recorded_feed(_read(spark, args.replies, "feed_replies"))
-    universe = _read(spark, args.universe, "symbol_universe")
-    log = _log(spark, args)
+    universe, log = _universe(spark, args), _log(spark, args)
     failures = publish_history(
         universe, fetcher, log, args.topic, series=args.series, **_window(args)
     )
@@ -61,8 +60,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the universe's recent bars from stored feed history."""
     history = _read(spark, args.history, "feed_history")
-    universe = _read(spark, args.universe, "symbol_universe")
-    log = _log(spark, args)
+    universe, log = _universe(spark, args), _log(spark, args)
     publish_stored_history(history, universe, log, args.topic, series=args.series, **_window(args))
 
 
@@ -101,8 +99,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace the universe's recent rows in a bar table by what the feed now holds."""
     history = _read(spark, args.history, "feed_history")
-    universe = _read(spark, args.universe, "symbol_universe")
-    table = _existing_table(spark, args.table)
+    universe, table = _universe(spark, args), _existing_table(spark, args.table)
     maintenance.reload_window(table, history, universe, **_window(args))
 
 
@@ -126,6 +123,12 @@ def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[kind]).parquet(path)
 
 
+def _universe(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.symbols:
+        return spark.createDataFrame([(symbol,) for symbol in args.symbols], "symbol string")
+    return _read(spark, args.universe, "symbol_universe")
+
+
 def _window(args: Namespace) -> dict:
     return {"as_of": args.as_of, "lookback_days": args.lookback_days}
 
@@ -201,9 +204,8 @@ def _parser() -> ArgumentParser:
     compact = command(_compact, _table_argument)
     compact.add_argument("--months", nargs="+", metavar="YYYY-MM", help="default: all")
 
-    reload = command(_reload, _table_argument, _window_arguments)
+    reload = command(_reload, _table_argument, _universe_arguments, _window_arguments)
     reload.add_argument("--history", required=True)
-    reload.add_argument("--universe", required=True)
 
     expire = command(_expire, _table_argument, _window_arguments)
     expire.add_argument("--archive", required=True)
@@ -228,8 +230,14 @@ def _subscription_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--topics", nargs="+", required=True)
 
 
+def _universe_arguments(parser: ArgumentParser) -> None:
+    universe = parser.add_mutually_exclusive_group(required=True)
+    universe.add_argument("--universe", help="table of the listed symbols")
+    universe.add_argument("--symbols", nargs="+", help="the listed symbols themselves")
+
+
 def _publisher_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--universe", required=True)
+    _universe_arguments(parser)
     parser.add_argument("--topic", required=True)
     parser.add_argument("--series", default=EQUITY_SERIES)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from barlane.functions.sql import all_of, listed
+from barlane.functions.sql import all_of, any_of, listed
 from barlane.schemas import PRICES
 
 PRICE_STRUCT = f"struct({listed(PRICES)})"
@@ -25,3 +25,12 @@ def is_positive(price: str) -> str:
 def all_positive(prices: Iterable[str] = PRICES) -> str:
     """Every one of `prices` is finite and above zero."""
     return all_of(is_positive(price) for price in prices)
+
+
+# The ways in which a stored row can be unusable as a bar.
+DEFECTS = {
+    "null_key": f"NOT ({HAS_BAR_KEY})",
+    "null_price": any_of(f"{price} IS NULL" for price in PRICES),
+    "not_finite": any_of(f"NOT {is_finite(price)}" for price in PRICES),
+    "not_positive": any_of(f"{is_finite(price)} AND {price} <= 0" for price in PRICES),
+}

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlane.functions.dates import NO_DATE, lookback
-from barlane.functions.prices import HAS_BAR_KEY, PRICE_STRUCT, all_positive, is_finite
-from barlane.functions.sql import all_of, any_of, derive, first_true, listed, literal, named
+from barlane.functions.prices import DEFECTS, PRICE_STRUCT, all_positive
+from barlane.functions.sql import derive, first_true, listed, literal, named
 from barlane.jobs.ingest import append_absent_bars
 from barlane.operators.bars import IS_USABLE, PRECEDENCE
 from barlane.operators.history import Universe, current_feed_bars, filter_lookback, in_universe
@@ -49,15 +49,7 @@ def curate_bars(stored: DataFrame, curated: Table, quarantine: Table) -> None:
         )
     )
     curated.rewrite(best.selectExpr(*BAR_KEY, "best.*", "source_rows", "versions"))
-    reason = first_true(
-        {
-            "null_key": f"NOT ({HAS_BAR_KEY})",
-            "null_price": any_of(f"{price} IS NULL" for price in PRICES),
-            "not_finite": f"NOT {all_of(is_finite(price) for price in PRICES)}",
-            "not_positive": f"NOT {all_positive()}",
-        }
-    )
-    quarantine.rewrite(derive(stored, reason=reason).where("reason IS NOT NULL"))
+    quarantine.rewrite(derive(stored, reason=first_true(DEFECTS)).where("reason IS NOT NULL"))
 
 
 def compact_bars(stored: DataFrame, table: Table, months: Iterable[str] | None = None) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from http import HTTPStatus
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,6 @@ from barlane.functions import json_tokens as tokens
 from barlane.functions.sql import all_of, derive, first_true, identifier, listed, literal
 from barlane.schemas import BAR_FIELDS, FEED_KEYS, PRICES
 
-_HTTP_OK = 200
 _CONSUMED = ("answered", "http_status", "body")
 
 
@@ -27,14 +27,14 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     error = first_true(
         {
             "no_reply": "NOT answered" if "answered" in replies.columns else "false",
-            "http_error": f"NOT http_status <=> {_HTTP_OK}",
+            "http_error": f"NOT http_status <=> {HTTPStatus.OK}",
             "bad_body": "_bars IS NULL",
             "bad_row": "_first_bad > 0",
         }
     )
     parsed = replies.selectExpr(
         *carried,
-        f"if(http_status = {_HTTP_OK}, body, NULL) AS _text",
+        f"if(http_status = {HTTPStatus.OK}, body, NULL) AS _text",
         f"{tokens.top_level_type('_text')} AS _type",
         f"{tokens.parse_document('_text', '_type')} AS _body",
         f"{body_members} AS _members",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
+from http import HTTPStatus
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,8 +23,9 @@ REQUEST_DATE_FORMAT = "dd-MM-yyyy"
 Fetcher = Callable[[DataFrame], DataFrame]
 """Gives each request back once, with `answered`, `http_status` and `body` added."""
 
-FeedClient = Callable[[str, str, str, str], tuple[int | None, str | None]]
-"""Takes the four values of one request and returns the reply's status and body."""
+FeedClient = Callable[[str, str, str, str], tuple[int | None, str | None] | pd.DataFrame]
+"""Takes the four values of one request. Returns the reply's status and body, or, as exchange
+libraries do, a pandas frame with the feed's keys as columns."""
 
 
 def request_date(day: str) -> str:
@@ -71,14 +74,19 @@ def live_feed(client: FeedClient, concurrency: int = 8) -> Fetcher:
     )
     names = schema.names
 
+    def ask(request: tuple[str, ...]) -> tuple[int | None, str | None]:
+        try:
+            reply = client(*request)
+        except Exception as error:
+            return None, repr(error)
+        if isinstance(reply, pd.DataFrame):
+            return HTTPStatus.OK.value, json.dumps({"data": reply.to_dict("records")}, default=str)
+        return reply
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for request in batch.itertuples(index=False, name=None):
-                try:
-                    status, body = client(*request)
-                except Exception as error:
-                    status, body = None, repr(error)
-                yield pd.DataFrame([(*request, True, status, body)], columns=names)
+                yield pd.DataFrame([(*request, True, *ask(request))], columns=names)
 
     def fetch(requests: DataFrame) -> DataFrame:
         shares = spread(requests.selectExpr(*REQUEST_COLUMNS), *REQUEST_COLUMNS, shares=concurrency)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import shlex
+import sys
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
 from barlane import cli
 from barlane.plans.index import PLANS
-from barlane.schemas import BAR_SCHEMA
+from barlane.schemas import BAR_SCHEMA, FEED_KEYS
 from barlane.sources.tables import BY_BAR_MONTH, Table
 from barlane.sources.topics import FolderLog
 from tests.building import deliver, numbered
@@ -53,6 +57,21 @@ def test_fetch_reports_the_failed_symbols(spark, barlane, hostile_dir, tmp_path,
     assert capsys.readouterr().err.count("could not fetch") == len(errors) - errors.null_count
 
 
+def test_fetch_listed_symbols_with_an_exchange_library(spark, barlane, tmp_path, monkeypatch):
+    def history(symbol, series, first_day, last_day):
+        return pd.DataFrame([dict.fromkeys(FEED_KEYS.values(), 1.5) | {"CH_TIMESTAMP": last_day}])
+
+    monkeypatch.setitem(sys.modules, "exchange", SimpleNamespace(history=history, __spec__=None))
+    barlane(
+        "fetch --client exchange:history --symbols AAA BBB --as-of 2024-10-31",
+        f"--log {tmp_path} --topic bars",
+    )
+    sent = FolderLog(spark, str(tmp_path)).read().collect()
+    assert sorted(tuple(json.loads(row.msg_value).values()) for row in sent) == [
+        (symbol, "31-10-2024", *[1.5] * 5) for symbol in ("AAA", "BBB")
+    ]
+
+
 def test_load_another_record_type_through_a_connector(spark, barlane, tmp_path):
     deliver(FolderLog(spark, f"{tmp_path}/log"), numbered([b'{"id": 1}', b'{"note": "x"}']))
     (tmp_path / "sink.properties").write_text(f"# where to\npath = {tmp_path}/notes\n")
