@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlane.functions.sql import all_of, derive, literal
+from barlane.functions.sql import all_of, derive, evaluated_once, literal
 from barlane.operators.bars import SYMBOL_HISTORY
 from barlane.operators.graphs import follow_chains
 from barlane.operators.ordering import keep_greatest
@@ -42,13 +42,11 @@ def suspected_splits(bars: DataFrame, actions: DataFrame, tolerance: float = 0.1
         f"{closes('3 PRECEDING', '1 PRECEDING')} AS before",
         f"{closes('CURRENT ROW', '2 FOLLOWING')} AS after",
     )
-    shifts = sides.where("array_size(before) = 3 AND array_size(after) = 3").selectExpr(
-        *BAR_KEY,
-        "prev_date",
-        "after[0] / before[2] AS step",
-        f"{array_median('after')} / {array_median('before')} AS shift",
-        "if(shift >= 1, round(shift), 1 / round(1 / shift)) AS factor",
+    shift = f"{array_median('after')} / {array_median('before')} AS shift"
+    moves = sides.where("array_size(before) = 3 AND array_size(after) = 3").selectExpr(
+        *BAR_KEY, "prev_date", evaluated_once("after[0] / before[2] AS step", shift)
     )
+    shifts = derive(moves, factor="if(shift >= 1, floor(shift + 0.5), 1 / floor(1 / shift + 0.5))")
     misfit = "greatest(abs(step / factor - 1), abs(shift / factor - 1))"
     suspects = shifts.where(f"factor <> 1 AND {misfit} <= {tolerance}D")
     announced = _with_next_notice(suspects, _splits(actions), "ex_date", after="prev_date")

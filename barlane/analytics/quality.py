@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barlane.functions.dates import lookback
 from barlane.functions.prices import DEFECTS, PRICE_STRUCT, is_finite
-from barlane.functions.sql import any_of, derive, first_true, listed, literal, named
+from barlane.functions.sql import any_of, derive, evaluated_once, first_true, listed, literal, named
 from barlane.operators.bars import SYMBOL_HISTORY, neighbouring_bars
 from barlane.operators.calendar import numbered_trading_days, trading_day_list, trading_days
 from barlane.operators.history import Universe, current_feed_bars, in_universe, listed_symbols
@@ -200,11 +200,7 @@ def price_spikes(bars: DataFrame, neighbours: int = 5, tolerance: float = 1.25)
     return (
         bars.selectExpr(*BAR_KEY, "close", f"collect_list(close) OVER ({around}) AS closes")
         .where(f"array_size(closes) > {neighbours}")
-        .selectExpr(
-            *BAR_KEY,
-            "close",
-            f"{array_median('closes')} AS local_median",
-            "close / local_median AS ratio",
-        )
+        .selectExpr(*BAR_KEY, "close", evaluated_once(f"{array_median('closes')} AS local_median"))
+        .selectExpr("*", "close / local_median AS ratio")
         .where(f"ratio > {tolerance}D OR ratio < {1 / tolerance}D")
     )

@@ -34,7 +34,7 @@ _STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damag
 
 def top_level_type(text: str) -> str:
     """The JSON type that `text` claims by its first character."""
-    first = rf"left(ltrim(' \t\r\n', {text}), 1)"
+    first = rf"left(trim(LEADING ' \t\r\n' FROM {text}), 1)"
     return f"""CASE {first} WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
 

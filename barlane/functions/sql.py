@@ -69,8 +69,8 @@ def evaluated_once(*expressions: str) -> str:
     """Named expressions as one select item that is computed once per row, whatever follows.
 
     Catalyst moves a filter below a projection by copying the projected expressions into it,
-    which would parse a message again for every mention of a field. It cannot move one below a
-    generator, while filters on the other selected columns still reach the scan.
+    which would, say, parse a message again for every mention of a field. It cannot move one
+    below a generator, while filters on the other selected columns still reach the scan.
     """
     return f"inline(array(struct({listed(expressions)})))"
 

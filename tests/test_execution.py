@@ -63,6 +63,7 @@ def test_rows_are_dropped_before_a_read_or_shuffle(spark, small_dir, explain, na
         "schema_drift_report",
         "resend_report",
         "bar_rule_violations",
+        "suspected_splits",
     ],
 )
 def test_generated_methods_are_small_enough_to_be_compiled(spark, small_dir, explain, name):
