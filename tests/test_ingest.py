@@ -1,4 +1,4 @@
-"""From topics to tables, across restarts and crashes."""
+"""From topics to tables, across restarts and crashes. The damaged payloads are made up."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reading and publishing topics."""
+"""Reading and publishing topics. All messages and client settings are made up."""
 
 from __future__ import annotations
 
