@@ -56,7 +56,7 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", at_most=0.1),
     Rule("stop_words", "n_stop_words", "n_words", at_least=0.02),
     Rule("capitals", "n_capital_runs", "n_words", at_most=0.3),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", at_most=0.3),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", at_most=0.5),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", at_most=0.9),
     Rule("unfinished_lines", "n_ellipsis_lines", "n_lines", at_most=0.3),
 )

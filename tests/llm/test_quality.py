@@ -71,7 +71,7 @@ def test_each_rule_catches_its_own_case(spark):
         (text_of(good) + "x" * 1200, ["word_length"]),
         (text_of(good).replace("the ", "thy "), ["stop_words"]),
         (text_of(good).upper().replace("THE ", "The "), ["capitals"]),
-        ("\n".join(lines).replace("\n", "\nagain\n"), ["repeated_lines"]),
+        ("\nagain\nagain\n".join(lines), ["repeated_lines"]),
         ("- " + "\n- ".join(lines), ["bullet_lines"]),
         ("... \n".join(lines), ["unfinished_lines"]),
     ]
