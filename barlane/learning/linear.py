@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,9 +19,6 @@ from pyspark.sql import functions as F
 from barlane.functions.sql import listed
 from barlane.workspace import cached
 
-# With fewer training rows than this per feature, a fit is worse than a sensible default.
-_ROWS_PER_FEATURE = 5
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -36,24 +34,29 @@ class LinearModel:
 
 
 def fit_least_squares(
-    rows: DataFrame, features: Sequence[str], label: str, default: LinearModel
+    rows: DataFrame, features: Sequence[str], label: str, prior: LinearModel
 ) -> LinearModel:
-    """Regress `label` on `features` by the normal equations; `default` if rows are too few."""
+    """Regress `label` on `features`. The ridge term lets any number of rows fit.
+
+    `prior` is returned only if there is no row at all.
+    """
     examples = _examples(rows, features, label)
-    if examples.count() < _ROWS_PER_FEATURE * len(features):
-        return default
+    if examples.isEmpty():
+        return prior
     fitted = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
     return _as_model(fitted, features)
 
 
-def fit_logistic(
-    rows: DataFrame, features: Sequence[str], label: str, default: LinearModel
-) -> LinearModel:
-    """Fit the log-odds of boolean `label`; `default` if rows are too few or all of one kind."""
+def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+    """Fit the log-odds of boolean `label`, from however few rows.
+
+    Rows of one kind say nothing about the features, so then only the intercept is fitted, with
+    half a row added to each kind. Without any row that gives even odds.
+    """
     examples = _examples(rows, features, label)
     total, positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if total < _ROWS_PER_FEATURE * len(features) or positive in (0, total):
-        return default
+    if positive in (0, total):
+        return LinearModel(math.log((positive + 0.5) / (total - positive + 0.5)), {})
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
     with cached(examples):
         return _as_model(regression.fit(examples), features)

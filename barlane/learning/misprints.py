@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from barlane.functions.dates import exact_date, instant
 from barlane.functions.prices import HAS_BAR_KEY, is_positive
 from barlane.functions.sql import any_of, derive, first_true, listed, named
-from barlane.learning.linear import LinearModel, fit_logistic
+from barlane.learning.linear import fit_logistic
 from barlane.operators.bars import neighbouring_bars
 from barlane.operators.history import project_bars
 from barlane.operators.statistics import array_median
@@ -29,7 +29,6 @@ _FEATURES = {
     "off_level": "ln(greatest(1, abs(level - usual_level) / usual_spread / 2))",
     "close_off_vwap": "ln(greatest(1, abs(log_close - log_vwap) / usual_spread))",
 }
-_UNTRAINED = LinearModel(-4.0, dict.fromkeys(_FEATURES, 4.0))
 
 
 def score_misprints(history: DataFrame, reviews: DataFrame, train_before: datetime) -> DataFrame:
@@ -51,7 +50,7 @@ def score_misprints(history: DataFrame, reviews: DataFrame, train_before: dateti
         .join(labels, "seq", "left")
         .selectExpr("seq", "label", f"{fold} AS fold", *_FEATURES)
     )
-    model = fit_logistic(rows.where("fold = 'train'"), list(_FEATURES), "label", _UNTRAINED)
+    model = fit_logistic(rows.where("fold = 'train'"), list(_FEATURES), "label")
     return rows.selectExpr("seq", "label", "fold", f"1 / (1 + exp(-{model.expression()})) AS score")
 
 

@@ -17,6 +17,7 @@ from barlane.workspace import materialize
 _HORIZONS = {"last_day": 1, "last_week": 5, "last_month": 20}
 # Ranges are held within these bounds, so that flat bars and misprints do not steer the model.
 _NARROWEST, _WIDEST = 0.001, 0.3
+# Without a single training bar, the forecast is the last month's mean.
 _UNTRAINED = LinearModel(0.0, {"last_month": 1.0})
 
 

@@ -12,7 +12,7 @@ from barlane.functions.sql import derive, first_true
 from barlane.learning.linear import LinearModel, fit_least_squares
 from barlane.operators.history import project_bars
 
-# The mean of the four prices.
+# Without a single training row, the estimate is the mean of the four prices.
 _UNTRAINED = LinearModel(0.25, {"open_place": 0.25, "close_place": 0.25})
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from barlane.functions.sql import derive
 from barlane.learning import classes, misprints, ranges, vwap
+from barlane.learning.linear import LinearModel, fit_least_squares, fit_logistic
 from barlane.plans import research
 from barlane.plans.context import TRAIN_BEFORE, stored_clean_bars
 from barlane.plans.statements import complete
@@ -105,6 +106,24 @@ def test_symbol_classes_are_tight_and_ordered(spark, medium_dir):
     assert (np.diff(means.sum(axis=1)) > 0).all()
 
 
+@pytest.mark.parametrize(("rows", "positive"), [(27, 7), (2, 1), (3, 0)])
+def test_flipping_a_few_labels_flips_the_scores(spark, rows, positive):
+    features = [f"f{number}" for number in range(6)]
+    examples = spark.range(rows).selectExpr(
+        f"id < {positive} AS bad", *(f"double(id % {n + 1}) AS f{n}" for n in range(6))
+    )
+    models = [fit_logistic(examples, features, label) for label in ("bad", "NOT bad")]
+    odds = np.array(examples.selectExpr(*(model.expression() for model in models)).collect())
+    assert np.allclose(odds[:, 0], -odds[:, 1], atol=0.01) and np.abs(odds).max() > 0.5
+
+
+@pytest.mark.parametrize("rows", [1, 2, 5])
+def test_least_squares_fits_a_handful_of_rows(spark, rows):
+    examples = spark.range(rows).selectExpr("double(id) a", "double(id * id) b", "2D c", "7 - id y")
+    model = fit_least_squares(examples, ["a", "b", "c"], "y", LinearModel(0.0, {}))
+    assert examples.where(f"abs({model.expression()} - y) > 0.01").isEmpty()
+
+
 def test_the_models_fall_back_to_defaults_without_training_rows(spark, hostile_dir):
     history = read_table(spark, hostile_dir, "feed_history")
     reviews = read_table(spark, hostile_dir, "print_reviews")
