@@ -15,19 +15,17 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from barlane.functions.json_tokens import TEXT_TAG, is_numeral, is_special_number, plain_text
+from barlane.functions.json_tokens import TEXT_TAG, is_number, number_text, plain_text
 from barlane.functions.sql import literal
 
 _TIMESTAMP_TYPES = (TimestampType, TimestampNTZType)
-# Spark's parser reads a number with a fraction as a double, so no more digits than these survive.
-_DIGITS_OF_A_DOUBLE = 15
 
 # Spark's casts are looser than a load should be: they take '1.5d' and '0x1p3' as numbers and
 # '2024' or '2024-10-01 junk' as dates. Text is cast only if it matches these patterns.
 _SPACE = r"\p{IsWhite_Space}"
 _DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
 _INSTANT = rf"{_DAY}(?:[T ]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?)?"
-_NOT_PART_OF_NUMBER = rf'[{TEXT_TAG}"_{_SPACE}]|[+-](?=[nN])'
+_NOT_PART_OF_NUMBER = rf"[{TEXT_TAG}_{_SPACE}]|[+-](?=[nN])"
 
 
 def convert(token: str, kind: DataType, *, lenient: bool) -> str:
@@ -38,8 +36,7 @@ def convert(token: str, kind: DataType, *, lenient: bool) -> str:
     """
     if isinstance(kind, StringType):
         return plain_text(token)
-    is_too_precise = isinstance(kind, DecimalType) and kind.precision > _DIGITS_OF_A_DOUBLE
-    if isinstance(kind, NumericType) and not is_too_precise:
+    if isinstance(kind, NumericType):
         return _to_number(token, kind, lenient)
     if isinstance(kind, DateType):
         return _cast_matching_text(token, _DAY, kind)
@@ -61,8 +58,8 @@ def _to_number(token: str, kind: NumericType, lenient: bool) -> str:
     spelling = literal(rf"(?i)\A{TEXT_TAG}{_SPACE}*{_number_pattern(kind, lenient)}{_SPACE}*\z")
     booleans = f"CASE {token} WHEN 'true' THEN '1' WHEN 'false' THEN '0' END" if lenient else "NULL"
     return f"""try_cast(CASE
-        WHEN {is_numeral(token)} THEN {token}
-        WHEN {is_special_number(token)} OR {token} RLIKE {spelling}
+        WHEN {is_number(token)} THEN {number_text(token)}
+        WHEN {token} RLIKE {spelling}
         THEN regexp_replace({token}, {literal(_NOT_PART_OF_NUMBER)}, '')
         ELSE {booleans} END AS {kind.simpleString()})"""
 

@@ -1,17 +1,18 @@
 """Strict JSON reading on top of `from_json`.
 
 `from_json` on its own ignores trailing text, cannot tell `"1.5"` from `1.5` or an absent key
-from a null one, and finds the first of two equal keys. These expressions close those gaps
-without leaving the JVM.
+from a null one, finds the first of two equal keys, respells numbers, and refuses very long keys and
+very deep values. These expressions close those gaps without leaving the JVM.
 
 A value is held as a *token*: null for JSON null, `~` followed by the unescaped content for a
-string, and JSON text for anything else. An object is two parallel arrays of keys and tokens,
-last member first, so that a search finds the value that counts when a key is repeated.
+string, and compact JSON text, with numbers as they were sent, for anything else. An object is two
+parallel arrays of keys and tokens, last member first, so that a search finds the value that counts
+when a key is repeated.
 """
 
 from __future__ import annotations
 
-from barlane.functions.sql import listed, literal
+from barlane.functions.sql import let, listed, literal, literals, running
 
 TEXT_TAG = "~"
 
@@ -19,17 +20,33 @@ TEXT_TAG = "~"
 # with the quotes and take linear time on any text.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _KEY = rf'"{_STRING_BODY}"(?=\s*+:)'
-# Spark's parser also takes +INF, -INF and +Infinity. Tagging stops at those signs as it does at
-# a string, and the tag that it then leaves behind the sign is a syntax error.
-_LOOSE_SIGN = r"(?:\+(?=I)|-(?=INF))"
-_UP_TO_STRING_VALUE = rf'(?:[^"+-]++|{_KEY}|(?!{_LOOSE_SIGN})[+-])*+'
+_NUMBER = r"(?:-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|NaN|-?+Infinity)"
 # The text before the next string value's opening quote, and the rest of that string.
-_STRING_VALUE = rf'(?s)\G({_UP_TO_STRING_VALUE}{_LOOSE_SIGN}?+)["I]({_STRING_BODY}"?)'
-# The text before the next tag, and the rest of the tagged string.
-_TAGGED_VALUE = rf'(?s)\G((?:[^"]++|{_KEY}|"(?!{TEXT_TAG})[^"]*+")*+"){TEXT_TAG}({_STRING_BODY}")'
+_STRING_VALUE = rf'(?s)\G((?:[^"]++|{_KEY})*+)"({_STRING_BODY}"?)'
+# The text before the next number, and that number. The parser sees it as a string without a tag.
+_NUMBER_VALUE = rf'(?s)\G((?:[^"\dNI-]++|"{_STRING_BODY}")*+)({_NUMBER})(?!\s*+:)'
+# The text before the next string value, and either its quote and what follows its tag, or a number.
+_MARKED_VALUE = rf'(?s)\G((?:[^"]++|{_KEY})*+)(?:("){TEXT_TAG}({_STRING_BODY}")|"([^"\\]*+)")'
+
+# No option lifts the parser's limit on keys. A key is therefore cut to this many characters,
+# and its rest is checked as a value that the key's true one then overrides.
+KEY_CHARACTERS = 12_000
+_KEY_START = rf'"(?:[^"\\]|\\u....|\\[^u]){{{KEY_CHARACTERS}}}+'
+_KEY_REST = rf'{_STRING_BODY}"(?=\s*+:)'
+_UP_TO_LONG_KEY = rf'(?:[^"]++|(?!{_KEY_START}{_KEY_REST})"{_STRING_BODY}")*+'
+_LONG_KEY = rf"(?s)\G({_UP_TO_LONG_KEY})({_KEY_START})({_KEY_REST})"
+
+# Nor can it hand out a value of any depth. What lies below this many levels is passed as text.
+_PARSED_LEVELS = 900
+_PART = rf'(?s)[\[\]{{}}]|(?:[^"\[\]{{}}]++|"{_STRING_BODY}"?)++'
 
 _DOCUMENT_SCHEMA = "items array<map<string,string>>, damage string"
-_STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def top_level_type(text: str) -> str:
@@ -46,16 +63,27 @@ def parse_document(text: str, json_type: str) -> str:
     forge those, so finding both, one place apart, proves that the text was exactly one value.
     A value that is not an object becomes the only member of one.
     """
-    retagged = literal(f'$1"{TEXT_TAG}$2')
-    tagged = f"regexp_replace({text}, {literal(_STRING_VALUE)}, {retagged})"
-    pieces = [
-        literal('{"items":[{"":"start"},'),
-        f"""if({json_type} = 'object', '', '{{"":')""",
-        tagged,
-        f"if({json_type} = 'object', '', '}}')",
-        literal(',{"":"end"}]}'),
-    ]
-    return f"from_json(concat({listed(pieces)}), '{_DOCUMENT_SCHEMA}', {_STRICT})"
+    cut = _replaced(text, _LONG_KEY, '$1$2":"$3,$2"')
+    with_short_keys = f"if(octet_length({text}) > {KEY_CHARACTERS}, {cut}, {text})"
+    tagged = _replaced(with_short_keys, _STRING_VALUE, f'$1"{TEXT_TAG}$2')
+    marked = _replaced(tagged, _NUMBER_VALUE, '$1"$2"')
+
+    def items(value: str) -> list[str]:
+        return [
+            literal('"items":[{"":"start"},'),
+            f"""if({json_type} = 'object', '', '{{"":')""",
+            value,
+            f"if({json_type} = 'object', '', '}}')",
+            literal(',{"":"end"}]}'),
+        ]
+
+    # The parser checks a member that the schema lacks, however deep, and then skips it.
+    checked_whole = listed([literal('{"whole":'), "_marked", "','", *items(_shallow("_marked"))])
+    deep = let(f"concat({checked_whole})", _marked=marked)
+    may_be_deep = f"""octet_length({text}) > {2 * _PARSED_LEVELS}
+        AND regexp_count({text}, {literal(r"[\[{]")}) > {_PARSED_LEVELS}"""
+    document = f"if({may_be_deep}, {deep}, concat('{{', {listed(items(marked))}))"
+    return _parsed(document, _DOCUMENT_SCHEMA, **_STRICT)
 
 
 def is_well_formed(document: str, json_type: str) -> str:
@@ -76,9 +104,9 @@ def nested_objects(token: str) -> str:
     One parse does for an array of objects. Only if that fails are the elements parsed singly.
     """
     array = f"if(startswith({token}, '['), {token}, NULL)"
-    element = "from_json(if(startswith(element, '{'), element, NULL), 'map<string,string>')"
-    return f"""coalesce(from_json({array}, 'array<map<string,string>>'),
-        transform(from_json({array}, 'array<string>'), element -> {element}))"""
+    element = _parsed("if(startswith(element, '{'), element, NULL)", "map<string,string>")
+    return f"""coalesce({_parsed(array, "array<map<string,string>>")},
+        transform({_parsed(array, "array<string>")}, element -> {element}))"""
 
 
 def keys_of(member_map: str) -> str:
@@ -108,14 +136,9 @@ def is_text(token: str) -> str:
     return f"startswith({token}, '{TEXT_TAG}')"
 
 
-def is_numeral(token: str) -> str:
-    """Whether the token is a number in digits, which is to say it starts with one or a minus."""
-    return f"({token} >= '-' AND {token} < ':')"
-
-
-def is_special_number(token: str) -> str:
-    """Whether the token is a bare NaN or infinity. Spark spells those in quotes, but untagged."""
-    return f"""startswith({token}, '"')"""
+def is_number(token: str) -> str:
+    """Whether the token is a number. No other starts with a minus, a digit or a capital."""
+    return f"({token} >= '-' AND {token} < 'O')"
 
 
 def text_of(token: str) -> str:
@@ -123,18 +146,48 @@ def text_of(token: str) -> str:
     return f"if({is_text(token)}, substr({token}, 2), NULL)"
 
 
+def number_text(token: str) -> str:
+    """A number token as text to cast. JSON's `-0` is the integer, which has no sign."""
+    return f"if({token} = '-0', '0', {token})"
+
+
 def number_of(token: str) -> str:
     """The value of a number token; null for any other token."""
-    return f"""try_cast(btrim({token}, '"') AS double)"""
+    return f"try_cast({number_text(token)} AS double)"
 
 
 def plain_text(token: str) -> str:
     """The content of a string token, or the JSON text of any other; null for JSON null."""
-    untagged = f"regexp_replace({token}, {literal(_TAGGED_VALUE)}, '$1$2')"
-    return f"""if({is_text(token)}, substr({token}, 2), btrim({untagged}, '"'))"""
+    unmarked = _replaced(token, _MARKED_VALUE, "$1$2$3$4")
+    return f"if({is_text(token)}, substr({token}, 2), {unmarked})"
 
 
 def json_text(token: str) -> str:
     """The token spelled as JSON again."""
     quoted = f"btrim(to_json(array(substr({token}, 2))), '[]')"
     return f"CASE WHEN {is_text(token)} THEN {quoted} ELSE nvl({plain_text(token)}, 'null') END"
+
+
+def _shallow(text: str) -> str:
+    """`text` with each array or object below `_PARSED_LEVELS` quoted as a string without a tag."""
+    step = "CASE WHEN part IN ('[', '{') THEN 1 WHEN part IN (']', '}') THEN -1 ELSE 0 END"
+    level = "depths[nth] + int(steps[nth] < 0)"
+    escaped = _replaced("part", r'["\\]', r"\\$0")
+    spelt = f"""CASE WHEN {level} <= {_PARSED_LEVELS} THEN part
+        WHEN {level} > {_PARSED_LEVELS + 1} OR steps[nth] = 0 THEN {escaped}
+        WHEN steps[nth] > 0 THEN '"' || part ELSE part || '"' END"""
+    return let(
+        f"concat_ws('', transform(parts, (part, nth) -> {spelt}))",
+        parts=f"regexp_extract_all({text}, {literal(_PART)}, 0)",
+        steps=f"transform(parts, part -> {step})",
+        depths=running("steps"),
+    )
+
+
+def _replaced(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+
+
+def _parsed(text: str, schema: str, **options: str) -> str:
+    settings = literals(part for pair in (_UNLIMITED | options).items() for part in pair)
+    return f"from_json({text}, '{schema}', map({settings}))"

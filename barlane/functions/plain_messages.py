@@ -17,7 +17,7 @@ from barlane.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP
 
 # JSON numbers without an exponent. The commonest form of a price comes first, as it is quickest.
 _BARE_SPELLINGS = {
-    DOUBLE: r"[1-9]\d*\.\d+|-?(?!0\d)\d+(?:\.\d+)?",
+    DOUBLE: r"[1-9]\d*\.\d+|(?!-0[^.])-?(?!0\d)\d+(?:\.\d+)?",
     BIGINT: r"-?(?!0\d)\d{1,18}",
     INT: r"-?(?!0\d)\d{1,9}",
 }

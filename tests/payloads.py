@@ -134,10 +134,20 @@ def _load(value: bytes | None, validated: bool) -> tuple:
         raise Refused("unknown_field")
     symbol = sent.get("symbol")
     if symbol is not None and not isinstance(symbol, str):
-        symbol = json.dumps(symbol, separators=(",", ":"), ensure_ascii=False)
+        as_sent = dict.fromkeys(("parse_int", "parse_float", "parse_constant"), str.encode)
+        symbol = _compact(json.loads(value.decode("utf-8"), **as_sent)["symbol"])
     return symbol, _day(sent.get("date")), *prices
 
 
+def _compact(sent: object) -> str:
+    """JSON text without spaces. Numbers are the bytes that they were sent as."""
+    if isinstance(sent, dict):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(sent[key])}" for key in sent) + "}"
+    if isinstance(sent, list):
+        return "[" + ",".join(map(_compact, sent)) + "]"
+    return sent.decode() if isinstance(sent, bytes) else json.dumps(sent, ensure_ascii=False)
+
+
 def _price(sent: object, validated: bool) -> float | None:
     if sent is None and not validated:
         return None

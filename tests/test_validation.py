@@ -57,6 +57,36 @@ def test_spelling_and_extra_keys_do_not_change_the_bar(spark):
     assert_same_rows(loaded.select("record.*"), [BAR] * len(payloads.ODD_BUT_READABLE))
 
 
+def test_no_size_makes_a_valid_message_unreadable(spark):
+    long_key = 'é"\\😀k' * 12_000
+    oversized = [
+        payload(deep="[" * 1_100 + "]" * 1_100),
+        payload(deep='{"a":' * 50_000 + "1" + "}" * 50_000),
+        payload(**{"k" * 60_000: "1"}),
+        payload(meta=json.dumps({long_key: {long_key: 1}}, ensure_ascii=False)),
+        payload(volume="9" * 5_000),
+        payload(open="100.5" + "0" * 1_200),
+        payload(note='"' + "x" * 21_000_000 + '"'),
+    ]
+    values = [value + tail for value in oversized for tail in (b"", b" ")]
+    loaded = classified(spark, values).sort("msg_offset").select("reason", "record.*")
+    assert rows_of(loaded) == [(None, *BAR)] * len(values)
+    broken = [oversized[0].replace(b"[]", b"[}"), oversized[2].replace(b'k":', b'\\q":')]
+    assert reasons(spark, broken) == ["bad_json"] * 2
+
+
+def test_a_symbol_that_is_not_text_keeps_its_numbers_as_sent(spark):
+    sent = ["[NaN]", '["NaN"]', "1e400", "12345678.5", "1.50", "-0", '{"1":[-Infinity,"~2",3E0]}']
+    loaded = classified(spark, [payload(symbol=text) for text in sent]).sort("msg_offset")
+    assert [row.record.symbol for row in loaded.collect()] == sent
+
+
+@pytest.mark.parametrize(("sent", "price"), [("-0", "0.0"), ("-0.0", "-0.0"), ('"-0"', "-0.0")])
+def test_the_shortcut_and_the_parser_agree_on_the_sign_of_zero(spark, sent, price):
+    loaded = classified(spark, [payload(open=sent), payload(open=sent) + b" "])
+    assert [repr(row.record.open) for row in loaded.collect()] == [price] * 2
+
+
 @pytest.mark.parametrize(
     ("reason", "values"),
     [
