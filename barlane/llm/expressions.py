@@ -1,4 +1,4 @@
-"""SQL expressions over whole texts. None takes more than n log n steps for a text of size n."""
+"""The words of a text, in SQL."""
 
 from __future__ import annotations
 
@@ -11,23 +11,3 @@ def words(text: str) -> str:
     for gap in range(0x09, 0x0E):
         spaced = f"replace({spaced}, chr({gap}), ' ')"
     return f"array_remove(split({spaced}, ' '), '')"
-
-
-def let(body: str, /, **bindings: str) -> str:
-    """`body` with names for values that are each computed once, in the order given.
-
-    An alias would not do: Catalyst copies it into filters, and into lambdas, where it is then
-    computed again for every element.
-    """
-    for name, value in reversed(bindings.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
-def running(values: str, combine: str = "{} + {}") -> str:
-    """The running totals of the array named `values`. Each pass doubles the reach of the last."""
-    combined = combine.format("own", "totals[place - shiftleft(1, pass)]")
-    return (
-        f"aggregate(sequence(0, int(log2(size({values}) + 1))), {values}, (totals, pass) -> "
-        f"transform(totals, (own, place) -> if(place < shiftleft(1, pass), own, {combined})))"
-    )

@@ -11,8 +11,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from barlane.functions.sql import listed, literal
-from barlane.llm.expressions import let
+from barlane.functions.sql import let, listed, literal
 from barlane.llm.frames import carried, restored
 from barlane.llm.licence_templates import TEMPLATES
 

@@ -6,8 +6,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from barlane.functions.sql import listed, literal
-from barlane.llm.expressions import let, running
+from barlane.functions.sql import let, listed, literal, running
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 

@@ -11,8 +11,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from barlane.functions.sql import any_of, listed, literal, one_of
-from barlane.llm.expressions import WORD, let, words
+from barlane.functions.sql import any_of, let, listed, literal, one_of
+from barlane.llm.expressions import WORD, words
 from barlane.llm.frames import carried, restored
 
 # The commonest function words of English, French, German and Spanish.

@@ -17,8 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barlane.functions.sql import derive, evaluated_once, named
-from barlane.llm.expressions import let, running
+from barlane.functions.sql import derive, evaluated_once, let, named, running
 from barlane.llm.frames import carried, restored, settle, steps
 from barlane.llm.personal_data import (
     KINDS,

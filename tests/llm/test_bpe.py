@@ -21,7 +21,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored, text_of, with_clashes
 
 FILES = [plans.WORD_TOKENIZER, plans.BYTE_TOKENIZER]
-AWKWARD = [*"ab 'l\n!1<|Σİ̧́각 ", "<|endoftext|>", "!" * 9, " " * 9]
+AWKWARD = [*"ab 'l\n!1<|Σİ\u0301\u0327\u1100\u1161\u11a8\u00a0", "<|endoftext|>", "!" * 9, " " * 9]
 
 
 @cache
@@ -54,7 +54,7 @@ def test_stored_documents_match_the_library(spark, medium_dir):
 def test_odd_rows(spark, name):
     draws, path = random.Random(0), tokenizer_path(name)
     texts = [*ODD_TEXTS, *("".join(draws.choices(AWKWARD, k=30)) for _ in range(300))]
-    texts += [text_of(prose(1, 30_000)), "".join(prose(2, 5000)), "a" * 9001, "é  " * 50]
+    texts += [text_of(prose(1, 30_000)), "".join(prose(2, 5000)), "a" * 9001, "é\u2003 " * 50]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     result = decode_ids(encode_texts(with_clashes(documents(spark, rows), "IDS"), path), path)
     assert_same_rows(

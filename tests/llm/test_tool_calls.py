@@ -105,7 +105,7 @@ def test_stored_conversations_without_tools_come_back(spark, medium_dir):
 def test_canonical_numbers_and_key_order():
     numbers = [1e21, 1e20, 1e-6, 1.5e-7, -0.0, 0.1 + 0.2, 2**70]
     spelt = "1e+21,100000000000000000000,0.000001,1.5e-7,0,0.30000000000000004," + str(2**70)
-    assert canonical({"דּ": numbers, "😀": None}) == f'{{"😀":null,"דּ":[{spelt}]}}'
+    assert canonical({"\ufb33": numbers, "😀": None}) == f'{{"😀":null,"\ufb33":[{spelt}]}}'
 
 
 @given(st.floats(allow_nan=False, allow_infinity=False), st.text())
