@@ -129,7 +129,6 @@ def expire_old_bars(
     """
     table.require(BY_BAR_MONTH)
     archive.require(BY_BAR_MONTH)
-    table.finish_rewrite()
     for unfinished in set(archive.rewrite_ids()[-1:]) - set(table.rewrite_ids()):
         if move := re.fullmatch(r"before_([\d-]+)_\w+", unfinished):
             _move_before(date.fromisoformat(move[1]), table, archive)

@@ -11,6 +11,7 @@ from barlane.operators.bars import clean_bars
 from barlane.operators.partitioning import idles_cores, spread
 from barlane.schemas import BAR_SCHEMA
 from barlane.sources.datasets import read_table, stored_log
+from barlane.sources.live_tables import Layout, LiveTable
 from barlane.sources.tables import Partitioning, Table
 from barlane.sources.topics import FolderLog
 from barlane.streaming.runner import Run
@@ -23,6 +24,7 @@ AUDITOR_GROUP = "auditor"
 
 LAST_LOAD = date(2024, 9, 30)
 LAST_PUBLISH = date(2024, 10, 31)
+SNAPSHOT_AT = datetime(2024, 10, 16, tzinfo=UTC)
 TRAIN_BEFORE = datetime(2024, 8, 1, tzinfo=UTC)
 
 
@@ -51,6 +53,10 @@ class Outputs:
             table.append(rows)
         return table
 
+    def live_table(self, name: str, layout: Layout) -> LiveTable:
+        """A new table for a stream to keep current."""
+        return LiveTable(self.spark, self.path(name), layout)
+
     def log(self) -> FolderLog:
         """A message log to publish to."""
         return FolderLog(self.spark, self.path("log")).create()

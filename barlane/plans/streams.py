@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barlane.functions.sql import derive
+from barlane.operators.codec import with_encoded_values
 from barlane.plans.context import MAIN_TOPIC, REPLAY_TOPIC, Outputs, message_stream
 from barlane.schemas import BAR_FIELDS, BAR_SCHEMA, TRACED_BAR_SCHEMA
 from barlane.sources.datasets import read_table, stored_log
-from barlane.sources.tables import BY_LOAD, by_utc_month
-from barlane.streaming import bars, ingest, monitoring, replays, sessions
+from barlane.sources.tables import BY_LOAD
+from barlane.streaming import bars, ingest, monitoring, relay, replays, sessions
+
+_CLEAN_TOPIC, _DEAD_TOPIC = "bars_clean", "bars_dead"
 
 
 def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def stream_dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a quote board; return each symbol's latest bar and the close before it."""
     outputs = Outputs(spark, "stream_latest_bar")
-    board = outputs.table("quotes", bars.QUOTE_BOARD_SCHEMA, bars.by_symbol_shard())
+    board = outputs.live_table("quotes", bars.quote_layout())
     bars.quote_board(message_stream(spark, data_dir), board, outputs.run()).awaitTermination()
     return board.read().selectExpr(
         *BAR_FIELDS, "msg_ts", "previous.date AS prev_date", "previous.close AS prev_close"
@@ -33,7 +36,7 @@ def stream_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly bars that follow corrections and ignore resends; return them."""
     outputs = Outputs(spark, "stream_weekly_bars")
-    table = outputs.table("weekly_bars", bars.WEEKLY_BAR_SCHEMA, bars.BY_WEEK_MONTH)
+    table = outputs.live_table("weekly_bars", bars.WEEKLY_BARS)
     bars.weekly_bars(message_stream(spark, data_dir), table, outputs.run()).awaitTermination()
     return table.read()
 
@@ -41,7 +44,7 @@ def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly message and byte counts per topic and outcome; return them."""
     outputs = Outputs(spark, "stream_hourly_outcomes")
-    table = outputs.table("counts", monitoring.HOURLY_OUTCOME_SCHEMA, by_utc_month("hour_start"))
+    table = outputs.live_table("counts", monitoring.HOURLY_OUTCOMES)
     job = monitoring.hourly_outcomes(message_stream(spark, data_dir), table, outputs.run())
     job.awaitTermination()
     return table.read()
@@ -50,7 +53,7 @@ def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an alert per three-hour window with over a fifth of rejects; return the alerts."""
     outputs = Outputs(spark, "stream_reject_alerts")
-    table = outputs.table("alerts", monitoring.REJECT_ALERT_SCHEMA, by_utc_month("window_start"))
+    table = outputs.live_table("alerts", monitoring.REJECT_ALERTS)
     job = monitoring.reject_alerts(message_stream(spark, data_dir), table, outputs.run())
     job.awaitTermination()
     return table.read()
@@ -82,7 +85,7 @@ def stream_route_by_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each key's publisher runs, told apart by five-minute pauses; return them."""
     outputs = Outputs(spark, "stream_publish_sessions")
-    table = outputs.table("sessions", sessions.SESSION_SCHEMA, sessions.BY_SESSION_END)
+    table = outputs.live_table("sessions", sessions.SESSIONS)
     job = sessions.publish_sessions(stored_log(spark, data_dir).stream(), table, outputs.run())
     job.awaitTermination()
     return table.read()
@@ -92,8 +95,20 @@ def stream_match_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the replay topic against the main one; return each replay with its originals."""
     outputs = Outputs(spark, "stream_match_replays")
     sightings = outputs.table("sightings", replays.SIGHTING_SCHEMA, replays.BY_MESSAGE_DAY)
-    matches = outputs.table("matches", replays.MATCH_SCHEMA, replays.BY_MESSAGE_DAY)
+    matches = outputs.live_table("matches", replays.MATCHES)
     log = stored_log(spark, data_dir)
     originals, replayed = log.stream([MAIN_TOPIC]), log.stream([REPLAY_TOPIC])
     replays.match_replays(originals, replayed, sightings, matches, outputs.run()).awaitTermination()
     return matches.read().drop("digest")
+
+
+def stream_relay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay all messages to a clean topic keyed by bar and to a dead-letter topic; return both."""
+    outputs = Outputs(spark, "stream_relay_topic")
+    source, target = stored_log(spark, data_dir), outputs.log()
+    job = relay.relay_topics(source, None, target, _CLEAN_TOPIC, _DEAD_TOPIC, outputs.run())
+    job.awaitTermination()
+    place = "topic", "msg_partition", "msg_key"
+    clean = with_encoded_values(target.read([_CLEAN_TOPIC]), BAR_SCHEMA).select(*place, *BAR_FIELDS)
+    dead = target.read([_DEAD_TOPIC]).selectExpr(*place, "msg_value AS dead_value")
+    return clean.unionByName(dead, allowMissingColumns=True)

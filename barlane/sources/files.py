@@ -5,16 +5,20 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 class Folder:
     """A path together with its Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         root = self._path_type(path)
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._system.makeQualified(root).toString()
@@ -34,8 +38,29 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob, both taken relative to the folder."""
         matches = self._system.globStatus(self._path_type(f"{escape_glob(self.path)}/{pattern}"))
+        if not matches:
+            return []
+        # Joined in the JVM, so that a long listing crosses over in one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return ["/".join(hit.getPath().toString().split("/")[-depth:]) for hit in matches or ()]
+        return ["/".join(path.split("/")[-depth:]) for path in listing.split("\0")]
+
+    def write_text(self, inner: str, text: str) -> None:
+        """Create a small file inside the folder."""
+        stream = self._system.create(self._path_type(f"{self.path}/{inner}"), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, inner: str) -> str:
+        """The content of a small file inside the folder."""
+        stream = self._system.open(self._path_type(f"{self.path}/{inner}"))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     @contextmanager
     def scratch(self) -> Iterator[str]:
@@ -55,10 +80,16 @@ class Folder:
     def move_files(self, inner: str, target: str) -> None:
         """Move the Parquet files of a folder inside this one to the folder `target`."""
         self._system.mkdirs(self._path_type(target))
-        for file in self.find(f"{inner.rstrip('/')}/*.parquet"):
-            destination = self._path_type(f"{target}/{file.rsplit('/', 1)[-1]}")
-            if not self._system.rename(self._path_type(f"{self.path}/{file}"), destination):
-                raise OSError(f"could not move {self.path}/{file} to {target}")
+        files = self.find(f"{inner.rstrip('/')}/*.parquet")
+        destinations = (f"{target}/{file.rsplit('/', 1)[-1]}" for file in files)
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self.move, files, destinations))
+
+    def move(self, inner: str, destination: str) -> None:
+        """Give a file or folder inside this one the new path `destination`."""
+        source = f"{self.path}/{inner}"
+        if not self._system.rename(self._path_type(source), self._path_type(destination)):
+            raise OSError(f"could not move {source} to {destination}")
 
 
 def escape_glob(path: str) -> str:

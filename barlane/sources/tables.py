@@ -6,6 +6,7 @@ import hashlib
 import re
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -20,6 +21,10 @@ from barlane.sources.files import Folder
 
 _REWRITES = "_rewrites"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The load id of a micro-batch: its query's id and its number. A fold is named after the next batch.
+BATCH_ID = re.compile(r"(?P<query>\w{8}(?:-\w{4}){3}-\w{12})-(?P<number>\d+)")
+FOLD_EVERY = 100
+_FOLD = "_fold"
 
 
 class Sink(Protocol):
@@ -28,7 +33,7 @@ class Sink(Protocol):
     schema: StructType
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add the schema's columns of `rows`. `load_id` is the same when a load is retried."""
+        """Compute `rows` and add the schema's columns. A retried load has the same `load_id`."""
 
 
 @dataclass(frozen=True)
@@ -63,6 +68,9 @@ class Table:
     writes a partition's new rows to a new folder and then points the catalog there, so a crash
     loses nothing and queries that are under way keep their files. Any number of jobs may append
     at once, but a partition that is being rewritten must have no other writer.
+
+    The folders are the truth and a catalog entry only mirrors them. Every read and append first
+    brings its entry up to date, so jobs may know one table under different names or catalogs.
     """
 
     def __init__(
@@ -73,6 +81,7 @@ class Table:
         partitioning: Partitioning | None = None,
         *,
         name: str | None = None,
+        fold_every: int = FOLD_EVERY,
     ) -> None:
         self.spark = spark
         self.schema = schema
@@ -80,10 +89,14 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self.name = name or _name_for(self.path)
+        self._fold_every = fold_every
+        self._registered: dict[str, str] = {}
+        self._last_stamp = 0
         if spark.catalog.tableExists(self.name):
             self._check_entry()
         else:
             self._create()
+        self._update_entry()
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of the given partitions."""
@@ -94,6 +107,7 @@ class Table:
 
     def read_labelled(self) -> DataFrame:
         """All rows, with the partition column."""
+        self._update_entry()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -103,9 +117,8 @@ class Table:
             raise ValueError(f"table {self.name} must be divided by {partitioning.column}")
 
     def partitions(self) -> list[str]:
-        """The table's partitions, from the catalog."""
-        specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [_partition_of(spec) for (spec,) in specs]
+        """The table's partitions."""
+        return sorted(self._update_entry())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
@@ -119,7 +132,10 @@ class Table:
         return sorted(file for file in every_file if file.split("/")[-2] in folders)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add `rows`. A table divided `BY_LOAD` stores each `load_id` once, however often sent."""
+        """Add `rows`. A table divided `BY_LOAD` stores each `load_id` once, however often sent.
+
+        There, every `fold_every` batches of a stream are folded into one partition per day.
+        """
         if self.partitioning == BY_LOAD:
             self._append_once(rows, load_id or uuid.uuid4().hex)
             return
@@ -139,24 +155,26 @@ class Table:
         be applied twice is safe to repeat.
         """
         replaced = self.partitions() if partitions is None else partitions
-        folder = self._write_once(self._laid_out(rows), replaced, load_id or uuid.uuid4().hex)
-        self._switch_to(folder)
+        self._replace(self._laid_out(rows), replaced, load_id or uuid.uuid4().hex)
 
     def rewrite_ids(self) -> list[str]:
         """The load ids of the rewrites so far, oldest first."""
-        return [folder.split("/")[1] for folder in self._complete_rewrites()]
-
-    def finish_rewrite(self) -> None:
-        """Complete the latest rewrite, in case a crash interrupted its switch."""
-        for latest in self._complete_rewrites()[-1:]:
-            self._switch_to(latest)
+        return [_load_of(folder) for folder in self._complete_rewrites()]
 
     def superseded_folders(self) -> list[str]:
-        """The partition folders that rewrites have replaced, for a retention job to remove."""
-        parents = ["", *self._complete_rewrites()]
-        live = set(self._partition_folders(*parents).values())
-        every = {path for parent in parents for path in self._partition_folders(parent).values()}
-        return sorted(f"{self.path}/{folder}" for folder in every - live)
+        """The folders that rewrites and folds have replaced, for a retention job to remove.
+
+        One that has gained a file since its replacement began is never among them.
+        """
+        history, folded = self._history()
+        live = self._update_entry().values()
+        replaced = [
+            folder
+            for folder in set(history).difference(live)
+            if self._folder.find(self._replacement_mark(folder))
+        ]
+        batches = [f"{_REWRITES}/{load_id}" for load_id in folded]
+        return sorted(f"{self.path}/{folder}" for folder in replaced + batches)
 
     def _create(self) -> None:
         self._folder.make()
@@ -167,9 +185,6 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {division}"
             f" LOCATION {literal(self.path)}"
         )
-        if self.partitioning:
-            # The folder may be older than the catalog entry, as it is without a metastore.
-            self._add_partitions(self._partition_folders("", *self._complete_rewrites()))
 
     def _check_layout(self) -> None:
         """Files that lie where this table does not look would go missing without a word."""
@@ -211,8 +226,38 @@ class Table:
         return labelled.hint("rebalance", column)
 
     def _append_once(self, rows: DataFrame, load_id: str) -> None:
-        labelled = rows.selectExpr(*self._columns(), f"{literal(load_id)} AS {BY_LOAD.column}")
-        self._add_partitions(self._partition_folders(self._write_once(labelled, (), load_id)))
+        """Store a load as a partition of its own, which appears whole or not at all."""
+        if self._complete_rewrites(_checked(load_id)):
+            # A stream commits its state and metrics as a batch is computed, also in a replay.
+            rows.write.format("noop").mode("append").save()
+        label = f"{literal(load_id)} AS {self._division().column}"
+        written = self._write_once(rows.selectExpr(*self._columns(), label), (), load_id)
+        self._add_partitions(self._partition_folders(written))
+        batch = BATCH_ID.fullmatch(load_id)
+        if batch and int(batch["number"]) % self._fold_every == 0:
+            # This batch may yet be replayed, so it stays apart until the next fold.
+            if earlier := [load for load in self.partitions() if self._folds(load_id, load)]:
+                self._fold(earlier, load_id + _FOLD)
+
+    def _folds(self, load_id: str, earlier: str) -> bool:
+        """Whether the fold at a batch takes in an earlier load. Streams fold only their own."""
+        own, other = BATCH_ID.fullmatch(load_id), BATCH_ID.fullmatch(earlier)
+        return bool(own and other) and own["query"] == other["query"] and load_id != earlier
+
+    def _fold(self, batches: list[str], fold_id: str) -> None:
+        day = f"{BATCH_ID.match(fold_id)['query']}_{time.strftime('%Y-%m-%d', time.gmtime())}"
+        rows = self.read([day, *batches]).hint("rebalance")
+        self._replace(rows.selectExpr("*", f"{literal(day)} AS {BY_LOAD.column}"), [day], fold_id)
+
+    def _replace(self, laid_out: DataFrame, emptied: Iterable[str], load_id: str) -> None:
+        marks = {folder: self._replacement_mark(folder) for folder in self._update_entry().values()}
+        self._write_once(laid_out, emptied, load_id)
+        for folder in marks.keys() - self._update_entry().values():
+            self._folder.make(marks[folder])
+
+    def _replacement_mark(self, folder: str) -> str:
+        """What a folder gets when it is replaced. The name holds how many files it had."""
+        return f"{folder}/_replaced_{len(self._folder.find(f'{folder}/*.parquet'))}"
 
     def _write(self, laid_out: DataFrame, folder: str) -> None:
         writer = laid_out.write.mode("append")
@@ -224,7 +269,9 @@ class Table:
         """The folder that holds the load's rows, written now unless an earlier try completed."""
         if earlier := self._complete_rewrites(_checked(load_id)):
             return earlier[0]
-        folder = f"{_REWRITES}/{load_id}/{time.time_ns()}/"
+        # The stamps order the rewrites, so they must rise even if this machine's clock is behind.
+        self._last_stamp = max(time.time_ns(), self._last_stamp + 1)
+        folder = f"{_REWRITES}/{load_id}/{self._last_stamp}/"
         for partition in emptied:
             self._folder.make(folder + self._folder_name(partition))
         self._write(laid_out, folder)
@@ -234,15 +281,48 @@ class Table:
         """The folders of fully written rewrites, oldest first."""
         markers = self._folder.find(f"{_REWRITES}/{load_id}/*/_SUCCESS")
         folders = [marker.removesuffix("_SUCCESS") for marker in markers]
-        return sorted(folders, key=lambda folder: int(folder.split("/")[-2]))
-
-    def _switch_to(self, rewrite: str) -> None:
-        """Point the partitions of a rewrite at their new folders."""
-        folders = self._partition_folders(rewrite)
-        for partition in folders.keys() & self.partitions():
-            spec, place = self._spec(partition), literal(f"{self.path}/{folders.pop(partition)}")
-            self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {place}")
-        self._add_partitions(folders)
+        self._last_stamp = max([self._last_stamp, *map(_stamp_of, folders)])
+        return sorted(folders, key=_stamp_of)
+
+    def _history(self) -> tuple[list[str], set[str]]:
+        """The partition folders, oldest first, but for those of folded batches; and their ids."""
+        pattern, rewrites = f"{self._division().column}=*", self._complete_rewrites()
+        unfolded: set[str] = set()
+        for load_id in map(_load_of, rewrites):
+            if (batch := load_id.removesuffix(_FOLD)) != load_id:
+                unfolded = {earlier for earlier in unfolded if not self._folds(batch, earlier)}
+            elif BATCH_ID.fullmatch(load_id):
+                unfolded.add(load_id)
+        folded = set(filter(BATCH_ID.fullmatch, map(_load_of, rewrites))) - unfolded
+        inside = defaultdict(list)
+        for folder in self._folder.find(f"{_REWRITES}/*/*/{pattern}"):
+            if _load_of(folder) not in folded:
+                inside[folder.rpartition("/")[0] + "/"].append(folder)
+        later = [folder for rewrite in rewrites for folder in inside[rewrite]]
+        return self._folder.find(pattern) + later, folded
+
+    def _update_entry(self) -> dict[str, str]:
+        """Point the catalog entry at each partition's newest folder, and return those."""
+        live = self._live_folders()
+        if live != self._registered:
+            specs = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+            known = {_partition_of(spec) for (spec,) in specs}
+            if known - live.keys():
+                # Some may have been added by another job just now, and only the rest are gone.
+                live = self._live_folders()
+            if gone := listed(map(self._spec, known - live.keys())):
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {gone}")
+            for label, folder in live.items() - self._registered.items():
+                if label in known:
+                    change = f"{self._spec(label)} SET LOCATION {literal(f'{self.path}/{folder}')}"
+                    self.spark.sql(f"ALTER TABLE {self.name} {change}")
+            self._add_partitions({label: live[label] for label in live.keys() - known})
+            self._registered = live
+        return live
+
+    def _live_folders(self) -> dict[str, str]:
+        folders = self._history()[0] if self.partitioning else ()
+        return {_partition_of(folder): folder for folder in folders}
 
     def _add_partitions(self, folders: dict[str, str]) -> None:
         if additions := " ".join(
@@ -250,28 +330,24 @@ class Table:
             for partition, folder in folders.items()
         ):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}")
+            self._registered = self._registered | folders
 
     def _homes(self, incoming: str) -> dict[str, str]:
         """Where the files of each folder under `incoming` belong. New partitions are added."""
         if self.partitioning is None:
             return {incoming: self.path}
-        folders = self._partition_folders(incoming)
-        new = {label: self._folder_name(label) for label in folders.keys() - self.partitions()}
+        folders, live = self._partition_folders(incoming), self._update_entry()
+        new = {label: self._folder_name(label) for label in folders.keys() - live.keys()}
         self._add_partitions(new)
-        return {
-            folder: f"{self.path}/{new[label]}" if label in new else self._location(label)
-            for label, folder in folders.items()
-        }
-
-    def _location(self, partition: str | None = None) -> str:
-        spec = "" if partition is None else self._spec(partition)
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {spec}").collect()
+        homes = live | new
+        return {folder: f"{self.path}/{homes[label]}" for label, folder in folders.items()}
+
+    def _location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
         return next(value for key, value, _ in details if key == "Location")
 
-    def _partition_folders(self, *parents: str) -> dict[str, str]:
-        """Each partition's folder in the last of `parents` that has one."""
-        pattern = f"{self._division().column}=*"
-        found = (folder for parent in parents for folder in self._folder.find(parent + pattern))
+    def _partition_folders(self, parent: str) -> dict[str, str]:
+        found = self._folder.find(f"{parent}{self._division().column}=*")
         return {_partition_of(folder): folder for folder in found}
 
     def _folder_name(self, partition: str) -> str:
@@ -321,6 +397,14 @@ def _partition_of(folder: str) -> str:
     return folder.rsplit("=", 1)[1]
 
 
+def _load_of(rewrite: str) -> str:
+    return rewrite.split("/")[1]
+
+
+def _stamp_of(rewrite: str) -> int:
+    return int(rewrite.split("/")[2])
+
+
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_+-]+", label):
         raise ValueError(f"{label!r} cannot be used as a folder name")

@@ -25,9 +25,9 @@ from barlane.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from barlane.sources.tables import Partitioning, Sink, Table
-from barlane.streaming.runner import Run, upsert_into
-from barlane.workspace import cached
+from barlane.sources.live_tables import Layout, LiveTable, latest_version
+from barlane.sources.tables import BY_BAR_MONTH, Partitioning, Sink
+from barlane.streaming.runner import Run
 
 CURRENT_BAR_SCHEMA = schema_of(BAR_SCHEMA, schema_of(msg_ts=TIMESTAMP), MESSAGE_ID_SCHEMA)
 
@@ -38,10 +38,14 @@ WEEKLY_BAR_SCHEMA = schema_of(
 )
 BY_WEEK_MONTH = Partitioning("week_month", month_label("week_start"))
 
+CURRENT_BARS = Layout(CURRENT_BAR_SCHEMA, BY_BAR_MONTH, newest_bars)
+WEEKLY_BARS = Layout(WEEKLY_BAR_SCHEMA, BY_WEEK_MONTH, latest_version(["symbol", "week_start"]))
 
-def by_symbol_shard(shards: int = 4) -> Partitioning:
-    """A division by hash of the symbol, for a table with one row per symbol."""
-    return Partitioning("shard", f"string(pmod(xxhash64(symbol), {shards}))")
+
+def quote_layout(shards: int = 4) -> Layout:
+    """A quote board, divided by hash of the symbol."""
+    by_shard = Partitioning("shard", f"string(pmod(xxhash64(symbol), {shards}))")
+    return Layout(QUOTE_BOARD_SCHEMA, by_shard, lambda quotes: _quotes(_quoted_bars(quotes)))
 
 
 def without_message(bars: DataFrame) -> DataFrame:
@@ -49,19 +53,15 @@ def without_message(bars: DataFrame) -> DataFrame:
     return derive(bars, **dict.fromkeys(MESSAGE_ORDER, "NULL"))
 
 
-def upsert_bars(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    """Keep the newest bar per symbol and date in a table of `CURRENT_BAR_SCHEMA`.
+def upsert_bars(messages: DataFrame, table: LiveTable, run: Run) -> StreamingQuery:
+    """Keep the newest bar per symbol and date in a table of `CURRENT_BARS`.
 
     A row remembers its message, so an older one that arrives later does not replace it.
     """
-
-    def merge(bars: DataFrame, load_id: str) -> None:
-        with cached(newest_bars(bars)) as incoming:
-            if touched := table.partitions_of(incoming):
-                merged = newest_bars(table.read(touched).unionByName(incoming))
-                table.rewrite(merged, touched, load_id)
-
-    return run.for_each_batch(keyed_bars(messages), merge)
+    table.require(BY_BAR_MONTH)
+    return run.for_each_batch(
+        keyed_bars(messages), lambda bars, load_id: table.upsert(newest_bars(bars), load_id)
+    )
 
 
 def deduplicate_bars(messages: DataFrame, table: Sink, run: Run) -> StreamingQuery:
@@ -75,33 +75,22 @@ def deduplicate_bars(messages: DataFrame, table: Sink, run: Run) -> StreamingQue
         .groupBy(*BAR_FIELDS)
         .agg(*named(first_seen="min(batch_time)", last_seen="max(batch_time)"))
     )
+    new = seen.where("first_seen = last_seen").selectExpr(*BAR_FIELDS)
+    return run.for_each_batch(new, table.append)
 
-    def append(new: DataFrame, load_id: str) -> None:
-        with cached(new):
-            # State is committed as the batch is computed, which a replayed load would skip.
-            new.count()
-            table.append(new, load_id)
-
-    return run.for_each_batch(seen.where("first_seen = last_seen").selectExpr(*BAR_FIELDS), append)
 
-
-def quote_board(messages: DataFrame, board: Table, run: Run) -> StreamingQuery:
-    """Keep one row of `QUOTE_BOARD_SCHEMA` per symbol: its latest bar, and the `previous` one.
+def quote_board(messages: DataFrame, board: LiveTable, run: Run) -> StreamingQuery:
+    """Keep each symbol's latest bar and the `previous` one in a table of `quote_layout`.
 
     Dates are only ever added, so those two bars are all the state that a symbol needs.
     """
-
-    def merge(bars: DataFrame, load_id: str) -> None:
-        with cached(_quotes(bars)) as incoming:
-            if touched := board.partitions_of(incoming):
-                known = _quoted_bars(board.read(touched).unionByName(incoming))
-                board.rewrite(_quotes(known), touched, load_id)
-
-    return run.for_each_batch(keyed_bars(messages), merge)
+    return run.for_each_batch(
+        keyed_bars(messages), lambda bars, load_id: board.upsert(_quotes(bars), load_id)
+    )
 
 
-def weekly_bars(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
-    """Keep a table of `WEEKLY_BAR_SCHEMA` up to date.
+def weekly_bars(messages: DataFrame, table: LiveTable, run: Run) -> StreamingQuery:
+    """Keep a table of `WEEKLY_BARS` up to date.
 
     A week's state is the newest message of each of its seven days, so a resend changes nothing
     and a correction leaves no trace of the prices that it replaces.
@@ -129,7 +118,7 @@ def weekly_bars(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
         "element_at(days, -1).close AS close",
         "array_size(days) AS bars",
     )
-    return run.for_each_batch(bars, upsert_into(table, ["symbol", "week_start"]))
+    return run.for_each_batch(bars, table.upsert)
 
 
 def _quotes(bars: DataFrame) -> DataFrame:

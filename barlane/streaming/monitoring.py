@@ -21,8 +21,9 @@ from barlane.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from barlane.sources.tables import Sink, Table
-from barlane.streaming.runner import Run, upsert_into
+from barlane.sources.live_tables import Layout, LiveTable, latest_version
+from barlane.sources.tables import Sink, by_utc_month
+from barlane.streaming.runner import Run
 from barlane.workspace import stage
 
 HOURLY_OUTCOME_SCHEMA = schema_of(
@@ -35,8 +36,19 @@ RESTATEMENT_SCHEMA = schema_of(
     MESSAGE_ID_SCHEMA, symbol=STRING, date=DATE, close=DOUBLE, stored_min=DOUBLE, stored_max=DOUBLE
 )
 
+HOURLY_OUTCOMES = Layout(
+    HOURLY_OUTCOME_SCHEMA,
+    by_utc_month("hour_start"),
+    latest_version(["topic", "hour_start", "outcome"]),
+)
+REJECT_ALERTS = Layout(
+    REJECT_ALERT_SCHEMA,
+    by_utc_month("window_start"),
+    latest_version(["topic", "window_start"], removed="top_reason IS NULL"),
+)
+
 
-def hourly_outcomes(messages: DataFrame, table: Table, run: Run) -> StreamingQuery:
+def hourly_outcomes(messages: DataFrame, table: LiveTable, run: Run) -> StreamingQuery:
     """Keep message and byte counts per topic, UTC hour and outcome of the tolerant ingest."""
     counts = (
         with_reasons(messages)
@@ -44,12 +56,12 @@ def hourly_outcomes(messages: DataFrame, table: Table, run: Run) -> StreamingQue
         .agg(*named(messages="count(*)", value_bytes="sum(nvl(length(msg_value), 0))"))
         .selectExpr("topic", "window.start AS hour_start", "outcome", "messages", "value_bytes")
     )
-    return run.for_each_batch(counts, upsert_into(table, ["topic", "hour_start", "outcome"]))
+    return run.for_each_batch(counts, table.upsert)
 
 
 def reject_alerts(
     messages: DataFrame,
-    table: Table,
+    table: LiveTable,
     run: Run,
     *,
     window_hours: int = 3,
@@ -69,12 +81,11 @@ def reject_alerts(
         with_reasons(messages)
         .groupBy("topic", window)
         .agg(*named(messages="count(*)", rejected="count(reason)", top=f"least({by_frequency})"))
-        .selectExpr(
-            "topic", "window.start AS window_start", "messages", "rejected", "top.top_reason"
-        )
     )
     is_alarming = f"messages >= {min_messages} AND rejected * {tolerated_one_in} > messages"
-    return run.for_each_batch(windows, upsert_into(table, ["topic", "window_start"], is_alarming))
+    reason = f"if({is_alarming}, top.top_reason, NULL) AS top_reason"
+    alerts = windows.selectExpr("*", "window.start AS window_start", reason)
+    return run.for_each_batch(alerts, table.upsert)
 
 
 def restatement_alerts(

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barlane.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, whole_units
-from barlane.functions.sql import derive, named
+from barlane.functions.sql import derive, named, one_of
 from barlane.operators.ordering import running_max, running_sum, scan_in_chunks
 from barlane.operators.partitioning import as_lookup
 from barlane.schemas import BIGINT, BINARY, TIMESTAMP, schema_of
+from barlane.sources.live_tables import Layout, LiveTable, latest_version
 from barlane.sources.tables import Table, by_utc_day
 from barlane.streaming.runner import Run
 from barlane.workspace import cached, materialize
@@ -21,13 +22,14 @@ _POSITION = schema_of(msg_partition=BIGINT, msg_offset=BIGINT, msg_ts=TIMESTAMP)
 SIGHTING_SCHEMA = schema_of(_POSITION, digest=BINARY)
 MATCH_SCHEMA = schema_of(SIGHTING_SCHEMA, originals=BIGINT, last_original_ts=TIMESTAMP)
 BY_MESSAGE_DAY = by_utc_day("msg_ts")
+MATCHES = Layout(MATCH_SCHEMA, BY_MESSAGE_DAY, latest_version(SIGHTING_SCHEMA.names))
 
 
 def match_replays(
     originals: DataFrame,
     replays: DataFrame,
     sightings: Table,
-    matches: Table,
+    matches: LiveTable,
     run: Run,
     within_hours: int = 24,
 ) -> StreamingQuery:
@@ -36,7 +38,8 @@ def match_replays(
 
     A stream-stream join would emit every pair of equal payloads and hold back unmatched replays
     until a watermark passed. Instead each original's SHA-256 digest is appended to `sightings`,
-    and a batch recounts the replays of the days it can affect. Both tables are `BY_MESSAGE_DAY`.
+    a table divided `BY_MESSAGE_DAY`. A batch recounts the replays that have one of its digests on
+    the days it can affect, and writes the counts that change to the table of `MATCHES`.
     """
     sightings.require(BY_MESSAGE_DAY)
     matches.require(BY_MESSAGE_DAY)
@@ -46,14 +49,17 @@ def match_replays(
     def merge(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
             affected = _shifted(matches.partitions_of(batch), range(reach + 1))
+            if not affected:
+                return
             sightings.append(batch.where("NOT is_replay"))
-            asked = batch.where("is_replay").selectExpr(*columns)
+            known = matches.lookup(batch.select("digest"), affected[0], affected[-1])
+            known = materialize(known.where(one_of(BY_MESSAGE_DAY.expression, affected)))
             counted = count_originals(
                 sightings.read(_shifted(affected, range(-reach, 1))),
-                matches.read(affected).selectExpr(*columns).union(asked),
+                known.selectExpr(*columns).union(batch.where("is_replay").selectExpr(*columns)),
                 within_hours * MICROS_PER_HOUR,
             )
-            matches.rewrite(counted, (), load_id)
+            matches.upsert(counted.select(known.columns).subtract(known), load_id)
 
     both = _sighted(originals, is_replay=False).union(_sighted(replays, is_replay=True))
     return run.for_each_batch(both, merge)

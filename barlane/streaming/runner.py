@@ -1,8 +1,8 @@
-"""Starting streaming queries, and the write that keeps a table of current rows up to date."""
+"""Starting streaming queries."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barlane.sources.files import Folder
-from barlane.sources.tables import Table
-from barlane.workspace import cached
 
 # No job here has a watermark, because a message counts however late it is. State therefore
 # grows with the keys and belongs on disk. A session that sets these itself is left alone.
@@ -32,6 +30,13 @@ _LOCAL_CHECKPOINTS = {
     ),
 }
 
+# That rule would drop what was observed of a batch whose messages are all left out.
+_KEEP_METRICS = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    ),
+}
+
 _STARTING = Lock()
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -54,7 +59,8 @@ class Run:
         """Start a query that has its sink."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         is_local = Folder(spark, self.checkpoint).path.startswith("file:")
-        with _defaults(spark, _STATE_ON_DISK | (_LOCAL_CHECKPOINTS if is_local else {})):
+        settings = _STATE_ON_DISK | _KEEP_METRICS | (_LOCAL_CHECKPOINTS if is_local else {})
+        with _defaults(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
@@ -70,23 +76,6 @@ class Run:
         return query
 
 
-def upsert_into(table: Table, keys: Sequence[str], keep: str = "true") -> BatchWriter:
-    """A writer whose rows replace those of `table` with the same keys.
-
-    A row that fails the condition `keep` only removes its predecessor. The keys must determine
-    the partition; only partitions with a change are rewritten.
-    """
-
-    def write(changes: DataFrame, load_id: str) -> None:
-        with cached(changes):
-            if touched := table.partitions_of(changes):
-                others = table.read(touched).join(changes, list(keys), "left_anti")
-                kept = changes.where(keep).selectExpr(*others.columns)
-                table.rewrite(others.unionByName(kept), touched, load_id)
-
-    return write
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `settings` that the session has not set. A query copies them as it starts."""

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from barlane.functions.dates import MICROS_PER_SECOND, utc_date, whole_units
 from barlane.functions.sql import derive, named
 from barlane.schemas import BIGINT, BINARY, STRING, TIMESTAMP, schema_of
-from barlane.sources.tables import Table, by_utc_day
+from barlane.sources.live_tables import Layout, LiveTable, latest_version
+from barlane.sources.tables import by_utc_day
 from barlane.streaming.runner import Run
 from barlane.workspace import cached
 
@@ -19,16 +20,18 @@ SESSION_SCHEMA = schema_of(
     topic=STRING, msg_key=BINARY, first_ts=TIMESTAMP, last_ts=TIMESTAMP, messages=BIGINT
 )
 BY_SESSION_END = by_utc_day("last_ts")
+_SESSION_KEY = ("topic", "msg_key", "last_ts")
+SESSIONS = Layout(SESSION_SCHEMA, BY_SESSION_END, latest_version(_SESSION_KEY, "messages = 0"))
 
 
 def publish_sessions(
-    messages: DataFrame, table: Table, run: Run, pause_seconds: int = PAUSE_SECONDS
+    messages: DataFrame, table: LiveTable, run: Run, pause_seconds: int = PAUSE_SECONDS
 ) -> StreamingQuery:
-    """Keep the sessions of each topic and key in a table divided `BY_SESSION_END`.
+    """Keep the sessions of each topic and key in a table of `SESSIONS`.
 
     A late message can join two sessions of any age. `session_window` could allow that only by
-    writing out every session in every batch. Here a batch reopens just the days from its
-    earliest message on, since a session that ended before those cannot change.
+    writing out every session in every batch. Here a batch reopens just its own keys' sessions
+    from the day of its earliest message on, and writes those that it changes.
     """
     table.require(BY_SESSION_END)
     pause = pause_seconds * MICROS_PER_SECOND
@@ -38,9 +41,9 @@ def publish_sessions(
         with cached(_bursts(batch, pause)) as bursts:
             (since,) = bursts.selectExpr(f"string({first_open_day})").first()
             if since is not None:
-                reopened = [day for day in table.partitions() if day >= since]
-                spans = table.read(reopened).unionByName(bursts)
-                table.rewrite(_join_spans(spans, pause), reopened, load_id)
+                with cached(table.lookup(bursts.select("topic", "msg_key"), since)) as known:
+                    joined = _join_spans(known.unionByName(bursts), pause)
+                    table.upsert(_changes(known, joined), load_id)
 
     keyed = messages.where("msg_key IS NOT NULL").selectExpr("topic", "msg_key", "msg_ts")
     return run.for_each_batch(keyed, merge)
@@ -66,3 +69,15 @@ def _join_spans(spans: DataFrame, pause: int) -> DataFrame:
         .groupBy("topic", "msg_key", "first_ts")
         .agg(*named(last_ts="max(last_ts)", messages="sum(messages)"))
     )
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sessions that are new or have grown, and with no messages those that have merged away."""
+    old = before.selectExpr(*_SESSION_KEY, "messages AS earlier")
+    sizes = named(messages="nvl(sum(messages), 0)", earlier="nvl(sum(earlier), 0)")
+    return (
+        after.unionByName(old, allowMissingColumns=True)
+        .groupBy(*_SESSION_KEY)
+        .agg(*named(first_ts="min(first_ts)"), *sizes)
+        .where("messages <> earlier")
+    )

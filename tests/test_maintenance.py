@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+from datetime import date
+
 import pytest
 
 from barlane.functions.sql import derive
@@ -10,8 +13,8 @@ from barlane.operators.bars import clean_bars
 from barlane.plans.context import LAST_LOAD
 from barlane.schemas import BAR_FIELDS, BAR_SCHEMA
 from barlane.sources.datasets import read_table
-from barlane.sources.tables import BY_BAR_MONTH
-from tests.building import Crash, crash_once_after
+from barlane.sources.tables import BY_BAR_MONTH, Table
+from tests.building import Crash, crash_once_after, flat_bar, frame
 from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -80,6 +83,32 @@ def test_expiry_after_a_crash_loses_and_repeats_nothing(outputs, table, hostile_
     assert_matches_sql(live.union(archived), hostile_dir, STATEMENTS["expire_old_bars"])
 
 
+@pytest.mark.parametrize("upkeep", ["compact", "reload", "expire"])
+def test_no_append_is_lost_after_upkeep_under_another_name(spark, outputs, stored, feed, upkeep):
+    def opened(name=None):
+        return Table(spark, outputs.path("bars"), BAR_SCHEMA, BY_BAR_MONTH, name=name)
+
+    writer = opened(f"before_{upkeep}")
+    writer.append(stored)
+    keeper = opened()
+    if upkeep == "compact":
+        maintenance.compact_bars(keeper.read(), keeper)
+    elif upkeep == "reload":
+        maintenance.reload_window(keeper, *feed, as_of=LAST_LOAD)
+    else:
+        archive = outputs.table("archive", BAR_SCHEMA, BY_BAR_MONTH)
+        maintenance.expire_old_bars(keeper, archive, as_of=LAST_LOAD)
+    new = [flat_bar("NEW", date(2024, month, 28), 1.0) for month in (6, 7, 9)]
+    expected = rows_of(keeper.read()) + new
+    writer.append(frame(spark, new, BAR_SCHEMA))
+    assert keeper.superseded_folders()
+    for folder in keeper.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_same_rows(spark.table(writer.name).drop("bar_month"), expected)
+    for handle in (writer, keeper, opened(f"after_{upkeep}")):
+        assert_same_rows(handle.read(), expected)
+
+
 def test_a_table_that_is_not_divided_by_month_is_refused(outputs, stored):
     with pytest.raises(ValueError, match="bar_month"):
         maintenance.compact_bars(stored, outputs.table("bars"))

@@ -6,8 +6,10 @@ writing the second and saving its progress, and is restarted with the third wait
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,12 +18,19 @@ from barlane.operators.bars import clean_bars
 from barlane.plans.statements import complete
 from barlane.schemas import BAR_FIELDS, BAR_SCHEMA, TRACED_BAR_SCHEMA
 from barlane.sources.datasets import read_table, stored_log
-from barlane.sources.tables import BY_BAR_MONTH, BY_LOAD, by_utc_day
+from barlane.sources.live_tables import LiveTable
+from barlane.sources.tables import BY_LOAD, Table
 from barlane.streaming import bars, ingest, monitoring, replays, sessions
 from tests.building import crash_once_after, deliver, message, numbered, payload
 from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of
 
 
+@pytest.fixture
+def live(spark, outputs):
+    """A table that folds at the third batch, so results come from folded and fresh rows."""
+    return lambda layout: LiveTable(spark, outputs.path("live"), layout, fold_every=2)
+
+
 @pytest.fixture
 def in_waves(spark, outputs, hostile_dir):
     def run_job(start, crashing_table):
@@ -40,9 +49,10 @@ def in_waves(spark, outputs, hostile_dir):
     return run_job
 
 
-def test_upsert(spark, outputs, in_waves, hostile_dir):
+def test_upsert(spark, live, in_waves, hostile_dir):
     stored = bars.without_message(clean_bars(read_table(spark, hostile_dir, "daily_bars")))
-    table = outputs.table("bars", bars.CURRENT_BAR_SCHEMA, BY_BAR_MONTH, rows=stored)
+    table = live(bars.CURRENT_BARS)
+    table.append(stored)
     in_waves(lambda log, run: bars.upsert_bars(log.stream(), table, run), table)
     expected = """
         SELECT symbol, date, open, high, low, close, vwap, msg_ts FROM keyed_bars WHERE recency = 1
@@ -56,8 +66,8 @@ def test_deduplication(outputs, in_waves, hostile_dir):
     assert_matches_sql(table.read(), hostile_dir, STATEMENTS["stream_dedup_bars"])
 
 
-def test_quote_board(outputs, in_waves, hostile_dir):
-    board = outputs.table("quotes", bars.QUOTE_BOARD_SCHEMA, bars.by_symbol_shard())
+def test_quote_board(live, in_waves, hostile_dir):
+    board = live(bars.quote_layout())
     in_waves(lambda log, run: bars.quote_board(log.stream(), board, run), board)
     quotes = board.read().selectExpr(
         *BAR_FIELDS, "msg_ts", "previous.date AS prev_date", "previous.close AS prev_close"
@@ -65,20 +75,20 @@ def test_quote_board(outputs, in_waves, hostile_dir):
     assert_matches_sql(quotes, hostile_dir, STATEMENTS["stream_latest_bar"])
 
 
-def test_weekly_bars(outputs, in_waves, hostile_dir):
-    table = outputs.table("weeks", bars.WEEKLY_BAR_SCHEMA, bars.BY_WEEK_MONTH)
+def test_weekly_bars(live, in_waves, hostile_dir):
+    table = live(bars.WEEKLY_BARS)
     in_waves(lambda log, run: bars.weekly_bars(log.stream(), table, run), table)
     assert_matches_sql(table.read(), hostile_dir, STATEMENTS["stream_weekly_bars"])
 
 
-def test_hourly_outcomes(outputs, in_waves, hostile_dir):
-    table = outputs.table("counts", monitoring.HOURLY_OUTCOME_SCHEMA, by_utc_day("hour_start"))
+def test_hourly_outcomes(live, in_waves, hostile_dir):
+    table = live(monitoring.HOURLY_OUTCOMES)
     in_waves(lambda log, run: monitoring.hourly_outcomes(log.stream(), table, run), table)
     assert_matches_sql(table.read(), hostile_dir, STATEMENTS["stream_hourly_outcomes"])
 
 
-def test_reject_alerts(outputs, in_waves, hostile_dir):
-    table = outputs.table("alerts", monitoring.REJECT_ALERT_SCHEMA, by_utc_day("window_start"))
+def test_reject_alerts(live, in_waves, hostile_dir):
+    table = live(monitoring.REJECT_ALERTS)
     in_waves(lambda log, run: monitoring.reject_alerts(log.stream(), table, run), table)
     assert_matches_sql(table.read(), hostile_dir, STATEMENTS["stream_reject_alerts"])
 
@@ -109,15 +119,15 @@ def test_routing(spark, outputs, in_waves, hostile_dir):
     assert_matches_sql(both, hostile_dir, STATEMENTS["stream_route_by_universe"])
 
 
-def test_sessions(outputs, in_waves, hostile_dir):
-    table = outputs.table("sessions", sessions.SESSION_SCHEMA, sessions.BY_SESSION_END)
+def test_sessions(live, in_waves, hostile_dir):
+    table = live(sessions.SESSIONS)
     in_waves(lambda log, run: sessions.publish_sessions(log.stream(), table, run), table)
     assert_matches_sql(table.read(), hostile_dir, STATEMENTS["stream_publish_sessions"])
 
 
-def test_replay_matching(outputs, in_waves, hostile_dir):
+def test_replay_matching(outputs, live, in_waves, hostile_dir):
     sightings = outputs.table("sightings", replays.SIGHTING_SCHEMA, replays.BY_MESSAGE_DAY)
-    matches = outputs.table("matches", replays.MATCH_SCHEMA, replays.BY_MESSAGE_DAY)
+    matches = live(replays.MATCHES)
 
     def start(log, run):
         streams = log.stream(["bars"]), log.stream(["bars_replay"])
@@ -128,9 +138,9 @@ def test_replay_matching(outputs, in_waves, hostile_dir):
     assert_matches_sql(result, hostile_dir, STATEMENTS["stream_match_replays"])
 
 
-def test_a_late_message_joins_two_sessions_across_midnight(outputs):
+def test_a_late_message_joins_two_sessions_across_midnight(outputs, live):
     log = outputs.log()
-    table = outputs.table("sessions", sessions.SESSION_SCHEMA, sessions.BY_SESSION_END)
+    table = live(sessions.SESSIONS)
     midnight, sizes = 12 * 3600, []
     for times in ([-200, 400, 700.000001], [100]):
         deliver(log, [message(0, None, key=b"K", seconds=midnight + time) for time in times])
@@ -139,10 +149,10 @@ def test_a_late_message_joins_two_sessions_across_midnight(outputs):
     assert sizes == [[1, 1, 1], [3, 1]]
 
 
-def test_a_late_original_matches_a_replay_of_the_next_day(outputs):
+def test_a_late_original_matches_a_replay_of_the_next_day(outputs, live):
     log = outputs.log()
     sightings = outputs.table("sightings", replays.SIGHTING_SCHEMA, replays.BY_MESSAGE_DAY)
-    matches = outputs.table("matches", replays.MATCH_SCHEMA, replays.BY_MESSAGE_DAY)
+    matches = live(replays.MATCHES)
     times = [-0.000001, 0, 86_400, 86_400.000001]
     replayed = [message(at, b"x", topic="again", seconds=time) for at, time in enumerate(times)]
     for wave in (replayed, [message(0, b"x")]):
@@ -152,12 +162,38 @@ def test_a_late_original_matches_a_replay_of_the_next_day(outputs):
     assert_same_rows(matches.read().select("msg_offset", "originals"), enumerate([0, 1, 1, 0]))
 
 
-def test_an_alert_is_withdrawn_when_its_window_recovers(outputs):
+def test_an_alert_is_withdrawn_when_its_window_recovers(outputs, live):
     log = outputs.log()
-    table = outputs.table("alerts", monitoring.REJECT_ALERT_SCHEMA, by_utc_day("window_start"))
+    table = live(monitoring.REJECT_ALERTS)
     alerts = []
     for values in ([None] * 5 + [payload()] * 15, [payload()] * 5):
         deliver(log, numbered(values))
         monitoring.reject_alerts(log.stream(), table, outputs.run()).awaitTermination()
         alerts.append(table.read().count())
     assert alerts == [3, 0]
+
+
+def replay_matching(messages, table, run):
+    path, schema = f"{table.path}_sightings", replays.SIGHTING_SCHEMA
+    sightings = Table(table.spark, path, schema, replays.BY_MESSAGE_DAY)
+    return replays.match_replays(messages.where("topic = ''"), messages, sightings, table, run)
+
+
+@pytest.mark.parametrize(
+    ("job", "layout"),
+    [
+        (bars.upsert_bars, bars.CURRENT_BARS),
+        (bars.quote_board, bars.quote_layout()),
+        (bars.weekly_bars, bars.WEEKLY_BARS),
+        (sessions.publish_sessions, sessions.SESSIONS),
+        (replay_matching, replays.MATCHES),
+    ],
+)
+def test_a_batch_of_one_message_writes_one_row_into_a_large_table(outputs, live, job, layout):
+    log, table, written = outputs.log(), live(layout), []
+    for numbers in (range(500), [500]):
+        deliver(log, [message(n, payload(symbol=f'"S{n}"'), key=b"%d" % n) for n in numbers])
+        job(log.stream(), table, outputs.run()).awaitTermination()
+        files = Path(table.path.removeprefix("file:")).rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert (written, table.read().count()) == ([500, 501], 501)

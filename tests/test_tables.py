@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -126,6 +128,36 @@ def test_a_table_divided_by_load_stores_each_load_once(outputs, bars):
     assert_same_rows(table.read(), [MAY, MAY])
 
 
+def test_folding_bounds_the_partitions_of_streams_that_share_a_table(spark, tmp_path, bars):
+    def opened(**options):
+        return Table(spark, str(tmp_path), BAR_SCHEMA, BY_LOAD, fold_every=3, **options)
+
+    table, reader, sizes = opened(), opened(name="folded_bars"), []
+    own, other = uuid.uuid4(), uuid.uuid4()
+    opened().append(bars(JUNE), f"{other}-0")
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6, 7):
+        if batch == 6:
+            crash_once_after(table, "_write_once")
+            with pytest.raises(Crash):
+                table.append(bars(MAY), f"{own}-{batch}")
+        table.append(bars(MAY), f"{own}-{batch}")
+        sizes.append(spark.sql(f"SHOW PARTITIONS {table.name}").count())
+    assert sizes == [2, 3, 4, 3, 3, 4, 5, 3, 4]
+    assert len(table.superseded_folders()) >= 6
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    for handle in (table, reader):
+        assert_same_rows(handle.read(), [JUNE, *[MAY] * 8])
+
+
+def test_a_folder_that_gained_a_file_is_not_offered_for_deletion(outputs, bars):
+    table = outputs.table("bars", BAR_SCHEMA, BY_BAR_MONTH, rows=bars(JUNE))
+    table.rewrite(table.read())
+    (replaced,) = table.superseded_folders()
+    bars(NEW_JUNE).write.mode("append").parquet(replaced)
+    assert table.superseded_folders() == []
+
+
 def test_a_folder_is_registered_again_with_its_latest_rewrites(spark, outputs, bars):
     table = outputs.table("bars", BAR_SCHEMA, BY_BAR_MONTH, rows=bars(MAY, JUNE, UNDATED))
     table.rewrite(bars(JUNE, JUNE), ["none"])
