@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from barlane.functions.sql import all_of, any_of, literal, named
-from barlane.schemas import PARTITION_KEY
-from barlane.workspace import stage
+from barlane.functions.sql import all_of, any_of, listed, literal, named
+from barlane.schemas import OFFSET_RANGE_SCHEMA, PARTITION_KEY
 
-# Up to this many ranges are spelled out as a condition, which lets Parquet skip row groups.
-MAX_SPELLED_RANGES = 64
+# A topic's ranges reach a scan as this many conditions at most, however many partitions it has.
+ENVELOPES = 32
 
 
 class OffsetRanges(NamedTuple):
@@ -23,6 +24,12 @@ class OffsetRanges(NamedTuple):
     bounds: DataFrame
     others: bool = True
 
+    def at_hand(self) -> OffsetRanges:
+        """The same ranges, computed now. There is one per partition, as in a reader's own state."""
+        rows = self.bounds.select(*OFFSET_RANGE_SCHEMA.names).toArrow()
+        bounds = self.bounds.sparkSession.createDataFrame(rows, OFFSET_RANGE_SCHEMA)
+        return OffsetRanges(bounds, self.others)
+
 
 def group_positions(commits: DataFrame, group: str) -> DataFrame:
     """Per partition, the `next_offset` that `group` committed last, even if that was a rewind."""
@@ -58,32 +65,54 @@ def ranges_between(commits: DataFrame, *, behind: str, ahead: str) -> OffsetRang
     return OffsetRanges(bounds.where("to_offset IS NOT NULL"), others=False)
 
 
-def rows_if_few(frame: DataFrame, most: int) -> list[Row] | None:
-    """The rows of `frame` if there are at most `most`, else None."""
-    rows = frame.take(most + 1)
-    return rows if len(rows) <= most else None
+def ranges_before(messages: DataFrame, instant: str) -> OffsetRanges:
+    """What the topics held at `instant`: each partition up to its first message of a later time."""
+    cut = f"nvl(min(msg_offset) FILTER (WHERE msg_ts > {instant}), max(msg_offset) + 1)"
+    bounds = messages.groupBy(*PARTITION_KEY).agg(*named(from_offset="bigint(NULL)", to_offset=cut))
+    return OffsetRanges(bounds, others=False)
 
 
 def within_ranges(
-    messages: DataFrame, ranges: OffsetRanges, most_spelled: int = MAX_SPELLED_RANGES
+    messages: DataFrame, ranges: OffsetRanges, envelopes: int = ENVELOPES
 ) -> DataFrame:
-    """Keep the messages in `ranges`. A few ranges become a filter on the scan; more are joined."""
-    spelled = rows_if_few(ranges.bounds, most_spelled)
-    if spelled is None:
-        how = "left" if ranges.others else "inner"
-        inside = "nvl(msg_offset >= from_offset, true) AND nvl(msg_offset < to_offset, true)"
-        joined = messages.join(stage(ranges.bounds), list(PARTITION_KEY), how)
-        return joined.where(inside).selectExpr(*messages.columns)
-    wanted = [all_of([_is_partition(row), *_bounds(row)]) for row in spelled]
+    """Keep the messages in `ranges`. Envelopes prune the scan, and a join applies the bounds."""
+    bounds = ranges.at_hand().bounds
+    wanted = bounds.collect()
+    coarse = around_ranges(wanted, envelopes)
     if ranges.others:
-        wanted.append(f"NOT {any_of(_is_partition(row) for row in spelled)}")
-    return messages.where(any_of(wanted))
+        coarse += f" OR NOT {any_of(map(_in_partitions, _by_topic(wanted)))}"
+    how = "left" if ranges.others else "inner"
+    inside = "nvl(msg_offset >= from_offset, true) AND nvl(msg_offset < to_offset, true)"
+    joined = messages.where(coarse).join(bounds, list(PARTITION_KEY), how)
+    return joined.where(inside).selectExpr(*messages.columns)
+
+
+def around_ranges(ranges: Iterable[Row], envelopes: int = ENVELOPES) -> str:
+    """A condition that Parquet can prune by and that all messages in `ranges` meet.
+
+    Ranges that start at similar offsets share an envelope, from their lowest to their highest.
+    """
+    return any_of(
+        _envelope(alike)
+        for of_topic in _by_topic(ranges)
+        for alike in batched(of_topic, -(-len(of_topic) // envelopes))
+    )
+
+
+def _by_topic(ranges: Iterable[Row]) -> Iterator[list[Row]]:
+    ordered = sorted(ranges, key=lambda row: (row.topic, row.from_offset or 0, row.to_offset or 0))
+    return (list(rows) for _, rows in groupby(ordered, lambda row: row.topic))
 
 
-def _is_partition(row: Row) -> str:
-    return f"topic = {literal(row.topic)} AND msg_partition = {row.msg_partition}L"
+def _in_partitions(ranges: Sequence[Row]) -> str:
+    partitions = listed(f"{row.msg_partition}L" for row in ranges)
+    return f"topic = {literal(ranges[0].topic)} AND msg_partition IN ({partitions})"
 
 
-def _bounds(row: Row) -> list[str]:
-    bounds = {">=": row.from_offset, "<": row.to_offset}
-    return [f"msg_offset {test} {bound}L" for test, bound in bounds.items() if bound is not None]
+def _envelope(ranges: Sequence[Row]) -> str:
+    tests = [_in_partitions(ranges)]
+    if None not in (starts := [row.from_offset for row in ranges]):
+        tests.append(f"msg_offset >= {min(starts)}L")
+    if None not in (ends := [row.to_offset for row in ranges]):
+        tests.append(f"msg_offset < {max(ends)}L")
+    return all_of(tests)

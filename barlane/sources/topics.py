@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Mapping, Sequence
@@ -11,16 +12,23 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlane.functions.sql import literal, one_of
-from barlane.operators.offsets import OffsetRanges, end_offsets, rows_if_few, within_ranges
+from barlane.functions.sql import listed, literal, named, one_of
+from barlane.operators.offsets import OffsetRanges, end_offsets, within_ranges
 from barlane.operators.partitioning import idles_cores, spread_messages
 from barlane.schemas import MESSAGE_SCHEMA, OFFSET_RANGE_SCHEMA
 from barlane.sources.files import Folder, escape_glob
+from barlane.workspace import materialize, stage
 
 Topics = Sequence[str] | re.Pattern[str] | None
 """What to subscribe to: topic names, a pattern for whole names, or None for every topic."""
 
 _BATCH_BYTES_PER_CORE = 256 << 20
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+# Spark would skip a file that is over a week older than the newest, such as a restored one.
+_EVERY_FILE = {"maxFileAge": "365000d", "recursiveFileLookup": "true"}
+_END_OFFSETS = "_end_offsets.json"
+# How the Kafka connector spells a partition's first offset and its end.
+_EARLIEST, _LATEST = -2, -1
 
 
 class Start(StrEnum):
@@ -60,7 +68,7 @@ class MessageLog(Protocol):
 class FolderLog:
     """Messages as Parquet files under `path`: an archive, or a stand-in for a broker.
 
-    Published offsets rise but have gaps, and each topic takes one publisher at a time.
+    Each topic takes one publisher at a time, and after its first no files from elsewhere.
     `stream_options` go to Spark's file source. Unless they limit a batch themselves, it takes
     256 MB of files per core, so that a long backlog saves progress as it goes.
     """
@@ -106,31 +114,60 @@ class FolderLog:
         return spread_messages(messages) if parallel and idles_cores(self._stored()) else messages
 
     def publish(self, topic: str, messages: DataFrame) -> None:
-        """Append messages without a shuffle. Equal keys go to the same partition."""
-        folder = Folder(self.spark, self.path)
-        last = None
-        if folder.find("[!_.]*"):
-            (last,) = self.read([topic]).selectExpr("max(msg_offset)").first()
-        placed = messages.selectExpr(
+        """Append messages without a shuffle. Equal keys go to one partition and keep their order.
+
+        Each task numbers its own, from where the counts of the tasks before it end. The files
+        enter the log as one folder, together with the end offsets that the next publish reads.
+        """
+        folder, series = Folder(self.spark, self.path), _series_of(topic)
+        earlier = sorted(folder.find(f"{series}-*"))
+        ends = self._end_offsets(folder, topic, earlier)
+        partition = f"pmod(xxhash64(nvl(msg_key, msg_value)), {self.partitions}) AS msg_partition"
+        place = "monotonically_increasing_id() AS place"
+        placed = materialize(
+            messages.selectExpr("msg_key", "msg_value", partition, place)
+            .sortWithinPartitions("msg_partition", "place")
+            .selectExpr("* EXCEPT (place)", "spark_partition_id() AS task", place)
+        )
+        shares = placed.groupBy("msg_partition", "task")
+        shares = shares.agg(*named(size="count(*)", last_place="max(place)"))
+        so_far = "sum(size) OVER (PARTITION BY msg_partition ORDER BY task)"
+        end = f"array({listed(f'{end}L' for end in ends)})[int(msg_partition)] + {so_far}"
+        shares = stage(shares.selectExpr("*", f"{end} AS end_offset"))
+        numbered = placed.join(shares, ["msg_partition", "task"]).selectExpr(
             f"{literal(topic)} AS topic",
-            f"pmod(xxhash64(nvl(msg_key, msg_value)), {self.partitions}) AS msg_partition",
-            f"{0 if last is None else last + 1}L + monotonically_increasing_id() AS msg_offset",
+            "msg_partition",
+            "end_offset - 1 - (last_place - place) AS msg_offset",
             "current_timestamp() AS msg_ts",
             "msg_key",
             "msg_value",
         )
+        for number, end_offset in shares.groupBy("msg_partition").max("end_offset").collect():
+            ends[number] = end_offset
         with folder.scratch() as incoming:
-            placed.write.mode("append").parquet(f"{folder.path}/{incoming}")
-            folder.move_files(incoming, folder.path)
+            numbered.write.parquet(f"{folder.path}/{incoming}sent")
+            folder.write_text(f"{incoming}sent/{_END_OFFSETS}", json.dumps(ends))
+            number = int(earlier[-1].rpartition("-")[2]) + 1 if earlier else 0
+            folder.move(f"{incoming}sent", f"{folder.path}/{series}-{number:012}")
+
+    def _end_offsets(self, folder: Folder, topic: str, published: list[str]) -> list[int]:
+        """Where each partition ends. Only a topic that came from elsewhere is scanned, once."""
+        ends: dict[int, int] = {}
+        if published:
+            ends = dict(enumerate(json.loads(folder.read_text(f"{published[-1]}/{_END_OFFSETS}"))))
+        elif set(folder.find("[!_.]*")) - set(folder.find("sent-*")):
+            ends = dict(end_offsets(self.read([topic])).drop("topic").collect())
+        return [ends.get(number, 0) for number in range(max(self.partitions, len(ends)))]
 
     def _bounded_stream_options(self) -> dict[str, str]:
-        if {"maxFilesPerTrigger", "maxBytesPerTrigger"} & set(self.stream_options):
-            return dict(self.stream_options)
+        options = _EVERY_FILE | dict(self.stream_options)
+        if {"maxFilesPerTrigger", "maxBytesPerTrigger"} & set(options):
+            return options
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return {"maxBytesPerTrigger": str(batch_bytes), **self.stream_options}
+        return {"maxBytesPerTrigger": str(batch_bytes), **options}
 
     def _stored(self) -> DataFrame:
-        files = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        files = self.spark.read.options(**_EVERY_FILE).schema(MESSAGE_SCHEMA).parquet(self.path)
         return files.selectExpr(*MESSAGE_SCHEMA.names)
 
     def _first_start(
@@ -158,8 +195,9 @@ class KafkaLog:
     """Topics on a broker, through Spark's Kafka connector.
 
     `client` holds Kafka client settings such as `security.protocol` or `sasl.jaas.config`, and
-    `stream_options` the connector's own, such as `maxOffsetsPerTrigger`. Where
-    `partition_counts` covers the topics of a bounded read, only the wanted offsets are fetched.
+    `stream_options` the connector's own, such as `maxOffsetsPerTrigger`, which defaults to a million
+    per core. The connector takes bounds for every partition or for none, so reading ranges together
+    with all other partitions needs the topics' `partition_counts`.
     """
 
     spark: SparkSession
@@ -172,11 +210,22 @@ class KafkaLog:
     def read(
         self, topics: Topics = None, ranges: OffsetRanges | None = None, *, parallel: bool = False
     ) -> DataFrame:
-        """The messages between the earliest and the latest offsets."""
+        """The messages there are now. Of `ranges`, only the offsets within them are fetched."""
         options = self._reader_options(topics, parallel)
-        options["startingOffsets"] = self._starting_offsets(topics, ranges)
-        messages = _from_connector(self.spark.read.format(self.format).options(**options).load())
-        return messages if ranges is None else within_ranges(messages, ranges)
+        if ranges is not None:
+            wanted = self._bounds(topics, ranges)
+            if not wanted:
+                return self.spark.createDataFrame([], MESSAGE_SCHEMA)
+            options = {key: value for key, value in options.items() if "subscribe" not in key}
+            options["assign"] = json.dumps({topic: list(wanted[topic]) for topic in wanted})
+            for side, option in enumerate(("startingOffsets", "endingOffsets")):
+                options[option] = json.dumps(
+                    {
+                        topic: {number: bounds[side] for number, bounds in partitions.items()}
+                        for topic, partitions in wanted.items()
+                    }
+                )
+        return _from_connector(self.spark.read.format(self.format).options(**options).load())
 
     def stream(
         self,
@@ -187,8 +236,13 @@ class KafkaLog:
         parallel: bool = False,
     ) -> DataFrame:
         """The messages as a stream. The connector saves its first offsets by itself."""
-        options = self._reader_options(topics, parallel) | dict(self.stream_options)
-        options["startingOffsets"] = Start(start).value
+        batch_messages = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {
+            **self._reader_options(topics, parallel),
+            "maxOffsetsPerTrigger": str(batch_messages),
+            **self.stream_options,
+            "startingOffsets": Start(start).value,
+        }
         return _from_connector(self.spark.readStream.format(self.format).options(**options).load())
 
     def publish(self, topic: str, messages: DataFrame) -> None:
@@ -211,17 +265,27 @@ class KafkaLog:
             options["minPartitions"] = str(self.spark.sparkContext.defaultParallelism)
         return options
 
-    def _starting_offsets(self, topics: Topics, ranges: OffsetRanges | None) -> str:
-        """The connector wants an offset for every partition or for none; -2 means earliest."""
-        is_known = isinstance(topics, Sequence) and set(topics) <= set(self.partition_counts)
-        if ranges is None or not is_known:
-            return Start.EARLIEST.value
-        starts = {name: dict.fromkeys(range(self.partition_counts[name]), -2) for name in topics}
-        partitions = sum(len(offsets) for offsets in starts.values())
-        for wanted in rows_if_few(_subscribed(ranges.bounds, topics), partitions) or ():
-            if wanted.from_offset is not None and wanted.msg_partition in starts[wanted.topic]:
-                starts[wanted.topic][wanted.msg_partition] = wanted.from_offset
-        return json.dumps(starts)
+    def _bounds(self, topics: Topics, ranges: OffsetRanges) -> dict[str, dict[int, tuple[int, int]]]:
+        """Per topic and partition to read, its first offset and its end."""
+        wanted: dict[str, dict[int, tuple[int, int]]] = {}
+        if ranges.others:
+            if not (isinstance(topics, Sequence) and set(topics) <= set(self.partition_counts)):
+                raise ValueError("a backlog is read from named topics with known partition counts")
+            for topic in topics:
+                numbers = range(self.partition_counts[topic])
+                wanted[topic] = dict.fromkeys(numbers, (_EARLIEST, _LATEST))
+        bounds = _subscribed(ranges.bounds, topics).select(*OFFSET_RANGE_SCHEMA.names)
+        for topic, number, start, end in bounds.collect():
+            partitions = wanted.setdefault(topic, {})
+            partitions[number] = start or _EARLIEST, _LATEST if end is None else end
+            if end is not None and end <= (start or 0):
+                del partitions[number]
+        return {topic: partitions for topic, partitions in wanted.items() if partitions}
+
+
+def _series_of(topic: str) -> str:
+    """How the folders of a topic's publishes begin, whatever characters its name has."""
+    return f"sent-{hashlib.sha256(topic.encode()).hexdigest()[:16]}"
 
 
 def _names(topics: Sequence[str]) -> Sequence[str]:
