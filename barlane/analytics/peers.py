@@ -34,12 +34,12 @@ _TRUSTED_VARIANCE = 1e-4
 def peer_correlations(
     bars: DataFrame, universe: DataFrame, min_days: int = MIN_RETURNS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """The correlation of every two peers' returns over the `days` on which both have one."""
+    """The correlation of every two peers' returns over the `days` on which both have one.
+
+    A pair comes only from the first group that both are in, so pairs need no shuffle.
+    """
     schema = schema_of(symbol_a=STRING, symbol_b=STRING, days=INT, correlation=DOUBLE)
-    pairs = _map_tiles(bars, universe, tile_size, partial(_correlate, min_days=min_days), schema)
-    return pairs.groupBy("symbol_a", "symbol_b").agg(
-        *named(days="max(days)", correlation="max(correlation)")
-    )
+    return _map_tiles(bars, universe, tile_size, partial(_correlate, min_days=min_days), schema)
 
 
 def comovement_clusters(
@@ -79,11 +79,18 @@ def _map_tiles(
     )
     members = peer_members(universe)
     tilings = members.groupBy("peer_group").agg(*named(tiles=f"ceil(count(*) / {tile_size})"))
-    placed = derive(
-        members.join(as_lookup(tilings), "peer_group"), tile="pmod(xxhash64(symbol), tiles)"
+    placed = (
+        members.join(as_lookup(tilings), "peer_group")
+        .groupBy("symbol")
+        .agg(*named(groups="sort_array(collect_list(struct(peer_group, tiles)))"))
+        .join(histories, "symbol")
+        .selectExpr("*", "posexplode(groups) AS (place, own)")
     )
-    meetings = placed.join(histories, "symbol").selectExpr(
-        "peer_group", "symbol", "history", "tile", "explode(sequence(0, tiles - 1)) AS other"
+    meetings = placed.selectExpr(
+        *("own.peer_group", "symbol", "history"),
+        "slice(groups.peer_group, 1, place) AS earlier_groups",
+        "pmod(xxhash64(symbol), own.tiles) AS tile",
+        "explode(sequence(0, own.tiles - 1)) AS other",
     )
     return (
         derive(meetings, low_tile="least(tile, other)", high_tile="greatest(tile, other)")
@@ -130,7 +137,8 @@ def _tile_correlations(
     shared = weights @ weights.T
 
     tile, other = tiles["tile"].to_numpy(), tiles["other"].to_numpy()
-    first, second = np.nonzero(np.triu((other[:, None] == tile) & (shared >= min_days), 1))
+    is_due = (other[:, None] == tile) & ~_overlap(tiles["earlier_groups"].combine_chunks())
+    first, second = np.nonzero(np.triu(is_due & (shared >= min_days), 1))
     days = shared[first, second]
     sums, squares = centred @ weights.T, centred**2 @ weights.T
     sum_a, sum_b = sums[first, second], sums[second, first]
@@ -147,6 +155,14 @@ def _tile_correlations(
     return tiles["symbol"], first, second, days, correlation
 
 
+def _overlap(lists: pa.ListArray) -> np.ndarray:
+    """For every two of `lists`, whether they have an element in common."""
+    elements = lists.flatten().dictionary_encode()
+    holds = np.zeros((len(lists), len(elements.dictionary)), np.float32)
+    holds[pc.list_parent_indices(lists).to_numpy(), elements.indices.to_numpy()] = 1
+    return holds @ holds.T > 0
+
+
 def _return_matrix(histories: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Returns by symbol and day, 0 where there is none, and where there is one."""
     entries = histories.flatten()
