@@ -124,7 +124,7 @@ def backfill_requests(
 ) -> DataFrame:
     """The fewest feed requests of at most `span_days` that cover each symbol's missing days.
 
-    A symbol's days are held in one array, which the calendar bounds.
+    Each lists those `days`. A symbol's are held in one array, which the calendar bounds.
     """
     loaded = (
         stored.join(trading_days(calendar, as_of), "date", "left_semi")
@@ -132,23 +132,22 @@ def backfill_requests(
         .agg(*named(loaded="collect_set(date)"))
     )
     latest, earlier = "get(requests, 0)", "slice(requests, 2, array_size(requests))"
-    extended = f"struct({latest}.first AS first, day AS last, {latest}.days + 1 AS days)"
-    opened = "struct(day AS first, day AS last, 1 AS days)"
-    extend_or_open = f"""(requests, day) -> if(datediff(day, {latest}.first) <= {span_days},
-        array_prepend({earlier}, {extended}), array_prepend(requests, {opened}))"""
+    extend_or_open = f"""(requests, day) -> if(datediff(day, {latest}[0]) <= {span_days},
+        array_prepend({earlier}, array_append({latest}, day)), array_prepend(requests, array(day)))"""
     newest_first = f"""aggregate(array_except(trading_days, nvl(loaded, array())),
-        cast(array() AS array<struct<first: date, last: date, days: int>>), {extend_or_open})"""
+        cast(array() AS array<array<date>>), {extend_or_open})"""
     return (
         listed_symbols(universe)
         .join(loaded, "symbol", "left")
         .withColumn("trading_days", trading_day_list(calendar, as_of))
-        .selectExpr("symbol", f"posexplode(reverse({newest_first})) AS (place, request)")
+        .selectExpr("symbol", f"posexplode(reverse({newest_first})) AS (place, days)")
         .selectExpr(
             "symbol",
             "place + 1 AS request_no",
-            f"{request_date('request.first')} AS from_text",
-            f"{request_date('request.last')} AS to_text",
-            "request.days AS missing_days",
+            f"{request_date('array_min(days)')} AS from_text",
+            f"{request_date('array_max(days)')} AS to_text",
+            "size(days) AS missing_days",
+            "days",
         )
     )
 

@@ -6,12 +6,20 @@ one task: rows are either aggregated before the shuffle or cut into chunks of of
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from barlane.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, whole_units
 from barlane.functions.sql import derive, first_true, literal, named
-from barlane.operators.offsets import OffsetRanges, backlog_ranges
-from barlane.operators.ordering import previous, running_max, running_min, scan_in_chunks
+from barlane.operators.offsets import OffsetRanges, around_ranges, backlog_ranges
+from barlane.operators.ordering import (
+    previous,
+    running_max,
+    running_min,
+    running_sum,
+    scan_in_chunks,
+)
 from barlane.operators.validation import Policy, classify_messages, with_reasons
 from barlane.schemas import MESSAGE_ORDER, PARTITION_KEY
 from barlane.sources.topics import MessageLog
@@ -108,9 +116,13 @@ def consumer_lag(
     positions = stage(
         derive(_positions(commits, chunk_width), own_chunk=whole_units("next_offset", chunk_width))
     )
+    own_chunks = positions.selectExpr(
+        *PARTITION_KEY, "next_offset AS from_offset", f"(own_chunk + 1) * {chunk_width} AS to_offset"
+    )
+    near_positions = chunked.where(around_ranges(own_chunks.collect()))
     parts = (
         _whole_chunks(chunked, positions)
-        .unionByName(_rest_of_own_chunk(chunked, positions), allowMissingColumns=True)
+        .unionByName(_rest_of_own_chunk(near_positions, positions), allowMissingColumns=True)
         .unionByName(positions, allowMissingColumns=True)
     )
     return parts.groupBy(*_GROUP_PARTITION).agg(
@@ -201,15 +213,75 @@ def first_blockers(log: MessageLog, commits: DataFrame, group: str) -> DataFrame
     )
 
 
-def _positions(commits: DataFrame, chunk_width: int) -> DataFrame:
-    """Each group's last position per partition, and how often it moved backwards."""
-    steps = scan_in_chunks(
+def redelivered_messages(
+    log: MessageLog, commits: DataFrame, chunk_width: int = CHUNK_WIDTH, reads: int = 4
+) -> DataFrame:
+    """The messages that each reader group went back over, with the `rewinds` that cover them.
+
+    A read takes one range per partition, so a partition's ranges are joined into `reads` stretches
+    that leave out the widest gaps between them.
+    """
+    rewinds = materialize(
+        _commit_steps(commits, chunk_width)
+        .where("next_offset < earlier_offset")
+        .groupBy(*_GROUP_PARTITION, *named(from_offset="next_offset", to_offset="earlier_offset"))
+        .agg(*named(rewinds="count(*)"))
+    )
+    turns = "stack(2, from_offset, rewinds, to_offset, -rewinds) AS (to_offset, turn)"
+    turns = rewinds.selectExpr(*_GROUP_PARTITION, turns).groupBy(*_GROUP_PARTITION, "to_offset")
+    # Between one bound and the next, the number of rewinds is the same for every message.
+    spans = stage(
+        scan_in_chunks(
+            turns.agg(*named(turn="sum(turn)")),
+            _GROUP_PARTITION,
+            order="to_offset",
+            width=chunk_width,
+            from_offset=previous("to_offset"),
+            open_after=running_sum("turn"),
+        )
+        .selectExpr(*_GROUP_PARTITION, "from_offset", "to_offset", "open_after - turn AS rewinds")
+        .where("rewinds > 0")
+    )
+    stretches = materialize(_stretches(spans, reads))
+    ranges = (OffsetRanges(stretches.where(f"read = {n}"), others=False) for n in range(reads))
+    messages = reduce(DataFrame.union, (log.read(None, wanted) for wanted in ranges))
+    first, last = (whole_units(end, chunk_width) for end in ("from_offset", "(to_offset - 1)"))
+    chunks = spans.selectExpr("*", f"explode(sequence({first}, {last})) AS chunk")
+    return (
+        derive(messages, chunk=whole_units("msg_offset", chunk_width))
+        .join(chunks, [*PARTITION_KEY, "chunk"])
+        .where("msg_offset >= from_offset AND msg_offset < to_offset")
+        .select("group_name", *messages.columns, "rewinds")
+    )
+
+
+def _stretches(ranges: DataFrame, count: int) -> DataFrame:
+    """Per partition, at most `count` ranges that cover `ranges`, numbered as `read` from 0."""
+    partition = "PARTITION BY topic, msg_partition ORDER BY"
+    before = f"{partition} from_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    gapped = derive(ranges, gap=f"from_offset - max(to_offset) OVER ({before})")
+    cut = derive(gapped, cut=f"gap > 0 AND row_number() OVER ({partition} gap DESC) < {count}")
+    return (
+        derive(cut, read=f"count_if(cut) OVER ({partition} from_offset)")
+        .groupBy(*PARTITION_KEY, "read")
+        .agg(*named(from_offset="min(from_offset)", to_offset="max(to_offset)"))
+    )
+
+
+def _commit_steps(commits: DataFrame, chunk_width: int) -> DataFrame:
+    """Each distinct commit with the `earlier_offset` of the one before it."""
+    return scan_in_chunks(
         commits.selectExpr(*_GROUP_PARTITION, "commit_id", "next_offset").distinct(),
         _GROUP_PARTITION,
         order="commit_id",
         width=chunk_width,
         earlier_offset=previous("next_offset"),
     )
+
+
+def _positions(commits: DataFrame, chunk_width: int) -> DataFrame:
+    """Each group's last position per partition, and how often it moved backwards."""
+    steps = _commit_steps(commits, chunk_width)
     return steps.groupBy(*_GROUP_PARTITION).agg(
         *named(
             next_offset="max_by(next_offset, commit_id)",

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from barlane.functions.dates import DateRange, exact_date
+from barlane.functions.dates import DateRange, exact_date, instant
 from barlane.functions.prices import PRICE_STRUCT
 from barlane.functions.sql import derive, listed, named
-from barlane.operators.bars import accepted_bars, keyed_bars
+from barlane.operators.bars import accepted_bars, keyed_bars, newest_bars
 from barlane.operators.history import DAY_TEXT, Universe, filter_lookback, filter_universe
+from barlane.operators.offsets import ranges_before
 from barlane.schemas import (
     BAR_FIELDS,
     BAR_KEY,
@@ -21,6 +24,7 @@ from barlane.schemas import (
     TIMESTAMP,
     schema_of,
 )
+from barlane.sources.topics import MessageLog, Topics
 from barlane.workspace import materialize
 
 REVISION_SCHEMA = schema_of(
@@ -146,3 +150,13 @@ def _slice_links(runs: DataFrame) -> DataFrame:
         "next_slice_start",
         f"sum(runs - continued) OVER ({in_order}) - runs AS versions_before",
     )
+
+
+def bars_as_of(log: MessageLog, topics: Topics, moment: datetime) -> DataFrame:
+    """The newest bar per symbol and date that `topics` held at `moment`, with its `msg_ts`.
+
+    A message behind one of a later time had not arrived yet, whatever its own time says. Only the
+    messages before that cut are parsed.
+    """
+    arrived = log.read(topics, ranges_before(log.read(topics), instant(moment)), parallel=True)
+    return newest_bars(keyed_bars(arrived)).select(*BAR_FIELDS, "msg_ts")

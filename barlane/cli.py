@@ -8,12 +8,14 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barlane.jobs import maintenance
+from barlane.jobs.backfill import run_backfill
 from barlane.jobs.ingest import Loader, ingest_backlog, ingest_batch
 from barlane.jobs.publish import publish_history, publish_stored_history
 from barlane.operators.validation import Policy, RecordType
@@ -21,12 +23,13 @@ from barlane.plans.index import PLANS
 from barlane.schemas import BAR_SCHEMA, COMMIT_SCHEMA, EQUITY_SERIES, LOOKBACK_DAYS, REJECT_SCHEMA
 from barlane.session import cluster_session, local_session
 from barlane.sources.datasets import TABLE_SCHEMAS
-from barlane.sources.feed import live_feed, recorded_feed
+from barlane.sources.feed import Fetcher, live_feed, recorded_feed, recorded_pages
 from barlane.sources.files import Folder
 from barlane.sources.tables import BY_BAR_MONTH, BY_LOAD, Sink, Table, WarehouseTable
 from barlane.sources.topics import FolderLog, KafkaLog, MessageLog, Start
 from barlane.streaming.ingest import archive_topics, ingest_stream
 from barlane.streaming.metrics import PROGRESS_SCHEMA, record_progress
+from barlane.streaming.relay import relay_topics
 from barlane.streaming.runner import Run
 
 _BROKER_PREFIX = "kafka://"
@@ -45,16 +48,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch the universe's recent bars from the feed and publish them."""
-    if args.client:
-        fetcher = live_feed(pkgutil.resolve_name(args.client), args.concurrency)
-    else:
-        fetcher = recorded_feed(_read(spark, args.replies, "feed_replies"))
+    fetcher = _live_feed(args) or recorded_feed(_read(spark, args.replies, "feed_replies"))
     universe, log = _universe(spark, args), _log(spark, args)
-    failures = publish_history(
-        universe, fetcher, log, args.topic, series=args.series, **_window(args)
-    )
-    for symbol, error in failures.toLocalIterator():
-        print(f"could not fetch {symbol!r}: {error}", file=sys.stderr)
+    report = publish_history(universe, fetcher, log, args.topic, series=args.series, **_window(args))
+    for symbol, detail in report.select("symbol", "detail").dropna().toLocalIterator():
+        print(f"could not fetch {symbol!r}: {detail}", file=sys.stderr)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -67,11 +65,11 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream topics into a table."""
     log, run = _log(spark, args), Run(args.checkpoint, args.every)
-    query = ingest_stream(log, args.topics, _loader(spark, args), run, start=args.start)
+    start = partial(ingest_stream, log, args.topics, _loader(spark, args), run, start=args.start)
     if args.metrics:
-        record_progress(query, Table(spark, args.metrics, PROGRESS_SCHEMA))
+        record_progress(start, Table(spark, args.metrics, PROGRESS_SCHEMA))
     else:
-        query.awaitTermination()
+        start().awaitTermination()
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -90,6 +88,21 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     archive_topics(_log(spark, args), args.topics, args.folder, run).awaitTermination()
 
 
+def _relay(spark: SparkSession, args: Namespace) -> None:
+    """Stream topics into a clean topic keyed by symbol and date, and a dead-letter topic."""
+    log, run = _log(spark, args), Run(args.checkpoint, args.every)
+    relay_topics(log, args.topics, log, args.clean, args.dead, run).awaitTermination()
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the trading days that a bar table lacks from the feed and append them."""
+    fetcher = _live_feed(args) or recorded_pages(_read(spark, args.replies, "backfill_replies"))
+    calendar = _read(spark, args.calendar, "trading_calendar")
+    table, as_of = _existing_table(spark, args.table), args.as_of or date.today()
+    days = run_backfill(_universe(spark, args), calendar, fetcher, table, as_of)
+    days.groupBy("outcome").count().show()
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Remove the exact copies from a bar table."""
     table = _existing_table(spark, args.table)
@@ -129,6 +142,10 @@ def _universe(spark: SparkSession, args: Namespace) -> DataFrame:
     return _read(spark, args.universe, "symbol_universe")
 
 
+def _live_feed(args: Namespace) -> Fetcher | None:
+    return live_feed(pkgutil.resolve_name(args.client), args.concurrency) if args.client else None
+
+
 def _window(args: Namespace) -> dict:
     return {"as_of": args.as_of, "lookback_days": args.lookback_days}
 
@@ -142,7 +159,8 @@ def _existing_table(spark: SparkSession, path: str) -> Table:
 def _log(spark: SparkSession, args: Namespace) -> MessageLog:
     if args.log.startswith(_BROKER_PREFIX):
         servers = args.log.removeprefix(_BROKER_PREFIX)
-        return KafkaLog(spark, servers, args.client_settings, args.stream_settings)
+        counts = dict(zip(args.topics, args.partitions, strict=True)) if args.partitions else {}
+        return KafkaLog(spark, servers, args.client_settings, args.stream_settings, counts)
     return FolderLog(spark, args.log, stream_options=args.stream_settings)
 
 
@@ -181,11 +199,7 @@ def _parser() -> ArgumentParser:
             add_group(subparser)
         return subparser
 
-    fetch = command(_fetch, _log_arguments, _publisher_arguments, _window_arguments)
-    feed = fetch.add_mutually_exclusive_group(required=True)
-    feed.add_argument("--client", metavar="MODULE:FUNCTION", help="calls the live feed")
-    feed.add_argument("--replies", help="table of recorded replies")
-    fetch.add_argument("--concurrency", type=int, default=8, help="most calls at a time")
+    command(_fetch, _feed_arguments, _log_arguments, _publisher_arguments, _window_arguments)
 
     publish = command(_publish, _log_arguments, _publisher_arguments, _window_arguments)
     publish.add_argument("--history", required=True)
@@ -197,10 +211,19 @@ def _parser() -> ArgumentParser:
     load = command(_load, _subscription_arguments, _loader_arguments)
     load.add_argument("--positions", help="table of saved positions; read only what lies beyond")
     load.add_argument("--group", default="loader")
+    load.add_argument("--partitions", type=int, nargs="+", help="of each topic on a broker")
 
     archive = command(_archive, _subscription_arguments, _run_arguments)
     archive.add_argument("--folder", required=True)
 
+    relay = command(_relay, _subscription_arguments, _run_arguments)
+    relay.add_argument("--clean", required=True, help="topic for the bars")
+    relay.add_argument("--dead", required=True, help="topic for all other messages")
+
+    backfill = command(_backfill, _table_argument, _universe_arguments, _feed_arguments)
+    backfill.add_argument("--calendar", required=True, help="table of the trading days")
+    backfill.add_argument("--as-of", type=date.fromisoformat, help="default: today")
+
     compact = command(_compact, _table_argument)
     compact.add_argument("--months", nargs="+", metavar="YYYY-MM", help="default: all")
 
@@ -219,10 +242,18 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _feed_arguments(parser: ArgumentParser) -> None:
+    feed = parser.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--client", metavar="MODULE:FUNCTION", help="calls the live feed")
+    feed.add_argument("--replies", help="table of recorded replies")
+    parser.add_argument("--concurrency", type=int, default=8, help="most calls at a time")
+
+
 def _log_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--log", required=True, help=f"a folder, or {_BROKER_PREFIX}HOST:PORT")
     parser.add_argument("--client-settings", type=_settings, default={}, metavar="FILE")
     parser.add_argument("--stream-settings", type=_settings, default={}, metavar="FILE")
+    parser.set_defaults(partitions=None)
 
 
 def _subscription_arguments(parser: ArgumentParser) -> None:

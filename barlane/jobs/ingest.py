@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from barlane.operators.bars import keyed_bars
 from barlane.operators.codec import decode_messages
 from barlane.operators.offsets import backlog_ranges, end_offsets, group_positions
 from barlane.operators.ordering import keep_least
+from barlane.operators.outcomes import ACCEPTED, OUTCOME_SCHEMA, outcomes_of_write
 from barlane.operators.repair import repair_bars
 from barlane.operators.validation import (
     BARS,
@@ -32,48 +34,56 @@ from barlane.sources.tables import Sink, Table
 from barlane.sources.topics import MessageLog, Topics
 from barlane.workspace import cached, materialize
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Loader:
     """Where an ingest job puts its messages, and under which rules.
 
     Records go to `table`, with any of the message's own columns that the table has, such as its
-    position. Dropped and skipped messages go to `rejects`, if given, with their reasons.
+    position. Dropped and skipped messages go to `rejects`, if given, with their reasons. Without
+    that table, each load logs how many it left out for each reason, and appends its outcomes to
+    `reports`, if given.
     """
 
     table: Sink
     rejects: Sink | None = None
     policy: Policy = Policy.TOLERANT
     record_type: RecordType = BARS
+    reports: Sink | None = None
 
     def classify(self, messages: DataFrame, *also: str) -> DataFrame:
-        """Each message as a `row` for the table or as a `reject`, beside its columns `also`.
-
-        If neither rejects nor other columns are wanted, only the rows are left.
-        """
+        """Each message's `reason`, its `row` for the table, and its columns `also`."""
         fields = self.record_type.schema.names
         columns = listed(
             f"record.{identifier(name)}" if name in fields else identifier(name)
             for name in self.table.schema.names
         )
-        row = f"struct({columns}) AS row"
         classified = classify_messages(messages, self.policy, self.record_type)
-        if self.rejects is None and not also:
-            return apply_error_policy(classified, self.policy).selectExpr(row)
-        reject = f"if(reason IS NULL, NULL, struct({listed(REJECT_SCHEMA.names)})) AS reject"
         kept = apply_error_policy(classified, self.policy, keep_rejects=True)
-        return kept.selectExpr(row, reject, *also)
+        reject = f"if(reason IS NULL, NULL, struct({listed(REJECT_SCHEMA.names)})) AS reject"
+        trace = dict.fromkeys([*(MESSAGE_ORDER if self.rejects is None else [reject]), *also])
+        return kept.selectExpr("reason", f"struct({columns}) AS row", *trace)
 
     def store(self, classified: DataFrame, load_id: str | None = None) -> None:
         """Append rows and rejects. If a message stops the job, nothing of the load is kept."""
-        if "reject" not in classified.columns:
-            self.table.append(classified.selectExpr("row.*"), load_id)
-            return
-        with cached(classified):
-            self.table.append(classified.where("reject IS NULL").selectExpr("row.*"), load_id)
-            if self.rejects is not None:
-                refused = classified.where("reject IS NOT NULL")
+
+        def append_rows(messages: DataFrame) -> None:
+            self.table.append(messages.where("reason IS NULL").selectExpr("row.*"), load_id)
+
+        if self.rejects is not None:
+            with cached(classified):
+                append_rows(classified)
+                refused = classified.where("reason IS NOT NULL")
                 self.rejects.append(refused.selectExpr("reject.*"), load_id)
+            return
+        outcomes = outcomes_of_write(classified, append_rows)
+        if left_out := [f"{count} {name}" for name, count, *_ in outcomes if name != ACCEPTED]:
+            _LOG.warning("%s left out messages: %s", load_id or "the load", listed(left_out))
+        if self.reports is not None:
+            report = classified.sparkSession.createDataFrame(outcomes, OUTCOME_SCHEMA)
+            self.reports.append(report.coalesce(1), load_id)
 
 
 def ingest_batch(log: MessageLog, topics: Topics, loader: Loader) -> None:

@@ -19,7 +19,7 @@ from barlane.operators.history import (
     in_universe,
     project_bars,
 )
-from barlane.operators.replies import bar_messages, unpack_replies
+from barlane.operators.replies import bar_messages, parse_replies, unpack_bars
 from barlane.schemas import BAR_FIELDS, BAR_KEY, EQUITY_SERIES, LOOKBACK_DAYS, PRICES
 from barlane.sources.feed import Fetcher, history_requests
 from barlane.sources.topics import MessageLog
@@ -38,13 +38,15 @@ def publish_history(
 ) -> DataFrame:
     """Fetch every listed symbol's recent bars and publish them as keyless messages.
 
-    Returns `symbol` and `error` of the symbols that failed; they do not stop the others. The
-    replies are stored before anything is sent, so reading the failures fetches nothing again.
+    Returns per `symbol` how many bars were `sent`, its `error` and the fields of its `answer`, as
+    `parse_replies` gives them. A symbol that fails does not stop the others. The replies are stored
+    before anything is sent, so reading the report fetches nothing again.
     """
     requests = history_requests(universe, lookback(as_of, lookback_days), series)
-    fetched = materialize(unpack_replies(fetcher(requests).drop("series", "from_text", "to_text")))
-    log.publish(topic, bar_messages(fetched))
-    return fetched.where("error IS NOT NULL").selectExpr("symbol", "error")
+    replies = fetcher(requests).drop("series", "from_text", "to_text")
+    fetched = materialize(parse_replies(replies, explained=True))
+    log.publish(topic, bar_messages(unpack_bars(fetched)))
+    return fetched.selectExpr("symbol", "bigint(size(bars)) AS sent", "error", "answer.*")
 
 
 def publish_stored_history(

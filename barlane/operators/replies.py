@@ -8,21 +8,22 @@ from http import HTTPStatus
 from pyspark.sql import DataFrame
 
 from barlane.functions import json_tokens as tokens
-from barlane.functions.sql import all_of, derive, first_true, identifier, listed, literal
+from barlane.functions.sql import all_of, derive, first_true, identifier, listed, literal, literals
 from barlane.schemas import BAR_FIELDS, FEED_KEYS, PRICES
 
 _CONSUMED = ("answered", "http_status", "body")
+_QUOTED_CHARACTERS = 1000
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame, *, explained: bool = False) -> DataFrame:
     """Replace each reply's status and body by its `bars`, as maps of tokens, and its `error`.
 
     The errors are no_reply, http_error, bad_body and bad_row. Bars before a bad one are kept
-    and later ones are not.
+    and later ones are not. If `explained`, the struct `answer` says more: the `http_status`, the
+    `cause` of a failure, the `bad_place` and `missing_key` of a bad bar, and a `detail` for people.
     """
     carried = [identifier(name) for name in replies.columns if name not in _CONSUMED]
     complete = all_of(f"array_contains(map_keys(bar), '{key}')" for key in FEED_KEYS.values())
-    body_members = f"if({tokens.is_well_formed('_body', '_type')}, {tokens.members('_body')}, NULL)"
     data = tokens.token_at("'data'", tokens.keys_of("_members"), tokens.tokens_of("_members"))
     error = first_true(
         {
@@ -34,17 +35,20 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
     parsed = replies.selectExpr(
         *carried,
+        "http_status",
+        "body",
         f"if(http_status = {HTTPStatus.OK}, body, NULL) AS _text",
         f"{tokens.top_level_type('_text')} AS _type",
         f"{tokens.parse_document('_text', '_type')} AS _body",
-        f"{body_members} AS _members",
+        f"{tokens.is_well_formed('_body', '_type')} AS _is_json",
+        f"if(_is_json, {tokens.members('_body')}, NULL) AS _members",
         f"{data} AS _data",
         f"{tokens.nested_objects('_data')} AS _bars",
         f"int(array_position(transform(_bars, bar -> {complete} <=> true), false)) AS _first_bad",
         "nvl(if(_first_bad > 0, slice(_bars, 1, _first_bad - 1), _bars), array()) AS bars",
         f"{error} AS error",
     )
-    return parsed.selectExpr(*carried, "bars", "error")
+    return parsed.selectExpr(*carried, "bars", "error", *[f"{_answer()} AS answer"] * explained)
 
 
 def unpack_replies(replies: DataFrame) -> DataFrame:
@@ -53,7 +57,12 @@ def unpack_replies(replies: DataFrame) -> DataFrame:
     `date` and the prices hold tokens, unchecked, for `bar_values` or `bar_messages`. Each reply
     is handled within its own row, so nothing is shuffled.
     """
-    placed = parse_replies(replies).selectExpr(
+    return unpack_bars(parse_replies(replies))
+
+
+def unpack_bars(parsed: DataFrame) -> DataFrame:
+    """`unpack_replies` for replies that `parse_replies` has read already."""
+    placed = parsed.selectExpr(
         "* EXCEPT (bars)", "posexplode(array_prepend(bars, NULL)) AS (place, bar)"
     )
     members = derive(
@@ -74,7 +83,7 @@ def bar_values(unpacked: DataFrame) -> DataFrame:
     return derive(unpacked, date=tokens.text_of("date"), **prices)
 
 
-def bar_messages(unpacked: DataFrame) -> DataFrame:
+def bar_messages(unpacked: DataFrame, *also: str) -> DataFrame:
     """One keyless message per bar, with every value passed on as the feed gave it."""
     values = dict(zip(BAR_FIELDS, BAR_FIELDS)) | {"symbol": f"concat('{tokens.TEXT_TAG}', symbol)"}
     members = (
@@ -84,4 +93,17 @@ def bar_messages(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("error IS NULL").selectExpr(
         "binary(NULL) AS msg_key",
         f"binary(concat('{{', concat_ws(',', {listed(members)}), '}}')) AS msg_value",
+        *also,
     )
+
+
+def _answer() -> str:
+    cause = """CASE error WHEN 'http_error' THEN if(http_status IS NULL, 'timeout', 'refused')
+        WHEN 'bad_body' THEN if(_is_json, 'no_data', 'not_json') ELSE error END"""
+    present = "nvl(map_keys(get(_bars, _first_bad - 1)), array())"
+    lacking = f"get(array_except(array({literals(FEED_KEYS.values())}), {present}), 0)"
+    said = f"""if(error = 'bad_row', concat('bar ', _first_bad, ' lacks ', {lacking}),
+        left(body, {_QUOTED_CHARACTERS}))"""
+    return f"""struct(http_status, {cause} AS cause, nullif(_first_bad, 0) AS bad_place,
+        if(error = 'bad_row', {lacking}, NULL) AS missing_key,
+        nvl2(error, concat_ws(', ', {cause}, 'status ' || http_status, {said}), NULL) AS detail)"""

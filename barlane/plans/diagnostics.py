@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlane.analytics import messages, sketches, topics, traffic
 from barlane.functions.dates import DateRange
-from barlane.plans.context import LAST_PUBLISH, LOADER_GROUP, Outputs, messages_to_parse
+from barlane.plans.context import (
+    LAST_PUBLISH,
+    LOADER_GROUP,
+    SNAPSHOT_AT,
+    Outputs,
+    messages_to_parse,
+)
 from barlane.sources.datasets import read_table, stored_log
 
 
@@ -129,3 +135,14 @@ def approx_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, "approx_already_loaded")
     loaded = outputs.table("key_filter", sketches.KEY_FILTER_SCHEMA, rows=blocks)
     return sketches.screen_bars(messages_to_parse(spark, data_dir), loaded.read())
+
+
+def bars_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars as the topics had them in the middle of October, without later corrections."""
+    return traffic.bars_as_of(stored_log(spark, data_dir), None, SNAPSHOT_AT)
+
+
+def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that each reader group went back over, and may have processed twice."""
+    commits = read_table(spark, data_dir, "offset_commits")
+    return topics.redelivered_messages(stored_log(spark, data_dir), commits)

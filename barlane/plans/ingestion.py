@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 from datetime import timedelta
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,7 +107,7 @@ def ingest_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     both sides. The stored log stands in for a `KafkaLog`, and ORC for a warehouse's connector.
     """
     outputs = Outputs(spark, "ingest_live_broker")
-    log = replace(stored_log(spark, data_dir), stream_options={"maxFileAge": "30d"})
+    log = replace(stored_log(spark, data_dir), stream_options={"maxBytesPerTrigger": "2g"})
     warehouse = WarehouseTable(spark, "orc", {"path": outputs.path("bars"), "compression": "lz4"})
     rejects = outputs.table("rejects", REJECT_SCHEMA)
     run = outputs.run(every="100 milliseconds")
@@ -123,8 +124,8 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, "stream_progress_metrics")
     log = stored_log(spark, data_dir)
     metrics = outputs.table("metrics", PROGRESS_SCHEMA)
-    job = streaming.ingest_tolerant(log, None, outputs.table("bars"), outputs.run())
-    record_progress(job, metrics, count_messages=lambda: log.read().count())
+    start = partial(streaming.ingest_tolerant, log, None, outputs.table("bars"), outputs.run())
+    record_progress(start, metrics, count_messages=cache(log.read().count))
     return metrics.read()
 
 

@@ -22,6 +22,7 @@ from barlane.plans.context import (
 from barlane.schemas import BAR_SCHEMA, PRICE_SCHEMA, STRING, schema_of
 from barlane.sources.datasets import read_table
 from barlane.sources.feed import recorded_feed
+from barlane.sources.topics import MessageLog
 
 _FEED_BAR_SCHEMA = schema_of(schema_of(symbol=STRING, date=STRING), PRICE_SCHEMA)
 
@@ -79,13 +80,8 @@ def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the messages read back from the topic, and a row with an `error` per failed symbol.
     """
     log = Outputs(spark, "publish_history").log()
-    failures = publish.publish_history(
-        read_table(spark, data_dir, "symbol_universe"),
-        recorded_feed(read_table(spark, data_dir, "feed_replies")),
-        log,
-        MAIN_TOPIC,
-        as_of=LAST_PUBLISH,
-    )
+    report = _publish_recorded(spark, data_dir, log)
+    failures = report.where("error IS NOT NULL").select("symbol", "error")
     sent = codec.decode_messages(log.read([MAIN_TOPIC], parallel=True)).selectExpr(
         *(f"{tokens.token_at(literal(name))} AS {name}" for name in BAR_SCHEMA.names)
     )
@@ -93,6 +89,12 @@ def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.unionByName(failures, allowMissingColumns=True)
 
 
+def publish_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish as the recorded feed answers; return each symbol's count and cause of failure."""
+    log = Outputs(spark, "publish_run_report").log()
+    return _publish_recorded(spark, data_dir, log).drop("error")
+
+
 def publish_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the universe's last 65 days from stored history; return the topic read back."""
     log = Outputs(spark, "publish_stored_history").log()
@@ -128,3 +130,9 @@ def write_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return codec.with_encoded_values(sent, BAR_SCHEMA).selectExpr(
         "msg_partition", "msg_key", "payload", *BAR_SCHEMA.names
     )
+
+
+def _publish_recorded(spark: SparkSession, data_dir: str, log: MessageLog) -> DataFrame:
+    universe = read_table(spark, data_dir, "symbol_universe")
+    fetcher = recorded_feed(read_table(spark, data_dir, "feed_replies"))
+    return publish.publish_history(universe, fetcher, log, MAIN_TOPIC, as_of=LAST_PUBLISH)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlane.analytics import actions, market, peers, prices, recurrences, sketches
+from barlane.analytics import actions, backtests, market, peers, prices, recurrences, sketches
 from barlane.functions.dates import lookback
 from barlane.learning import classes, misprints, ranges, vwap
 from barlane.plans.context import LAST_LOAD, TRAIN_BEFORE, stored_clean_bars
@@ -60,6 +60,11 @@ def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.split_adjusted(stored_clean_bars(spark, data_dir), notices)
 
 
+def backtest_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a moving-average crossover would have made of each symbol, against holding it."""
+    return backtests.crossover(split_adjusted_bars(spark, data_dir))
+
+
 def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting price steps that look like share splits, and whether a notice announces each."""
     notices = read_table(spark, data_dir, "corporate_actions")

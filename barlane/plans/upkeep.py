@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barlane.analytics import quality
 from barlane.functions.sql import derive
 from barlane.jobs import maintenance
+from barlane.jobs.backfill import run_backfill
 from barlane.plans.context import LAST_LOAD, Outputs, stored_clean_bars
 from barlane.schemas import BAR_SCHEMA
 from barlane.sources.datasets import read_table
+from barlane.sources.feed import recorded_pages
 from barlane.sources.tables import BY_BAR_MONTH
 
 
@@ -89,6 +91,18 @@ def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "symbol_universe"),
         read_table(spark, data_dir, "trading_calendar"),
         LAST_LOAD,
+    ).drop("days")
+
+
+def run_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a copy of the bar table from the recorded feed; return each missing day's fate."""
+    stored = read_table(spark, data_dir, "daily_bars")
+    return run_backfill(
+        read_table(spark, data_dir, "symbol_universe"),
+        read_table(spark, data_dir, "trading_calendar"),
+        recorded_pages(read_table(spark, data_dir, "backfill_replies")),
+        Outputs(spark, "run_backfill_requests").table("bars", rows=stored),
+        LAST_LOAD,
     )
 
 

@@ -47,6 +47,15 @@ TABLE_SCHEMAS = {
         http_status=INT,
         body=STRING,
     ),
+    "backfill_replies": schema_of(
+        reply_id=BIGINT,
+        symbol=STRING,
+        series=STRING,
+        month_start=DATE,
+        fetched_at=TIMESTAMP,
+        http_status=INT,
+        body=STRING,
+    ),
     "symbol_universe": schema_of(symbol=STRING, peer_group=STRING, company_name=STRING),
     "corporate_actions": schema_of(
         action_id=BIGINT,

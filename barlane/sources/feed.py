@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from datetime import date
 from http import HTTPStatus
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from barlane.functions.dates import DateRange
+from barlane.functions.dates import DateRange, month_start
 from barlane.functions.sql import literal
 from barlane.operators.history import listed_symbols
 from barlane.operators.ordering import keep_greatest
@@ -21,7 +22,8 @@ REQUEST_COLUMNS = ("symbol", "series", "from_text", "to_text")
 REQUEST_DATE_FORMAT = "dd-MM-yyyy"
 
 Fetcher = Callable[[DataFrame], DataFrame]
-"""Gives each request back once, with `answered`, `http_status` and `body` added."""
+"""Gives each request back once, with `answered`, `http_status` and `body` added. One that serves
+older history may give it back once per `page`, a further column by which the pages are ordered."""
 
 FeedClient = Callable[[str, str, str, str], tuple[int | None, str | None] | pd.DataFrame]
 """Takes the four values of one request. Returns the reply's status and body, or, as exchange
@@ -63,11 +65,26 @@ def recorded_feed(replies: DataFrame) -> Fetcher:
     return fetch
 
 
+def recorded_pages(replies: DataFrame) -> Fetcher:
+    """A fetcher that answers with the latest recorded page of each month that a request touches."""
+    key = ["symbol", "series", "page"]
+    pages = replies.withColumnRenamed("month_start", "page").drop("fetched_at")
+    latest = keep_greatest(pages, key, by=["reply_id"])
+    first, last = (f"to_date({bound}, '{REQUEST_DATE_FORMAT}')" for bound in REQUEST_COLUMNS[2:])
+    months = f"explode(sequence({month_start(first)}, {last}, INTERVAL 1 MONTH)) AS page"
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        answers = requests.selectExpr(*REQUEST_COLUMNS, months).join(latest, key, "left")
+        return answers.selectExpr("* EXCEPT (reply_id)", "reply_id IS NOT NULL AS answered")
+
+    return fetch
+
+
 def live_feed(client: FeedClient, concurrency: int = 8) -> Fetcher:
     """A fetcher that calls `client` on the executors, at most `concurrency` calls at a time.
 
-    A call that raises counts as a reply without a status, with the error as its body, so it
-    fails that symbol and not the task.
+    A call that raises or returns something unusable counts as a reply without a status, with the
+    error as its body, so it fails that symbol and not the task.
     """
     schema = schema_of(
         **dict.fromkeys(REQUEST_COLUMNS, STRING), answered=BOOLEAN, http_status=INT, body=STRING
@@ -77,11 +94,23 @@ def live_feed(client: FeedClient, concurrency: int = 8) -> Fetcher:
     def ask(request: tuple[str, ...]) -> tuple[int | None, str | None]:
         try:
             reply = client(*request)
+            if isinstance(reply, pd.DataFrame):
+                data = {"data": reply.to_dict("records")}
+                return HTTPStatus.OK.value, json.dumps(data, default=as_json)
+            if not (isinstance(reply, (tuple, list)) and len(reply) == 2):
+                raise TypeError(f"the client returned {reply!r:.200}, not a status and a body")
+            status, body = reply
+            if status is not None and status not in range(100, 1000):
+                raise TypeError(f"the client returned the status {status!r:.200}")
+            text = body.encode() if isinstance(body, str) else body
+            return status and int(status), None if body is None else str(text, "utf-8")
         except Exception as error:
             return None, repr(error)
-        if isinstance(reply, pd.DataFrame):
-            return HTTPStatus.OK.value, json.dumps({"data": reply.to_dict("records")}, default=str)
-        return reply
+
+    def as_json(value: object) -> str | None:
+        if value is pd.NaT or value is pd.NA:
+            return None
+        return f"{value:%Y-%m-%d}" if isinstance(value, date) else str(value)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import reduce
+from queue import SimpleQueue
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
 
 from barlane.functions.sql import derive, literal, named
 from barlane.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
@@ -28,37 +34,61 @@ PROGRESS_SCHEMA = schema_of(
 )
 
 
+class _Reports(StreamingQueryListener):
+    """Holds every progress report until it is taken. A query itself keeps only its last few."""
+
+    def __init__(self) -> None:
+        self._waiting: SimpleQueue[str] = SimpleQueue()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._waiting.put(event.progress.json)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        self._waiting.put(json.dumps({"runId": str(event.runId)}))
+
+    def of(self, query: StreamingQuery) -> Iterator[list[dict[str, Any]]]:
+        """The query's finished batches, as many at a time as have come, until it has ended."""
+        ended = False
+        while not ended:
+            texts = [self._waiting.get() for _ in range(max(self._waiting.qsize(), 1))]
+            own = [report for report in map(json.loads, texts) if report["runId"] == query.runId]
+            ended = any("batchId" not in report for report in own)
+            # Spark also reports idle triggers, under the number of the batch that is yet to come.
+            if batches := [report for report in own if "addBatch" in report.get("durationMs", ())]:
+                yield batches
+
+
 def record_progress(
-    query: StreamingQuery,
+    start: Callable[[], StreamingQuery],
     metrics: Table,
     *,
     count_messages: Callable[[], int] | None = None,
-    poll_seconds: int = 5,
 ) -> None:
-    """Wait for `query` to end, meanwhile appending one row per finished batch to `metrics`.
+    """Start a query and wait for its end, meanwhile appending a row per batch to `metrics`.
 
     A broker reports its end offsets, from which the backlog follows. For another source, pass
     `count_messages`, which gives the number of messages that the job has to read in all. If the
     query fails, its finished batches are recorded before its error is raised.
     """
-    recorded = metrics.read().where(f"query_id = {literal(query.id)}")
-    last_batch, rows_read = recorded.selectExpr(
-        "nvl(max(batch_id), -1)", "nvl(sum(input_rows), 0)"
-    ).first()
-    ended = False
-    while not ended:
-        try:
-            ended = query.awaitTermination(poll_seconds)
-        finally:
-            batches = _finished_batches(query, after=last_batch)
-            available = count_messages() if batches and count_messages else None
-            rows = []
+    reports, streams = _Reports(), metrics.spark.streams
+    streams.addListener(reports)
+    try:
+        query = start()
+        recorded = metrics.read().where(f"query_id = {literal(query.id)}")
+        (rows_read,) = recorded.selectExpr("nvl(sum(input_rows), 0)").first()
+        for batches in reports.of(query):
+            available, rows = count_messages() if count_messages else None, []
             for batch in batches:
-                last_batch, rows_read = batch["batchId"], rows_read + batch["numInputRows"]
+                rows_read += batch["numInputRows"]
                 backlog = offsets_behind(batch) if available is None else available - rows_read
                 rows.append(_as_row(batch, backlog))
-            if rows:
-                metrics.append(metrics.spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1))
+            metrics.append(metrics.spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1))
+        query.awaitTermination()
+    finally:
+        streams.removeListener(reports)
 
 
 def offsets_behind(progress: dict[str, Any]) -> int | None:
@@ -88,13 +118,6 @@ def growth_per_run(counts: Sequence[DataFrame]) -> DataFrame:
     return derive(reduce(DataFrame.union, runs), added_rows=growth)
 
 
-def _finished_batches(query: StreamingQuery, after: int) -> list[dict[str, Any]]:
-    """Spark also reports idle triggers, under the number of the batch that is yet to come."""
-    reports = (json.loads(progress.json) for progress in query.recentProgress)
-    batches = (report for report in reports if "addBatch" in report["durationMs"])
-    return [batch for batch in batches if batch["batchId"] > after]
-
-
 def _as_row(batch: dict[str, Any], backlog: int | None) -> tuple:
     return (
         batch["id"],

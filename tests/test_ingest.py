@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
@@ -14,6 +15,7 @@ from barlane.jobs.ingest import (
     ingest_new_bars,
     replay_rejects,
 )
+from barlane.operators.outcomes import OUTCOME_SCHEMA, combine_outcomes
 from barlane.operators.validation import Policy
 from barlane.plans.ingestion import stream_progress_metrics
 from barlane.schemas import (
@@ -24,11 +26,23 @@ from barlane.schemas import (
     TRACED_BAR_SCHEMA,
 )
 from barlane.sources.datasets import stored_log
-from barlane.sources.tables import BY_LOAD
+from barlane.sources.tables import BY_BAR_MONTH, BY_LOAD
 from barlane.sources.topics import FolderLog, Start
 from barlane.streaming.ingest import ingest_stream
 from barlane.streaming.metrics import PROGRESS_SCHEMA, offsets_behind, record_progress
-from tests.building import BAR, DAY, crash_once_after, deliver, flat_bar, frame, numbered, payload
+from tests.building import (
+    BAR,
+    DAY,
+    NOON,
+    crash_once_after,
+    deliver,
+    flat_bar,
+    frame,
+    message,
+    numbered,
+    payload,
+    session_settings,
+)
 from tests.comparing import assert_same_rows
 
 STORED = flat_bar("OLD", date(2024, 1, 1), 1.0)
@@ -177,14 +191,50 @@ def test_progress_is_recorded_once_per_batch_with_the_backlog(spark, outputs, ta
     for files in ([3, 2], [], [4]):
         for size in files:
             deliver(log, numbered([payload()] * size))
-        job = ingest_stream(log, None, Loader(table), outputs.run())
-        record_progress(job, metrics, count_messages=lambda: log.read().count(), poll_seconds=1)
+        start = partial(ingest_stream, log, None, Loader(table), outputs.run())
+        record_progress(start, metrics, count_messages=lambda: log.read().count())
     batches = metrics.read().where("rows_per_second > 0 AND batch_millis >= write_millis")
     assert_same_rows(
         batches.select("batch_id", "input_rows", "backlog_rows"), [(0, 3, 2), (1, 2, 0), (2, 4, 0)]
     )
 
 
+def test_more_batches_than_the_query_remembers_are_recorded(spark, outputs, table):
+    log = FolderLog(spark, outputs.path("log"), stream_options={"maxFilesPerTrigger": "1"})
+    for offset in range(5):
+        deliver(log, [message(offset, payload())])
+
+    def run_to_the_end():
+        query = ingest_stream(log, None, Loader(table), outputs.run())
+        query.awaitTermination()
+        return query
+
+    metrics = outputs.table("metrics", PROGRESS_SCHEMA)
+    with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        record_progress(run_to_the_end, metrics, count_messages=lambda: 5)
+    assert_same_rows(metrics.read().select("batch_id", "backlog_rows"), enumerate([4, 3, 2, 1, 0]))
+
+
+@pytest.mark.parametrize("division", [None, BY_BAR_MONTH, BY_LOAD])
+def test_without_a_rejects_table_each_batch_reports_what_it_left_out(outputs, caplog, division):
+    log, reports = outputs.log(), outputs.table("reports", OUTCOME_SCHEMA)
+    loader = Loader(outputs.table("bars", BAR_SCHEMA, division), reports=reports)
+    for wave in (numbered([payload(), b"{", b"{}", b"{}"]), [message(9, b"x", seconds=-1.5)]):
+        deliver(log, wave)
+        query = ingest_stream(log, None, loader, outputs.run())
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows == len(wave)
+    logged = [record.message.partition(": ")[2] for record in caplog.records]
+    assert logged == ["1 bad_json, 2 missing_field", "1 bad_json"]
+    assert_same_rows(
+        combine_outcomes(reports.read()).where("outcome <> 'missing_field'"),
+        [
+            ("accepted", 1, NOON, NOON, "bars", 0, 0),
+            ("bad_json", 2, NOON - timedelta(seconds=1.5), NOON, "bars", 0, 1),
+        ],
+    )
+
+
 def test_the_backlog_of_a_broker_comes_from_its_offsets():
     source = {"endOffset": {"bars": {"0": 5, "1": 9}}, "latestOffset": {"bars": {"0": 8, "1": 10}}}
     assert offsets_behind({"sources": [source]}) == 4

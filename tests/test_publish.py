@@ -7,7 +7,10 @@ import math
 import uuid
 from datetime import date
 
+import pandas as pd
+
 from barlane.jobs.publish import publish_changes, publish_history, publish_stored_history
+from barlane.operators.bars import accepted_bars
 from barlane.operators.replies import parse_replies
 from barlane.plans import publishing
 from barlane.plans.context import LAST_PUBLISH
@@ -50,10 +53,10 @@ def test_a_failing_symbol_is_reported_and_each_is_fetched_once(spark, outputs, t
     symbols = ["BUSY", "CUT", "GOOD", "RAISES"]
     universe = frame(spark, [(symbol,) for symbol in [*symbols, "GOOD", None]], "symbol string")
     log = outputs.log()
-    failures = publish_history(universe, live_feed(client, 2), log, "bars", as_of=date(2024, 3, 1))
+    report = publish_history(universe, live_feed(client, 2), log, "bars", as_of=date(2024, 3, 1))
 
     errors = {"BUSY": "http_error", "CUT": "bad_row", "RAISES": "http_error"}
-    assert_same_rows(failures, errors.items())
+    assert_same_rows(report.select("symbol", "error").dropna(), errors.items())
     sent = [(key, *json.loads(value).items()) for *_, key, value in rows_of(log.read(["bars"]))]
     bars = [
         ("GOOD", "2024-03-01", *[1.5] * 5),
@@ -66,6 +69,36 @@ def test_a_failing_symbol_is_reported_and_each_is_fetched_once(spark, outputs, t
     assert calls == [f"{symbol} EQ 27-12-2023 01-03-2024" for symbol in symbols]
 
 
+def test_an_unusable_reply_fails_only_its_symbol_and_says_why(spark, outputs):
+    replies = {
+        "NONE": None,
+        "TEXT": "ok",
+        "STATUS": ("fine", "{}"),
+        "BODY": (200, {"data": []}),
+        "BUSY": (429, b"slow down"),
+        "PAGE": (200, "<html>"),
+        "CUT": (200, json.dumps({"data": [element("2024-10-02", 2), {"CH_TIMESTAMP": None}]})),
+        "FRAME": pd.DataFrame([element(pd.Timestamp("2024-10-01"), 1.5), element(pd.NaT, 3)]),
+    }
+    universe = frame(spark, [(symbol,) for symbol in [*replies, "RAISES"]], "symbol string")
+    log, fetcher = outputs.log(), live_feed(lambda symbol, *_: replies[symbol], 2)
+    report = {row.symbol: row for row in publish_history(universe, fetcher, log, "bars").collect()}
+    assert {symbol: (row.sent, row.cause) for symbol, row in report.items()} == {
+        **dict.fromkeys(["NONE", "TEXT", "STATUS", "BODY", "RAISES"], (0, "timeout")),
+        "BUSY": (0, "refused"),
+        "PAGE": (0, "not_json"),
+        "CUT": (1, "bad_row"),
+        "FRAME": (2, None),
+    }
+    assert "KeyError('RAISES')" in report["RAISES"].detail and "None" in report["NONE"].detail
+    assert report["BUSY"].detail == "refused, status 429, slow down"
+    assert (report["CUT"].bad_place, report["CUT"].missing_key) == (2, "CH_OPENING_PRICE")
+    assert_same_rows(
+        accepted_bars(log.read()).select("symbol", "date", "close"),
+        [("FRAME", date(2024, 10, 1), 1.5), ("FRAME", None, 3.0), ("CUT", date(2024, 10, 2), 2.0)],
+    )
+
+
 def test_a_reply_keeps_the_bars_before_its_first_bad_element(spark):
     sound = element("2024-03-01", math.nan)
     elements = [None, 5, "", "text", True, [], [sound], {}]

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
+import time
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql.datasource import (
@@ -13,12 +17,13 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from barlane import cli
 from barlane.jobs.ingest import Loader
 from barlane.operators.offsets import OffsetRanges, within_ranges
 from barlane.schemas import MESSAGE_SCHEMA, OFFSET_RANGE_SCHEMA, REJECT_SCHEMA
 from barlane.sources.topics import FolderLog, KafkaLog, Start
 from barlane.streaming.ingest import archive_topics, ingest_stream
-from tests.building import NOON, deliver, frame, message, numbered
+from tests.building import NOON, deliver, frame, message, numbered, payload, session_settings
 from tests.comparing import assert_same_rows, rows_of
 
 # Made-up settings: nothing connects to this address, and the password opens nothing.
@@ -97,13 +102,42 @@ def test_the_ingest_passes_its_settings_to_the_broker_connector(broker, outputs)
     assert "made-up" not in repr(log)
 
 
-def test_a_bounded_broker_read_starts_at_its_ranges(spark, broker):
+def test_a_broker_stream_bounds_its_batches_by_default(broker, outputs):
+    log, rejects = replace(broker[0], stream_options={}), outputs.table("rejects", REJECT_SCHEMA)
+    run = outputs.run(every="100 milliseconds")
+    query = ingest_stream(log, ["bars"], Loader(outputs.table("bars"), rejects), run)
+    query.processAllAvailable()
+    query.stop()
+    assert int(json.loads(rejects.read().first().msg_value)["maxoffsetspertrigger"]) > 0
+
+
+def test_a_bounded_broker_read_fetches_only_its_ranges(spark, broker):
     log, _ = broker
-    ranges = OffsetRanges(frame(spark, [("bars", 1, 4, 6), ("other", 0, 9)], OFFSET_RANGE_SCHEMA))
-    messages = log.read(["bars"], ranges)
+    bounds = frame(spark, [("bars", 1, 4, 6), ("other", 0, 9)], OFFSET_RANGE_SCHEMA)
+    messages = log.read(["bars"], OffsetRanges(bounds))
     assert messages.dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
     options = json.loads(messages.first().msg_value)
     assert json.loads(options["startingoffsets"]) == {"bars": {"0": -2, "1": 4, "2": -2}}
+    assert json.loads(options["endingoffsets"]) == {"bars": {"0": -1, "1": 6, "2": -1}}
+    options = json.loads(log.read(None, OffsetRanges(bounds, others=False)).first().msg_value)
+    assert json.loads(options["assign"]) == {"bars": [1], "other": [0]}
+    assert "subscribepattern" not in options
+    backwards = frame(spark, [("bars", 1, 6, 4)], OFFSET_RANGE_SCHEMA)
+    assert log.read(None, OffsetRanges(backwards, others=False)).isEmpty()
+    with pytest.raises(ValueError, match="partition counts"):
+        log.read(["other"], OffsetRanges(bounds))
+
+
+def test_loading_a_backlog_gives_the_broker_both_bounds(spark, broker, outputs, monkeypatch):
+    monkeypatch.setattr(cli, "cluster_session", lambda: spark)
+    monkeypatch.setattr(cli, "KafkaLog", partial(KafkaLog, format=broker[0].format))
+    tables = [f"--{name}={outputs.path(name)}" for name in ("table", "rejects", "positions")]
+    for _ in range(2):
+        cli.main(["load", f"--log=kafka://{SERVERS}", "--topics=bars", "--partitions=2", *tables])
+    asked = [json.loads(row[3]) for row in rows_of(outputs.table("rejects", REJECT_SCHEMA).read())]
+    assert sorted((options["startingoffsets"], options["endingoffsets"]) for options in asked) == [
+        (json.dumps({"bars": {0: -2, 1: start}}), '{"bars": {"0": -1, "1": -1}}') for start in (-2, 6)
+    ]
 
 
 def test_publishing_to_a_broker_names_the_topic(spark, broker):
@@ -119,20 +153,60 @@ def test_publishing_to_a_folder_keeps_what_it_holds_and_keys_together(spark, out
         sent = [(key and bytes([key]), run) for key in [None, *range(1, 30)] * 2]
         log.publish("bars", frame(spark, sent, "msg_key binary, msg_value binary"))
     stored = log.read(["bars"]).sort("msg_offset").collect()
-    assert [row.msg_value for row in stored] == [b"first"] * 60 + [b"second"] * 60
-    assert len({row.msg_offset for row in stored}) == 120
+    assert sorted(row.msg_value for row in stored) == [b"first"] * 60 + [b"second"] * 60
+    for partition in range(3):
+        own = [row for row in stored if row.msg_partition == partition]
+        assert [row.msg_offset for row in own] == list(range(len(own)))
+        assert [row.msg_value for row in own] == sorted(row.msg_value for row in own)
     assert {row.msg_partition for row in stored} == {0, 1, 2}
     assert len({(row.msg_key, row.msg_partition) for row in stored if row.msg_key}) == 29
     assert log.read(["other"]).isEmpty()
 
 
-@pytest.mark.parametrize("most_spelled", [0, 64], ids=["joined", "spelled"])
+def test_a_publish_goes_on_from_the_last_one_without_reading_the_topic(spark, outputs, monkeypatch):
+    log = replace(outputs.log(), partitions=1)
+    deliver(log, [message(2**40, b"from elsewhere")])
+    sent = spark.range(0, 9, 1, 4).selectExpr("X'' AS msg_key", "binary(string(id)) AS msg_value")
+    log.publish("bars", sent)
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderLog, "_stored")
+        log.publish("bars", sent.limit(0))
+        log.publish("bars", sent)
+    values = [b"from elsewhere", *[b"%d" % number for number in range(9)] * 2]
+    assert_same_rows(log.read().select("msg_offset", "msg_value"), enumerate(values, 2**40))
+
+
+def test_a_file_dated_a_year_back_is_loaded_after_a_restart(spark, outputs, tmp_path):
+    log, table = FolderLog(spark, str(tmp_path)), outputs.table("bars")
+    for offset, age_days in enumerate((0, 365)):
+        before = set(tmp_path.glob("*.parquet"))
+        deliver(log, [message(offset, payload())])
+        (arrived,) = set(tmp_path.glob("*.parquet")) - before
+        os.utime(arrived, (time.time() - age_days * 86_400,) * 2)
+        ingest_stream(log, None, Loader(table), outputs.run()).awaitTermination()
+    assert table.read().count() == 2
+
+
+def test_a_thousand_ranges_prune_the_scan(spark, outputs, capsys):
+    log = outputs.log()
+    deliver(log, [message(n + step, None, partition=n) for n in range(1000) for step in range(3)])
+    bounds = frame(spark, [("bars", n, n + 1, n + 2) for n in range(1000)], OFFSET_RANGE_SCHEMA)
+    for others in (False, True):
+        kept = log.read(None, OffsetRanges(bounds, others)).select("msg_partition", "msg_offset")
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+            kept.explain()
+        pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+        assert pushed.count("GreaterThanOrEqual(msg_offset") == pushed.count("LessThan(msg_o") == 32
+        assert_same_rows(kept, [(n, n + 1) for n in range(1000)])
+
+
+@pytest.mark.parametrize("envelopes", [1, 2, 32])
 @pytest.mark.parametrize("others", [True, False])
-def test_offset_ranges(spark, most_spelled, others):
+def test_offset_ranges(spark, envelopes, others):
     messages = [row for part in range(5) for row in numbered([None] * 4, partition=part)]
     bounds = [("bars", 0, 1, 3), ("bars", 1, 3, None), ("bars", 2, None, 1), ("bars", 3, 2, -5)]
     ranges = OffsetRanges(frame(spark, bounds, OFFSET_RANGE_SCHEMA), others)
-    kept = within_ranges(frame(spark, messages, MESSAGE_SCHEMA), ranges, most_spelled)
+    kept = within_ranges(frame(spark, messages, MESSAGE_SCHEMA), ranges, envelopes)
     whole = [(4, offset) for offset in range(4)] if others else []
     assert kept.columns == MESSAGE_SCHEMA.names
     expected = [(0, 1), (0, 2), (1, 3), (2, 0), *whole]
