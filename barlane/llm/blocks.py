@@ -15,9 +15,11 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from barlane.llm.arrays import mix
+from barlane.llm.frames import shuffle_partitions
 
 BLOCK_SCHEMA = "shard int, fields int, block binary"
 
+_TEXT_BYTES_PER_SHARD = 6 << 20
 _BLOCKS = pa.schema({"shard": pa.int32(), "fields": pa.int32(), "block": pa.binary()})
 
 
@@ -70,6 +72,12 @@ class Shards:
         return lanes.groupBy("shard", "lane").applyInArrow(deal_again, BLOCK_SCHEMA)
 
 
+def shards_for(texts: DataFrame, text_bytes: int) -> Shards:
+    """Shards for the words of so much text: about a million each, and as many for every task."""
+    tasks = shuffle_partitions(texts)
+    return Shards(tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_SHARD) + 1), tasks)
+
+
 def unpack(blocks: pa.Table, fields: int) -> np.ndarray:
     """Those records of `blocks` that have so many fields."""
     decompress = zstandard.ZstdDecompressor().decompress

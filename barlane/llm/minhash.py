@@ -8,6 +8,7 @@ that it reaches the threshold is negligible. Survivors are verified on their ful
 Equal sets are one node from the start. Each node is then tried against the most central node that
 it shares a bucket with, which unites a large group of near copies in linear time. After that, all
 candidates that are not yet known to be connected are compared, so no link is given up for speed.
+Buckets that are too crowded for that are first thinned, in ways that cannot change the result.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 
 from barlane.functions.sql import derive, named
 from barlane.llm.arrays import Words, bounds_of, bytes_of, mix, ranges, slices
+from barlane.llm.blocks import BLOCK_SCHEMA, shards_for, unpack
 from barlane.llm.frames import Keep, carried, restored, settle, steps
 from barlane.llm.tiles import (
     cut_into_tiles,
@@ -34,13 +36,16 @@ from barlane.llm.tiles import (
     smallest_reachable,
     unite,
 )
+from barlane.operators.graphs import connected_components
 from barlane.operators.partitioning import as_lookup
 
 _SEED = 3
 _SHINGLES_AT_ONCE = 512
 # A small document still takes a place in a tile, and counts as this many shingles.
 _LEAST_LOAD = 500
-_ANY_BAND = -1
+_ANY_BAND = _SEVERAL = -1
+_CROWDED_CHUNKS = 8
+_WORTHWHILE_THINNING = 0.8
 _ROW = "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash) AS identity"
 
 
@@ -154,8 +159,19 @@ def _links(rows: DataFrame, nodes: DataFrame, similarity: Similarity, keep: Keep
         confirm = partial(_confirm, similarity)
         return keep(map_tiles(survivors.join(texts, "node"), confirm, "a long, b long").distinct())
 
-    to_centres = verified(_around_centres(members))
-    return to_centres.unionByName(verified(keep(_not_yet_connected(members, to_centres))))
+    links = verified(_around_centres(members))
+    candidates, before = keep(_not_yet_connected(members, links)), math.inf
+    while True:
+        crowded = _crowded_buckets(candidates, similarity)
+        (size,) = crowded.selectExpr("sum(company)").first()
+        if not size or size > _WORTHWHILE_THINNING * before:
+            return links.union(verified(candidates))
+        crowds, before = keep(candidates.join(as_lookup(crowded), "bucket")), size
+        loners = keep(_loners(texts.join(crowds, "node", "left_semi"), nodes, similarity))
+        found = verified(_around_centres(crowds.where("NOT passive").join(loners, "node", "anti")))
+        merged = connected_components(found).selectExpr("node AS a", "component AS b")
+        left = candidates.join(crowds.join(loners, "node"), ["bucket", "node"], "anti")
+        candidates, links = keep(_not_yet_connected(left, merged)), links.union(found)
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,6 +179,7 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     size = 2 * similarity.band_hashes
     members = nodes.selectExpr(
         "node",
+        "node AS label",
         f"greatest(n_shingles, {_LEAST_LOAD}) AS load",
         f"posexplode(transform(sequence(0, {similarity.bands - 1}), band -> "
         f"xxhash64(band, substring(signature, band * {size} + 1, {size})))) AS (band, bucket)",
@@ -176,22 +193,28 @@ def _around_centres(members: DataFrame) -> DataFrame:
 
     An original has more company in its buckets than any of its edited copies.
     """
-    nodes = members.groupBy("node", "load").agg(
-        *named(company="sum(company)", buckets="collect_list(bucket)")
+    own = ["node", "label", "load"]
+    nodes = members.groupBy(*own).agg(*named(company="sum(company)", buckets="collect_list(bucket)"))
+    offers = nodes.selectExpr(
+        "explode(buckets) AS bucket", "struct(company, node, label, load) AS centre"
     )
-    offers = nodes.selectExpr("explode(buckets) AS bucket", "struct(company, node, load) AS centre")
     best = named(centre="max(centre)")
     followers = members.join(as_lookup(offers.groupBy("bucket").agg(*best)), "bucket")
-    followers = followers.groupBy("node", "load").agg(*best).where("node <> centre.node")
-    both = "stack(2, node, load, true, centre.node, centre.load, false) AS (node, load, passive)"
-    stars = followers.selectExpr("centre.node AS bucket", both).distinct()
-    return derive(stars, band=str(_ANY_BAND), label="node")
+    followers = followers.groupBy(*own).agg(*best).where("label <> centre.label")
+    both = "stack(2, node, label, load, true, centre.node, centre.label, centre.load, false)"
+    stars = followers.selectExpr("centre.node AS bucket", f"{both} AS (node, label, load, passive)")
+    return derive(stars.distinct(), band=str(_ANY_BAND))
 
 
 def _not_yet_connected(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The buckets with several labels. Nodes of one `label` are known to be connected."""
-    labels = links.groupBy("a").agg(*named(label="min(b)")).withColumnRenamed("a", "node")
-    labelled = derive(members.join(labels, "node", "left"), label="nvl(label, node)")
+    """The buckets with several labels once each label `a` has become its `b`.
+
+    Nodes of one `label` are known to be connected. Those with a bucket's commonest are `passive`.
+    """
+    renamed = links.groupBy(*named(label="a")).agg(*named(new_label="min(b)"))
+    labelled = derive(
+        members.join(as_lookup(renamed), "label", "left"), label="nvl(new_label, label)"
+    )
     mixed = (
         labelled.groupBy("bucket", "label")
         .count()
@@ -204,6 +227,43 @@ def _not_yet_connected(members: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _crowded_buckets(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The buckets that would take very many tiles, with their `company` of active nodes."""
+    sizes = named(company="count(*)", load="sum(load)")
+    active = candidates.where("NOT passive").groupBy("bucket").agg(*sizes)
+    return active.where(f"load > {_CROWDED_CHUNKS * similarity.chunk_shingles}").drop("load")
+
+
+def _loners(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` that has too many shingles to itself to be linked with any other of `texts`.
+
+    That is so for most documents that meet in a bucket only because they quote the same passage.
+    """
+    shards = shards_for(texts, texts.selectExpr("sum(octet_length(text))").first()[0])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = list(_shingle_sets(batch["text"], similarity))
+            owners = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
+            records = np.stack([np.concatenate(sets).view(np.int64), owners])
+            yield from shards.deal(_sole_owners(records)).to_batches()
+
+    def count(blocks: pa.Table) -> pa.Table:
+        owners = _sole_owners(unpack(blocks, 2))[1]
+        return pa.table(np.unique(owners[owners != _SEVERAL], return_counts=True), ["node", "own"])
+
+    counts = shards.gather(texts.mapInArrow(deal, BLOCK_SCHEMA))
+    counts = counts.applyInArrow(count, "node long, own long").groupBy("node")
+    sized = counts.agg(*named(own="sum(own)")).join(nodes, "node")
+    return sized.where(f"100 * (n_shingles - own) < {similarity.percent} * n_shingles").select("node")
+
+
+def _sole_owners(records: np.ndarray) -> np.ndarray:
+    """Records of a shingle and its owner, reduced to one per shingle."""
+    shingles, first, owners = np.unique(records[0], return_index=True, return_counts=True)
+    return np.stack([shingles, np.where(owners > 1, _SEVERAL, records[1, first])])
+
+
 def _shingle_sets(texts: pa.Array, similarity: Similarity) -> Iterator[np.ndarray]:
     words = Words(pc.ascii_lower(texts))
     shingles, counts = words.windows(similarity.shingle_words, _SEED, short_too=True)

@@ -30,12 +30,10 @@ from pyspark.sql.types import StructType
 
 from barlane.functions.sql import derive, named
 from barlane.llm.arrays import Words, blobs, bounds_of, ranges, slices
-from barlane.llm.blocks import BLOCK_SCHEMA, Shards, unpack
-from barlane.llm.frames import carried, restored, settle, shuffle_partitions, steps
-from barlane.operators.partitioning import as_lookup
+from barlane.llm.blocks import BLOCK_SCHEMA, Shards, shards_for, unpack
+from barlane.llm.frames import carried, restored, settle, steps
 
 WINDOW_WORDS = 13
-TEXT_BYTES_PER_SHARD = 6 << 20
 
 _FINGERPRINT_SEED, _CHECKSUM_SEED = 1, 2
 # An edge is a fingerprint and its coordinates: doc_id, variant, start. A link is two coordinates.
@@ -63,8 +61,7 @@ def remove_repeated_passages(
     rows, ids, size = docs.selectExpr(
         "count(*)", "count(DISTINCT doc_id)", "nvl(sum(octet_length(text)), 0)"
     ).first()
-    tasks = shuffle_partitions(docs)
-    shards = shards or Shards(tasks * (size // (tasks * TEXT_BYTES_PER_SHARD) + 1), tasks)
+    shards = shards or shards_for(docs, size)
     # Tells apart the texts of one id. It goes with every edge, where a constant takes no room.
     variant = "0L" if rows == ids else "xxhash64(text)"
     keyed = docs.selectExpr(

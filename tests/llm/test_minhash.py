@@ -8,8 +8,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from barlane.llm import plans
+from barlane.llm import minhash, plans
 from barlane.llm.minhash import Similarity, drop_near_duplicates, group_near_duplicates
+from barlane.llm.tiles import cut_into_tiles
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, WORD, documents, prose, stored, text_of, with_clashes
 
@@ -71,6 +72,22 @@ def test_a_large_group_around_the_threshold_loses_no_link(spark, chunk_shingles)
     assert_same_rows(group_near_duplicates(documents(spark, rows), similarity), brute_force(rows))
 
 
+def test_a_common_passage_does_not_make_all_its_documents_meet(spark, monkeypatch):
+    passage, sizes = prose(0, 100), []
+    rows = [(number, text_of(passage, prose(number, 40))) for number in range(1, 300)]
+    for group in (1, 2):
+        rows += [(group * 1000 + n, text_of(passage, prose(group, 40), [str(n)])) for n in range(99)]
+
+    def counted(members, *settings):
+        sizes.append(members.where("NOT passive").count())
+        return cut_into_tiles(members, *settings)
+
+    monkeypatch.setattr(minhash, "cut_into_tiles", counted)
+    result = group_near_duplicates(documents(spark, rows), Similarity(chunk_shingles=1000))
+    assert_same_rows(result, brute_force(rows))
+    assert sizes[-1] < len(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     same = text_of(prose(1, 50))
     rows = [(2, same), (2, same), (3, same), (4, None), (5, None), (None, "alone")]
