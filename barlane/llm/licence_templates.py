@@ -21,6 +21,27 @@ _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software
 with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer. 2.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+
+_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without specific prior written
+permission."""
+
+_BSD_TERMS = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 _APACHE_GRANT = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -43,6 +64,10 @@ def _statements(name: str) -> tuple[str, ...]:
     return tuple(f"{opening} {name}." for opening in openings)
 
 
+def _bsd(clauses: int, grant: str) -> tuple[str, ...]:
+    return (grant, f"{grant} {_BSD_TERMS}", *_statements(f"the BSD {clauses}-Clause License"))
+
+
 def _gnu(name: str, version: int) -> tuple[str, ...]:
     notice = _GNU_NOTICE.format(name=name, version=version)
     return (notice, *_statements(f"the GNU {name}, version {version}"))
@@ -56,8 +81,8 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (_MIT_GRANT, f"{_MIT_GRANT} {_MIT_TERMS}", *_statements("the MIT License")),
     "ISC": (_ISC_GRANT, *_statements("the ISC License")),
-    "BSD-2-Clause": _statements("the BSD 2-Clause License"),
-    "BSD-3-Clause": _statements("the BSD 3-Clause License"),
+    "BSD-2-Clause": _bsd(2, _BSD_GRANT),
+    "BSD-3-Clause": _bsd(3, f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE}"),
     "Apache-2.0": (
         _APACHE_GRANT,
         f"{_APACHE_GRANT} {_APACHE_TERMS}",

@@ -5,6 +5,8 @@ Each reports on a whole table, with digests in place of long texts, so that runs
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlane.functions.sql import literals
@@ -23,6 +25,9 @@ from barlane.llm.vocabulary import tokenizer_path
 from barlane.llm.web_archives import locate_records, read_records, resolve_revisits, write_packages
 from barlane.workspace import new_folder
 
+# DuckDB statements of what some of the plans return, each under the plan's name.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1

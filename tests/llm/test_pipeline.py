@@ -5,6 +5,8 @@ from __future__ import annotations
 from array import array
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -12,11 +14,24 @@ from barlane.llm.frames import settle
 from barlane.llm.plans import BYTE_TOKENIZER
 from barlane.llm.vocabulary import tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of, with_clashes
+from tests.test_executor_loss import lose_executors
 
 MORE = ", lang string, source string, n_chars long"
 
 
-def test_every_decision_takes_effect(spark, tmp_path):
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """After every write, all shuffle output and cached blocks are lost."""
+    write = DataFrameWriter.parquet
+
+    def write_and_lose(writer, path):
+        write(writer, path)
+        lose_executors(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
+
+
+def test_every_decision_takes_effect(spark, tmp_path, losing_executors):
     first, second, third = prose(1, 200), prose(2, 200), prose(3, 80)
     rows = [
         (1, text_of(first), "en", "a", 0),
