@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from barlane import workspace
 from barlane.plans.index import PLANS
 from barlane.schemas import BAR_SCHEMA, REJECT_SCHEMA
 from barlane.sources.datasets import stored_log
@@ -25,11 +26,13 @@ def lose_executors(spark):
 
 
 def after_a_loss(table):
-    """A sink that loses the executors just before each append to `table`."""
+    """A sink that computes its rows, loses the executors, and only then appends to `table`."""
 
     def append(rows, load_id):
-        lose_executors(table.spark)
-        table.append(rows, load_id)
+        with workspace.cached(rows):
+            rows.count()
+            lose_executors(table.spark)
+            table.append(rows, load_id)
 
     return SimpleNamespace(schema=table.schema, append=append)
 
