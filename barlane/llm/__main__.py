@@ -32,7 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--output", help="new folder for the result; default: show some rows")
         command.set_defaults(plan=plan)
     args = parser.parse_args(argv)
-    result = args.plan(local_session(args.local) if args.local else cluster_session(), args.data_dir)
+    spark = local_session(args.local) if args.local else cluster_session()
+    result = args.plan(spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -3,8 +3,8 @@
 Equal vectors are one node. Random hyperplanes sort the nodes into cells, several times over, and
 only their codes travel to the cells. There the inner product of each pair is estimated, and a pair
 whose upper confidence bound lies below the threshold is done with. Only nodes with another kind of
-pair get their full vector, for the exact cosine. Tasks return counts of links and a spanning forest,
-never the pairs, so a large group of near copies gives no more rows than it has members per tile.
+pair get their full vector, for the exact cosine. Tasks return counts of links and a spanning
+forest, never the pairs, so a tile of near copies gives no more rows than it has members.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from barlane.llm.tiles import (
 
 _NUMBERS_AT_ONCE = 1 << 20
 _CODES = "node long, dimension int, code binary, factors array<float>, cells array<long>"
+_DIGEST = "struct(xxhash64(vector), xxhash64(1, vector))"
 _USABLE = "forall(vector, x -> nvl(abs(x) < double('inf'), false)) AND exists(vector, x -> x <> 0)"
 
 
@@ -70,7 +71,7 @@ def group_similar_vectors(vectors: DataFrame, closeness: Closeness = Closeness()
     are ignored, and an empty table gives no rows.
     """
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
-    rows = derive(rows, digest=f"if({_USABLE}, struct(xxhash64(vector), xxhash64(1, vector)), NULL)")
+    rows = derive(rows, digest=f"if({_USABLE}, {_DIGEST}, NULL)")
     distinct = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
     distinct = distinct.agg(*named(first_id="min(vec_id)", copies="count(*)"))
     with steps(vectors.sparkSession) as keep:
@@ -105,8 +106,8 @@ def _compare(nodes: DataFrame, codes: DataFrame, closeness: Closeness) -> DataFr
     tiles = cut_into_tiles(members, closeness.cell_rows)
     undecided = map_tiles(tiles, partial(_screen, closeness), tiles.schema.toDDL())
     full = nodes.select("node", "vector", "copies").join(codes.select("node", "cells"), "node")
-    recompute = partial(_recompute, closeness)
-    return map_tiles(undecided.join(full, "node"), recompute, "node long, partners long, label long")
+    schema = "node long, partners long, label long"
+    return map_tiles(undecided.join(full, "node"), partial(_recompute, closeness), schema)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

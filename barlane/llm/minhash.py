@@ -194,7 +194,9 @@ def _around_centres(members: DataFrame) -> DataFrame:
     An original has more company in its buckets than any of its edited copies.
     """
     own = ["node", "label", "load"]
-    nodes = members.groupBy(*own).agg(*named(company="sum(company)", buckets="collect_list(bucket)"))
+    nodes = members.groupBy(*own).agg(
+        *named(company="sum(company)", buckets="collect_list(bucket)")
+    )
     offers = nodes.selectExpr(
         "explode(buckets) AS bucket", "struct(company, node, label, load) AS centre"
     )
@@ -255,7 +257,7 @@ def _loners(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     counts = shards.gather(texts.mapInArrow(deal, BLOCK_SCHEMA))
     counts = counts.applyInArrow(count, "node long, own long").groupBy("node")
     sized = counts.agg(*named(own="sum(own)")).join(nodes, "node")
-    return sized.where(f"100 * (n_shingles - own) < {similarity.percent} * n_shingles").select("node")
+    return sized.where(f"100 * own > {100 - similarity.percent} * n_shingles").select("node")
 
 
 def _sole_owners(records: np.ndarray) -> np.ndarray:

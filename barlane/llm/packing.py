@@ -78,8 +78,9 @@ class RoundRobin:
             sent_before, deficit = divmod(passed * queue.weight, rivals)
             credit = deficit + np.cumsum(np.r_[0, room]) * queue.weight
             sent = np.minimum(sent_before + credit // rivals, queue.tokens)
-            offsets = size - room
-            room, passed, rivals = room - np.diff(sent), passed - int(sent[0]), rivals - queue.weight
+            offsets, room = size - room, room - np.diff(sent)
+            passed -= int(sent[0])
+            rivals -= queue.weight
         return sent, offsets
 
     def sequence_of(self, index: int, token: int) -> int:

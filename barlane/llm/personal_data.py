@@ -103,7 +103,8 @@ def gaps_between(text: str, spans: str) -> str:
     gap = "decode(concat(X'0000FEFF', substring(wide, 4 * low + 1, 4 * (high - low))), 'UTF-32')"
     gaps = let(
         f"zip_with(concat(array(0), {running('span_ends', 'greatest({}, {})')}), "
-        f"concat({spans}.start, array(length({text}))), (low, high) -> if(low > high, NULL, {gap}))",
+        f"concat({spans}.start, array(length({text}))), "
+        f"(low, high) -> if(low > high, NULL, {gap}))",
         wide=f"encode({text}, 'UTF-32')",
         span_ends=f"{spans}.`end`",
     )

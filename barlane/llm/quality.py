@@ -126,7 +126,9 @@ def judge_quality(
         n=f"struct({listed(f'bigint({count}) AS {name}' for name, count in counts.items())})",
     )
     judged = docs.selectExpr(carried(docs), "text", f"{verdict} AS verdict").selectExpr(
-        "*", "verdict.counts.*", "verdict.failed AS failed_rules", "size(verdict.failed) = 0 AS kept"
+        *("carried", "text", "verdict.counts.*"),
+        "verdict.failed AS failed_rules",
+        "size(verdict.failed) = 0 AS kept",
     )
     return restored(judged, docs, *counts, "failed_rules", "kept")
 

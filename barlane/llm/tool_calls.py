@@ -49,8 +49,8 @@ def format_conversations(
     the role `tool` has a `tool_call_id`. An argument `{"$result": id}` uses another call's result.
 
     Returns `conv_id`, `first_turn`, `part`, `n_messages`, `n_calls`, `n_results` (those linked),
-    `faults` and `json`. A conversation is one row, unless it is so long that it continues in further
-    rows, ordered by `first_turn` and `part`. Each covers `part_turns` turns and entries at most.
+    `faults` and `json`. A conversation is one row, but a very long one continues in further rows,
+    ordered by `first_turn` and `part`. Each covers `part_turns` turns and entries at most.
 
     A fault is `<kind>:<call id>`. The kinds are `unknown_tool`, `bad_json`, `bad_argument` (with
     the path and keyword), `cycle` (in one, or waiting for one), `unknown_reference` (to no answered

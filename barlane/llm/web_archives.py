@@ -75,9 +75,9 @@ def write_packages(
     and only those of the attempt that succeeded are listed. Of equal payloads of 100 bytes or more,
     that with the smallest `page_id` is a response, and the others revisit it.
 
-    A null `html` is an empty payload and a null `url` is `about:blank`. Rows that share the smallest
-    id are all responses, and a null id comes after all others. Other columns are ignored, and an
-    empty table gives no package.
+    A null `html` is an empty payload and a null `url` is `about:blank`. Rows that share the
+    smallest id are all responses, and a null id comes after all others. Other columns are ignored,
+    and an empty table gives no package.
     """
     home = Folder(pages.sparkSession, folder)
     home.make()

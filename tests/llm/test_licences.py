@@ -62,7 +62,8 @@ def test_comments_wrapping_claims_and_spelling_do_not_matter(spark):
 
 def test_a_tie_at_the_threshold_goes_to_the_first_name(spark):
     templates = {"b": ["one two three"], "a's": ["two three four"], "c": ["", "one"]}
-    assert scanned(spark, ["one two three four", "one"], templates=templates) == [[("a's", 0.8)], []]
+    found = scanned(spark, ["one two three four", "one"], templates=templates)
+    assert found == [[("a's", 0.8)], []]
 
 
 def test_odd_rows(spark):

@@ -76,7 +76,7 @@ def test_a_common_passage_does_not_make_all_its_documents_meet(spark, monkeypatc
     passage, sizes = prose(0, 100), []
     rows = [(number, text_of(passage, prose(number, 40))) for number in range(1, 300)]
     for group in (1, 2):
-        rows += [(group * 1000 + n, text_of(passage, prose(group, 40), [str(n)])) for n in range(99)]
+        rows += [(group * 1000 + n, f"{rows[group][1]} {n}") for n in range(99)]
 
     def counted(members, *settings):
         sizes.append(members.where("NOT passive").count())

@@ -65,7 +65,8 @@ def test_stored_documents_match_brute_force(spark, medium_dir):
 
 def test_odd_rows_and_overlapping_matches(spark):
     draws = random.Random(0)
-    parts = "a@b.c|x|@|.|-|+|😀|\ufeff| |\n|1|007|256|10.0.0.255|4111 1111 1111 1111|+1 (555) 010-0199"
+    parts = "a@b.c|x|@|.|-|+|😀|\ufeff| |\n|1|007|256|10.0.0.255"
+    parts += "|4111 1111 1111 1111|+1 (555) 010-0199"
     texts = ["".join(draws.choices(parts.split("|"), k=draws.randrange(14))) for _ in range(1500)]
     rows = [*enumerate([*texts, *ODD_TEXTS, "a@b.c+d@e.f"]), *[(None, "a@b.c")] * 2]
     docs = with_clashes(documents(spark, rows), "spans")
