@@ -133,7 +133,8 @@ def backfill_requests(
     )
     latest, earlier = "get(requests, 0)", "slice(requests, 2, array_size(requests))"
     extend_or_open = f"""(requests, day) -> if(datediff(day, {latest}[0]) <= {span_days},
-        array_prepend({earlier}, array_append({latest}, day)), array_prepend(requests, array(day)))"""
+        array_prepend({earlier}, array_append({latest}, day)),
+        array_prepend(requests, array(day)))"""
     newest_first = f"""aggregate(array_except(trading_days, nvl(loaded, array())),
         cast(array() AS array<array<date>>), {extend_or_open})"""
     return (

@@ -117,7 +117,9 @@ def consumer_lag(
         derive(_positions(commits, chunk_width), own_chunk=whole_units("next_offset", chunk_width))
     )
     own_chunks = positions.selectExpr(
-        *PARTITION_KEY, "next_offset AS from_offset", f"(own_chunk + 1) * {chunk_width} AS to_offset"
+        *PARTITION_KEY,
+        "next_offset AS from_offset",
+        f"(own_chunk + 1) * {chunk_width} AS to_offset",
     )
     near_positions = chunked.where(around_ranges(own_chunks.collect()))
     parts = (

@@ -50,7 +50,9 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch the universe's recent bars from the feed and publish them."""
     fetcher = _live_feed(args) or recorded_feed(_read(spark, args.replies, "feed_replies"))
     universe, log = _universe(spark, args), _log(spark, args)
-    report = publish_history(universe, fetcher, log, args.topic, series=args.series, **_window(args))
+    report = publish_history(
+        universe, fetcher, log, args.topic, series=args.series, **_window(args)
+    )
     for symbol, detail in report.select("symbol", "detail").dropna().toLocalIterator():
         print(f"could not fetch {symbol!r}: {detail}", file=sys.stderr)
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barlane.analytics.quality import backfill_requests
-from barlane.functions.sql import derive, literal, named
+from barlane.functions.sql import derive, literal
 from barlane.operators.ordering import keep_least
 from barlane.operators.replies import bar_messages, parse_replies, unpack_bars
 from barlane.operators.validation import apply_error_policy, classify_messages
@@ -49,12 +49,11 @@ def run_backfill(
     failures = pages.where("error IS NOT NULL").select(*_REQUEST, "error")
     for failure in failures.toLocalIterator():
         _LOG.warning("could not backfill %r from %s on: %s", *failure)
+    outcome = "coalesce(loaded, error, 'unavailable') AS outcome"
     return (
         missing.join(derive(table.read(), loaded="'loaded'"), list(BAR_KEY), "left")
         .join(failures, _REQUEST, "left")
-        .select(
-            *BAR_KEY, "request_no", *PRICES, *named(outcome="coalesce(loaded, error, 'unavailable')")
-        )
+        .selectExpr(*BAR_KEY, "request_no", *PRICES, outcome)
     )
 
 

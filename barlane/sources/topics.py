@@ -195,9 +195,9 @@ class KafkaLog:
     """Topics on a broker, through Spark's Kafka connector.
 
     `client` holds Kafka client settings such as `security.protocol` or `sasl.jaas.config`, and
-    `stream_options` the connector's own, such as `maxOffsetsPerTrigger`, which defaults to a million
-    per core. The connector takes bounds for every partition or for none, so reading ranges together
-    with all other partitions needs the topics' `partition_counts`.
+    `stream_options` the connector's own, such as `maxOffsetsPerTrigger`, which defaults to a
+    million per core. The connector takes bounds for every partition or for none, so reading ranges
+    together with all other partitions needs the topics' `partition_counts`.
     """
 
     spark: SparkSession
@@ -265,9 +265,9 @@ class KafkaLog:
             options["minPartitions"] = str(self.spark.sparkContext.defaultParallelism)
         return options
 
-    def _bounds(self, topics: Topics, ranges: OffsetRanges) -> dict[str, dict[int, tuple[int, int]]]:
+    def _bounds(self, topics: Topics, ranges: OffsetRanges) -> dict[str, dict[int, tuple]]:
         """Per topic and partition to read, its first offset and its end."""
-        wanted: dict[str, dict[int, tuple[int, int]]] = {}
+        wanted: dict[str, dict[int, tuple]] = {}
         if ranges.others:
             if not (isinstance(topics, Sequence) and set(topics) <= set(self.partition_counts)):
                 raise ValueError("a backlog is read from named topics with known partition counts")

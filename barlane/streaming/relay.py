@@ -39,4 +39,5 @@ def relay_topics(
             target.publish(clean_topic, encode_messages(in_order, BAR_FIELDS, key="bar_key"))
             target.publish(dead_topic, batch.where("bar_key IS NULL").select("original.*"))
 
-    return run.for_each_batch(classified.selectExpr(*MESSAGE_ID, "record", bar_key, original), relay)
+    routed = classified.selectExpr(*MESSAGE_ID, "record", bar_key, original)
+    return run.for_each_batch(routed, relay)

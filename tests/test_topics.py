@@ -136,7 +136,8 @@ def test_loading_a_backlog_gives_the_broker_both_bounds(spark, broker, outputs,
         cli.main(["load", f"--log=kafka://{SERVERS}", "--topics=bars", "--partitions=2", *tables])
     asked = [json.loads(row[3]) for row in rows_of(outputs.table("rejects", REJECT_SCHEMA).read())]
     assert sorted((options["startingoffsets"], options["endingoffsets"]) for options in asked) == [
-        (json.dumps({"bars": {0: -2, 1: start}}), '{"bars": {"0": -1, "1": -1}}') for start in (-2, 6)
+        (json.dumps({"bars": {0: -2, 1: start}}), '{"bars": {"0": -1, "1": -1}}')
+        for start in (-2, 6)
     ]
 
 

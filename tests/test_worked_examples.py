@@ -74,7 +74,7 @@ def test_backfill_from_history(table, outputs):
     stored = outputs.table("bars", rows=table("daily_bars", series("A", None)))
     fed = [("A", 0, 1.0), ("A", 1, 2.0), ("A", 1, 3.0), ("A", 2, None), ("A", 3, 4.0)]
     fed += [("A", 4, 5.0), ("UNLISTED", 1, 6.0)]
-    rows = [(seq, name, "EQ", str(day(n)), *[price] * 5) for seq, (name, n, price) in enumerate(fed)]
+    rows = [(n, name, "EQ", str(day(at)), *[price] * 5) for n, (name, at, price) in enumerate(fed)]
     added = backfill_from_history(stored, table("feed_history", rows), ["A"], day(3))
     assert_same_rows(added, [flat_bar("A", day(1), 3.0), flat_bar("A", day(3), 4.0)])
 
