@@ -250,10 +250,11 @@ class Table:
         self._replace(rows.selectExpr("*", f"{literal(day)} AS {BY_LOAD.column}"), [day], fold_id)
 
     def _replace(self, laid_out: DataFrame, emptied: Iterable[str], load_id: str) -> None:
-        marks = {folder: self._replacement_mark(folder) for folder in self._update_entry().values()}
+        before, emptied = self._update_entry(), set(emptied)
+        marks = {label: self._replacement_mark(before[label]) for label in emptied & before.keys()}
         self._write_once(laid_out, emptied, load_id)
-        for folder in marks.keys() - self._update_entry().values():
-            self._folder.make(marks[folder])
+        for label, folder in before.items() - self._update_entry().items():
+            self._folder.make(marks.get(label) or self._replacement_mark(folder))
 
     def _replacement_mark(self, folder: str) -> str:
         """What a folder gets when it is replaced. The name holds how many files it had."""

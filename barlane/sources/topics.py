@@ -276,9 +276,9 @@ class KafkaLog:
                 wanted[topic] = dict.fromkeys(numbers, (_EARLIEST, _LATEST))
         bounds = _subscribed(ranges.bounds, topics).select(*OFFSET_RANGE_SCHEMA.names)
         for topic, number, start, end in bounds.collect():
-            partitions = wanted.setdefault(topic, {})
+            partitions, start = wanted.setdefault(topic, {}), max(start or 0, 0)
             partitions[number] = start or _EARLIEST, _LATEST if end is None else end
-            if end is not None and end <= (start or 0):
+            if end is not None and end <= start:
                 del partitions[number]
         return {topic: partitions for topic, partitions in wanted.items() if partitions}
 
