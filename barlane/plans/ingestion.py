@@ -107,7 +107,7 @@ def ingest_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     both sides. The stored log stands in for a `KafkaLog`, and ORC for a warehouse's connector.
     """
     outputs = Outputs(spark, "ingest_live_broker")
-    log = replace(stored_log(spark, data_dir), stream_options={"maxBytesPerTrigger": "2g"})
+    log = replace(stored_log(spark, data_dir), stream_options={"maxBytesPerTrigger": str(2 << 30)})
     warehouse = WarehouseTable(spark, "orc", {"path": outputs.path("bars"), "compression": "lz4"})
     rejects = outputs.table("rejects", REJECT_SCHEMA)
     run = outputs.run(every="100 milliseconds")

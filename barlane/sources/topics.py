@@ -12,7 +12,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlane.functions.sql import listed, literal, named, one_of
+from barlane.functions.sql import derive, listed, literal, named, one_of
 from barlane.operators.offsets import OffsetRanges, end_offsets, within_ranges
 from barlane.operators.partitioning import idles_cores, spread_messages
 from barlane.schemas import MESSAGE_SCHEMA, OFFSET_RANGE_SCHEMA
@@ -131,9 +131,10 @@ class FolderLog:
         )
         shares = placed.groupBy("msg_partition", "task")
         shares = shares.agg(*named(size="count(*)", last_place="max(place)"))
-        so_far = "sum(size) OVER (PARTITION BY msg_partition ORDER BY task)"
-        end = f"array({listed(f'{end}L' for end in ends)})[int(msg_partition)] + {so_far}"
-        shares = stage(shares.selectExpr("*", f"{end} AS end_offset"))
+        by_task = "OVER (PARTITION BY msg_partition ORDER BY task)"
+        start = f"array({listed(f'{end}L' for end in ends)})[int(msg_partition)]"
+        end_offset = f"{start} + sum(size) {by_task}"
+        shares = stage(derive(shares, end_offset=end_offset, next=f"lead(task) {by_task}"))
         numbered = placed.join(shares, ["msg_partition", "task"]).selectExpr(
             f"{literal(topic)} AS topic",
             "msg_partition",
@@ -142,8 +143,8 @@ class FolderLog:
             "msg_key",
             "msg_value",
         )
-        for number, end_offset in shares.groupBy("msg_partition").max("end_offset").collect():
-            ends[number] = end_offset
+        for last in shares.where("next IS NULL").collect():
+            ends[last.msg_partition] = last.end_offset
         with folder.scratch() as incoming:
             numbered.write.parquet(f"{folder.path}/{incoming}sent")
             folder.write_text(f"{incoming}sent/{_END_OFFSETS}", json.dumps(ends))
