@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from barlane.functions.sql import derive, listed, literal, named, one_of
 from barlane.llm.arrays import blobs, bytes_of, slices
 from barlane.llm.frames import settle
-from barlane.llm.vocabulary import ChunkMemo, read_tokenizer, require_byte_level
+from barlane.llm.vocabulary import ChunkMemo, preparation, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 OWN_QUEUES = 64
@@ -118,7 +118,7 @@ def pack_mixture(
     if weights is not None and not (weights and min(weights.values()) > 0):
         raise ValueError("weights must be positive")
     spec = read_tokenizer(tokenizer_file)
-    require_byte_level(json.loads(spec))
+    preparation(json.loads(spec))
     # Until they are placed, ids are stored and shuffled in as few bytes as they need.
     stored = np.min_scalar_type(max(end_id, *Tokenizer.from_str(spec).get_vocab().values()))
     rows = docs.selectExpr(

@@ -15,9 +15,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, repeat
 
-from tokenizers import Tokenizer
-
-from barlane.llm.vocabulary import require_byte_level
+from barlane.llm.vocabulary import preparation
 
 BLOCK_CHARS = 4096
 
@@ -59,8 +57,7 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
-        require_byte_level(spec)
-        model = spec["model"]
+        steps, model = preparation(spec), spec["model"]
         options = ("dropout", "continuing_subword_prefix", "ignore_merges")
         if model["type"] != "BPE" or any(model.get(option) for option in options):
             raise ValueError("only plain byte-pair merges are supported")
@@ -80,7 +77,6 @@ class Encoder:
         self._find_special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)").search
         self._special_chars = max(map(len, self._special), default=1)
 
-        steps = Tokenizer.from_str(json.dumps(spec | {"model": {"vocab": {}, "merges": []}}))
         self._normalise = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
         self._raw = self._normal = self._symbols = ""

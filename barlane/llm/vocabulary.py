@@ -5,19 +5,23 @@ Token ids travel as binary values, each id a little-endian unsigned 32-bit integ
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from barlane.llm.arrays import blobs, bytes_of
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_REMEMBERED_CHUNKS = 400_000
+_KNOWN_STEPS = {"NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
+_REMEMBERED_CHUNKS = 600_000
 _REMEMBERED_CHUNK_BYTES = 40
 _CHUNKS_PER_CALL = 4096
 
@@ -37,34 +41,35 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text("utf-8")
 
 
-def parts_of(step: dict | None) -> list[dict]:
+def _parts_of(step: dict | None) -> list[dict]:
     """The single steps of a tokenizer's normaliser or pre-tokeniser."""
     if step and step["type"] == "Sequence":
         inner = step.get("normalizers") or step.get("pretokenizers") or []
-        return [part for each in inner for part in parts_of(each)]
+        return [part for each in inner for part in _parts_of(each)]
     return [step] if step else []
 
 
-def require_byte_level(spec: dict) -> None:
-    """Refuse a tokenizer whose ids might change when a text is cut before a space."""
-    splitting = parts_of(spec["pre_tokenizer"])
-    kinds = {part["type"] for part in splitting + parts_of(spec["normalizer"])}
-    known = {"NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
-    splits = "Split" in kinds or any(part.get("use_regex") for part in splitting)
-    prefixes = any(part.get("add_prefix_space") for part in splitting)
-    reaches_out = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-        for token in spec["added_tokens"]
-    )
-    if "ByteLevel" not in kinds or kinds - known or not splits or prefixes or reaches_out:
-        raise ValueError("only byte-level tokenizers that split text into words are supported")
+def preparation(spec: dict) -> Tokenizer:
+    """A tokenizer with just the normaliser and pre-tokeniser of `spec`, if they are supported.
 
+    They must map bytes to symbols, and no word or special token may reach across a chunk's end.
+    """
+    steps = Tokenizer.from_str(json.dumps(spec | {"model": {"vocab": {}, "merges": []}}))
+    parts = _parts_of(spec["normalizer"]) + _parts_of(spec["pre_tokenizer"])
+    kinds, special = {part["type"] for part in parts}, spec["added_tokens"]
+    options = ("add_prefix_space", "lstrip", "rstrip", "single_word")
+    if "ByteLevel" in kinds and kinds <= _KNOWN_STEPS:
+        probe = "".join(f"a{mark} a{mark}\n" for mark in string.printable)
+        words = [probe[slice(*span)] for _, span in steps.pre_tokenizer.pre_tokenize_str(probe)]
+        whole = "\0\0".join([*words, *(token["content"] for token in special)]).encode()
+        is_cut = len(_chunk_ends(np.frombuffer(whole, np.uint8))) > 0
+        if not is_cut and not any(own.get(name) for own in parts + special for name in options):
+            return steps
+    raise ValueError("only byte-level tokenizers that split text into plain words are supported")
 
-class ChunkMemo:
-    """Encodes batches of texts by way of their distinct chunks, and remembers a bounded number.
 
-    A chunk ends before a space that follows a visible character. No token reaches across that.
-    """
+class ChunkMemo:
+    """Encodes batches of texts by way of their distinct chunks, and remembers a bounded number."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]]) -> None:
         self._encode = encode
@@ -73,12 +78,8 @@ class ChunkMemo:
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and the bounds of each text's. A null has none."""
         data, bounds = bytes_of(texts)
-        spaces = np.flatnonzero(data[2:] == 0x20) + 2
-        last, lead = data[spaces - 1], data[spaces - 2]
-        # Printable ASCII, or a two-byte character from U+00C0 on; none of them is white space.
-        visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[visible]] = is_cut[bounds] = True
+        is_cut[_chunk_ends(data)] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = blobs(data, cuts).dictionary_encode()
         distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
@@ -97,3 +98,15 @@ class ChunkMemo:
                 if len(chunks[place]) <= _REMEMBERED_CHUNK_BYTES:
                     self._known[chunks[place]] = encoded[place]
         return pa.array(encoded, pa.large_binary())
+
+
+def _chunk_ends(data: np.ndarray) -> np.ndarray:
+    """Where a space or line break follows a visible character, or a stop or comma a letter."""
+    rest = data[2:]
+    gaps = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n"))) + 2
+    last, lead = data[gaps - 1], data[gaps - 2]
+    # Printable ASCII, or a two-byte character from U+00C0 on; none of them is white space.
+    visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    marks = np.flatnonzero((rest == ord(".")) | (rest == ord(","))) + 2
+    after_letter = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
+    return np.concatenate([gaps[visible], marks[after_letter]])

@@ -107,6 +107,13 @@ def test_a_merge_before_its_part_is_refused():
         sufficient_lookahead([("ab", "c"), ("a", "b")])
 
 
+def test_a_tokenizer_whose_words_cross_a_line_break_is_refused():
+    spec = json.loads(read_tokenizer(tokenizer_path(plans.WORD_TOKENIZER)))
+    spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] += r"\n*"
+    with pytest.raises(ValueError, match="plain words"):
+        Encoder(json.dumps(spec))
+
+
 def test_readable_decoding_undoes_the_byte_spelling():
     spec = read_tokenizer(tokenizer_path(plans.WORD_TOKENIZER))
     ids = list(Encoder(spec).encode("Grüße, 世界"))
