@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, GroupedData
 from barlane.llm.arrays import mix
 from barlane.llm.frames import shuffle_partitions
 
-BLOCK_SCHEMA = "shard int, fields int, block binary"
+BLOCK_SCHEMA = "shard int, fields int, draw long, block binary"
 
 _TEXT_BYTES_PER_SHARD = 6 << 20
-_BLOCKS = pa.schema({"shard": pa.int32(), "fields": pa.int32(), "block": pa.binary()})
+_BLOCKS = pa.schema(
+    {"shard": pa.int32(), "fields": pa.int32(), "draw": pa.int64(), "block": pa.binary()}
+)
 
 
 @dataclass(frozen=True)
@@ -55,20 +57,23 @@ class Shards:
     def _deal(self, records: np.ndarray, width: int) -> pa.Table:
         if not records.size:
             return _BLOCKS.empty_table()
-        shard = (mix(records[0].view(np.uint64)) % self.count // width).astype(np.int32)
+        keys = mix(records[0].view(np.uint64))
+        shard = (keys % self.count // width).astype(np.int32)
         order = np.argsort((shard - shard.min()).astype(np.uint16), kind="stable")
         cuts = np.flatnonzero(np.diff(shard[order])) + 1
         compress = zstandard.ZstdCompressor(level=1).compress
         packed = [compress(_planes(part)) for part in np.split(records.take(order, 1), cuts, 1)]
+        # A task that is run again may order its records differently, but draws the same numbers.
+        draws = np.add.reduceat(keys[order], np.r_[0, cuts]).view(np.int64)
         shards = shard[order[np.r_[0, cuts]]]
-        return pa.table([shards, [len(records)] * len(packed), packed], schema=_BLOCKS)
+        return pa.table([shards, [len(records)] * len(packed), draws, packed], schema=_BLOCKS)
 
     def _narrowed(self, blocks: DataFrame, wide: int, narrow: int) -> DataFrame:
         def deal_again(lane: pa.Table) -> pa.Table:
             kinds = lane["fields"].unique().to_pylist()
             return pa.concat_tables(self._deal(unpack(lane, fields), narrow) for fields in kinds)
 
-        lanes = blocks.selectExpr("*", f"pmod(xxhash64(block), {wide}) AS lane")
+        lanes = blocks.selectExpr("*", f"pmod(draw, {wide}) AS lane")
         return lanes.groupBy("shard", "lane").applyInArrow(deal_again, BLOCK_SCHEMA)
 
 

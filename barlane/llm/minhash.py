@@ -254,7 +254,7 @@ def _loners(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
         owners = _sole_owners(unpack(blocks, 2))[1]
         return pa.table(np.unique(owners[owners != _SEVERAL], return_counts=True), ["node", "own"])
 
-    counts = shards.gather(texts.mapInArrow(deal, BLOCK_SCHEMA))
+    counts = shards.gather(texts.sortWithinPartitions("node").mapInArrow(deal, BLOCK_SCHEMA))
     counts = counts.applyInArrow(count, "node long, own long").groupBy("node")
     sized = counts.agg(*named(own="sum(own)")).join(nodes, "node")
     return sized.where(f"100 * own > {100 - similarity.percent} * n_shingles").select("node")

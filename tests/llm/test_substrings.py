@@ -107,3 +107,9 @@ def test_blocks_give_back_any_numbers():
     records = np.array([[2**63 - 1, -(2**63), 0, -1, 0], [0, 1, 2, 3, 4]])
     back = unpack(Shards(3, 1).deal(records), 2)
     assert (back[:, back[1].argsort()] == records).all()
+
+
+def test_a_block_is_routed_alike_whatever_the_order_of_its_records():
+    records = np.arange(200).reshape(2, 100)
+    dealt = [Shards(9, 1, 3).deal(rows.copy()) for rows in (records, records[:, ::-1])]
+    assert dealt[0].drop_columns("block") == dealt[1].drop_columns("block")
