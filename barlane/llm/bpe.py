@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from barlane.llm.arrays import blobs, slices
-from barlane.llm.frames import columns_except
+from barlane.llm.frames import VALID_TEXT, columns_except
 from barlane.llm.transducer import Decoder, Encoder
 from barlane.llm.vocabulary import ChunkMemo, read_tokenizer
 
@@ -24,7 +24,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     called `ids`. An empty table gives an empty result.
     """
     spec = read_tokenizer(tokenizer_file)
-    rows = docs.selectExpr(*columns_except(docs, "text", "ids"), "string(text) AS text")
+    rows = docs.selectExpr(*columns_except(docs, "text", "ids"), VALID_TEXT)
     return _replace_last(rows, partial(_encode, spec), "ids binary")
 
 

@@ -14,6 +14,9 @@ from barlane.workspace import new_folder
 
 Keep = Callable[[DataFrame], DataFrame]
 
+# Bytes that are not UTF-8 become U+FFFD.
+VALID_TEXT = "make_valid_utf8(string(text)) AS text"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

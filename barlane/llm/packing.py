@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from barlane.functions.sql import derive, listed, literal, named, one_of
 from barlane.llm.arrays import blobs, bytes_of, slices
-from barlane.llm.frames import settle
+from barlane.llm.frames import VALID_TEXT, settle
 from barlane.llm.vocabulary import ChunkMemo, preparation, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
@@ -125,7 +125,7 @@ def pack_mixture(
         "bigint(doc_id) AS doc_id",
         "string(source) AS source",
         "xxhash64(doc_id, text) AS draw",
-        "string(text) AS text",
+        VALID_TEXT,
     )
     tokenised = settle(rows.mapInArrow(partial(_tokenise, spec, end_id, stored), _TOKENISED))
     schedule = RoundRobin(_queues(tokenised, weights), length)

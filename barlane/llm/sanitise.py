@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from barlane.functions.sql import derive, evaluated_once, let, named, running
-from barlane.llm.frames import carried, restored, settle, steps
+from barlane.llm.frames import VALID_TEXT, carried, restored, settle, steps
 from barlane.llm.personal_data import (
     KINDS,
     TERM,
@@ -33,7 +33,6 @@ from barlane.llm.personal_data import (
 from barlane.operators.partitioning import as_lookup
 
 _ENTITY = ["kind", "entity"]
-_TEXT = "make_valid_utf8(string(text)) AS text"
 _ROW = "struct(doc_id, xxhash64(text) AS text_hash) AS identity"
 
 
@@ -68,7 +67,7 @@ def sanitise(
     A null text stays null and an empty one empty, both without spans. Null and repeated ids and
     repeated rows are returned like any other. An empty table gives an empty result.
     """
-    rows = docs.selectExpr(_ROW, _TEXT, carried(docs))
+    rows = docs.selectExpr(_ROW, VALID_TEXT, carried(docs))
     terms = settle(_replacements(revealing_terms(docs, policy), policy, taxonomy))
     size = terms.selectExpr("nvl(sum(octet_length(term || replacement) + 64), 0)").first()[0]
     lookup = terms.hint("broadcast" if size <= policy.broadcast_bytes else "merge")
@@ -91,7 +90,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Copies of one context count once, so copied documents neither invent nor hide a disclosure.
     """
-    rows = docs.selectExpr(_ROW, _TEXT)
+    rows = docs.selectExpr(_ROW, VALID_TEXT)
     with steps(docs.sparkSession) as keep:
         counts = keep(_occurrences(rows).groupBy("term").agg(*named(anywhere="count(*)")))
         total = counts.selectExpr("nvl(sum(anywhere), 0)").first()[0]

@@ -235,4 +235,4 @@ def _without(
     low = starts[words.first[row] + start]
     sizes = np.minimum(starts[words.first[row] + end], words.bounds[row + 1]) - low
     left = np.delete(words.data, ranges(low, sizes))
-    return blobs(left, words.bounds - bounds_of(sizes)[per_row]).cast(pa.string())
+    return blobs(left, words.bounds - bounds_of(sizes)[per_row]).view(pa.string())

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from barlane.functions.sql import derive, named
 from barlane.llm.arrays import slices
-from barlane.llm.frames import settle
+from barlane.llm.frames import VALID_TEXT, settle
 from barlane.llm.json_values import (
     Schema,
     canonical,
@@ -158,7 +158,7 @@ def _messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         "bigint(conv_id) AS conv_id",
         f"nvl(bigint(turn), {_NO_TURN}) AS turn",
         "string(role) AS role",
-        "string(text) AS text",
+        VALID_TEXT,
         f"cast({calls} AS {_CALLS}) AS calls",
         f"string({answered}) AS id",
     )

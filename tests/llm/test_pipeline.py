@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from barlane.llm.frames import settle
 from barlane.llm.plans import BYTE_TOKENIZER
+from barlane.llm.stages import cut_repeated_passages, pack_sequences
 from barlane.llm.vocabulary import tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, documents, prose, text_of, with_clashes
 from tests.test_executor_loss import lose_executors
@@ -65,6 +66,13 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark):
         assert result.where("NOT n_chars <=> length(text) OR kept <> 'kept'").isEmpty()
 
 
+def test_text_that_is_not_utf8_is_cut_and_packed(spark):
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF2062') AS text, 'a' AS source")
+    pieces = pack_sequences(spark, cut_repeated_passages(spark, docs, ""), "")
+    decode = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER)).decode
+    assert decode(array("I", pieces.first().ids)[:-1]) == "a\ufffd b"
+
+
 def test_an_empty_table(spark, tmp_path):
     documents(spark, [], MORE).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
