@@ -16,7 +16,7 @@ from barlane.plans.index import PLANS
 from barlane.schemas import BAR_SCHEMA, FEED_KEYS
 from barlane.sources.tables import BY_BAR_MONTH, Table
 from barlane.sources.topics import FolderLog
-from tests.building import deliver, numbered
+from tests.building import BAR, deliver, numbered, payload
 from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows, query, rows_of
 
 
@@ -84,6 +84,21 @@ def test_load_another_record_type_through_a_connector(spark, barlane, tmp_path):
     assert_same_rows(spark.read.orc(f"{tmp_path}/notes"), [(1, None)])
 
 
+def test_relay_then_load_and_backfill(spark, barlane, small_dir, tmp_path, capsys):
+    log, table = f"--log {tmp_path}/log", f"--table {tmp_path}/bars"
+    deliver(FolderLog(spark, f"{tmp_path}/log"), numbered([payload(), b"{"]))
+    barlane("relay", log, f"--topics bars --clean clean --dead dead --checkpoint {tmp_path}/at")
+    barlane("load", log, table, "--topics clean --divide-by month --policy validated")
+    bars = Table(spark, f"{tmp_path}/bars", BAR_SCHEMA, BY_BAR_MONTH)
+    assert_same_rows(bars.read(), [BAR])
+    barlane(
+        f"backfill {table} --as-of 2024-02-15 --universe {small_dir}/symbol_universe.parquet",
+        f"--calendar {small_dir}/trading_calendar.parquet",
+        f"--replies {small_dir}/backfill_replies.parquet",
+    )
+    assert f"|loaded|{bars.read().count() - 1}|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_mistyped_input_is_an_error_and_is_not_created(barlane, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         barlane(f"load --log {tmp_path}/typo --topics bars --table {tmp_path}/bars")
