@@ -9,6 +9,7 @@ memory depends on neither the length of a text nor that of a word.
 from __future__ import annotations
 
 import codecs
+import heapq
 import json
 import re
 import unicodedata
@@ -131,7 +132,7 @@ class Encoder:
         window = 2 * self.lookahead + 1
         while len(self._symbols) >= window:
             stable, emitted = window - self.lookahead, 0
-            for token in self._merged([*map(self._inner.get, self._symbols[:window])]):
+            for token in self._merged_by_heap([*map(self._inner.get, self._symbols[:window])]):
                 if emitted + self._sizes[token] > stable:
                     break
                 ids.append(token)
@@ -153,6 +154,27 @@ class Encoder:
                 ranks[place] = rank_of((made, tokens[place + 1]), none)
         return tokens
 
+    def _merged_by_heap(self, symbols: list[int]) -> Iterable[int]:
+        """`_merged` for a whole window, where a scan for each best pair would be quadratic."""
+        tokens, before = dict(enumerate(symbols)), list(range(-1, len(symbols)))
+        ranks = enumerate(map(self._ranks.get, zip(symbols, symbols[1:])))
+        queue = sorted((rank, place) for place, rank in ranks if rank is not None)
+
+        def rank_at(place: int) -> int | None:
+            own = tokens.get(place)
+            return self._ranks.get((own, tokens.get(place + self._sizes.get(own, 0))))
+
+        while queue:
+            rank, place = heapq.heappop(queue)
+            if rank_at(place) == rank:
+                del tokens[place + self._sizes[tokens[place]]]
+                tokens[place] = self._made[rank]
+                before[place + self._sizes[tokens[place]]] = place
+                for changed in (before[place], place):
+                    if (rank := rank_at(changed)) is not None:
+                        heapq.heappush(queue, (rank, changed))
+        return tokens.values()
+
 
 class Decoder:
     """Turns ids, fed in pieces of any size, into text.
