@@ -128,8 +128,9 @@ def read_records(located: DataFrame) -> DataFrame:
     stretches = located.selectExpr(
         "package", f"position DIV {_STRETCH_BYTES} AS stretch", "position", "length"
     )
-    in_order = stretches.repartition("package", "stretch").sortWithinPartitions(*stretches.columns)
-    return in_order.mapInArrow(
+    # These rows are so much smaller than their records that Spark would merge them into few tasks.
+    shared_out = stretches.repartition(shuffle_partitions(located), "package", "stretch")
+    return shared_out.sortWithinPartitions(*stretches.columns).mapInArrow(
         _read,
         "page_id long, url string, record_id string, record_type string, "
         "refers_to_record string, payload binary",
