@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from barlane.functions.sql import literal, literals, one_of
 from barlane.operators.ordering import keep_greatest
+from barlane.sources.files import escape_glob
 from barlane.sources.tables import BATCH_ID, FOLD_EVERY, Partitioning, Table
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -53,32 +54,35 @@ class LiveTable(Table):
         self._append_once(changes, load_id)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows. Only partitions with changes that are not yet folded are shuffled."""
-        batches = self._batches()
-        settled = set(self.partitions()).difference(batches)
-        touched = self.partitions_of(super().read(batches)) if batches and settled else []
-        changed = self._current(self._versions([*touched, *batches]))
-        rows = super().read(settled.difference(touched)).union(changed)
+        """The rows as of now. Only partitions with changes that are not yet folded are shuffled."""
+        folders = self._update_entry()
+        batches = _batches(folders)
+        settled, touched = folders.keys() - batches, []
+        if batches and settled:
+            touched = self.partitions_of(self._versions(folders, batches))
+        changed = self._current(self._versions(folders, touched + batches))
+        rows = self._versions(folders, settled - set(touched)).drop("version").union(changed)
         label = self.partitioning.expression
         return rows if partitions is None else rows.where(one_of(label, partitions))
 
     def lookup(self, keys: DataFrame, first: str, last: str = "~") -> DataFrame:
         """The current rows from partition `first` to `last` that agree with a row of `keys`."""
-        bounds = f"BETWEEN {literal(first)} AND {literal(last)}"
-        settled = [label for label in self.partitions() if first <= label <= last]
-        rows = self._versions(settled + self._batches())
-        rows = rows.where(f"{self.partitioning.expression} {bounds}")
+        folders = self._update_entry()
+        wanted = {label for label in folders if first <= label <= last}.union(_batches(folders))
+        in_reach = f"{self.partitioning.expression} BETWEEN {literal(first)} AND {literal(last)}"
+        rows = self._versions(folders, wanted).where(in_reach)
         return self._current(rows.join(keys, keys.columns, "left_semi"))
 
-    def _batches(self) -> list[str]:
-        return list(filter(BATCH_ID.fullmatch, self._update_entry()))
+    def _versions(self, folders: dict[str, str], partitions: Iterable[str]) -> DataFrame:
+        """The rows of `partitions` with a `version`: 0 if folded, else their batch's place.
 
-    def _versions(self, partitions: Iterable[str]) -> DataFrame:
-        """The rows of `partitions` with a `version`: 0 if folded, else their batch's place."""
-        column = self.partitioning.column
-        version = f"array_position(array({literals(['', *self._batches()])}), {column}) AS version"
-        rows = self.read_labelled().where(one_of(column, partitions))
-        return rows.selectExpr(f"* EXCEPT ({column})", version)
+        They are read from their folders, so that a later fold cannot change the result.
+        """
+        stored = folders.keys() & partitions
+        paths = [escape_glob(f"{self.path}/{folders[label]}") for label in stored]
+        label = "regexp_extract(_metadata.file_path, '=([^/=]+)/[^/]+$')"
+        version = f"array_position(array({literals(['', *_batches(folders)])}), {label}) AS version"
+        return self.spark.read.schema(self.schema).parquet(*paths).selectExpr("*", version)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return self._merge(versions).selectExpr(*self._columns())
@@ -88,5 +92,11 @@ class LiveTable(Table):
         return bool(BATCH_ID.fullmatch(earlier)) and load_id != earlier
 
     def _fold(self, batches: list[str], fold_id: str) -> None:
-        touched = self.partitions_of(super().read(batches))
-        self.rewrite(self._current(self._versions(touched + batches)), touched, fold_id)
+        folders = self._update_entry()
+        touched = self.partitions_of(self._versions(folders, batches))
+        self.rewrite(self._current(self._versions(folders, touched + batches)), touched, fold_id)
+
+
+def _batches(folders: dict[str, str]) -> list[str]:
+    """The batches that are not yet folded, oldest first."""
+    return list(filter(BATCH_ID.fullmatch, folders))

@@ -14,6 +14,7 @@ from pyspark.errors import SparkRuntimeException
 
 from barlane.functions.sql import derive
 from barlane.schemas import BAR_SCHEMA, REJECT_SCHEMA
+from barlane.sources.live_tables import Layout, LiveTable, latest_version
 from barlane.sources.tables import BY_BAR_MONTH, BY_LOAD, Table, WarehouseTable
 from tests.building import Crash, crash_once_after, flat_bar, frame
 from tests.comparing import assert_same_rows
@@ -150,6 +151,18 @@ def test_folding_bounds_the_partitions_of_streams_that_share_a_table(spark, tmp_
         assert_same_rows(handle.read(), [JUNE, *[MAY] * 8])
 
 
+def test_a_live_table_is_read_as_it_was_and_outlives_its_job(spark, tmp_path, bars):
+    layout = Layout(BAR_SCHEMA, BY_BAR_MONTH, latest_version(["symbol", "date"]))
+    table = LiveTable(spark, str(tmp_path / "live bars[1]"), layout, fold_every=2)
+    first, second, seen = uuid.uuid4(), uuid.uuid4(), [table.read()]
+    for load_id, bar in [(f"{first}-7", JUNE), (f"{second}-1", NEW_JUNE), (f"{second}-2", MAY)]:
+        table.upsert(bars(bar), load_id)
+        seen.append(table.read())
+    assert set(table.partitions()) == {"2024-06", f"{second}-2"}
+    for rows, expected in zip(seen, [[], [JUNE], [NEW_JUNE], [NEW_JUNE, MAY]]):
+        assert_same_rows(rows, expected)
+
+
 def test_a_folder_that_gained_a_file_is_not_offered_for_deletion(outputs, bars):
     table = outputs.table("bars", BAR_SCHEMA, BY_BAR_MONTH, rows=bars(JUNE))
     table.rewrite(table.read())
