@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 from datetime import date
 
+from barlane.analytics.quality import backfill_requests
 from barlane.jobs.backfill import run_backfill
 from barlane.plans import upkeep
+from barlane.plans.context import LAST_LOAD
 from barlane.schemas import BAR_SCHEMA, FEED_KEYS
-from barlane.sources.datasets import TABLE_SCHEMAS
+from barlane.sources.datasets import TABLE_SCHEMAS, read_table
 from barlane.sources.feed import live_feed, recorded_pages
 from tests.building import NOON, flat_bar, frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, query
+from tests.payloads import outcome
 
 JAN, FEB, MAR, JUN = DAYS = [date(2024, month, 10) for month in (1, 2, 3, 6)]
 
@@ -67,8 +70,33 @@ def test_a_live_feed_needs_no_pages(spark, outputs):
     assert [row.outcome for row in days.collect()] == ["loaded"] * 4
 
 
-def test_the_plan_accounts_for_every_planned_day(spark, small_dir):
-    days = upkeep.run_backfill_requests(spark, small_dir)
-    planned = upkeep.plan_backfill(spark, small_dir).select("symbol", "request_no", "missing_days")
-    assert_same_rows(days.groupBy("symbol", "request_no").count(), planned.collect())
-    assert days.where("(outcome = 'loaded') = (close IS NULL)").isEmpty()
+def answered(pages, symbol, first, last):
+    """A request's first sound prices per day, and its error, in plain Python."""
+    bars = {}
+    for month in range(first.month, last.month + 1):
+        page = pages.get((symbol, "EQ", date(2024, month, 1)))
+        if page is None or page["http_status"] != 200:
+            return bars, "http_error" if page else "no_reply"
+        try:
+            elements = [] + json.loads(page["body"])["data"]
+        except (TypeError, ValueError, KeyError):
+            return bars, "bad_body"
+        for sent in elements:
+            if not (isinstance(sent, dict) and sent.keys() >= set(FEED_KEYS.values())):
+                return bars, "bad_row"
+            bar = {"symbol": symbol} | {name: sent[key] for name, key in FEED_KEYS.items()}
+            _, _, day, *prices = outcome(json.dumps(bar).encode(), validated=True)
+            bars.setdefault(day, (*prices, "loaded"))
+    return bars, "unavailable"
+
+
+def test_the_plan_matches_plain_python(spark, small_dir):
+    replies = query(small_dir, "FROM backfill_replies ORDER BY reply_id").to_pylist()
+    pages = {(page["symbol"], page["series"], page["month_start"]): page for page in replies}
+    names = "daily_bars", "symbol_universe", "trading_calendar"
+    requests = backfill_requests(*(read_table(spark, small_dir, name) for name in names), LAST_LOAD)
+    expected = []
+    for symbol, number, *_, days in requests.collect():
+        bars, error = answered(pages, symbol, days[0], days[-1])
+        expected += [(symbol, day, number, *bars.get(day, [*[None] * 5, error])) for day in days]
+    assert_same_rows(upkeep.run_backfill_requests(spark, small_dir), expected)

@@ -19,7 +19,7 @@ from barlane.schemas import BAR_FIELDS, FEED_KEYS
 from barlane.sources.datasets import TABLE_SCHEMAS, read_table
 from barlane.sources.feed import live_feed
 from tests.building import frame
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of
 
 FEED_VALUES = "symbol, ch_timestamp AS date, open, high, low, close, vwap"
 
@@ -99,6 +99,17 @@ def test_an_unusable_reply_fails_only_its_symbol_and_says_why(spark, outputs):
     )
 
 
+def test_the_run_report_agrees_with_what_was_published(spark, hostile_dir):
+    report = publishing.publish_run_report(spark, hostile_dir)
+    error = """CASE WHEN cause IN ('timeout', 'refused') THEN 'http_error'
+        WHEN cause IN ('not_json', 'no_data') THEN 'bad_body' ELSE cause END AS error"""
+    expected = f"""SELECT symbol, count(rows.symbol) - count(error) AS sent, max(error) AS error
+        FROM (SELECT DISTINCT symbol FROM symbol_universe WHERE symbol IS NOT NULL)
+        LEFT JOIN ({STATEMENTS["publish_history"]}) AS rows USING (symbol) GROUP BY symbol"""
+    assert_matches_sql(report.selectExpr("symbol", "sent", error), hostile_dir, expected)
+    assert report.where("(cause IS NULL) <> (nullif(detail, '') IS NULL)").isEmpty()
+
+
 def test_a_reply_keeps_the_bars_before_its_first_bad_element(spark):
     sound = element("2024-03-01", math.nan)
     elements = [None, 5, "", "text", True, [], [sound], {}]
