@@ -42,7 +42,7 @@ def cut_into_tiles(
     )
     sized = members.join(as_lookup(sizes.where("members > 1 AND active_chunks > 0")), "bucket")
     chunked = derive(sized, chunk=f"pmod(hash(node), if({passive}, chunks, active_chunks))")
-    met = "explode(sequence(0, if(chunk < active_chunks, chunks, active_chunks) - 1)) AS met"
+    met = f"explode(sequence(0, if({passive}, active_chunks, chunks) - 1)) AS met"
     return chunked.selectExpr("*", met).selectExpr(
         *members.columns,
         "chunk",
