@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
+from codecs import charmap_decode
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -24,11 +25,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from barlane.functions.sql import derive, listed, literal, named, one_of
 from barlane.llm.arrays import blobs, bytes_of, slices
 from barlane.llm.frames import VALID_TEXT, settle
-from barlane.llm.vocabulary import ChunkMemo, preparation, read_tokenizer
+from barlane.llm.vocabulary import PLAIN_WORD, ChunkMemo, byte_symbols, preparation, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 OWN_QUEUES = 64
@@ -191,11 +193,7 @@ def _in_lanes(tokenised: DataFrame, schedule: RoundRobin, lane_tokens: int) -> D
 def _tokenise(
     spec: str, end_id: int, stored: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-    memo = ChunkMemo(lambda chunks: [encode(chunk).ids for chunk in chunks])
+    memo = ChunkMemo(partial(map, _chunk_encoder(spec)))
     for batch in slices(batches, "text"):
         ids, bounds = memo.ids(batch["text"])
         ids = np.insert(ids.astype(stored), bounds[1:], end_id)
@@ -211,6 +209,24 @@ def _tokenise(
         )
 
 
+def _chunk_encoder(spec: str) -> Callable[[str], list[int]]:
+    """The library's `encode`. A plain word that needs no preparing goes straight to its model."""
+    tokenizer, symbols = Tokenizer.from_str(spec), byte_symbols()
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+    only_maps_bytes = not tokenizer.normalizer and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+    special = tokenizer.get_added_tokens_decoder().values()
+    is_direct = only_maps_bytes and not any(token.content.isalpha() for token in special)
+
+    def encode(chunk: str) -> list[int]:
+        if is_direct and PLAIN_WORD.fullmatch(chunk):
+            return [token.id for token in merge(charmap_decode(chunk.encode(), None, symbols)[0])]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
+
+    return encode
+
+
 def _told_apart(draws: list[int]) -> Iterator[int]:
     """Repeated rows get different draws, or they would all queue in one lane."""
     seen: Counter[int] = Counter()

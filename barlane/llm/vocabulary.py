@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from array import array
 from collections.abc import Callable, Iterable
@@ -19,11 +20,15 @@ from tokenizers import Tokenizer
 from barlane.llm.arrays import blobs, bytes_of
 
 MAX_TOKENIZER_BYTES = 64 << 20
+# Most chunks: a space and some Latin letters. They are one word to every supported tokenizer.
+PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]{1,40}")
 
+# The bytes that a byte-level vocabulary spells as themselves. The others count up from U+0100.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _KNOWN_STEPS = {"NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
 _REMEMBERED_CHUNKS = 600_000
-_REMEMBERED_CHUNK_BYTES = 40
-_CHUNKS_PER_CALL = 4096
+_REMEMBERED_CHUNK_CHARS = 40
+_CHUNKS_PER_CALL = 256
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,6 +46,12 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text("utf-8")
 
 
+def byte_symbols() -> str:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    stand_ins = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in _VISIBLE_BYTES else next(stand_ins)) for byte in range(256))
+
+
 def _parts_of(step: dict | None) -> list[dict]:
     """The single steps of a tokenizer's normaliser or pre-tokeniser."""
     if step and step["type"] == "Sequence":
@@ -93,10 +104,11 @@ class ChunkMemo:
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
         for start in range(0, len(unknown), _CHUNKS_PER_CALL):
             places = unknown[start : start + _CHUNKS_PER_CALL]
-            for place, ids in zip(places, self._encode([chunks[place] for place in places])):
-                encoded[place] = array("I", ids).tobytes()
-                if len(chunks[place]) <= _REMEMBERED_CHUNK_BYTES:
-                    self._known[chunks[place]] = encoded[place]
+            new = [chunks[place] for place in places]
+            for place, chunk, ids in zip(places, new, self._encode(new)):
+                encoded[place] = packed = array("I", ids).tobytes()
+                if len(chunk) <= _REMEMBERED_CHUNK_CHARS:
+                    self._known[chunk] = packed
         return pa.array(encoded, pa.large_binary())
 
 
@@ -108,5 +120,8 @@ def _chunk_ends(data: np.ndarray) -> np.ndarray:
     # Printable ASCII, or a two-byte character from U+00C0 on; none of them is white space.
     visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     marks = np.flatnonzero((rest == ord(".")) | (rest == ord(","))) + 2
-    after_letter = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
+    last, lead = data[marks - 1], data[marks - 2]
+    # From a to z, and from ß to ÿ but for the division sign.
+    is_accented = (lead == 0xC3) & (last >= 0x9F) & (last != 0xB7)
+    after_letter = ((last >= ord("a")) & (last <= ord("z"))) | is_accented
     return np.concatenate([gaps[visible], marks[after_letter]])

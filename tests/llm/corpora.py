@@ -14,6 +14,7 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r",
     "one",
+    " ÀÉÎ ß, ÿ. ÷. ×, Øre",
     "\ufeffno\u00a0break\x1f\x85 İSTANBUL ΟΔΟΣ e\u0301 😀😀 中文\x00",
     "it's  I'LL\n\n <|endoftext|>x <|startoftext|> 12,345!!'s",
 ]
