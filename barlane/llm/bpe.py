@@ -48,7 +48,7 @@ def _replace_last(rows: DataFrame, work: Callable, added: str) -> DataFrame:
 
 
 def _encode(spec: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    memo = ChunkMemo(partial(map, Encoder(spec).encode))
+    memo = ChunkMemo(Encoder(spec).encode_each)
     for batch in slices(batches, "text"):
         yield batch.drop_columns("text").append_column("ids", blobs(*memo.ids(batch["text"])))
 

@@ -3,7 +3,8 @@
 Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023), show that more input can change
 only a bounded stretch at the end of a tokenisation, and that the bound follows from the merge list
 alone. Tokens before that stretch are final. The encoder emits them and forgets their input, so its
-memory depends on neither the length of a text nor that of a word.
+memory depends on neither the length of a text nor that of a word. Only a run of combining marks
+is held whole, since normalising may reorder it.
 """
 
 from __future__ import annotations
@@ -14,17 +15,15 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 
-from barlane.llm.vocabulary import preparation
+from barlane.llm.vocabulary import PLAIN_WORD, byte_symbols, preparation
 
 BLOCK_CHARS = 4096
 
 # No split pattern looks further past a word than the length of a contraction such as 'll.
 _SPLIT_LOOKAHEAD = 4
 _JOINING_JAMO = range(0x1160, 0x1200)
-# The bytes that a byte-level vocabulary spells as themselves. The others count up from U+0100.
-_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
@@ -70,8 +69,8 @@ class Encoder:
         }
         self._made = [vocabulary[left + right] for left, right in merges]
         self._sizes = {number: len(token) for token, number in vocabulary.items()}
-        self._inner = {symbol: vocabulary[symbol] for symbol in _byte_symbols()}
-        self._final = {symbol: vocabulary[symbol + suffix] for symbol in _byte_symbols()}
+        self._inner = {symbol: vocabulary[symbol] for symbol in byte_symbols()}
+        self._final = {symbol: vocabulary[symbol + suffix] for symbol in byte_symbols()}
 
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
@@ -96,6 +95,15 @@ class Encoder:
             for start in range(0, len(text), BLOCK_CHARS)
         )
 
+    def encode_each(self, texts: list[str]) -> Iterator[Iterable[int]]:
+        """`encode` for many texts. Those that are one word are normalised and split together."""
+        is_word = [PLAIN_WORD.fullmatch(text) is not None for text in texts]
+        joined = "".join(compress(texts, is_word))
+        words = self._split(self._normalise(joined))[::-1]
+        are_apart = len(words) == sum(is_word) and not self._find_special(joined)
+        for text, is_prepared in zip(texts, is_word):
+            yield self._end_word(words.pop()[0]) if is_prepared and are_apart else self.encode(text)
+
     def feed(self, piece: str, last: bool = False) -> list[int]:
         """The ids that `piece` makes final. After the `last` piece a new text can begin."""
         ids: list[int] = []
@@ -122,15 +130,20 @@ class Encoder:
                 self._extend_word(symbols[: len(text[start:cut].encode())], ids)
                 self._normal = text[cut:]
                 return
-            self._extend_word(symbols[:-1], ids)
-            ids += self._merged([*map(self._inner.get, self._symbols), self._final[symbols[-1]]])
-            self._symbols = ""
+            ids += self._end_word(symbols)
+
+    def _end_word(self, symbols: str) -> list[int]:
+        """Take in the rest of a word, which makes all its tokens final."""
+        ids: list[int] = []
+        self._extend_word(symbols[:-1], ids)
+        held, self._symbols = self._symbols, ""
+        return ids + self._merged([*map(self._inner.get, held), self._final[symbols[-1]]])
 
     def _extend_word(self, symbols: str, ids: list[int]) -> None:
         """Take in more of a word, and emit those tokens that `lookahead` symbols now follow."""
         self._symbols += symbols
         window = 2 * self.lookahead + 1
-        while len(self._symbols) >= window:
+        while len(self._symbols) > window:
             stable, emitted = window - self.lookahead, 0
             for token in self._merged_by_heap([*map(self._inner.get, self._symbols[:window])]):
                 if emitted + self._sizes[token] > stable:
@@ -191,7 +204,7 @@ class Decoder:
             raise ValueError("only byte-level decoders are supported")
         as_bytes = readable or spec["decoder"] is not None
         word_end = readable and spec["model"]["end_of_word_suffix"]
-        to_latin = {ord(symbol): byte for byte, symbol in enumerate(_byte_symbols())}
+        to_latin = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
 
         def spelling(token: str) -> bytes:
             if word_end and token.endswith(word_end):
@@ -216,12 +229,6 @@ class Decoder:
             yield self.feed(ids[start : start + BLOCK_CHARS], start + BLOCK_CHARS >= len(ids))
 
 
-def _byte_symbols() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary."""
-    stand_ins = iter(range(0x100, 0x200))
-    return [chr(byte if byte in _VISIBLE_BYTES else next(stand_ins)) for byte in range(256)]
-
-
 def _may_join_previous(character: str) -> bool:
     """Whether normalising might merge or swap `character` with the one before it."""
     is_mark = unicodedata.category(character) in ("Mn", "Mc", "Me", "Cn")
