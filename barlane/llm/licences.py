@@ -2,26 +2,31 @@
 
 The templates are constants of the plan, so there is no join, shuffle or Python on the executors.
 Sets of sizes a and b share at most min(a, b) bigrams, so a template is compared with a passage only
-if 2 min(a, b) / (a + b) reaches the threshold. That loses no match.
+if 2 min(a, b) / (a + b) reaches the threshold. A passage with too many words that no template has
+is ruled out for all of them at once, before its bigrams are formed. Neither bound loses a match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from barlane.functions.sql import let, listed, literal
+from barlane.functions.sql import let, listed, literal, literals, one_of
 from barlane.llm.frames import carried, restored
 from barlane.llm.licence_templates import TEMPLATES
 
 DICE_PERCENT = 80
 
 # A claim of copyright names a year and a holder, which no template can foresee.
-_CLAIM = r"(?:copyright|©)(?: \(c\)| ©)? [0-9]{4}[^.\n]*"
+_CLAIM = r"copyright(?: \(c\)| copyright)? [0-9]{4}[^.\n]*"
 _BETWEEN_WORDS = r"[^\p{L}\p{N} \n]+"
 # Spellings that the SPDX matching guidelines treat as equal.
 _SPELLINGS = {"licence": "license", "https": "http", "&": " and "}
+_BIGRAMS = (
+    "array_distinct(transform(slice(terms, 2, size(terms)), "
+    "(term, place) -> concat_ws(' ', terms[place], term)))"
+)
 
 
 def scan_licences(
@@ -47,20 +52,15 @@ def scan_licences(
     )
     if not wordings:
         raise ValueError("there are no templates")
-    prepared = docs.sparkSession.sql(f"SELECT inline(array({wordings}))").selectExpr(
-        "licence", f"{_bigrams(_normalised('wording'))} AS bigrams"
-    )
-    known = listed(
-        f"struct({literal(licence)} AS licence, {len(bigrams)}L AS size, "
-        f"array({listed(map(literal, bigrams))}) AS bigrams)"
-        for licence, bigrams in prepared.collect()
-    )
+    table = docs.sparkSession.sql(f"SELECT inline(array({wordings}))")
+    as_bigrams = let(_BIGRAMS, terms=_terms(_normalised("wording")))
+    prepared = table.selectExpr("licence", as_bigrams).collect()
     stated = let(
         "filter(matches, (own, place) -> array_position(names, own.licence) = place + 1)",
         whole=_normalised("nvl(string(text), '')"),
         passages=r"concat(array(whole), split(whole, '\n *\n'), split(whole, '\n'))",
         matches="sort_array(array_distinct(array_compact(transform(array_distinct(passages), "
-        f"passage -> {_best_match('passage', f'array({known})', percent)}))))",
+        f"passage -> {_best_match('passage', prepared, percent)}))))",
         names="matches.licence",
     )
     licences = f"transform({stated}, own -> struct(own.licence, -own.rank AS dice)) AS licences"
@@ -69,28 +69,38 @@ def scan_licences(
 
 def _normalised(text: str) -> str:
     """`text` as lower-case words, spaces and line breaks."""
-    text = f"regexp_replace(lower({text}), {literal(_CLAIM)}, '')"
+    text = f"regexp_replace(replace(lower({text}), '©', 'copyright'), {literal(_CLAIM)}, '')"
     for spelling, usual in _SPELLINGS.items():
         text = f"replace({text}, {literal(spelling)}, {literal(usual)})"
     return f"regexp_replace({text}, {literal(_BETWEEN_WORDS)}, ' ')"
 
 
-def _bigrams(normalised: str) -> str:
-    return let(
-        "array_distinct(transform(slice(terms, 2, size(terms)), "
-        "(term, place) -> concat_ws(' ', terms[place], term)))",
-        terms=f"array_remove(split(replace({normalised}, '\\n', ' '), ' '), '')",
-    )
+def _terms(normalised: str) -> str:
+    return f"array_remove(split(replace({normalised}, '\\n', ' '), ' '), '')"
 
 
-def _best_match(passage: str, templates: str, percent: int) -> str:
+def _best_match(passage: str, templates: list[Row], percent: int) -> str:
     """The closest of `templates`, with its coefficient negated as `rank`; null if none is close."""
+    known = listed(
+        f"struct({literal(licence)} AS licence, {len(bigrams)}L AS size, "
+        f"array({literals(bigrams)}) AS bigrams)"
+        for licence, bigrams in templates
+    )
     both = "(size(own) + known.size)"
     shared = "size(array_intersect(own, known.bigrams))"
     in_bounds = f"200 * least(size(own), known.size) >= {percent} * {both} AND known.size > 0"
-    return let(
+    closest = let(
         f"if(-best.rank >= {percent} / 100, best, NULL)",
-        own=_bigrams(passage),
-        best=f"array_min(transform(filter({templates}, known -> {in_bounds}), known -> "
+        own=_BIGRAMS,
+        best=f"array_min(transform(filter(array({known}), known -> {in_bounds}), known -> "
         f"struct(-2 * {shared} / {both} AS rank, known.licence)))",
     )
+    # A shared bigram starts with a familiar word, and each unknown word but one starts an unshared.
+    vocabulary = {word for _, bigrams in templates for pair in bigrams for word in pair.split(" ")}
+    return let(
+        f"if(200 * familiar >= {percent} * (2 * familiar + unshared), {closest}, NULL)",
+        terms=_terms(passage),
+        unknown=f"filter(terms, term -> NOT {one_of('term', sorted(vocabulary))})",
+        familiar="bigint(size(terms) - size(unknown))",
+        unshared="size(array_distinct(unknown)) - 1",
+    )
