@@ -30,6 +30,7 @@ from barlane.llm.json_values import (
 )
 
 PART_TURNS = 1024
+LANE_MESSAGES = 50_000
 
 _CALLS = "array<struct<id: string, name: string, arguments: string>>"
 _MESSAGES = (
@@ -41,7 +42,10 @@ _NO_TURN = 2**63 - 1
 
 
 def format_conversations(
-    turns: DataFrame, tools: Mapping[str, Schema], part_turns: int = PART_TURNS
+    turns: DataFrame,
+    tools: Mapping[str, Schema],
+    part_turns: int = PART_TURNS,
+    lane_messages: int = LANE_MESSAGES,
 ) -> DataFrame:
     """Serialise `turns` (`conv_id`, `turn`, `role`, `text`) against the schemas of `tools`.
 
@@ -50,7 +54,8 @@ def format_conversations(
 
     Returns `conv_id`, `first_turn`, `part`, `n_messages`, `n_calls`, `n_results` (those linked),
     `faults` and `json`. A conversation is one row, but a very long one continues in further rows,
-    ordered by `first_turn` and `part`. Each covers `part_turns` turns and entries at most.
+    ordered by `first_turn` and `part`. Each covers `part_turns` turns and entries at most. About
+    `lane_messages` are sorted together, however many share a turn; that changes no result.
 
     A fault is `<kind>:<call id>`. The kinds are `unknown_tool`, `bad_json`, `bad_argument` (with
     the path and keyword), `cycle` (in one, or waiting for one), `unknown_reference` (to no answered
@@ -64,15 +69,15 @@ def format_conversations(
     """
     for schema in tools.values():
         require_supported(schema)
-    entries = link_results(settle(_messages(turns, tools)))
-    entries = derive(
-        entries,
-        loner="if(conv_id IS NULL, place.tie, 0)",
-        first_turn=f"place.turn - pmod(place.turn, {part_turns})",
+    messages = settle(_messages(turns, tools))
+    stretch = (
+        "struct(conv_id, if(conv_id IS NULL, tie, 0) AS loner, "
+        f"turn - pmod(turn, {part_turns}) AS first_turn)"
     )
-    stretch = ["conv_id", "loner", "first_turn"]
-    rank = f"row_number() OVER (PARTITION BY {', '.join(stretch)} ORDER BY place, fault)"
-    parts = derive(entries, part=f"({rank} - 1) DIV {part_turns}").groupBy(*stretch, "part")
+    entries = derive(link_results(messages), turn="place.turn", tie="place.tie")
+    crowded = settle(_crowded_turns(derive(messages, stretch=stretch), lane_messages))
+    ranked = _ranked(derive(entries, stretch=stretch), crowded)
+    parts = derive(ranked, part=f"(rank - 1) DIV {part_turns}").groupBy("stretch", "part")
     gathered = named(
         n_messages="count(json)",
         n_calls="sum(n_calls)",
@@ -80,7 +85,7 @@ def format_conversations(
         entries="sort_array(collect_list(struct(place, fault, json)))",
     )
     return parts.agg(*gathered).selectExpr(
-        *("conv_id", "first_turn", "part", "n_messages", "n_calls", "n_results"),
+        *("stretch.conv_id", "stretch.first_turn", "part", "n_messages", "n_calls", "n_results"),
         "array_compact(entries.fault) AS faults",
         """'{"messages":[' || concat_ws(',', entries.json) || ']}' AS json""",
     )
@@ -149,6 +154,31 @@ def topological_order(needs: list[set[int]]) -> list[int]:
     return order
 
 
+def _crowded_turns(messages: DataFrame, lane_messages: int) -> DataFrame:
+    """Each `turn` of a `stretch` that is too large for one task, with a `shift` for its ties.
+
+    Ties are hashes, so the bits that the shift leaves cut a turn into even lanes, in order.
+    """
+    crowded = messages.groupBy("stretch").count().where(f"count > {lane_messages}")
+    turns = messages.join(settle(crowded), "stretch", "left_semi").groupBy("stretch", "turn")
+    return turns.agg(*named(shift=f"63 - int(log2(1 + count(*) DIV {lane_messages}))"))
+
+
+def _ranked(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add each entry's `rank` in its `stretch`. A lane counts on from the lanes ahead of it."""
+    rank = "row_number() OVER (PARTITION BY {} ORDER BY place, fault)"
+    if crowded.isEmpty():
+        return derive(entries, rank=rank.format("stretch"))
+    laned = derive(
+        entries.join(crowded, ["stretch", "turn"], "left"),
+        lane="struct(nvl2(shift, turn, NULL) AS turn, shiftright(tie, shift) AS ties)",
+    )
+    lanes = laned.where("shift IS NOT NULL").groupBy("stretch", "lane").count()
+    lanes = derive(lanes, ahead="sum(count) OVER (PARTITION BY stretch ORDER BY lane) - count")
+    placed = laned.join(settle(lanes), ["stretch", "lane"], "left")
+    return derive(placed, rank=f"nvl(ahead, 0) + {rank.format('stretch, lane')}")
+
+
 def _messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     given = {name.lower() for name in turns.columns}
     calls = "transform(tool_calls, call -> struct(call.id, call.name, call.arguments))"

@@ -92,6 +92,15 @@ def test_odd_rows_and_a_conversation_longer_than_a_part(spark):
     assert formatted(spark, []) == []
 
 
+def test_a_crowded_turn_is_sorted_in_lanes_with_the_same_result(spark):
+    turns = [(1, turn, "user", str(n), None, None) for turn in (2, None) for n in range(90)]
+    turns += [calling(1, adding("a"), adding("b")), calling(2, adding("c")), result(40, "c")]
+    turns += [result(3, "a"), (2, 0, "user", "calm", None, None), (None, 2, "user", "", None, None)]
+    in_lanes = formatted(spark, turns, part_turns=16, lane_messages=5)
+    assert in_lanes == formatted(spark, turns, part_turns=16)
+    assert sum(row.n_messages for row in in_lanes) == len(turns)
+
+
 def test_stored_conversations_without_tools_come_back(spark, medium_dir):
     turns = sorted(stored(medium_dir, "conversations", "conv_id", "turn", "role", "text"))
     rows = format_conversations(spark.read.parquet(f"{medium_dir}/conversations.parquet"), {})
