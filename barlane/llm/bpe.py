@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from barlane.llm.arrays import blobs, slices
 from barlane.llm.frames import VALID_TEXT, columns_except
 from barlane.llm.transducer import Decoder, Encoder
-from barlane.llm.vocabulary import ChunkMemo, read_tokenizer
+from barlane.llm.vocabulary import ChunkMemo, packed_ids, read_tokenizer
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -48,7 +48,7 @@ def _replace_last(rows: DataFrame, work: Callable, added: str) -> DataFrame:
 
 
 def _encode(spec: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    memo = ChunkMemo(Encoder(spec).encode_each)
+    memo = ChunkMemo(partial(packed_ids, Encoder(spec).encode_each))
     for batch in slices(batches, "text"):
         yield batch.drop_columns("text").append_column("ids", blobs(*memo.ids(batch["text"])))
 

@@ -1,0 +1,71 @@
+"""Applying a tokenizer's merge list to a whole batch of short words at once."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from barlane.llm.arrays import blobs, bounds_of, bytes_of, ranges
+from barlane.llm.vocabulary import byte_symbols
+
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+
+
+def only_merges_bytes(spec: dict) -> bool:
+    """Whether a tokenizer does nothing to a word of letters but merge its bytes."""
+    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+    return (
+        model["type"] == "BPE"
+        and not any(map(model.get, _MODEL_OPTIONS))
+        and not spec["normalizer"]
+        and splitter.get("type") == "ByteLevel"
+        and all(symbol in model["vocab"] for symbol in byte_symbols())
+        and not any(token["content"].strip().isalpha() for token in spec["added_tokens"])
+    )
+
+
+class MergeList:
+    """The merges of a byte-level `model`, as a hash table from a pair of ids to its rank."""
+
+    def __init__(self, model: dict) -> None:
+        ids = model["vocab"]
+        rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+        made = {ids[left] << 32 | ids[right]: ids[left + right] for left, right in rules}
+        self._pairs = pd.Index(np.fromiter(made, np.int64))
+        self._made = np.fromiter(made.values(), np.int64)
+        self._of_byte = np.array([ids[symbol] for symbol in byte_symbols()], np.int64)
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. The work for a word is quadratic in its length.
+
+        Words with equally many tokens are the rows of one matrix. Each row takes its best merge,
+        or is finished if it has none, and then joins the words that are one token shorter.
+        """
+        data, bounds = bytes_of(words)
+        ids, lengths = self._of_byte[data], np.diff(bounds)
+        sizes, longest = lengths.copy(), lengths.max(initial=1)
+        owners, tokens = np.empty(0, np.int64), np.empty((0, longest), np.int64)
+        for size in range(longest, 1, -1):
+            joining, places = np.flatnonzero(lengths == size), np.arange(size)
+            owners = np.concatenate([owners, joining])
+            tokens = np.concatenate([tokens, ids[bounds[joining, None] + places]])
+            can_merge, shorter = self._merge_once(tokens)
+            ids[bounds[owners[~can_merge], None] + places] = tokens[~can_merge]
+            owners, tokens = owners[can_merge], shorter
+            sizes[owners] -= 1
+        ids[bounds[owners]] = tokens[:, 0]
+        return blobs(ids[ranges(bounds[:-1], sizes)].astype("<u4"), bounds_of(sizes))
+
+    def _merge_once(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rows have a merge, and those rows after the leftmost one of the lowest rank."""
+        pairs = tokens[:, :-1] << 32 | tokens[:, 1:]
+        ranks = self._pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
+        # A pair without a merge has the rank -1, which is the highest when read as unsigned.
+        place = ranks.view(np.uint64).argmin(axis=1, keepdims=True)
+        best = np.take_along_axis(ranks, place, 1)
+        can_merge = best[:, 0] >= 0
+        tokens, place = tokens[can_merge], place[can_merge]
+        shorter = np.where(np.arange(pairs.shape[1]) < place, tokens[:, :-1], tokens[:, 1:])
+        np.put_along_axis(shorter, place, self._made[best[can_merge]], 1)
+        return can_merge, shorter

@@ -14,23 +14,23 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
-from codecs import charmap_decode
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from barlane.functions.sql import derive, listed, literal, named, one_of
 from barlane.llm.arrays import blobs, bytes_of, slices
 from barlane.llm.frames import VALID_TEXT, settle
-from barlane.llm.vocabulary import PLAIN_WORD, ChunkMemo, byte_symbols, preparation, read_tokenizer
+from barlane.llm.merges import MergeList, only_merges_bytes
+from barlane.llm.vocabulary import PLAIN_WORD, ChunkMemo, packed_ids, preparation, read_tokenizer
 
 SEQUENCE_TOKENS = 2048
 OWN_QUEUES = 64
@@ -120,7 +120,9 @@ def pack_mixture(
     if weights is not None and not (weights and min(weights.values()) > 0):
         raise ValueError("weights must be positive")
     spec = read_tokenizer(tokenizer_file)
-    preparation(json.loads(spec))
+    parsed = json.loads(spec)
+    preparation(parsed)
+    merges = MergeList(parsed["model"]) if only_merges_bytes(parsed) else None
     # Until they are placed, ids are stored and shuffled in as few bytes as they need.
     stored = np.min_scalar_type(max(end_id, *Tokenizer.from_str(spec).get_vocab().values()))
     rows = docs.selectExpr(
@@ -129,7 +131,8 @@ def pack_mixture(
         "xxhash64(doc_id, text) AS draw",
         VALID_TEXT,
     )
-    tokenised = settle(rows.mapInArrow(partial(_tokenise, spec, end_id, stored), _TOKENISED))
+    tokenise = partial(_tokenise, spec, merges, end_id, stored)
+    tokenised = settle(rows.mapInArrow(tokenise, _TOKENISED))
     schedule = RoundRobin(_queues(tokenised, weights), length)
     queued = _in_lanes(tokenised, schedule, lane_tokens)
     lanes = queued.groupBy("queue", "lane").agg(*named(tokens="sum(doc_tokens)"))
@@ -191,9 +194,13 @@ def _in_lanes(tokenised: DataFrame, schedule: RoundRobin, lane_tokens: int) -> D
 
 
 def _tokenise(
-    spec: str, end_id: int, stored: np.dtype, batches: Iterator[pa.RecordBatch]
+    spec: str,
+    merges: MergeList | None,
+    end_id: int,
+    stored: np.dtype,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    memo = ChunkMemo(partial(map, _chunk_encoder(spec)))
+    memo = ChunkMemo(_chunk_encoder(spec, merges))
     for batch in slices(batches, "text"):
         ids, bounds = memo.ids(batch["text"])
         ids = np.insert(ids.astype(stored), bounds[1:], end_id)
@@ -209,22 +216,22 @@ def _tokenise(
         )
 
 
-def _chunk_encoder(spec: str) -> Callable[[str], list[int]]:
-    """The library's `encode`. A plain word that needs no preparing goes straight to its model."""
-    tokenizer, symbols = Tokenizer.from_str(spec), byte_symbols()
+def _chunk_encoder(spec: str, merges: MergeList | None) -> Callable[[pa.Array], pa.Array]:
+    """The library's `encode` for an array of chunks. With `merges`, plain words go together."""
+    tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    merge = tokenizer.model.tokenize
-    only_maps_bytes = not tokenizer.normalizer and isinstance(tokenizer.pre_tokenizer, ByteLevel)
-    special = tokenizer.get_added_tokens_decoder().values()
-    is_direct = only_maps_bytes and not any(token.content.isalpha() for token in special)
 
-    def encode(chunk: str) -> list[int]:
-        if is_direct and PLAIN_WORD.fullmatch(chunk):
-            return [token.id for token in merge(charmap_decode(chunk.encode(), None, symbols)[0])]
-        return tokenizer.encode(chunk, add_special_tokens=False).ids
+    def encode_each(chunks: Sequence[str]) -> Iterator[list[int]]:
+        return (tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks)
+
+    def encode(chunks: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(chunks, f"^{PLAIN_WORD.pattern}$")
+        others = packed_ids(encode_each, chunks.filter(pc.invert(is_plain)))
+        both = pa.concat_arrays([others, merges.encode(chunks.filter(is_plain))])
+        return both.take(pc.sort_indices(pc.sort_indices(is_plain)))
 
-    return encode
+    return encode if merges else partial(packed_ids, encode_each)
 
 
 def _told_apart(draws: list[int]) -> Iterator[int]:

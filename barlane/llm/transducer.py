@@ -95,7 +95,7 @@ class Encoder:
             for start in range(0, len(text), BLOCK_CHARS)
         )
 
-    def encode_each(self, texts: list[str]) -> Iterator[Iterable[int]]:
+    def encode_each(self, texts: Sequence[str]) -> Iterator[Iterable[int]]:
         """`encode` for many texts. Those that are one word are normalised and split together."""
         is_word = [PLAIN_WORD.fullmatch(text) is not None for text in texts]
         joined = "".join(compress(texts, is_word))

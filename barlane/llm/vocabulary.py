@@ -10,11 +10,13 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from barlane.llm.arrays import blobs, bytes_of
@@ -27,7 +29,7 @@ PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]{1,40}")
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _KNOWN_STEPS = {"NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
 _REMEMBERED_CHUNKS = 600_000
-_REMEMBERED_CHUNK_CHARS = 40
+_REMEMBERED_CHUNK_BYTES = 64
 _CHUNKS_PER_CALL = 256
 
 
@@ -80,11 +82,14 @@ def preparation(spec: dict) -> Tokenizer:
 
 
 class ChunkMemo:
-    """Encodes batches of texts by way of their distinct chunks, and remembers a bounded number."""
+    """Encodes batches of texts by way of their distinct chunks, and remembers a bounded number.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Iterable[int]]]) -> None:
+    `encode` takes an array of chunks and returns the packed ids of each.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and the bounds of each text's. A null has none."""
@@ -93,23 +98,36 @@ class ChunkMemo:
         is_cut[_chunk_ends(data)] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = blobs(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = bytes_of(self._encoded(distinct).take(chunks.indices))
+        encoded = self._encoded(chunks.dictionary.cast(pa.string()))
+        ids, id_bounds = bytes_of(encoded.cast(pa.large_binary()).take(chunks.indices))
         return ids.view(np.uint32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _encoded(self, chunks: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        encoded = list(map(self._known.get, chunks))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _CHUNKS_PER_CALL):
-            places = unknown[start : start + _CHUNKS_PER_CALL]
-            new = [chunks[place] for place in places]
-            for place, chunk, ids in zip(places, new, self._encode(new)):
-                encoded[place] = packed = array("I", ids).tobytes()
-                if len(chunk) <= _REMEMBERED_CHUNK_CHARS:
-                    self._known[chunk] = packed
-        return pa.array(encoded, pa.large_binary())
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        # The batch is the smaller side, so it is the one to be hashed.
+        met = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = chunks.filter(places < 0)
+        new_ids = self._encode(new)
+        places[places < 0] = len(self._ids) + np.arange(len(new))
+        encoded = pa.concat_arrays([self._ids, new_ids]).take(places)
+        self._remember(new, new_ids)
+        return encoded
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        """Add the short `chunks`. When full, keep the older half, which has the common words."""
+        is_short = pc.less_equal(pc.binary_length(chunks), _REMEMBERED_CHUNK_BYTES)
+        kept = _REMEMBERED_CHUNKS // 2 if len(self._ids) > _REMEMBERED_CHUNKS else None
+        self._chunks = pa.concat_arrays([self._chunks[:kept], chunks.filter(is_short)])
+        self._ids = pa.concat_arrays([self._ids[:kept], ids.filter(is_short)])
+
+
+def packed_ids(
+    encode_each: Callable[[Sequence[str]], Iterable[Iterable[int]]], chunks: pa.Array
+) -> pa.Array:
+    """The ids that `encode_each` gives for each of `chunks`, which it gets a few at a time."""
+    calls = map(encode_each, batched(chunks.to_numpy(zero_copy_only=False), _CHUNKS_PER_CALL))
+    return pa.array([array("I", ids).tobytes() for call in calls for ids in call], pa.binary())
 
 
 def _chunk_ends(data: np.ndarray) -> np.ndarray:

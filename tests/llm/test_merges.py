@@ -1,0 +1,61 @@
+"""Merging and remembering words in batches, against the tokenizers library."""
+
+from __future__ import annotations
+
+import json
+from array import array
+from functools import cache, partial
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
+from tokenizers import Tokenizer
+
+from barlane.llm import plans, vocabulary
+from barlane.llm.merges import MergeList, only_merges_bytes
+from barlane.llm.vocabulary import PLAIN_WORD, ChunkMemo, packed_ids, read_tokenizer, tokenizer_path
+from tests.llm.corpora import ODD_TEXTS, prose, text_of
+
+
+@cache
+def spec_of(name):
+    return json.loads(read_tokenizer(tokenizer_path(name)))
+
+
+@cache
+def library():
+    return Tokenizer.from_file(tokenizer_path(plans.BYTE_TOKENIZER))
+
+
+@cache
+def merge_list():
+    return MergeList(spec_of(plans.BYTE_TOKENIZER)["model"])
+
+
+def ids_of(text):
+    return library().encode(text or "", add_special_tokens=False).ids
+
+
+@settings(deadline=None)
+@given(st.lists(st.from_regex(PLAIN_WORD, fullmatch=True) | st.text("aeéo", max_size=40)))
+@example([])
+@example(["", "a", " the", "a" * 39, " " + "é" * 40])
+def test_words_merged_together_get_the_ids_that_each_gets_alone(words):
+    encoded = merge_list().encode(pa.array(words, pa.string())).to_pylist()
+    assert [list(array("I", ids)) for ids in encoded] == list(map(ids_of, words))
+
+
+def test_a_tokenizer_that_does_more_to_a_word_is_told_apart():
+    plain = spec_of(plans.BYTE_TOKENIZER)
+    assert only_merges_bytes(plain)
+    assert not only_merges_bytes(plain | {"added_tokens": [{"content": " user"}]})
+    assert not only_merges_bytes(spec_of(plans.WORD_TOKENIZER))
+
+
+def test_a_memo_that_overflows_still_gives_every_text_its_ids(monkeypatch):
+    monkeypatch.setattr(vocabulary, "_REMEMBERED_CHUNKS", 60)
+    memo = ChunkMemo(partial(packed_ids, partial(map, ids_of)))
+    for texts in [[None], *([text_of(prose(n % 3, 70)), *ODD_TEXTS, "x" * 99] for n in range(6))]:
+        ids, bounds = memo.ids(pa.array(texts, pa.string()))
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
