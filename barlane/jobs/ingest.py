@@ -12,7 +12,12 @@ from barlane.operators.bars import keyed_bars
 from barlane.operators.codec import decode_messages
 from barlane.operators.offsets import backlog_ranges, end_offsets, group_positions
 from barlane.operators.ordering import keep_least
-from barlane.operators.outcomes import ACCEPTED, OUTCOME_SCHEMA, outcomes_of_write
+from barlane.operators.outcomes import (
+    ACCEPTED,
+    OUTCOME_SCHEMA,
+    outcomes_of_write,
+    refusals_of_write,
+)
 from barlane.operators.repair import repair_bars
 from barlane.operators.validation import (
     BARS,
@@ -63,7 +68,8 @@ class Loader:
         classified = classify_messages(messages, self.policy, self.record_type)
         kept = apply_error_policy(classified, self.policy, keep_rejects=True)
         reject = f"if(reason IS NULL, NULL, struct({listed(REJECT_SCHEMA.names)})) AS reject"
-        trace = dict.fromkeys([*(MESSAGE_ORDER if self.rejects is None else [reject]), *also])
+        reported = () if self.reports is None else MESSAGE_ORDER
+        trace = dict.fromkeys([*(reported if self.rejects is None else [reject]), *also])
         return kept.selectExpr("reason", f"struct({columns}) AS row", *trace)
 
     def store(self, classified: DataFrame, load_id: str | None = None) -> None:
@@ -77,11 +83,11 @@ class Loader:
                 append_rows(classified)
                 refused = classified.where("reason IS NOT NULL")
                 self.rejects.append(refused.selectExpr("reject.*"), load_id)
-            return
-        outcomes = outcomes_of_write(classified, append_rows)
-        if left_out := [f"{count} {name}" for name, count, *_ in outcomes if name != ACCEPTED]:
-            _LOG.warning("%s left out messages: %s", load_id or "the load", listed(left_out))
-        if self.reports is not None:
+        elif self.reports is None:
+            _log_refusals(refusals_of_write(classified, append_rows), load_id)
+        else:
+            outcomes = outcomes_of_write(classified, append_rows)
+            _log_refusals({name: count for name, count, *_ in outcomes}, load_id)
             report = classified.sparkSession.createDataFrame(outcomes, OUTCOME_SCHEMA)
             self.reports.append(report.coalesce(1), load_id)
 
@@ -151,3 +157,8 @@ def replay_rejects(rejects: Table, table: Sink, still_rejected: Sink) -> DataFra
     table.append(recovered)
     still_rejected.append(retried.where("reason IS NOT NULL"))
     return recovered
+
+
+def _log_refusals(counts: dict[str, int], load_id: str | None) -> None:
+    if left_out := [f"{count} {name}" for name, count in counts.items() if name != ACCEPTED]:
+        _LOG.warning("%s left out messages: %s", load_id or "the load", listed(left_out))

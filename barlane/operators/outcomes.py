@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ OUTCOME_SCHEMA = schema_of(
     MESSAGE_ID_SCHEMA,
 )
 
+Write = Callable[[DataFrame], None]
+
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
@@ -34,13 +36,15 @@ class Outcome(NamedTuple):
     msg_offset: int
 
 
-def outcomes_of_write(classified: DataFrame, write: Callable[[DataFrame], None]) -> list[Outcome]:
+def refusals_of_write(classified: DataFrame, write: Write) -> dict[str, int]:
+    """Let `write` compute `classified`, and return how often each reason was seen in that pass."""
+    tallies = (f"count_if(reason = {literal(reason)})" for reason in REASONS)
+    counts = zip(REASONS, _observed(classified, write, tallies))
+    return {reason: count for reason, count in counts if count}
+
+
+def outcomes_of_write(classified: DataFrame, write: Write) -> list[Outcome]:
     """Let `write` compute `classified`, and return the outcomes that were seen in that one pass."""
-    tallies = named(tallies=f"to_json(array({listed(map(_tally, (None, *REASONS)))}))")
-    seen = Observation()
-    write(classified.observe(seen, *tallies))
-    # Unless told not to, adaptive execution discards a shuffle without rows, metrics and all.
-    found = seen.get if seen._jo.getRow().length() else classified.agg(*tallies).first()
     return [
         Outcome(
             tally["outcome"],
@@ -48,7 +52,7 @@ def outcomes_of_write(classified: DataFrame, write: Callable[[DataFrame], None])
             *(_instant(tally.get(end)) for end in ("first", "last")),
             **tally["example"],
         )
-        for tally in json.loads(found["tallies"])
+        for tally in _observed(classified, write, map(_tally, (None, *REASONS)))
         if tally["messages"]
     ]
 
@@ -64,6 +68,15 @@ def combine_outcomes(reports: DataFrame) -> DataFrame:
     return reports.groupBy("outcome").agg(*totals).selectExpr("* EXCEPT (example)", "example.*")
 
 
+def _observed(rows: DataFrame, write: Write, aggregates: Iterable[str]) -> list:
+    tallies = named(tallies=f"to_json(array({listed(aggregates)}))")
+    seen = Observation()
+    write(rows.observe(seen, *tallies))
+    # Unless told not to, adaptive execution discards a shuffle without rows, metrics and all.
+    found = seen.get if seen._jo.getRow().length() else rows.agg(*tallies).first()
+    return json.loads(found["tallies"])
+
+
 def _tally(reason: str | None) -> str:
     applies = "reason IS NULL" if reason is None else f"reason = {literal(reason)}"
     micros = f"if({applies}, unix_micros(msg_ts), NULL)"
